@@ -1,12 +1,18 @@
-"""Reading and writing the JSON payload of a message."""
+"""Reading and writing the JSON payload of a message.
 
+Nearly all payloads are in the declared form: the five keys in order, each with a string, the time
+in UTC. One pattern recognises that form, and the fields are then cut from between its quotes at
+about half the cost of parsing. The JSON parser takes whatever the pattern does not.
+"""
+
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cartwake.functions.times import parse_iso
-from cartwake.model import EVENT_TIME, TEXT_FIELDS
+from cartwake.model import EVENT_FIELDS, EVENT_TIME, TEXT_FIELDS
 
 _REJECTED = "_rejected"
 
@@ -22,6 +28,35 @@ _EPOCH_SECONDS = (-62_135_596_800, 253_402_300_799)
 
 _JSON_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
 
+# ASCII that needs no escape. Listed one by one, Java matches it by table lookup in a tight loop.
+_ASCII_RUN = "(?>[" + re.escape("".join(chr(n) for n in range(32, 127) if chr(n) not in '"\\')) + "]*)"
+_VERBATIM_TEXT = rf"{_ASCII_RUN}(?:\P{{ASCII}}{_ASCII_RUN})*+"
+_QUOTELESS_TEXT = rf"{_ASCII_RUN}(?:(?:\P{{ASCII}}|\\[\\/bfnrt]|\\u\p{{XDigit}}{{4}}){_ASCII_RUN})*+"
+_DECLARED_TIME = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{6})?+Z"
+
+
+def declared_span(text: Column, keys: Sequence[str]) -> Column:
+    """A payload's text from the value of the first of `keys` through that of the last.
+
+    It is empty unless the payload is in the declared form and has no escape in those values.
+    """
+
+    def member(key: str) -> str:
+        content = _VERBATIM_TEXT if key in keys else _QUOTELESS_TEXT
+        content = _DECLARED_TIME if key == EVENT_TIME else content
+        content = f"({content}" if key == keys[0] else content
+        content = f"{content})" if key == keys[-1] else content
+        return f'"{key}": ?"{content}"'
+
+    return F.regexp_extract(text, r"^\{" + ", ?".join(map(member, EVENT_FIELDS)) + r"\}\z", 1)
+
+
+def declared_field(span: Column, keys: Sequence[str], key: str) -> Column:
+    """The value of one of `keys` in their `declared_span`. Four quotes part it from the next."""
+    quotes_before = 4 * (EVENT_FIELDS.index(key) - EVENT_FIELDS.index(keys[0]))
+    through_value = span if key == keys[-1] else F.substring_index(span, '"', quotes_before + 1)
+    return through_value if key == keys[0] else F.substring_index(through_value, '"', -1)
+
 
 def parse_object(text: Column, keys: Sequence[str]) -> Column:
     """A struct with the text of each of `keys`, to be trusted only where `is_object` holds."""
@@ -37,29 +72,28 @@ def is_object(parsed: Column) -> Column:
 def _nothing_trails(text: Column) -> Column:
     """Whether the first JSON value is also the last; `from_json` never looks beyond the first.
 
-    That is certain when no closing brace comes before the last byte. Other texts are parsed as
-    the head of an array, where anything that trails is a syntax error or an extra element.
+    That is certain when the only closing brace is the last thing in the text. Other texts are
+    parsed as the head of an array, where anything that trails is a syntax error or an extra element.
     """
-    flat = F.octet_length(F.substring_index(text, "}", 1)) + 1 == F.octet_length(text)
-    wrapped = F.concat(F.lit("["), text, F.lit(",null]"))
+    wrapped = F.concat(F.lit("["), text, F.lit(",0]"))
     elements = F.from_json(wrapped, "array<string>", _STANDARD_JSON)
-    alone = F.slice(elements, 2, 2) == F.array(F.lit(None).cast("string"))
-    return flat | (F.btrim(text, F.lit(" \t\r\n")).endswith("}") & alone)
+    is_alone = F.slice(elements, 2, 2) == F.lit(["0"])
+    return text.rlike(r"\}[ \t\r\n]*\z") & (~text.like("%}%}%") | is_alone)
 
 
-def event_time(written: Column, payload: Column) -> Column:
+def event_time(written: Column, text: Column) -> Column:
     """The instant that a payload's time field names: ISO-8601 text, or integer epoch seconds.
 
-    `written` does not tell an integer from quoted digits, so for those the payload is read again.
+    `written` does not tell an integer from quoted digits; the payload's `text` does.
     """
-    number = F.from_json(payload, f"{EVENT_TIME} bigint", _STANDARD_JSON)[EVENT_TIME]
+    unquoted = F.regexp_extract(text, rf'(?s)^.*"{EVENT_TIME}"\s*:\s*(-?\d+)', 1)
     seconds = written.try_cast("bigint")
-    is_epoch = written.rlike(r"^-?\d+\z") & seconds.between(*_EPOCH_SECONDS) & (number == seconds)
+    is_epoch = (written == unquoted) & seconds.between(*_EPOCH_SECONDS)
     return F.coalesce(parse_iso(written), F.timestamp_seconds(F.when(is_epoch, seconds)))
 
 
 def payload_text(time_text: Column) -> Column:
-    """The declared JSON form of the row's event: five keys in order, nulls written out."""
+    """The declared form of the row's event, with nulls written out."""
     event = F.struct(time_text.alias(EVENT_TIME), *TEXT_FIELDS)
     return F.to_json(event, {"ignoreNullFields": "false"})
 
@@ -69,15 +103,16 @@ def payload_shape(text: Column) -> Column:
 
     Billions of payloads have a handful of shapes, so questions about structure are asked of those.
     """
+    declared_shape = "{" + ",".join(f'"{key}":"s"' for key in EVENT_FIELDS) + "}"
     up_to_value = rf'\G((?:[^"]++|{_JSON_STRING}\s*+:)*+)'
-    return F.regexp_replace(text, up_to_value + _JSON_STRING, '$1"s"')
+    any_shape = F.regexp_replace(text, up_to_value + _JSON_STRING, '$1"s"')
+    return F.when(declared_span(text, [EVENT_TIME]) != "", declared_shape).otherwise(any_shape)
 
 
 def shape_fields(shape: Column) -> Column:
     """The top-level (field_name, json_type) pairs of a shape; a repeated key counts as its last."""
-    parsed = F.when(
-        is_object(parse_object(shape, ())), F.from_json(shape, "map<string,string>", _STANDARD_JSON)
-    )
+    members = F.from_json(shape, "map<string,string>", _STANDARD_JSON)
+    parsed = F.when(is_object(parse_object(shape, ())), members)
     names, values = F.reverse(F.map_keys(parsed)), F.reverse(F.map_values(parsed))
 
     def described(name: Column) -> Column:

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwake.functions.payloads import event_time, is_object, parse_object, payload_text
+from cartwake.functions import payloads
 from cartwake.functions.times import iso_text
 from cartwake.model import EVENT_FIELDS, EVENT_TIME, POSITION, TEXT_FIELDS, TOPICS
 
@@ -30,29 +30,45 @@ def decode(
     `is_object`. Anything but one complete JSON object gives null fields, and an unreadable time
     is null on its own. With `strict`, such a payload or one that is not UTF-8 fails the job.
     """
-    text, parsed = F.col("msg_value").cast("string"), F.col("_parsed")
-    readable = is_object(parsed)
     if strict:
-        complaint = F.format_string("unreadable payload in %s/%d at offset %d", *POSITION)
-        readable = F.when(is_well_formed(readable), True).otherwise(F.raise_error(complaint))
-
-    written = {key: F.when(readable, parsed[key]) for key in EVENT_FIELDS}
-    columns = {
-        **written,
-        EVENT_TIME: event_time(written[EVENT_TIME], text),
-        "time_text": written[EVENT_TIME],
-        "is_object": readable,
-    }
-    keys = [EVENT_TIME, *(key for key in TEXT_FIELDS if key in fields)]
+        messages = _insist_on_well_formed(messages)
+    key_of = {name: name if name in TEXT_FIELDS else EVENT_TIME for name in fields}
+    keys = [key for key in EVENT_FIELDS if key in key_of.values()]
+    text, span, odd_text, parsed = _text(), F.col("_span"), F.col("_odd_text"), F.col("_parsed")
+    is_declared, is_object = span != "", payloads.is_object(parsed)
+
+    def column(name: str) -> Column:
+        if name == "is_object":
+            return F.when(is_declared, True).otherwise(is_object)
+        cut, read = payloads.declared_field(span, keys, key_of[name]), parsed[key_of[name]]
+        if name == EVENT_TIME:
+            cut, read = cut.try_cast("timestamp"), payloads.event_time(read, odd_text)
+        return F.when(is_declared, cut).when(is_object, read)
+
     # Filters are not pushed through a generator, so none of them can repeat the parsing.
-    event = F.inline(F.array(F.struct(*(columns[name].alias(name) for name in fields))))
-    with_parsed = messages.withColumn("_parsed", parse_object(text, keys))
-    return with_parsed.select(*messages.columns, event)
+    event = F.inline(F.array(F.struct(*(column(name).alias(name) for name in fields))))
+    return (
+        messages.withColumn("_span", payloads.declared_span(text, keys))
+        .withColumn("_odd_text", F.when(~is_declared, text))
+        .withColumn("_parsed", payloads.parse_object(odd_text, keys))
+        .select("*", event)
+        .drop("_span", "_odd_text", "_parsed")
+    )
+
+
+def is_well_formed() -> Column:
+    """What a strict reader demands of a decoded payload: one JSON object, in valid UTF-8."""
+    return F.col("is_object") & F.is_valid_utf8(_text())
+
+
+def _insist_on_well_formed(messages: DataFrame) -> DataFrame:
+    complaint = F.format_string("unreadable payload in %s/%d at offset %d", *POSITION)
+    checked = decode(messages, ["is_object"])
+    return checked.where(F.assert_true(is_well_formed(), complaint).isNull()).drop("is_object")
 
 
-def is_well_formed(is_one_object: Column) -> Column:
-    """What a strict reader demands of a payload: one JSON object, in valid UTF-8."""
-    return is_one_object & F.is_valid_utf8(F.col("msg_value").cast("string"))
+def _text() -> Column:
+    return F.col("msg_value").cast("string")
 
 
 def timed_events(messages: DataFrame, *fields: str) -> DataFrame:
@@ -68,7 +84,7 @@ def encode_actions(actions: DataFrame, send_time: datetime | None = None) -> Dat
     """
     sent_at = F.lit(send_time) if send_time else F.current_timestamp()
     value = F.coalesce("value", F.concat(F.lit(LANDING_PREFIX), "page_title"))
-    payload = payload_text(iso_text(EVENT_TIME))
+    payload = payloads.payload_text(iso_text(EVENT_TIME))
     stamped = actions.withColumns({"value": value, EVENT_TIME: F.coalesce("acted_at", sent_at)})
     return stamped.select(
         F.col("action_id").alias("msg_offset"),
@@ -83,7 +99,7 @@ def encode_actions(actions: DataFrame, send_time: datetime | None = None) -> Dat
 
 def normalize(messages: DataFrame) -> DataFrame:
     """The messages that have an event time, with their payloads rewritten in the declared form."""
-    payload = payload_text(iso_text(EVENT_TIME)).cast("binary")
+    payload = payloads.payload_text(iso_text(EVENT_TIME)).cast("binary")
     events = timed_events(messages, *TEXT_FIELDS)
     return events.withColumn("msg_value", payload).select(*messages.columns)
 

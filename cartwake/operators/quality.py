@@ -87,7 +87,7 @@ def strict_stops(messages: DataFrame) -> DataFrame:
     log = subscribed(messages)
     stops = materialize(
         decode(log, ["is_object"])
-        .where(~is_well_formed(F.col("is_object")))
+        .where(~is_well_formed())
         .groupBy(*PARTITION)
         .agg(F.min("msg_offset").alias("stop_offset"), F.count_distinct("msg_offset").alias("bad"))
     )
