@@ -29,9 +29,11 @@ _EPOCH_SECONDS = (-62_135_596_800, 253_402_300_799)
 _JSON_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
 
 # ASCII that needs no escape. Listed one by one, Java matches it by table lookup in a tight loop.
-_ASCII_RUN = "(?>[" + re.escape("".join(chr(n) for n in range(32, 127) if chr(n) not in '"\\')) + "]*)"
+_PLAIN_ASCII = "".join(chr(code) for code in range(32, 127) if chr(code) not in '"\\')
+_ASCII_RUN = f"(?>[{re.escape(_PLAIN_ASCII)}]*)"
+_QUOTELESS_ESCAPE = r"\\[\\/bfnrt]|\\u\p{XDigit}{4}"
 _VERBATIM_TEXT = rf"{_ASCII_RUN}(?:\P{{ASCII}}{_ASCII_RUN})*+"
-_QUOTELESS_TEXT = rf"{_ASCII_RUN}(?:(?:\P{{ASCII}}|\\[\\/bfnrt]|\\u\p{{XDigit}}{{4}}){_ASCII_RUN})*+"
+_QUOTELESS_TEXT = rf"{_ASCII_RUN}(?:(?:\P{{ASCII}}|{_QUOTELESS_ESCAPE}){_ASCII_RUN})*+"
 _DECLARED_TIME = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{6})?+Z"
 
 
@@ -73,7 +75,7 @@ def _nothing_trails(text: Column) -> Column:
     """Whether the first JSON value is also the last; `from_json` never looks beyond the first.
 
     That is certain when the only closing brace is the last thing in the text. Other texts are
-    parsed as the head of an array, where anything that trails is a syntax error or an extra element.
+    parsed as the head of an array, where what trails is a syntax error or an extra element.
     """
     wrapped = F.concat(F.lit("["), text, F.lit(",0]"))
     elements = F.from_json(wrapped, "array<string>", _STANDARD_JSON)

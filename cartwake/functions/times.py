@@ -35,7 +35,7 @@ def utc_date(time: Column | str) -> Column:
     return F.date_from_unix_date(period_no(time, DAY).cast("int"))
 
 
-def shifted(time: Column | str, micros: int) -> Column:
+def shifted(time: Column | str, micros: Column | int) -> Column:
     return F.timestamp_micros(F.unix_micros(time) + micros)
 
 
@@ -55,9 +55,10 @@ def iso_text(time: Column | str) -> Column:
         number = F.call_function("div", F.pmod(micros, F.lit(within)), F.lit(unit))
         return F.lpad(number.cast("string"), width, "0")
 
-    clock = F.concat_ws(":", digits(HOUR, DAY, 2), digits(MINUTE, HOUR, 2), digits(SECOND, MINUTE, 2))
-    fraction = F.when(micros % SECOND == 0, "").otherwise(F.concat(F.lit("."), digits(1, SECOND, 6)))
-    return F.concat(utc_date(time).cast("string"), F.lit("T"), clock, fraction, F.lit("Z"))
+    clock = digits(HOUR, DAY, 2), digits(MINUTE, HOUR, 2), digits(SECOND, MINUTE, 2)
+    fraction = F.when(micros % SECOND != 0, digits(1, SECOND, 6))
+    time_of_day = F.concat_ws(".", F.concat_ws(":", *clock), fraction)
+    return F.concat(utc_date(time).cast("string"), F.lit("T"), time_of_day, F.lit("Z"))
 
 
 def parse_iso(text: Column) -> Column:

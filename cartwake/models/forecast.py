@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwake.functions.times import HOUR, floor_divide, micros_between
+from cartwake.functions.times import HOUR, floor_divide, micros_between, shifted
 from cartwake.model import TOPICS
 from cartwake.operators.codec import subscribed
 
@@ -40,7 +40,7 @@ def forecast_day(messages: DataFrame, day: datetime, history_days: int = 3) -> D
         .withColumn("smooth", (before + 2 * level + after) / 4)
         .select(
             "topic",
-            F.timestamp_micros(F.unix_micros(F.lit(day)) + F.col("hour") * HOUR).alias("hour_start"),
+            shifted(F.lit(day), F.col("hour") * HOUR).alias("hour_start"),
             F.col("counts")[0].alias("actual_count"),
             (sum(days) / history_days).alias("baseline"),
             _within(F.col("smooth"), level, _SMOOTHING_NOISE).alias("forecast"),

@@ -33,12 +33,13 @@ def action_contexts(actions: DataFrame) -> DataFrame:
         following=first_after("topic"),
     )
     cart = F.least(F.col("adds") + is_add, F.lit(_FULL_CART)).cast("string")
+    previous = F.coalesce("previous", F.lit(""))
     return steps.select(
         "action_id",
         "session_id",
         "started_at",
         F.coalesce("following", F.lit(END)).alias("actual_topic"),
-        F.array("topic", "landing.campaign", cart, F.coalesce("previous", F.lit(""))).alias("context"),
+        F.array("topic", "landing.campaign", cart, previous).alias("context"),
     )
 
 

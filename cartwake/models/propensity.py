@@ -30,6 +30,7 @@ def session_openings(actions: DataFrame) -> DataFrame:
     """
     position, topic = F.col("position"), F.col("topic")
     opening = position < OPENING_ACTIONS
+    is_unavailable = F.col("action_type") == "product_unavailable"
     opening_time = F.when(opening, F.col("acted_at"))
     seconds = seconds_between(F.min(opening_time), F.max(opening_time))
     sequences = in_session_order(
@@ -42,7 +43,7 @@ def session_openings(actions: DataFrame) -> DataFrame:
             F.min("acted_at").alias("started_at"),
             F.min(F.when(topic == "checking_out", position)).alias("checkout"),
             *(F.count_if(opening & (topic == name)).alias(name) for name in _OPENING_TOPICS),
-            F.count_if(opening & (F.col("action_type") == "product_unavailable")).alias("unavailable"),
+            F.count_if(opening & is_unavailable).alias("unavailable"),
             F.max(F.when(position == 0, F.col("campaign"))).alias("campaign"),
             F.max(F.when(position == OPENING_ACTIONS - 1, topic)).alias("last_topic"),
             F.floor(F.log2(seconds + 1)).cast("string").alias("pace"),

@@ -56,9 +56,9 @@ def recommend(actions: DataFrame, train_before: datetime, limit: int = 10) -> Da
 def _by_popularity(known: DataFrame) -> DataFrame:
     """Each product's `popularity` and its `place` in that order, from 0, ties by name."""
     share = F.col("count") / known.select(F.count_distinct("visitor_id")).scalar()
-    products = known.groupBy("product").count()
-    products = materialize(products.select(F.lit(0).alias("all"), (-share).alias("rarity"), "product"))
-    ranked = Sequences.of_distinct(products, "all", ["rarity", "product"]).scan(place=count_before())
+    counted = known.groupBy("product").count()
+    products = materialize(counted.select((-share).alias("rarity"), "product"))
+    ranked = Sequences.whole(products, ["rarity", "product"]).scan(place=count_before())
     return materialize(ranked.select("product", (-F.col("rarity")).alias("popularity"), "place"))
 
 
@@ -87,13 +87,14 @@ def _first_new_places(known: DataFrame, catalogue: DataFrame, limit: int) -> Dat
 
     Those are the gaps between the places that they know, up to a last one beyond the catalogue.
     """
-    beyond = known.select("visitor_id", F.lit(2**62))
-    taken = materialize(known.join(catalogue, "product").select("visitor_id", "place").union(beyond.distinct()))
+    beyond = known.select("visitor_id", F.lit(2**62)).distinct()
+    places = known.join(catalogue, "product").select("visitor_id", "place")
+    taken = materialize(places.union(beyond))
     gap_start = F.coalesce(F.col("previous") + 1, F.lit(0))
     still_needed = limit - (gap_start - F.col("taken_before"))
     gap_end = F.least(F.col("place"), gap_start + still_needed) - 1
     return (
-        Sequences.of_distinct(taken, "visitor_id", ["place"])
+        Sequences.of(taken, "visitor_id", ["place"])
         .scan(previous=last_before("place"), taken_before=count_before())
         .where(gap_start <= gap_end)
         .select("visitor_id", F.explode(F.sequence(gap_start, gap_end)).alias("place"))

@@ -31,7 +31,7 @@ def segment_sessions(actions: DataFrame, unsettled_share: float = 0.005) -> Data
 
     The segments start as the activity bands and every pass tightens them, so the result is never
     worse than banding and needs no random seed; MLlib's k-means cannot start from a given split.
-    Passes run over the distinct profiles, until at most `unsettled_share` of the sessions would move.
+    Passes run over the distinct profiles, until at most `unsettled_share` of sessions would move.
     """
     sessions = materialize(describe_sessions(actions))
     profiles = materialize(sessions.groupBy("action_count", "profile").count())
@@ -43,9 +43,8 @@ def segment_sessions(actions: DataFrame, unsettled_share: float = 0.005) -> Data
         if moved_share <= unsettled_share and len(centres) == len(means):
             break
         segment, means = _nearest(centres), next_means
-    return sessions.withColumn("segment", segment).select(
-        "session_id", "action_count", "segment", _distance(means, F.col("segment")).alias("distance")
-    )
+    segmented = sessions.withColumn("segment", segment)
+    return segmented.withColumn("distance", _distance(means, F.col("segment"))).drop("profile")
 
 
 def _regroup(profiles: DataFrame, old: Column, new: Column) -> tuple[Centres, float]:

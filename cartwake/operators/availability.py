@@ -34,7 +34,10 @@ def latest_state(messages: DataFrame) -> DataFrame:
     return (
         reports(messages)
         .groupBy("product")
-        .agg(F.max("reported_at").alias("as_of"), F.max(unavailable_at).alias("last_unavailable_at"))
+        .agg(
+            F.max("reported_at").alias("as_of"),
+            F.max(unavailable_at).alias("last_unavailable_at"),
+        )
         .select("product", available.alias("available"), "as_of", "last_unavailable_at")
     )
 
@@ -45,7 +48,7 @@ def unavailable_spells(messages: DataFrame) -> DataFrame:
     states = materialize(
         reports(messages).groupBy("product", time).agg(F.bool_or(unavailable).alias("unavailable"))
     )
-    spells = Sequences.of_distinct(states, "product", ["reported_at"]).runs(
+    spells = Sequences.of(states, "product", ["reported_at"]).runs(
         unavailable,
         F.min(time).alias("unavailable_from"),
         F.max(F.when(unavailable, time)).alias("last_confirmed"),

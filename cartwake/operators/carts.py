@@ -2,7 +2,7 @@
 
 import functools
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwake.functions.text import product_of
@@ -35,7 +35,8 @@ def product_groups(actions: DataFrame) -> DataFrame:
             F.min("product").alias("group_id"), F.count("*").alias("group_size")
         )
     )
-    return members.join(groups, "component").select("product", "group_id", "group_size", "cart_count")
+    grouped = members.join(groups, "component")
+    return grouped.select("product", "group_id", "group_size", "cart_count")
 
 
 def _links(contents: DataFrame, products: DataFrame) -> DataFrame:
@@ -47,7 +48,8 @@ def _links(contents: DataFrame, products: DataFrame) -> DataFrame:
     cart nor a product that is in every cart is ever paired up.
     """
     sizes = materialize(contents.groupBy("cart").agg(F.count("*").alias("size")).where("size > 1"))
-    entries = materialize(contents.join(products.where("cart_count > 1"), "product").join(sizes, "cart"))
+    shared = contents.join(products.where("cart_count > 1"), "product")
+    entries = materialize(shared.join(sizes, "cart"))
     product_is_larger = F.col("cart_count") >= F.col("size")
 
     product_pairs = _walks(entries, product_is_larger, "product", "cart_count", over="cart")
@@ -64,9 +66,9 @@ def _links(contents: DataFrame, products: DataFrame) -> DataFrame:
     return from_products.union(from_carts).toDF("source", "target")
 
 
-def _walks(entries: DataFrame, downhill, corner: str, size: str, over: str) -> DataFrame:
-    """(start, over, end): from a `corner` along a `downhill` entry, and on to a smaller `corner`."""
-    starts = entries.where(downhill).select(over, F.col(corner).alias("start"), F.col(size).alias("top"))
+def _walks(entries: DataFrame, downhill: Column, corner: str, size: str, over: str) -> DataFrame:
+    """(start, over, end): from a `corner` along a `downhill` entry, and on to a smaller one."""
+    starts = entries.where(downhill).select(over, corner, size).toDF(over, "start", "top")
     ends = entries.select(over, F.col(corner).alias("end"), size)
     is_smaller = F.struct(size, "end") < F.struct("top", "start")
     return starts.join(ends, over).where(is_smaller).select("start", over, "end")
@@ -97,11 +99,12 @@ def frequent_sets(
     partial = carts.withColumn("members", F.array().cast("array<string>"))
     candidates, levels = _candidate_partners(carts, least), []
     for _ in range(2, max_size + 1):
-        partial = _extended(partial).join(candidates, "members")
-        partial = partial.select("members", F.array_intersect("next", "rest").alias("rest"), "carts")
+        if levels:
+            candidates = _candidate_extensions(levels[-1])
+        viable = F.array_intersect("next", "rest").alias("rest")
+        partial = _extended(partial).join(candidates, "members").select("members", viable, "carts")
         counts = _extended(partial).groupBy("members").agg(F.sum("carts").alias("cart_count"))
         levels.append(materialize(counts.where(F.col("cart_count") >= least)))
-        candidates = _candidate_extensions(levels[-1])
 
     support = F.col("cart_count") / cart_total
     return (
@@ -160,4 +163,4 @@ def _candidate_extensions(frequent: DataFrame) -> DataFrame:
         F.collect_list(F.element_at("members", -1)).alias("next")
     )
     sets = frequent.select("members", F.slice("members", 2, shorter).alias("overlap"))
-    return sets.join(extensions, "overlap").select("members", "next")
+    return materialize(sets.join(extensions, "overlap").select("members", "next"))

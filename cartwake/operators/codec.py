@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwake.functions import payloads
+from cartwake.functions.columns import computed_once
 from cartwake.functions.times import iso_text
 from cartwake.model import EVENT_FIELDS, EVENT_TIME, POSITION, TEXT_FIELDS, TOPICS
 
@@ -45,8 +46,7 @@ def decode(
             cut, read = cut.try_cast("timestamp"), payloads.event_time(read, odd_text)
         return F.when(is_declared, cut).when(is_object, read)
 
-    # Filters are not pushed through a generator, so none of them can repeat the parsing.
-    event = F.inline(F.array(F.struct(*(column(name).alias(name) for name in fields))))
+    event = computed_once(*(column(name).alias(name) for name in fields))
     return (
         messages.withColumn("_span", payloads.declared_span(text, keys))
         .withColumn("_odd_text", F.when(~is_declared, text))
@@ -86,15 +86,25 @@ def encode_actions(actions: DataFrame, send_time: datetime | None = None) -> Dat
     value = F.coalesce("value", F.concat(F.lit(LANDING_PREFIX), "page_title"))
     payload = payloads.payload_text(iso_text(EVENT_TIME))
     stamped = actions.withColumns({"value": value, EVENT_TIME: F.coalesce("acted_at", sent_at)})
-    return stamped.select(
-        F.col("action_id").alias("msg_offset"),
-        "topic",
+    return stamped.select(*_envelope(F.col("action_id"), F.col("topic"), payload, sent_at))
+
+
+def probe_messages(spark: SparkSession, topic: str, text: str, copies: int) -> DataFrame:
+    """The same raw `text` several times, to see whether a topic takes messages at all."""
+    envelope = _envelope(F.col("id"), F.lit(topic), F.lit(text), F.current_timestamp())
+    return spark.range(copies).select(*envelope)
+
+
+def _envelope(offset: Column, topic: Column, payload: Column, sent_at: Column) -> list[Column]:
+    return [
+        offset.alias("msg_offset"),
+        topic.alias("topic"),
         F.lit(0).cast("bigint").alias("msg_partition"),
         F.lit(None).cast("binary").alias("msg_key"),
         payload.cast("binary").alias("msg_value"),
         sent_at.alias("msg_timestamp"),
         F.lit(CREATE_TIME).alias("timestamp_type"),
-    )
+    ]
 
 
 def normalize(messages: DataFrame) -> DataFrame:

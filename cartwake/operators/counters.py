@@ -7,11 +7,14 @@ from cartwake.functions.exposition import counter_line
 from cartwake.functions.times import SECOND, period_no
 from cartwake.operators.codec import subscribed
 from cartwake.operators.sequences import Sequences, total_before
+from cartwake.session import shuffle_partitions
 from cartwake.storage import materialize
 
-# The exporter's route that counts one event of the topic in its last segment, and its methods.
+# The exporter's routes and the methods that they serve. The first counts one event of the topic
+# in its last segment, and the second shows the counters.
 COUNTING_ROUTE = r"^/process_event/([^/]+)\z"
-COUNTING_METHODS = ("GET", "HEAD")
+SCRAPE_ROUTE = r"^/metrics(/|\z)"
+SERVED_METHODS = ("GET", "HEAD")
 
 _TICKS_PER_SLICE = 4096
 
@@ -28,7 +31,7 @@ def exporter_counters(requests: DataFrame) -> DataFrame:
     Requests that count nothing are kept under a null topic, as they too can reveal a restart.
     """
     routed = F.nullif(F.regexp_extract("url_path", COUNTING_ROUTE, 1), F.lit(""))
-    topic = F.when(F.col("http_method").isin(*COUNTING_METHODS), routed)
+    topic = F.when(F.col("http_method").isin(*SERVED_METHODS), routed)
     current_start = F.max("started_at").over(Window.partitionBy("exporter"))
     return (
         requests.groupBy("exporter", topic.alias("topic"), "started_at")
@@ -40,6 +43,33 @@ def exporter_counters(requests: DataFrame) -> DataFrame:
     )
 
 
+def request_outcomes(requests: DataFrame) -> DataFrame:
+    """What became of each exporter's requests. Only those that were "counted" moved a counter."""
+    method, path = F.col("http_method"), F.col("url_path")
+    route = (
+        F.when(path.rlike(COUNTING_ROUTE), "counted")
+        .when(path.rlike(SCRAPE_ROUTE), "scraped")
+        .when(path == "/", "greeted")
+    )
+    outcome = (
+        F.when(method.isNull() | path.isNull(), "unreadable")
+        .when(F.col("route").isNull(), "unknown_route")
+        .when(~method.isin(*SERVED_METHODS), "wrong_method")
+        .otherwise(F.col("route"))
+    )
+    exporter_total = F.sum("request_count").over(Window.partitionBy("exporter"))
+    return (
+        requests.withColumn("route", route)
+        .groupBy("exporter", outcome.alias("outcome"))
+        .agg(
+            F.count_distinct("request_id").alias("request_count"),
+            F.min("received_at").alias("first_seen"),
+            F.max("received_at").alias("last_seen"),
+        )
+        .withColumn("exporter_share", F.col("request_count") / exporter_total)
+    )
+
+
 def sampled_totals(messages: DataFrame, every_seconds: int = 15) -> DataFrame:
     """What a scraper would have read from each topic's counter at every tick, quiet ones included.
 
@@ -54,11 +84,12 @@ def sampled_totals(messages: DataFrame, every_seconds: int = 15) -> DataFrame:
     )
     spans = arrivals.groupBy("topic").agg(F.min("tick").alias("first"))
     spans = spans.withColumn("last", arrivals.select(F.max("tick")).scalar())
+    slice_starts = F.sequence("first", "last", F.lit(_TICKS_PER_SLICE))
     slice_end = F.least(F.col("slice_start") + _TICKS_PER_SLICE - 1, "last")
     ticks = (
-        spans.withColumn("slice_start", F.explode(F.sequence("first", "last", F.lit(_TICKS_PER_SLICE))))
-        .repartition(messages.sparkSession.sparkContext.defaultParallelism, "topic", "slice_start")
-        .select("topic", "slice_start", F.explode(F.sequence("slice_start", slice_end)).alias("tick"))
+        spans.withColumn("slice_start", F.explode(slice_starts))
+        .repartition(shuffle_partitions(messages.sparkSession), "topic", "slice_start")
+        .withColumn("tick", F.explode(F.sequence("slice_start", slice_end)))
         .join(arrivals, ["topic", "tick"], "left")
         .fillna({"added": 0})
     )

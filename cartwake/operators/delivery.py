@@ -6,10 +6,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwake.functions.text import visitor_of
-from cartwake.functions.times import MINUTE, SECOND, micros_between, period_no, seconds_between
-from cartwake.model import EVENT_TIME, PARTITION, POSITION
+from cartwake.functions.times import (
+    HOUR,
+    MINUTE,
+    SECOND,
+    micros_between,
+    period_no,
+    period_start,
+    seconds_between,
+)
+from cartwake.model import EVENT_TIME, PARTITION, POSITION, TEXT_FIELDS
 from cartwake.operators.codec import subscribed, timed_events
-from cartwake.operators.sequences import Sequences, greatest_before
+from cartwake.operators.positions import WORD, each_once, holds, offset_words, word_of
+from cartwake.operators.sequences import Sequences, greatest_before, least_after
 from cartwake.storage import materialize
 
 WATERMARK_DELAYS = (0, 10, 60, 300, 3600, 86400)
@@ -18,9 +27,9 @@ WATERMARK_DELAYS = (0, 10, 60, 300, 3600, 86400)
 def load_by_partition(messages: DataFrame) -> DataFrame:
     """The messages and bytes of each partition, and the key that sends it the most."""
     keyed, count = F.col("msg_key").isNotNull(), F.col("count")
+    size = F.zeroifnull(F.length("msg_value")).alias("bytes")
     per_key = (
-        messages.select(*POSITION, "msg_key", F.zeroifnull(F.length("msg_value")).alias("bytes"))
-        .distinct()
+        each_once(messages, lambda rows: rows.select(*POSITION, "msg_key", size))
         .groupBy(*PARTITION, "msg_key")
         .agg(F.count("*").alias("count"), F.sum("bytes").alias("bytes"))
     )
@@ -46,29 +55,22 @@ def load_by_partition(messages: DataFrame) -> DataFrame:
 def audit_sends(receipts: DataFrame, messages: DataFrame) -> DataFrame:
     """Each publisher's sends per topic: failed, found in the log, or acknowledged and still lost.
 
-    Receipts are summed per position first, so the many without one do not pile up in the join.
+    A receipt without a position can match nothing, so its id stands in for its word. That keeps
+    the receipts of an outage from piling up in one task of the join.
     """
-    acknowledged, in_log = F.col("sends") - F.col("failed"), F.col("in_log")
-    claims = (
-        receipts.distinct()
-        .groupBy("publisher", *POSITION)
-        .agg(
-            F.count("*").alias("sends"),
-            F.count("error_text").alias("failed"),
-            F.count_if(F.col("retries") > 0).alias("retried"),
-            F.max("elapsed_ms").alias("elapsed_ms"),
-        )
-    )
-    logged = messages.select(*POSITION).distinct().withColumn("in_log", F.lit(True))
+    acknowledged = F.col("error_text").isNull()
+    in_log = F.coalesce(holds("bits"), F.lit(False))
     return (
-        claims.join(logged, list(POSITION), "left")
+        receipts.distinct()
+        .withColumn("word", F.coalesce(word_of(), "send_id"))
+        .join(materialize(offset_words(messages)), list(WORD), "left")
         .groupBy("publisher", "topic")
         .agg(
-            F.sum("sends").alias("send_count"),
-            F.sum("failed").alias("failed_count"),
-            F.sum(F.when(in_log, acknowledged).otherwise(0)).alias("delivered_count"),
-            F.sum(F.when(in_log, 0).otherwise(acknowledged)).alias("missing_count"),
-            F.sum("retried").alias("retried_count"),
+            F.count("*").alias("send_count"),
+            F.count("error_text").alias("failed_count"),
+            F.count_if(acknowledged & in_log).alias("delivered_count"),
+            F.count_if(acknowledged & ~in_log).alias("missing_count"),
+            F.count_if(F.col("retries") > 0).alias("retried_count"),
             F.max("elapsed_ms").alias("slowest_ms"),
         )
     )
@@ -113,19 +115,82 @@ def late_shares(messages: DataFrame, delays: Sequence[int] = WATERMARK_DELAYS) -
         .groupBy("msg_timestamp", period_no(EVENT_TIME, MINUTE).alias("minute"))
         .agg(F.count("*").alias("events"), F.max(F.unix_micros(EVENT_TIME)).alias("latest"))
     )
-    order, slice_no = ["msg_timestamp", "minute"], period_no("msg_timestamp", MINUTE)
-    scanned = Sequences.sliced(arrivals, [], order, slice_no).scan(frontier=greatest_before("latest"))
-    overdue = F.col("frontier") - (F.col("minute") + 1) * MINUTE
+    events, overdue = F.col("events"), F.col("frontier") - (F.col("minute") + 1) * MINUTE
     outcomes = [
         F.struct(
             F.lit(delay).alias("delay_seconds"),
-            F.zeroifnull(F.sum("events")).alias("event_count"),
-            F.zeroifnull(F.sum(F.when(overdue >= delay * SECOND, F.col("events")))).alias("late_count"),
+            F.zeroifnull(F.sum(events)).alias("event_count"),
+            F.zeroifnull(F.sum(F.when(overdue >= delay * SECOND, events))).alias("late_count"),
         )
         for delay in delays
     ]
     return (
-        scanned.agg(F.array(*outcomes).alias("outcomes"))
+        Sequences.whole(arrivals, ["msg_timestamp", "minute"])
+        .scan(frontier=greatest_before("latest"))
+        .agg(F.array(*outcomes).alias("outcomes"))
         .select(F.inline("outcomes"))
         .withColumn("late_share", F.try_divide("late_count", "event_count"))
     )
+
+
+def closing_times(messages: DataFrame, delay_minutes: int = 1) -> DataFrame:
+    """When each minute's window could close at the earliest, and how long after its end that was.
+
+    The watermark moves only with traffic: a window closes on the first arrival of an event that is
+    `delay_minutes` past its end. The wait is negative where a clock ran ahead, and null if the
+    window is still open.
+    """
+    minute, first_arrival = F.col("minute"), F.min("msg_timestamp").alias("first_arrival")
+    minutes = timed_events(messages).groupBy(period_no(EVENT_TIME, MINUTE).alias("minute"))
+    # Each minute appears as a window, and again right after the last window that it closes.
+    roles = materialize(minutes.agg(F.count("*").alias("event_count"), first_arrival)).withColumn(
+        "closes", F.explode(F.lit([False, True]))
+    )
+    closes, end = F.col("closes"), F.timestamp_micros((minute + 1) * MINUTE)
+    place = F.when(closes, minute - 1 - delay_minutes).otherwise(minute)
+    return (
+        Sequences.whole(roles.withColumn("place", place), ["place", "closes"])
+        .scan(closed_at=least_after(F.when(closes, F.col("first_arrival"))))
+        .where(~closes)
+        .select(
+            F.timestamp_micros(minute * MINUTE).alias("window_start"),
+            "event_count",
+            "closed_at",
+            seconds_between(end, "closed_at").alias("wait_seconds"),
+        )
+    )
+
+
+def fast_clocks(messages: DataFrame, delay_seconds: int = 60) -> DataFrame:
+    """The visitors with events dated more than `delay_seconds` after their own arrival.
+
+    One such event moves the watermark past the present, and everyone's punctual events are then
+    dropped as late. Messages without a key are reported together, under a null visitor.
+    """
+    lead = micros_between("msg_timestamp", EVENT_TIME)
+    return (
+        timed_events(messages)
+        .where(lead > delay_seconds * SECOND)
+        .groupBy(visitor_of().alias("visitor"))
+        .agg(
+            F.count_distinct(*POSITION).alias("message_count"),
+            (F.max(lead) / SECOND).alias("greatest_lead_seconds"),
+            F.min("msg_timestamp").alias("first_seen"),
+            F.max("msg_timestamp").alias("last_seen"),
+        )
+    )
+
+
+def resend_inflation(messages: DataFrame) -> DataFrame:
+    """Per hour and action, the rows that window counts count against the distinct events in them.
+
+    Events are told apart by a digest, so that their text does not cross the network.
+    """
+    texts = F.to_json(F.array("topic", visitor_of(), "target", "value", "url"))
+    event = F.col(EVENT_TIME), F.unhex(F.sha2(texts, 256))
+    return (
+        timed_events(messages, *TEXT_FIELDS)
+        .groupBy(period_start(EVENT_TIME, HOUR).alias("hour_start"), "action_type")
+        .agg(F.count("*").alias("row_count"), F.count_distinct(*event).alias("event_count"))
+        .withColumn("inflation", F.col("row_count") / F.col("event_count") - 1)
+    )

@@ -1,12 +1,16 @@
 """What shoppers use, search for and put in their carts."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartwake.functions.columns import after_watermark, computed_once
 from cartwake.functions.text import page_of, product_of, search_term, visitor_of
 from cartwake.functions.times import utc_date
 from cartwake.model import EVENT_TIME, POSITION
-from cartwake.operators.codec import decode, subscribed, timed_events
+from cartwake.operators.codec import decode, subscribed
+from cartwake.operators.positions import each_once
 from cartwake.operators.ranking import top_per_group
 
 # The counts kept per product, and the topic that each one counts.
@@ -21,12 +25,13 @@ PRODUCT_COUNTS = {
 def usage_by_target(messages: DataFrame) -> DataFrame:
     """Per day, action and page element: its events, pages, visitors and share of the action."""
     uses = _once_per_message(
-        timed_events(messages, "action_type", "target", "url"),
+        subscribed(messages),
+        (EVENT_TIME, "action_type", "target", "url"),
         utc_date(EVENT_TIME).alias("event_date"),
         "action_type",
         "target",
         page_of().alias("page"),
-    )
+    ).where(F.col("event_date").isNotNull())
     action_total = F.sum("event_count").over(Window.partitionBy("event_date", "action_type"))
     return (
         uses.groupBy("event_date", "action_type", "target")
@@ -42,12 +47,13 @@ def usage_by_target(messages: DataFrame) -> DataFrame:
 def top_terms(messages: DataFrame, limit: int = 20) -> DataFrame:
     """Each day's most searched terms, with their searches and distinct visitors."""
     searches = _once_per_message(
-        timed_events(subscribed(messages, ["product_searched"]), "value"),
+        subscribed(messages, ["product_searched"]),
+        (EVENT_TIME, "value"),
         utc_date(EVENT_TIME).alias("event_date"),
         search_term().alias("term"),
     )
     terms = (
-        searches.where(F.col("term") != "")
+        searches.where(F.col("event_date").isNotNull() & (F.col("term") != ""))
         .groupBy("event_date", "term")
         .agg(F.count("*").alias("search_count"), F.count_distinct("visitor").alias("visitor_count"))
     )
@@ -56,10 +62,11 @@ def top_terms(messages: DataFrame, limit: int = 20) -> DataFrame:
 
 def engagement_by_product(messages: DataFrame) -> DataFrame:
     """Per product: clicks, variant and warranty choices, cart adds, audience and two ratios."""
-    events = decode(subscribed(messages), ["url"]).where(F.col("url").contains("/item/"))
-    counts = (F.count_if(F.col("topic") == topic).alias(name) for name, topic in PRODUCT_COUNTS.items())
+    counts = (
+        F.count_if(F.col("topic") == topic).alias(name) for name, topic in PRODUCT_COUNTS.items()
+    )
     return (
-        _once_per_message(events, product_of().alias("product"))
+        _once_per_message(subscribed(messages), ["url"], product_of().alias("product"))
         .where(F.col("product").isNotNull())
         .groupBy("product")
         .agg(*counts, F.count_distinct("visitor").alias("visitor_count"))
@@ -71,12 +78,9 @@ def engagement_by_product(messages: DataFrame) -> DataFrame:
 def hourly_adds(events: DataFrame) -> DataFrame:
     """Cart adds per hour and product; for tables and streams."""
     product = F.when(F.col("topic") == "added_to_cart", product_of())
-    # This filter names the event time so that Spark applies it after the watermark, which the
-    # events of all topics must move.
-    is_add = F.nvl2("product", EVENT_TIME, F.lit(None)).isNotNull()
     return (
         events.withColumn("product", product)
-        .where(is_add)
+        .where(after_watermark(F.col("product").isNotNull()))
         .groupBy(F.window(EVENT_TIME, "1 hour"), "product")
         .agg(F.count("*").alias("add_count"))
         .select(F.col("window.start").alias("hour_start"), "product", "add_count")
@@ -89,6 +93,13 @@ def trending(adds: DataFrame, limit: int = 10) -> DataFrame:
     return top_per_group(adds, "hour_start", order, limit, "product_rank")
 
 
-def _once_per_message(events: DataFrame, *columns: Column | str) -> DataFrame:
-    """`visitor` and `columns` without repeated rows. Decoding first keeps payloads off the wire."""
-    return events.select(*POSITION, visitor_of().alias("visitor"), *columns).distinct()
+def _once_per_message(
+    messages: DataFrame, fields: Sequence[str], *columns: Column | str
+) -> DataFrame:
+    """Each message's position, `visitor` and `columns`, which are made from its `fields`."""
+
+    def derive(rows: DataFrame) -> DataFrame:
+        derived = computed_once(visitor_of().alias("visitor"), *columns)
+        return decode(rows, fields).select(*POSITION, derived)
+
+    return each_once(messages, derive)

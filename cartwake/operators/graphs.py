@@ -5,89 +5,122 @@ costs at most one pass.
 """
 
 import itertools
+import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwake.operators.sequences import slice_rows
+from cartwake.session import shuffle_partitions, temporary_settings
 from cartwake.storage import materialize
 
 _STEPS_PER_PASS = 10
 
+# A step takes so little time that a task with fewer edges than this is mostly overhead.
+_LEAST_EDGES_PER_TASK = 50_000
+
+# All steps have the same balanced plan, so it is compiled once and never planned again at run time.
+_FIXED_PLAN = {"spark.sql.adaptive.enabled": "false", "spark.sql.codegen.useIdInClassName": "false"}
+
 
 class LinearSystem:
     """The equations value(node) = base(node) + the sum of weight * value(source) over its edges.
 
-    `edges` has (source, target, weight) and `nodes` has (node, base). The edges of a hub, such as
-    the home page, are dealt to several shards, and each shard gets its own copy of the hub's value.
+    `edges` has (source, target, weight) and `nodes` has (node, base). The edges are numbered and
+    partitioned once and then stay in place; a step shuffles only the sums per target. The edges of
+    a hub, such as the home page, are dealt to several shards that each get a copy of its value.
     """
 
     def __init__(self, nodes: DataFrame, edges: DataFrame):
-        limit = slice_rows(edges.sparkSession, edges.count())
-        hubs = materialize(
-            edges.groupBy("source")
-            .agg(F.ceil(F.count("*") / limit).cast("int").alias("shards"))
-            .where(F.col("shards") > 1)
-        )
-        self._sharded = not hubs.isEmpty()
+        self._nodes = materialize(nodes.withColumn("id", F.monotonically_increasing_id()))
+        edges = _renamed(edges, self._nodes.select("node", "id"))
         # A weightless loop on each node carries its base and keeps it in every result.
-        loops = nodes.selectExpr("node AS source", "node AS target", "0D AS weight", "base")
-        links = edges.unionByName(loops, allowMissingColumns=True).join(hubs, "source", "left")
-        shard = F.pmod(F.hash("target"), "shards")
-        self._links = materialize(links.fillna({"shards": 1}).withColumn("shard", shard))
-        self._bases = self._links.where(F.col("base").isNotNull()).select(
-            F.col("source").alias("node"), "shards", F.col("base").alias("value")
-        )
+        loops = self._nodes.selectExpr("id AS source", "id AS target", "0D AS weight", "base")
+        links = materialize(edges.unionByName(loops, allowMissingColumns=True))
+
+        size, spark = links.count(), links.sparkSession
+        self._tasks = min(shuffle_partitions(spark), 2 + size // _LEAST_EDGES_PER_TASK)
+        self._links, self._key = _with_shards(links, size)
 
     def iterate(self, steps: int) -> DataFrame:
-        """(node, value) after applying the equations `steps` times, starting from the bases."""
-        return self._history(self._bases, steps).select("node", F.col(f"v{steps}").alias("value"))
+        """The nodes with their `value` after applying the equations `steps` times to the bases."""
+        with self._in_place() as (links, bases):
+            return self._result(self._pass(links, bases, steps, remembered=0), "v0")
 
     def solve(self, contraction: float, tolerance: float) -> DataFrame:
-        """(node, value) such that no equation is off by more than `tolerance`.
+        """The nodes with a `value` that one more step would change by less than `tolerance` of it.
 
-        The weights that leave a node must sum to at most `contraction`, which is below 1. After
-        each pass its steps are blended so that their errors cancel (reduced-rank extrapolation),
-        which about halves the steps needed. Should that ever gain less than plain steps are sure
-        to, plain steps take over.
+        Bases must be positive, and the weights that leave a node must sum to at most `contraction`,
+        which is below 1. After each pass its steps are blended so that their errors cancel
+        (reduced-rank extrapolation), which about halves the steps needed. Should that ever gain
+        less than plain steps are sure to, plain steps take over.
         """
         steps = _STEPS_PER_PASS
         changes = [f"(v{step + 1} - v{step})" for step in range(steps)]
+        scale = f"greatest(abs(v{steps}), base)"
         pairs = list(itertools.combinations_with_replacement(range(steps), 2))
-        products = ", ".join(f"sum({changes[i]} * {changes[j]})" for i, j in pairs)
-        values, assured, extrapolate = self._bases, float("inf"), True
-        while True:
-            history = materialize(self._history(values, steps))
-            worst, total, sums = history.selectExpr(
-                f"max(abs{changes[-1]})", f"sum(abs{changes[-1]})", f"array({products})"
-            ).first()
-            if not worst or worst <= tolerance:
-                return history.select("node", F.col(f"v{steps}").alias("value"))
-            extrapolate = extrapolate and total <= assured
-            assured = total * contraction**steps
-            weights = _cancelling_blend(pairs, sums) if extrapolate else np.eye(steps)[-1]
-            blend = sum(float(weight) * F.col(f"v{step + 1}") for step, weight in enumerate(weights))
-            values = history.select("node", "shards", blend.alias("value"))
-
-    def _history(self, values: DataFrame, steps: int) -> DataFrame:
-        """Each node's value at the start and after each step, in the columns v0, v1 and so on."""
-        history = values.withColumnRenamed("value", "v0")
-        for step in range(steps):
-            senders, keys = history.withColumnRenamed("node", "source"), ["source"]
-            if self._sharded:
-                senders = senders.withColumn("shard", F.expr("explode(sequence(0, shards - 1))"))
-                keys.append("shard")
-            kept = ("shards", *(f"v{earlier}" for earlier in range(step + 1)))
-            history = (
-                self._links.join(senders.drop("shards").hint("shuffle_hash"), keys)
-                .groupBy(F.col("target").alias("node"))
-                .agg(
-                    *(F.expr(f"max({name}) FILTER (WHERE base IS NOT NULL) AS {name}") for name in kept),
-                    F.expr(f"sum(coalesce(base, weight * v{step})) AS v{step + 1}"),
-                )
-            )
-        return history
+        products = ", ".join(f"sum({changes[i]} * {changes[j]} * focus)" for i, j in pairs)
+        summary = f"max(abs{changes[-1]} / {scale})", f"sum(abs{changes[-1]})", f"array({products})"
+        assured, extrapolate = math.inf, True
+        with self._in_place() as (links, values):
+            while True:
+                history = self._pass(links, values, steps, remembered=steps)
+                focused = history.withColumn("focus", F.expr(f"pow({scale}, -2)"))
+                worst, total, sums = focused.selectExpr(*summary).first()
+                if not worst or worst <= tolerance:
+                    return self._result(history, f"v{steps}")
+                extrapolate = extrapolate and total <= assured
+                assured = total * contraction**steps
+                weights = _cancelling_blend(pairs, sums) if extrapolate else np.eye(steps)[-1]
+                blend = sum(float(weights[step]) * F.col(f"v{step + 1}") for step in range(steps))
+                values = history.select("id", "shards", blend.alias("value"))
+
+    @contextmanager
+    def _in_place(self) -> Iterator[tuple[DataFrame, DataFrame]]:
+        """The links, cached by source, and the bases as the values to start from."""
+        settings = {**_FIXED_PLAN, "spark.sql.shuffle.partitions": str(self._tasks)}
+        bases = self._links.where(F.col("base").isNotNull())
+        with temporary_settings(bases.sparkSession, settings):
+            links = self._links.repartition(*self._key).persist()
+            try:
+                yield links, bases.selectExpr("source AS id", "shards", "base AS value")
+            finally:
+                links.unpersist()
+
+    def _pass(self, links: DataFrame, values: DataFrame, steps: int, remembered: int) -> DataFrame:
+        """Each node's value after `steps`, behind the `remembered` values before it: v0, v1, ..."""
+        shard = ["explode(sequence(0, shards - 1)) AS shard"] if "shard" in self._key else []
+        names = [f"v{age}" for age in range(remembered + 1)]
+        carried = {"shards": "shards", "base": "base", **dict(itertools.pairwise(names))}
+        sent = [F.expr(column) for column in ("id AS source", *shard, *names)]
+        received = [
+            F.expr(f"max({old}) FILTER (WHERE base IS NOT NULL) AS {new}")
+            for new, old in carried.items()
+        ]
+        received.append(F.expr(f"sum(coalesce(base, weight * {names[-1]})) AS {names[-1]}"))
+
+        state = values.withColumns({name: F.col("value") for name in names})
+        for _ in range(steps):
+            flows = links.join(state.select(*sent).hint("shuffle_hash"), self._key)
+            state = flows.groupBy(F.col("target").alias("id")).agg(*received)
+        return materialize(state)
+
+    def _result(self, state: DataFrame, column: str) -> DataFrame:
+        return self._nodes.join(state.select("id", F.col(column).alias("value")), "id").drop("id")
+
+
+def _with_shards(links: DataFrame, size: int) -> tuple[DataFrame, list[str]]:
+    """The links with their source's number of `shards`, and the columns to partition them by."""
+    limit = slice_rows(links.sparkSession, size)
+    shards = F.ceil(F.count("*") / limit).cast("int").alias("shards")
+    hubs = links.groupBy("source").agg(shards).where(F.col("shards") > 1)
+    if size <= limit or hubs.isEmpty():
+        return links.withColumn("shards", F.lit(1)), ["source"]
+    links = links.join(materialize(hubs), "source", "left").fillna({"shards": 1})
+    return links.withColumn("shard", F.pmod(F.hash("target"), "shards")), ["source", "shard"]
 
 
 def _cancelling_blend(pairs: list[tuple[int, int]], sums: list[float]) -> np.ndarray:
@@ -102,7 +135,7 @@ def _cancelling_blend(pairs: list[tuple[int, int]], sums: list[float]) -> np.nda
 
 
 def shortest_paths(nodes: DataFrame, edges: DataFrame, start: str) -> DataFrame:
-    """Each node's least number of edges from `start` (`depth`) and its first such predecessor (`via`).
+    """Each node's `depth`, the fewest edges from `start`, and its first predecessor (`via`).
 
     Every pass relaxes all edges. Each node also keeps a shortcut from an ancestor whose reach
     doubles per pass, so a long chain, like a crawler's trail, takes logarithmically many passes.
@@ -135,7 +168,7 @@ def shortest_paths(nodes: DataFrame, edges: DataFrame, start: str) -> DataFrame:
             )
         )
         if state.where(~F.col("depth").eqNullSafe(F.col("depth_before"))).isEmpty():
-            return state.select("node", "depth", F.when(F.col("depth") > 0, F.col("via")).alias("via"))
+            return state.selectExpr("node", "depth", "if(depth > 0, via, NULL) AS via")
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -147,15 +180,12 @@ def components(edges: DataFrame) -> DataFrame:
     merges = []
     edges = _simplified(edges)
     while not edges.isEmpty():
-        ends = edges.selectExpr(
-            "stack(4, source, target, target, source, source, source, target, target) AS (node, near)"
-        )
+        either_end = F.explode(F.array("source", "target"))
+        ends = edges.withColumn("node", either_end).withColumn("near", either_end)
         leader = F.min_by("near", F.struct(F.xxhash64("near", F.lit(len(merges))), "near"))
         merge = materialize(ends.groupBy("node").agg(leader.alias("component")))
         merges.append(merge)
-        for end in ("source", "target"):
-            edges = edges.join(merge.toDF(end, "merged"), end).drop(end).withColumnRenamed("merged", end)
-        edges = _simplified(edges)
+        edges = _simplified(_renamed(edges, merge))
 
     labels = merges.pop() if merges else edges.toDF("node", "component")
     for merge in reversed(merges):
@@ -164,6 +194,14 @@ def components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def _renamed(edges: DataFrame, names: DataFrame) -> DataFrame:
+    """The edges with both ends replaced as the (old, new) pairs of `names` say."""
+    for end in ("source", "target"):
+        edges = edges.join(names.toDF(end, "new"), end).drop(end).withColumnRenamed("new", end)
+    return edges
+
+
 def _simplified(edges: DataFrame) -> DataFrame:
-    ends = F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target")
-    return materialize(edges.where(F.col("source") != F.col("target")).select(*ends).distinct())
+    ends = F.least("source", "target"), F.greatest("source", "target")
+    proper = edges.where(F.col("source") != F.col("target"))
+    return materialize(proper.select(*ends).toDF("source", "target").distinct())

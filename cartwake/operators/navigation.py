@@ -19,8 +19,8 @@ def page_moves(actions: DataFrame) -> DataFrame:
     return _count_moves(views.scan(target=first_after("source")))
 
 
-def importance(actions: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
-    """Each page's moves and its PageRank, to a relative error of at most twice `tolerance`.
+def importance(actions: DataFrame, damping: float = 0.85, tolerance: float = 2e-8) -> DataFrame:
+    """Each page's moves and its PageRank, iterated until no score moves by `tolerance` of itself.
 
     Restarts and dead ends both spread evenly over all pages, so they only scale the solution. It
     is found with one unit of inflow per page, and then divided by its sum.
@@ -39,12 +39,12 @@ def importance(actions: DataFrame, damping: float = 0.85, tolerance: float = 1e-
     weight = damping * F.col("moves") / F.col("moves_out")
     edges = links.join(pages, F.col("source") == F.col("page"))
     system = LinearSystem(
-        pages.select(F.col("page").alias("node"), F.lit(1.0).alias("base")),
+        pages.withColumnRenamed("page", "node").withColumn("base", F.lit(1.0)),
         edges.select("source", "target", weight.alias("weight")),
     )
     visits = system.solve(contraction=damping, tolerance=tolerance)
     score = F.col("value") / visits.select(F.sum("value")).scalar()
-    return pages.join(visits.select(F.col("node").alias("page"), score.alias("score")), "page")
+    return visits.select(F.col("node").alias("page"), "moves_in", "moves_out", score.alias("score"))
 
 
 def checkout_probability(actions: DataFrame, within_moves: int = 10) -> DataFrame:
@@ -71,10 +71,8 @@ def checkout_probability(actions: DataFrame, within_moves: int = 10) -> DataFram
         .join(pages, F.col("source") == F.col("node"))
         .selectExpr("target AS source", "node AS target", "moves / move_count AS weight")
     )
-    chances = LinearSystem(pages.select("node", "base"), edges).iterate(within_moves - 1)
-    return pages.join(chances, "node").selectExpr(
-        "node AS page", "move_count", "value AS checkout_probability"
-    )
+    chances = LinearSystem(pages, edges).iterate(within_moves - 1)
+    return chances.selectExpr("node AS page", "move_count", "value AS checkout_probability")
 
 
 def click_depth(actions: DataFrame, home_page: str) -> DataFrame:

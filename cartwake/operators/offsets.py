@@ -1,78 +1,143 @@
 """Positions in the log: where consumer groups stand, what they have yet to read, and gaps."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwake.functions.times import floor_divide
 from cartwake.model import PARTITION, POSITION
 from cartwake.operators.codec import subscribed
-from cartwake.operators.sequences import Sequences, count_before, last_before
+from cartwake.operators.positions import (
+    WORD,
+    count_below,
+    each_once,
+    offset_runs,
+    offset_words,
+    word_of,
+)
+from cartwake.operators.sequences import Sequences, last_before, total_before
 from cartwake.storage import materialize
 
 REPLAY_SUFFIX = ".replay"
 
-# A partition is ordered in slices of this many offsets, and so of at most this many messages.
-_OFFSETS_PER_SLICE = 2**16
+COMMIT_ORDER = ("committed_at", "commit_id")
+
+# A partition's bitmap is ordered in slices of this many offsets.
+_OFFSETS_PER_SLICE = 2**20
 
 
 def committed_positions(commits: DataFrame) -> DataFrame:
-    """The `next_offset` of each group's latest commit per partition, even a rewinding or null one."""
-    latest = F.max_by("next_offset", F.struct("committed_at", "commit_id"))
+    """The `next_offset` of each group's latest commit per partition, even if lower or null."""
+    latest = F.max_by("next_offset", F.struct(*COMMIT_ORDER))
     return commits.groupBy("group_name", *PARTITION).agg(latest.alias("next_offset"))
 
 
 def unread(messages: DataFrame, positions: DataFrame) -> DataFrame:
     """The rows at or after their partition's `next_offset`, or all where there is none."""
-    started_from = F.when(F.col("next_offset").isNull(), "earliest").otherwise("commit")
+    next_offset = F.col("next_offset")
+    started_from = F.when(next_offset.isNull(), "earliest").otherwise("commit")
     return (
         messages.join(positions, list(PARTITION), "left")
-        .where(_is_waiting())
+        .where(next_offset.isNull() | (F.col("msg_offset") >= next_offset))
         .select(*messages.columns, started_from.alias("started_from"))
     )
 
 
 def group_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
-    """How many messages each consumer group has yet to read in each partition, and the oldest."""
-    groups = commits.select(F.collect_set("group_name")).scalar()
+    """How many messages each consumer group has yet to read in each partition, and the oldest.
+
+    The groups' positions cut a partition into stretches, and the log is counted once per stretch
+    however many groups there are. A group's lag is the sum of the stretches from its position on.
+    """
     by_group = F.map_from_entries(F.collect_list(F.struct("group_name", "next_offset")))
     positions = materialize(
-        committed_positions(commits).groupBy(*PARTITION).agg(by_group.alias("by_group"))
+        committed_positions(commits)
+        .groupBy(*PARTITION)
+        .agg(by_group.alias("by_group"), F.collect_set("next_offset").alias("cuts"))
     )
-    return (
-        subscribed(messages)
-        .select(*POSITION, "msg_timestamp")
-        .distinct()
+    stretches = materialize(_stretches(subscribed(messages), positions))
+    readers = (
+        stretches.groupBy(*PARTITION)
+        .agg(F.max("end_offset").alias("end_offset"))
         .join(positions, list(PARTITION), "left")
-        .withColumn("groups", groups)
+        .withColumn("groups", commits.select(F.collect_set("group_name")).scalar())
         .withColumn("group_name", F.explode("groups"))
         .withColumn("next_offset", F.try_element_at("by_group", "group_name"))
-        .groupBy("group_name", *PARTITION, "next_offset")
-        .agg(
-            (F.max("msg_offset") + 1).alias("end_offset"),
-            F.count_if(_is_waiting()).alias("messages_behind"),
-            F.min(F.when(_is_waiting(), F.col("msg_timestamp"))).alias("oldest_waiting"),
+    )
+    onwards = Window.partitionBy(*PARTITION).orderBy(F.desc_nulls_last("next_offset"))
+    return (
+        readers.unionByName(stretches, allowMissingColumns=True)
+        .select(
+            "group_name",
+            *PARTITION,
+            "next_offset",
+            "end_offset",
+            F.zeroifnull(F.sum("messages").over(onwards)).alias("messages_behind"),
+            F.min("oldest").over(onwards).alias("oldest_waiting"),
         )
+        .where(F.col("group_name").isNotNull())
     )
 
 
-def _is_waiting() -> Column:
-    return F.col("next_offset").isNull() | (F.col("msg_offset") >= F.col("next_offset"))
+def _stretches(messages: DataFrame, positions: DataFrame) -> DataFrame:
+    """The messages from each cut (`next_offset`) up to the next; null for those before any."""
+    cut = F.array_max(F.filter("cuts", lambda cut: cut <= F.col("msg_offset")))
+    words = offset_words(
+        messages.join(positions, list(PARTITION), "left"),
+        cut.alias("next_offset"),
+        oldest=F.min("msg_timestamp"),
+        end_offset=F.max("msg_offset") + 1,
+    )
+    return words.groupBy(*PARTITION, "next_offset").agg(
+        F.sum(F.bit_count("bits")).alias("messages"),
+        F.min("oldest").alias("oldest"),
+        F.max("end_offset").alias("end_offset"),
+    )
 
 
-def gaps(messages: DataFrame) -> DataFrame:
-    """The ranges of offsets missing between two messages of a partition."""
-    offset, lower = F.col("msg_offset"), F.col("lower")
+def rewinds(commits: DataFrame) -> DataFrame:
+    """The commits that move a group back or erase its position, so that it reads again."""
+    reader = F.to_json(F.struct("group_name", *PARTITION))
+    history = Sequences.of_distinct(commits.withColumn("reader", reader), "reader", COMMIT_ORDER)
+    before, after = F.col("previous.next_offset"), F.col("next_offset")
     return (
-        _in_offset_order(messages, "msg_timestamp")
-        .scan(lower=last_before(offset), before_time=last_before("msg_timestamp"))
-        .where(offset - lower > 1)
+        history.scan(previous=last_before(F.struct("next_offset")))
+        .where(before.isNotNull() & (after.isNull() | (after < before)))
+        .select(
+            "commit_id",
+            "group_name",
+            *PARTITION,
+            "committed_at",
+            before.alias("from_offset"),
+            after.alias("to_offset"),
+            (before - after).alias("offsets_rewound"),
+        )
+    )
+
+
+def gaps(messages: DataFrame) -> DataFrame:
+    """The ranges of offsets missing between two messages of a partition.
+
+    They are found in the bitmap, and only their neighbours are then looked up for their times.
+    """
+    first, lower = F.col("first_missing"), F.col("lower")
+    found = materialize(
+        _in_offset_order(offset_runs(offset_words(messages)), "first")
+        .scan(lower=last_before("last"))
+        .where(F.col("first") > lower + 1)
         .select(
             *PARTITION,
             (lower + 1).alias("first_missing"),
-            (offset - 1).alias("last_missing"),
-            (offset - lower - 1).alias("missing_count"),
-            "before_time",
-            F.col("msg_timestamp").alias("after_time"),
+            (F.col("first") - 1).alias("last_missing"),
+            F.explode(F.array(lower, "first")).alias("msg_offset"),
+        )
+    )
+    return (
+        messages.join(found, list(POSITION))
+        .groupBy(*PARTITION, "first_missing", "last_missing")
+        .agg(
+            (F.col("last_missing") - first + 1).alias("missing_count"),
+            F.min_by("msg_timestamp", "msg_offset").alias("before_time"),
+            F.max_by("msg_timestamp", "msg_offset").alias("after_time"),
         )
     )
 
@@ -80,19 +145,18 @@ def gaps(messages: DataFrame) -> DataFrame:
 def replay_copy(messages: DataFrame) -> DataFrame:
     """Each message once, on its replay topic, with offsets renumbered from 0 without gaps.
 
-    Only positions are sorted; the payloads cross the network once, to meet their new numbers.
+    A message's new offset is its rank in its partition's bitmap, so no payload is ever sorted.
     """
-    numbered = _in_offset_order(messages).scan(new_offset=count_before())
+    words = _in_offset_order(offset_words(messages), "word")
+    ranks = materialize(words.scan(earlier=total_before(F.bit_count("bits"))))
     renamed = {
         "topic": F.concat("topic", F.lit(REPLAY_SUFFIX)),
-        "msg_offset": F.col("new_offset"),
+        "msg_offset": F.col("earlier") + count_below("msg_offset"),
         "source_offset": F.col("msg_offset"),
     }
-    copies = messages.dropDuplicates(list(POSITION)).join(numbered, list(POSITION))
+    copies = each_once(messages).withColumn("word", word_of()).join(ranks, list(WORD))
     return copies.withColumns(renamed).select(*messages.columns, "source_offset")
 
 
-def _in_offset_order(messages: DataFrame, *columns: str) -> Sequences:
-    positions = messages.select(*POSITION, *columns).distinct()
-    slice_no = floor_divide("msg_offset", _OFFSETS_PER_SLICE)
-    return Sequences.sliced(positions, PARTITION, ["msg_offset"], slice_no)
+def _in_offset_order(rows: DataFrame, offset: str) -> Sequences:
+    return Sequences.sliced(rows, PARTITION, [offset], floor_divide(offset, _OFFSETS_PER_SLICE))

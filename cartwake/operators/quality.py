@@ -1,11 +1,12 @@
 """What is wrong with the messages: verdicts, undeclared values, drifting keys, strict stops."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwake.functions.payloads import payload_shape, shape_fields
 from cartwake.model import ACTIONS, EVENT_FIELDS, EVENT_TIME, PARTITION, POSITION, TOPICS
 from cartwake.operators.codec import decode, is_well_formed, subscribed
+from cartwake.operators.positions import count_below, each_once, offset_words
 from cartwake.storage import materialize
 
 
@@ -25,7 +26,7 @@ def validate(messages: DataFrame) -> DataFrame:
         .when(F.col("action_type").isin(*ACTIONS), "ok")
         .otherwise("unknown_action")
     )
-    events = decode(messages.distinct(), (*EVENT_FIELDS, "time_text", "is_object"))
+    events = decode(each_once(messages), (*EVENT_FIELDS, "time_text", "is_object"))
     return events.withColumn("verdict", verdict).select(
         *POSITION,
         "msg_key",
@@ -38,68 +39,57 @@ def validate(messages: DataFrame) -> DataFrame:
 
 
 def undeclared_values(messages: DataFrame) -> DataFrame:
-    """The topics, and the actions within the declared topics, that are not on the declared lists."""
+    """The topics, and the actions within the declared topics, that are not on their lists."""
     declared_topic, action = F.col("topic").isin(*TOPICS), F.col("action_type")
-    return (
-        decode(messages, ["action_type"])
-        .where(~declared_topic | ~action.isin(*ACTIONS))
-        .groupBy(
-            F.when(declared_topic, "action_type").otherwise("topic").alias("field_name"),
-            F.when(declared_topic, action).otherwise(F.col("topic")).alias("found_value"),
-        )
-        .agg(*_volume())
-    )
+    finding = {
+        "field_name": F.when(declared_topic, "action_type").otherwise("topic"),
+        "found_value": F.when(declared_topic, action).otherwise(F.col("topic")),
+    }
+    odd = decode(messages, ["action_type"]).where(~declared_topic | ~action.isin(*ACTIONS))
+    return _summed(_volume_per_word(odd.withColumns(finding), *finding), *finding)
 
 
 def schema_drift(messages: DataFrame) -> DataFrame:
     """The top-level keys and JSON types that each topic really carries."""
     shape = payload_shape(F.col("msg_value").cast("string"))
-    return (
-        subscribed(messages)
-        .groupBy("topic", shape.alias("shape"))
-        .agg(*_volume())
+    words = _volume_per_word(subscribed(messages).withColumn("shape", shape), "shape")
+    fields = (
+        _summed(words, "topic", "shape")
         .select("*", F.inline(shape_fields(F.col("shape"))))
-        .groupBy(
-            "topic", "field_name", "json_type", F.col("field_name").isin(*EVENT_FIELDS).alias("declared")
-        )
-        .agg(
-            F.sum("message_count").alias("message_count"),
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-        )
+        .withColumn("declared", F.col("field_name").isin(*EVENT_FIELDS))
     )
+    return _summed(fields, "topic", "field_name", "json_type", "declared")
+
 
+def _volume_per_word(messages: DataFrame, *keys: str) -> DataFrame:
+    seen = {"first_seen": F.min("msg_timestamp"), "last_seen": F.max("msg_timestamp")}
+    return offset_words(messages, *keys, **seen).withColumn("message_count", F.bit_count("bits"))
 
-def _volume() -> list[Column]:
-    return [
-        F.count_distinct(*POSITION).alias("message_count"),
-        F.min("msg_timestamp").alias("first_seen"),
-        F.max("msg_timestamp").alias("last_seen"),
-    ]
+
+def _summed(volumes: DataFrame, *keys: str) -> DataFrame:
+    return volumes.groupBy(*keys).agg(
+        F.sum("message_count").alias("message_count"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+    )
 
 
 def strict_stops(messages: DataFrame) -> DataFrame:
     """Where a strict reader halts in each partition, and how many messages lie on either side.
 
-    No partition is sorted: one pass over the payloads finds the stops, and one over the offsets
-    alone counts against them.
+    No partition is sorted: the log is read once, into bitmaps that are counted against the stops.
     """
-    log = subscribed(messages)
-    stops = materialize(
-        decode(log, ["is_object"])
-        .where(~is_well_formed())
-        .groupBy(*PARTITION)
-        .agg(F.min("msg_offset").alias("stop_offset"), F.count_distinct("msg_offset").alias("bad"))
-    )
-    blocked = F.count_if(F.col("msg_offset") >= F.col("stop_offset"))
+    halts, size = F.col("halts"), F.bit_count("bits")
+    judged = decode(subscribed(messages), ["is_object"]).withColumn("halts", ~is_well_formed())
+    words = materialize(offset_words(judged, "halts", least=F.min("msg_offset")))
+    stops = words.where(halts).groupBy(*PARTITION).agg(F.min("least").alias("stop_offset"))
+    read = count_below("stop_offset")
     return (
-        log.select(*POSITION)
-        .distinct()
-        .join(stops, list(PARTITION), "left")
+        words.join(materialize(stops), list(PARTITION), "left")
         .groupBy(*PARTITION, "stop_offset")
         .agg(
-            (F.count("*") - blocked).alias("messages_read"),
-            blocked.alias("messages_blocked"),
-            F.zeroifnull(F.max("bad")).alias("bad_messages"),
+            F.sum(read).alias("messages_read"),
+            F.sum(size - read).alias("messages_blocked"),
+            F.sum(F.when(halts, size).otherwise(0)).alias("bad_messages"),
         )
     )

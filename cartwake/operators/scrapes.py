@@ -4,7 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwake.functions import exposition
-from cartwake.functions.times import MINUTE, period_start, seconds_between
+from cartwake.functions.columns import computed_once
+from cartwake.functions.times import (
+    MINUTE,
+    SECOND,
+    floor_divide,
+    micros_between,
+    period_start,
+    seconds_between,
+)
 from cartwake.operators.sequences import Sequences, last_before
 
 SCRAPE_ORDER = ("scraped_at", "scrape_id")
@@ -32,13 +40,13 @@ def counter_increase(scrapes: DataFrame) -> DataFrame:
     """
     pages = Sequences.of_distinct(scrapes.where(_succeeded()), "exporter", SCRAPE_ORDER)
     line, reading, previous = F.col("line"), F.col("reading"), F.col("previous")
-    parsed = F.struct(
+    parsed = computed_once(
         exposition.sample_label(line, "topic").alias("topic"),
         exposition.sample_value(line).alias("reading"),
     )
     readings = (
         _sample_lines(pages.rows, starting=f"{exposition.COUNTER}{{")
-        .select(*pages.parts, *SCRAPE_ORDER, "line_no", F.inline(F.array(parsed)))
+        .select(*pages.parts, *SCRAPE_ORDER, "line_no", parsed)
         .where(F.col("topic").isNotNull() & (F.abs(reading) < float("inf")))
     )
     series = Sequences(readings, ("exporter", "topic"), (*SCRAPE_ORDER, "line_no"))
@@ -74,12 +82,32 @@ def outages(scrapes: DataFrame) -> DataFrame:
     )
 
 
+def missed(scrapes: DataFrame, every_seconds: int = 15) -> DataFrame:
+    """The pauses in which an exporter was not even tried, and how many scrapes each one lacks.
+
+    A pause is rounded to whole intervals, so jitter of less than half an interval is no miss.
+    """
+    interval = every_seconds * SECOND
+    intervals = floor_divide(micros_between("paused_at", "scraped_at") + interval // 2, interval)
+    return (
+        Sequences.of_distinct(scrapes.select("exporter", "scraped_at"), "exporter", ["scraped_at"])
+        .scan(paused_at=last_before("scraped_at"))
+        .where(intervals > 1)
+        .select(
+            "exporter",
+            "paused_at",
+            F.col("scraped_at").alias("resumed_at"),
+            (intervals - 1).alias("missed_count"),
+        )
+    )
+
+
 def _succeeded() -> Column:
     return F.col("http_status").eqNullSafe(200)
 
 
 def _sample_lines(scrapes: DataFrame, starting: str = "") -> DataFrame:
-    """The scrapes' columns with `line_no` and `line`. What follows the last line feed is cut off."""
+    """The scrapes' columns with `line_no` and `line`, for lines that end in a line feed."""
     body = F.concat_ws("\n", F.lit("up 1"), F.coalesce("body", F.lit("")))
     lines = F.split(F.when(_succeeded(), body).otherwise("up 0\n"), "\n")
     whole_lines = F.slice("lines", 1, F.size("lines") - 1)

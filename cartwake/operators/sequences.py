@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from cartwake.session import shuffle_partitions
+
 SLICE = "slice_no"
 
 # The session setting for the least number of rows in a slice, and its default.
@@ -76,6 +78,10 @@ def greatest_before(value: Column | str) -> Fold:
     return Fold(value, "before", F.max, F.greatest)
 
 
+def least_after(value: Column | str) -> Fold:
+    return Fold(value, "after", F.min, F.least)
+
+
 def least_of_all(value: Column | str) -> Fold:
     return Fold(value, "all", F.min, F.least)
 
@@ -99,9 +105,20 @@ class Sequences:
         """For orders whose own values bound a slice, such as a range of distinct offsets."""
         return cls(rows.withColumn(SLICE, slice_no), group, order)
 
+    @classmethod
+    def of(cls, rows: DataFrame, key: str, order: Sequence[str]) -> "Sequences":
+        """One sequence per `key`, with large ones cut into even slices. `order` must not tie."""
+        slice_no = _even_slices(rows, key, order)
+        return cls(rows if slice_no is None else rows.withColumn(SLICE, slice_no), (key,), order)
+
+    @classmethod
+    def whole(cls, rows: DataFrame, order: Sequence[str]) -> "Sequences":
+        """All `rows` as one sequence, cut into even slices."""
+        return cls.of(rows.withColumn("_whole", F.lit(0)), "_whole", order)
+
     @classmethod
     def of_distinct(cls, rows: DataFrame, key: str, order: Sequence[str]) -> "Sequences":
-        """The distinct `rows`, with large groups cut into even slices, however their order ties."""
+        """Like `of`, for `rows` that may be repeated; each counts once."""
         slice_no = _even_slices(rows, key, order)
         if slice_no is None:
             # No group is large, so one shuffle can serve both the distinct and the windows.
@@ -125,11 +142,12 @@ class Sequences:
                 {name: fold.merge(F.col(name), F.lit(None)) for name, fold in folds.items()}
             )
 
+        across = {name: fold.over(name, self.group, [SLICE]) for name, fold in folds.items()}
         other_slices = (
             rows.where(F.col(SLICE).isNotNull())
             .groupBy(*parts)
             .agg(*(fold.summary(name, self.order).alias(name) for name, fold in folds.items()))
-            .withColumns({name: fold.over(name, self.group, [SLICE]) for name, fold in folds.items()})
+            .withColumns(across)
             .withColumnsRenamed(rest)
         )
         merged = {name: fold.merge(F.col(name), F.col(rest[name])) for name, fold in folds.items()}
@@ -152,13 +170,12 @@ class Sequences:
 
 def slice_rows(spark: SparkSession, total: int) -> int:
     """How many of a table's `total` rows one key may put into a single task."""
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     least = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    return max(least, total // (tasks * _SLICES_PER_TASK))
+    return max(least, total // (shuffle_partitions(spark) * _SLICES_PER_TASK))
 
 
 def _even_slices(rows: DataFrame, key: str, order: Sequence[str]) -> Column | None:
-    """A slice number for the rows of large groups, cut at sampled quantiles; None if there are none.
+    """A slice number for the rows of large groups, cut at sampled quantiles, or None.
 
     There are at most a few cuts per shuffle partition, however large the table. They become
     constants of the plan, so a retried task slices its rows as the lost one did.

@@ -43,7 +43,10 @@ def distinct_visitors(messages: DataFrame) -> DataFrame:
         hours.select("*", F.explode(periods).alias("grain", "period_start"))
         .withColumn("topic", F.explode(F.array("topic", F.lit(None))))
         .groupBy("grain", "period_start", "topic")
-        .agg(F.sum("rows").alias("row_count"), F.hll_sketch_estimate(merged).alias("visitor_estimate"))
+        .agg(
+            F.sum("rows").alias("row_count"),
+            F.hll_sketch_estimate(merged).alias("visitor_estimate"),
+        )
     )
 
 

@@ -1,12 +1,14 @@
 """What one visitor does over time: visits, bursts, and what follows a search or a cart add."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartwake.functions.columns import after_watermark
 from cartwake.functions.text import product_of, visitor_of
 from cartwake.functions.times import MINUTE, SECOND, floor_divide, shifted
 from cartwake.model import EVENT_TIME, POSITION
-from cartwake.operators.codec import timed_events
+from cartwake.operators.codec import subscribed, timed_events
+from cartwake.operators.positions import each_once
 from cartwake.storage import materialize
 
 CHECKOUT_WAIT = 30 * MINUTE
@@ -22,10 +24,11 @@ def look_ahead(instants: DataFrame, span: int) -> DataFrame:
     its own bucket, plus the next bucket up to the same offset. Both are running sums.
     """
     marks, at, own = F.col("marks"), F.col("at"), F.col("buckets_back") == 0
+    buckets_back = F.when(marks > 0, F.lit([0, 1])).otherwise(F.lit([0]))
     placed = (
         instants.groupBy("visitor", "at")
         .agg(F.sum("marks").alias("marks"))
-        .withColumn("buckets_back", F.explode(F.when(marks > 0, F.lit([0, 1])).otherwise(F.lit([0]))))
+        .withColumn("buckets_back", F.explode(buckets_back))
         .withColumn("bucket", floor_divide(at, span) - F.col("buckets_back"))
         .withColumn("offset", F.pmod(at, F.lit(span)))
     )
@@ -37,16 +40,19 @@ def look_ahead(instants: DataFrame, span: int) -> DataFrame:
     first_next = F.min(F.when(~own, at)).over(whole)
     ahead = {"marks_ahead": next_bucket + correction, "first": F.coalesce(first_own, first_next)}
     first_ahead = F.when(F.col("marks_ahead") > 0, F.col("first")).alias("first_ahead")
-    return placed.withColumns(ahead).where(own).select("visitor", "at", "marks", "marks_ahead", first_ahead)
+    return (
+        placed.withColumns(ahead)
+        .where(own)
+        .select("visitor", "at", "marks", "marks_ahead", first_ahead)
+    )
 
 
 def high_rate(messages: DataFrame, least_peak: int = 20, span_seconds: int = 60) -> DataFrame:
     """The visitors who sent `least_peak` or more events within some `span_seconds`."""
-    instants = (
-        timed_events(messages.where(F.col("msg_key").isNotNull()))
-        .select(*POSITION, visitor_of().alias("visitor"), F.unix_micros(EVENT_TIME).alias("at"))
-        .distinct()
-        .withColumn("marks", F.lit(1))
+    instant = visitor_of().alias("visitor"), F.unix_micros(EVENT_TIME).alias("at")
+    instants = each_once(
+        subscribed(messages).where(F.col("msg_key").isNotNull()),
+        lambda rows: timed_events(rows).select(*POSITION, *instant, F.lit(1).alias("marks")),
     )
     peak_start = F.min_by("at", F.struct(-F.col("marks_ahead"), "at"))
     visitors = materialize(
@@ -63,13 +69,10 @@ def high_rate(messages: DataFrame, least_peak: int = 20, span_seconds: int = 60)
 
 
 def visits(events: DataFrame, idle: str = "30 minutes") -> DataFrame:
-    """Each visitor's events grouped into visits, split by gaps over `idle`; for tables and streams."""
-    # This filter names the event time so that Spark applies it after the watermark, which events
-    # without a visitor must move too.
-    has_visitor = F.nvl2("msg_key", EVENT_TIME, F.lit(None)).isNotNull()
+    """Each visitor's events as visits, split by gaps over `idle`; for tables and streams."""
     topic = F.col("topic")
     return (
-        events.where(has_visitor)
+        events.where(after_watermark(F.col("msg_key").isNotNull()))
         .groupBy(visitor_of().alias("visitor"), F.session_window(EVENT_TIME, idle))
         .agg(
             F.min(EVENT_TIME).alias("first_event"),
@@ -83,26 +86,39 @@ def visits(events: DataFrame, idle: str = "30 minutes") -> DataFrame:
 
 
 def abandoned_adds(adds: DataFrame, checkouts: DataFrame, wait: int = CHECKOUT_WAIT) -> DataFrame:
-    """The cart adds whose visitor does not check out from then through `wait` later."""
-    added_at = F.unix_micros(EVENT_TIME)
-    return (
-        _with_answers(adds, checkouts, since=added_at, span=wait + 1)
-        .where(F.col("marks_ahead") == 0)
-        .select(
-            "msg_partition",
-            "msg_offset",
-            "visitor",
-            product_of().alias("product"),
-            F.col(EVENT_TIME).alias("added_at"),
-            shifted(EVENT_TIME, wait).alias("due_at"),
-        )
+    """The cart adds whose visitor does not check out from then through `wait` later.
+
+    Time is cut into buckets of length `wait`. If any checkout settles an add, then so does the
+    last one of the add's bucket or the first one of the next, so an add meets only those two.
+    """
+    at = F.unix_micros(EVENT_TIME)
+    candidates = (
+        checkouts.groupBy(F.col("visitor").alias("buyer"), floor_divide(at, wait).alias("own"))
+        .agg(F.min(at).alias("first"), F.max(at).alias("last"))
+        .selectExpr("buyer", "stack(2, own, last, own - 1, first) AS (bucket, checkout)")
+    )
+    settles = [
+        F.col("visitor") == F.col("buyer"),
+        floor_divide(at, wait) == F.col("bucket"),
+        F.col("checkout").between(at, at + wait),
+    ]
+    return adds.join(candidates, settles, "left_anti").select(
+        "msg_partition",
+        "msg_offset",
+        "visitor",
+        product_of().alias("product"),
+        F.col(EVENT_TIME).alias("added_at"),
+        shifted(EVENT_TIME, wait).alias("due_at"),
     )
 
 
 def click_through(searches: DataFrame, clicks: DataFrame, wait: int = CLICK_WAIT) -> DataFrame:
     """Each search with its visitor's clicks strictly after it and at most `wait` later."""
-    just_after = F.unix_micros(EVENT_TIME) + 1
-    return _with_answers(searches, clicks, since=just_after, span=wait).select(
+    asking = searches.withColumn("at", F.unix_micros(EVENT_TIME) + 1)
+    instants = asking.select("visitor", "at", F.lit(0).alias("marks")).union(
+        clicks.select("visitor", F.unix_micros(EVENT_TIME), F.lit(1))
+    )
+    return asking.join(look_ahead(instants, wait), ["visitor", "at"]).select(
         "msg_partition",
         "msg_offset",
         "visitor",
@@ -111,11 +127,3 @@ def click_through(searches: DataFrame, clicks: DataFrame, wait: int = CLICK_WAIT
         F.col("marks_ahead").alias("click_count"),
         F.timestamp_micros("first_ahead").alias("first_click_at"),
     )
-
-
-def _with_answers(events: DataFrame, answers: DataFrame, since: Column, span: int) -> DataFrame:
-    asking = events.withColumn("at", since)
-    instants = asking.select("visitor", "at", F.lit(0).alias("marks")).union(
-        answers.select("visitor", F.unix_micros(EVENT_TIME), F.lit(1))
-    )
-    return asking.join(look_ahead(instants, span), ["visitor", "at"])

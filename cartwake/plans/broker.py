@@ -12,6 +12,11 @@ def consumer_group_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return offsets.group_lag(read_messages(spark, data_dir), commits)
 
 
+def consumer_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the commits that sent a consumer group back, to explain events that it handled twice."""
+    return offsets.rewinds(read_table(spark, data_dir, "offset_commits"))
+
+
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the ranges of offsets missing from the log, as evidence of lost messages."""
     return offsets.gaps(read_messages(spark, data_dir))
@@ -38,6 +43,21 @@ def watermark_delay_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.late_shares(read_messages(spark, data_dir))
 
 
+def window_closing_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how long each minute's counts had to wait for the traffic that closed their window."""
+    return delivery.closing_times(read_messages(spark, data_dir))
+
+
+def fast_visitor_clocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the visitors whose clocks run far enough ahead to close windows before their time."""
+    return delivery.fast_clocks(read_messages(spark, data_dir))
+
+
+def resend_count_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure per hour and action how far resent and repeated messages inflate the counts."""
+    return delivery.resend_inflation(read_messages(spark, data_dir))
+
+
 def approx_delivery_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and tail of the delay from event to arrival, per topic and day."""
     return sketches.delay_quantiles(read_messages(spark, data_dir))

@@ -64,3 +64,35 @@ SELECT delay_seconds, (SELECT count(*) FROM overdue) AS event_count, count(micro
 FROM (SELECT unnest([0, 10, 60, 300, 3600, 86400]) AS delay_seconds)
     LEFT JOIN overdue ON micros >= delay_seconds::BIGINT * 1000000
 GROUP BY delay_seconds"""
+
+REWINDS = """
+SELECT commit_id, group_name, topic, msg_partition,
+    make_timestamp(epoch_us(committed_at)) AS committed_at,
+    lag(next_offset) OVER (
+        PARTITION BY group_name, topic, msg_partition ORDER BY committed_at, commit_id
+    ) AS from_offset,
+    next_offset AS to_offset, from_offset - next_offset AS offsets_rewound
+FROM (SELECT DISTINCT * FROM offset_commits)
+QUALIFY from_offset IS NOT NULL AND coalesce(offsets_rewound > 0, true)"""
+
+CLOSING_TIMES = f"""{EVENTS},
+windows AS (
+    SELECT window_start, count(*) AS event_count, min(min(msg_timestamp)) OVER (
+        ORDER BY window_start RANGE BETWEEN INTERVAL 2 MINUTE FOLLOWING AND UNBOUNDED FOLLOWING
+    ) AS closed_at
+    FROM timed GROUP BY window_start
+)
+SELECT *, (epoch_us(closed_at) - epoch_us(window_start + INTERVAL 1 MINUTE)) / 1e6 AS wait_seconds
+FROM windows"""
+
+FAST_CLOCKS = f"""{EVENTS}
+SELECT visitor, count(*) AS message_count,
+    max(epoch_us(shopping_timestamp) - epoch_us(msg_timestamp)) / 1e6 AS greatest_lead_seconds,
+    min(msg_timestamp) AS first_seen, max(msg_timestamp) AS last_seen
+FROM once WHERE shopping_timestamp > msg_timestamp + INTERVAL 1 MINUTE GROUP BY visitor"""
+
+RESEND_INFLATION = f"""{EVENTS}
+SELECT date_trunc('hour', shopping_timestamp) AS hour_start, action_type, count(*) AS row_count,
+    count(DISTINCT (topic, visitor, shopping_timestamp, target, value, url)) AS event_count,
+    row_count / event_count - 1 AS inflation
+FROM timed GROUP BY hour_start, action_type"""

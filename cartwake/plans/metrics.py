@@ -25,13 +25,22 @@ def stream_topic_totals_exposition(
 def exporter_request_counters(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Rebuild each exporter's current counters from its requests, and write its metrics page."""
-    current = materialize(counters.exporter_counters(read_table(spark, data_dir, "exporter_requests")))
+    """Rebuild each exporter's current counters from its requests, and write its metrics page.
+
+    Each run writes all pages as the next delivery in `work_dir`.
+    """
+    requests = read_table(spark, data_dir, "exporter_requests")
+    current = materialize(counters.exporter_counters(requests))
     pages = Deliveries(spark, work_dir or work_folder(spark, "exporter-pages"))
-    pages.commit("pages", lambda folder: write_exporter_pages(current, folder))
+    pages.commit(pages.next_number(), lambda folder: write_exporter_pages(current, folder))
     return current
 
 
+def exporter_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sort each exporter's requests by outcome, to reveal reports that never reach a counter."""
+    return counters.request_outcomes(read_table(spark, data_dir, "exporter_requests"))
+
+
 def sample_topic_totals_15s(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the value of each topic's counter every 15 seconds of the log's history."""
     return counters.sampled_totals(read_messages(spark, data_dir), every_seconds=15)
@@ -40,10 +49,14 @@ def sample_topic_totals_15s(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_metric_scrapes(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Parse the scraped metric pages into a table of samples, with an up sample per scrape."""
-    samples = scrapes.samples(read_table(spark, data_dir, "metric_scrapes"))
+    """Parse the scraped metric pages into a table of samples, with an up sample per scrape.
+
+    A later run in the same `work_dir` adds only the scrapes that are new.
+    """
     table = Deliveries(spark, work_dir or work_folder(spark, "samples"))
-    table.commit("scrapes", samples.write.parquet)
+    new = table.undelivered(read_table(spark, data_dir, "metric_scrapes"), ["scrape_id"])
+    samples = scrapes.samples(new)
+    table.append(samples, table.next_number())
     return table.read(samples.schema.toDDL()).drop("delivery")
 
 
@@ -55,3 +68,8 @@ def counter_increase_per_minute(spark: SparkSession, data_dir: str) -> DataFrame
 def scrape_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the periods in which an exporter could not be scraped, and when it recovered."""
     return scrapes.outages(read_table(spark, data_dir, "metric_scrapes"))
+
+
+def missed_scrapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the holes in the 15-second scrape schedule, which no failed scrape gives away."""
+    return scrapes.missed(read_table(spark, data_dir, "metric_scrapes"))

@@ -91,3 +91,31 @@ SELECT exporter, first(scrape_id ORDER BY scraped_at, scrape_id) AS first_scrape
     min(scraped_at) AS down_at, count(*) AS failed_count, max(next_success) AS recovered_at,
     (epoch_us(recovered_at) - epoch_us(down_at)) / 1e6 AS down_seconds
 FROM numbered WHERE NOT is_up GROUP BY exporter, run_no"""
+
+MISSED_SCRAPES = f"""{_SCRAPES}
+SELECT exporter, lag(scraped_at) OVER (PARTITION BY exporter ORDER BY scraped_at) AS paused_at,
+    scraped_at AS resumed_at,
+    round((epoch_us(scraped_at) - epoch_us(paused_at)) / 15e6)::BIGINT - 1 AS missed_count
+FROM scrapes QUALIFY missed_count > 0"""
+
+REQUEST_OUTCOMES = """
+WITH routed AS (
+    SELECT DISTINCT *, CASE
+        WHEN url_path LIKE '/process!_event/_%' ESCAPE '!' AND url_path NOT LIKE '/%/%/%'
+            THEN 'counted'
+        WHEN url_path = '/metrics' OR url_path LIKE '/metrics/%' THEN 'scraped'
+        WHEN url_path = '/' THEN 'greeted'
+    END AS route
+    FROM exporter_requests
+)
+SELECT exporter,
+    CASE
+        WHEN http_method IS NULL OR url_path IS NULL THEN 'unreadable'
+        WHEN route IS NULL THEN 'unknown_route'
+        WHEN http_method NOT IN ('GET', 'HEAD') THEN 'wrong_method'
+        ELSE route
+    END AS outcome,
+    count(*) AS request_count, make_timestamp(epoch_us(min(received_at))) AS first_seen,
+    make_timestamp(epoch_us(max(received_at))) AS last_seen,
+    count(*) / sum(count(*)) OVER (PARTITION BY exporter) AS exporter_share
+FROM routed GROUP BY exporter, outcome"""

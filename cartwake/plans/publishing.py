@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwake.model import MESSAGE_SCHEMA, PARTITION, POSITION
-from cartwake.operators.codec import encode_actions, normalize, payload_contents
+from cartwake.operators.codec import encode_actions, normalize, payload_contents, subscribed
 from cartwake.operators.documents import to_counts
 from cartwake.operators.offsets import replay_copy
+from cartwake.operators.positions import each_once
 from cartwake.sinks.topics import FolderTopics
 from cartwake.sources.tables import read_actions, read_messages
 from cartwake.storage import work_folder
@@ -22,7 +23,7 @@ def publish_shopper_events(
 ) -> DataFrame:
     """Publish each browser action as a JSON event on its topic, and return what was published."""
     topics = FolderTopics(spark, work_dir or work_folder(spark, "topics"))
-    topics.publish(encode_actions(read_actions(spark, data_dir), send_time), "actions")
+    topics.publish(encode_actions(read_actions(spark, data_dir), send_time))
     return payload_contents(topics.read(), F.col("msg_offset").alias("action_id"), "topic")
 
 
@@ -32,27 +33,28 @@ def publish_and_count_end_to_end(
     """Publish the browser actions, consume the topics, and return window counts and counters."""
     work = work_dir or work_folder(spark, "system")
     topics, outputs = FolderTopics(spark, f"{work}/topics"), Outputs(spark, f"{work}/output")
-    actions = read_actions(spark, data_dir)
-    run_system(actions, topics, outputs, f"{work}/checkpoint", "actions", send_time)
+    run_system(read_actions(spark, data_dir), topics, outputs, f"{work}/checkpoint", send_time)
     windows = to_counts(outputs.collection.read()).selectExpr(
         "'window' AS kind", "window_start", "action_type AS label", "event_count"
     )
     return windows.union(outputs.counters.read().selectExpr("'topic'", "NULL", "topic", "total"))
 
 
-def normalize_payloads(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def normalize_payloads(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Publish every timed event again in the one declared JSON form."""
     topics = FolderTopics(spark, work_dir or work_folder(spark, "topics"))
-    topics.publish(normalize(read_messages(spark, data_dir).distinct()), "normalized")
+    topics.publish(each_once(subscribed(read_messages(spark, data_dir)), normalize))
     return payload_contents(topics.read(), *POSITION)
 
 
 def atomic_raw_republish(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, delivery: str = "replay"
 ) -> DataFrame:
     """Copy all messages byte for byte to replay topics, in one all-or-nothing delivery."""
     topics = FolderTopics(spark, work_dir or work_folder(spark, "topics"))
-    topics.publish(replay_copy(read_messages(spark, data_dir)), "replay")
+    topics.publish(replay_copy(read_messages(spark, data_dir)), delivery)
     return topics.read(f"{MESSAGE_SCHEMA}, source_offset bigint").select(
         *PARTITION,
         F.col("msg_offset").alias("new_offset"),

@@ -6,16 +6,19 @@ from cartwake.model import POSITION
 from cartwake.operators import quality
 from cartwake.sinks.deliveries import Deliveries
 from cartwake.sources.tables import read_messages
-from cartwake.storage import work_folder
+from cartwake.storage import work_folder, write_by
 
 
 def validate_and_quarantine_messages(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Store the good events and quarantine the rest with a reason, both in one pass and commit."""
-    judged = quality.validate(read_messages(spark, data_dir))
+    """Store the good events and quarantine the rest with a reason, both in one commit.
+
+    A later run in the same `work_dir` judges only the messages that are new.
+    """
     output = Deliveries(spark, work_dir or work_folder(spark, "validated"))
-    output.commit("messages", judged.write.partitionBy("destination").parquet)
+    judged = quality.validate(output.undelivered(read_messages(spark, data_dir), POSITION))
+    output.commit(output.next_number(), lambda folder: write_by(judged, "destination", folder))
     return output.read(judged.schema.toDDL()).select(*POSITION, "verdict", "destination")
 
 

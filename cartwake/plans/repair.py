@@ -16,7 +16,7 @@ def compact_count_documents(
     """Write the collection without the duplicates that replays appended, and report on them."""
     survivors = materialize(documents.compact(read_table(spark, data_dir, "count_documents")))
     output = Deliveries(spark, work_dir or work_folder(spark, "compacted"))
-    output.commit("documents", documents.in_collection_schema(survivors).write.parquet)
+    output.append(documents.in_collection_schema(survivors), output.next_number())
     return survivors
 
 
@@ -29,7 +29,7 @@ def reconcile_counts_with_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_counts_merge(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Upsert a recount of the log into a writable copy of the collection, and report the changes."""
+    """Upsert a recount of the log into a writable copy of the collection, and report on it."""
     path = work_dir or work_folder(spark, "backfill")
     collection = KeyedTable(spark, path, COUNT_SCHEMA, documents.COUNT_KEY)
     recounted = materialize(documents.vouched_counts(read_messages(spark, data_dir)))

@@ -1,13 +1,11 @@
 """Who visits the shop, and what they do there."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwake.operators import engagement, sketches, visitors
 from cartwake.plans.backlog import Backlog
 from cartwake.sources.tables import read_messages
-from cartwake.streaming.follow_ups import ABANDONED_CARTS, SEARCH_CLICK_THROUGH, start_follow_up
+from cartwake.streaming.follow_ups import ABANDONED_CARTS, SEARCH_CLICK_THROUGH
 from cartwake.streaming.shoppers import VISIT_SCHEMA, start_visits
 
 
@@ -20,16 +18,16 @@ def stream_abandoned_carts(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Raise an alert for each cart add that no checkout follows within 30 minutes."""
-    start = partial(start_follow_up, rule=ABANDONED_CARTS)
-    return Backlog(spark, data_dir, work_dir).deliver(start, ABANDONED_CARTS.schema)
+    backlog = Backlog(spark, data_dir, work_dir)
+    return backlog.deliver(ABANDONED_CARTS.start, ABANDONED_CARTS.schema)
 
 
 def stream_search_click_through(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Count for each search the product clicks that follow it within five minutes."""
-    start = partial(start_follow_up, rule=SEARCH_CLICK_THROUGH)
-    return Backlog(spark, data_dir, work_dir).deliver(start, SEARCH_CLICK_THROUGH.schema)
+    backlog = Backlog(spark, data_dir, work_dir)
+    return backlog.deliver(SEARCH_CLICK_THROUGH.start, SEARCH_CLICK_THROUGH.schema)
 
 
 def high_rate_visitors(spark: SparkSession, data_dir: str) -> DataFrame:

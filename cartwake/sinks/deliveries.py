@@ -1,11 +1,11 @@
 """A folder that grows by whole, named deliveries."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwake.storage import Files
+from cartwake.storage import SPLITTABLE, Files
 
 _PREFIX = "delivery="
 
@@ -54,9 +54,21 @@ class Deliveries:
 
         A replayed batch is still computed, since that is what commits the state of its stream.
         """
-        if not self.commit(name, rows.write.format(self._format).save):
+        if not self.commit(name, rows.write.format(self._format).options(**SPLITTABLE).save):
             rows.write.format("noop").mode("append").save()
 
+    def next_number(self) -> int:
+        """One more than the greatest number among the names, for runs that are not batches."""
+        return max((int(name) for name in self.names() if name.isdigit()), default=-1) + 1
+
+    def undelivered(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The `rows` whose `key` is in no delivery so far, so that a rerun adds only new input."""
+        names = self.names()
+        if not names:
+            return rows
+        delivered = self.read(rows.select(*key).schema.toDDL(), *names)
+        return rows.join(delivered, list(key), "left_anti").select(*rows.columns)
+
     def read(self, schema: str, *names: int | str) -> DataFrame:
         """The rows of the named deliveries, or of all, with the name in the column `delivery`."""
         reader = self.spark.read.format(self._format).schema(f"{schema}, delivery string")

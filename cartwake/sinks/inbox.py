@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cartwake.model import EVENT_FIELDS, PARTITION, POSITION
 from cartwake.operators.codec import decode, subscribed
 from cartwake.operators.offsets import committed_positions, unread
+from cartwake.operators.positions import each_once
 from cartwake.sinks.deliveries import Deliveries
 from cartwake.storage import materialize
 
@@ -26,20 +27,23 @@ class GroupInbox:
 
     def deliver(self, messages: DataFrame, commits: DataFrame) -> DataFrame:
         """Deliver what is unread and return it. Saved positions win over the broker's `commits`."""
-        run_no = len(self._runs.names())
+        run_no = self._runs.next_number()
         if run_no:
             positions = self._positions(self._runs.path_of(run_no - 1))
         else:
             own_commits = commits.where(F.col("group_name") == self.group)
             positions = materialize(committed_positions(own_commits).drop("group_name"))
 
+        def to_events(rows: DataFrame) -> DataFrame:
+            return decode(rows).select(*POSITION, *EVENT_FIELDS, "started_from")
+
         def write(folder: str) -> None:
-            events = decode(unread(subscribed(messages), positions))
-            events = events.select(*POSITION, *EVENT_FIELDS, "started_from").distinct()
+            events = each_once(unread(subscribed(messages), positions), to_events)
             events.write.parquet(f"{folder}/events")
             reached = self._events(folder).select(*PARTITION, F.col("msg_offset") + 1)
-            furthest = positions.union(reached).groupBy(*PARTITION)
-            furthest.agg(F.max("next_offset").alias("next_offset")).write.parquet(f"{folder}/positions")
+            furthest = F.max("next_offset").alias("next_offset")
+            saved = positions.union(reached).groupBy(*PARTITION).agg(furthest)
+            saved.write.parquet(f"{folder}/positions")
 
         self._runs.commit(run_no, write)
         return self._events(self._runs.path_of(run_no))

@@ -40,15 +40,16 @@ class KeyedTable:
             self._changes.retire_before(version - self._snapshot_every)
 
     def next_version(self) -> int:
-        return max(map(int, self._changes.names()), default=-1) + 1
+        return self._changes.next_number()
 
     def read(self) -> DataFrame:
         """The table as it is now; later upserts do not show in the result."""
-        snapshot = max(map(int, self._snapshots.names()), default=-1)
+        snapshot = self._snapshots.next_number() - 1
         # Naming the versions keeps Spark from taking two reads of the table for the same scan.
         since = [name for name in self._changes.names() if int(name) >= snapshot]
         versions = self._changes.read(self._schema, *since)
         if snapshot >= 0:
             versions = versions.unionByName(self._snapshots.read(self._schema, snapshot))
-        row, version = F.struct(*versions.drop("delivery").columns), F.col("delivery").cast("bigint")
-        return versions.groupBy(*self._key).agg(F.max_by(row, version).alias("row")).select("row.*")
+        row = F.struct(*versions.drop("delivery").columns)
+        latest = F.max_by(row, F.col("delivery").cast("bigint"))
+        return versions.groupBy(*self._key).agg(latest.alias("row")).select("row.*")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cartwake.functions.exposition import PAGE_HEADER, is_sample, sample_label
 from cartwake.model import COUNT_SCHEMA
+from cartwake.session import shuffle_partitions
 from cartwake.sinks.deliveries import Deliveries
 from cartwake.storage import Files
 
@@ -31,10 +32,14 @@ class CounterPage:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        if not Files(spark).exists(path):
+            self._show([])
 
     def replace(self, counters: DataFrame) -> None:
         """Show `counters`, which has one line per subscribed topic and so is safe to collect."""
-        lines = sorted(row.line for row in counters.select("line").collect())
+        self._show(sorted(row.line for row in counters.select("line").collect()))
+
+    def _show(self, lines: list[str]) -> None:
         Files(self.spark).write_text(self.path, "\n".join((*PAGE_HEADER, *lines, "")))
 
     def read(self) -> DataFrame:
@@ -57,7 +62,7 @@ def write_exporter_pages(counters: DataFrame, path: str) -> None:
     samples = counters.select("exporter", F.lit(len(PAGE_HEADER)).alias("section"), "line")
     (
         headers.unionByName(samples)
-        .repartition("exporter")
+        .repartition(shuffle_partitions(counters.sparkSession), "exporter")
         .sortWithinPartitions("exporter", "section", "line")
         .drop("section")
         .write.partitionBy("exporter")

@@ -7,9 +7,10 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwake.model import MESSAGE_SCHEMA
+from cartwake.model import MESSAGE_SCHEMA, POSITION, TOPICS
 from cartwake.sinks.deliveries import Deliveries
 from cartwake.sources.messages import Broker, FileLog, MessageSource
+from cartwake.storage import write_by
 
 # Producer settings: all replicas acknowledge, and how long and how often a send is tried.
 DELIVERY_DEFAULTS = {
@@ -22,7 +23,7 @@ DELIVERY_DEFAULTS = {
 
 
 class TopicSink(Protocol):
-    def publish(self, messages: DataFrame, delivery: int | str) -> None:
+    def publish(self, messages: DataFrame, delivery: str | None = None) -> None:
         """Send all `messages` or raise; no failed send passes silently."""
 
     def source(self) -> MessageSource:
@@ -34,18 +35,16 @@ class BrokerTopics:
     """Topics on a Kafka cluster. Delivery is at least once: a retried task sends its rows again."""
 
     servers: str
-    settings: Mapping[str, str] = field(default_factory=dict)
+    settings: Mapping[str, str] = field(default_factory=dict, repr=False)
     connector: str = "kafka"
 
-    def publish(self, messages: DataFrame, delivery: int | str) -> None:
-        settings = {**DELIVERY_DEFAULTS, **self.settings, "bootstrap.servers": self.servers}
-        records = messages.select(
-            "topic", F.col("msg_key").alias("key"), F.col("msg_value").alias("value")
-        )
-        records.write.format(self.connector).options(**_prefixed(settings)).mode("append").save()
+    def publish(self, messages: DataFrame, delivery: str | None = None) -> None:
+        options = self.source().client_options(DELIVERY_DEFAULTS)
+        records = messages.selectExpr("topic", "msg_key AS key", "msg_value AS value")
+        records.write.format(self.connector).options(**options).mode("append").save()
 
     def source(self) -> Broker:
-        return Broker(self.servers, _prefixed(self.settings), self.connector)
+        return Broker(self.servers, self.settings, connector=self.connector)
 
 
 class FolderTopics:
@@ -54,19 +53,19 @@ class FolderTopics:
     def __init__(self, spark: SparkSession, path: str):
         self._deliveries = Deliveries(spark, path)
 
-    def publish(self, messages: DataFrame, delivery: int | str) -> None:
+    def publish(self, messages: DataFrame, delivery: str | None = None) -> None:
+        """Publish the named `delivery`, or without a name the messages not published before."""
+        if delivery is None:
+            messages = self._deliveries.undelivered(messages, POSITION)
+            delivery = str(self._deliveries.next_number())
         # The topic also stays in the rows, because not every text can be a folder name.
         topic = F.col("topic")
-        route = F.when(topic.rlike(r"^[\w.-]{1,200}\z"), topic).otherwise("(other)")
-        writer = messages.withColumn("route", route).write.partitionBy("route")
-        self._deliveries.commit(delivery, writer.parquet)
+        is_plain = topic.isin(*TOPICS) | topic.rlike(r"^[\w.-]{1,200}\z")
+        routed = messages.withColumn("route", F.when(is_plain, topic).otherwise("(other)"))
+        self._deliveries.commit(delivery, lambda folder: write_by(routed, "route", folder))
 
     def source(self) -> FileLog:
         return FileLog(self._deliveries.path)
 
     def read(self, schema: str = MESSAGE_SCHEMA) -> DataFrame:
         return self._deliveries.read(schema).drop("delivery", "route")
-
-
-def _prefixed(settings: Mapping[str, str]) -> dict[str, str]:
-    return {f"kafka.{key}": value for key, value in settings.items()}

@@ -1,6 +1,5 @@
 """Streams of messages, from a Kafka broker or from files, in the one layout that jobs expect."""
 
-import posixpath
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
@@ -10,10 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwake.model import MESSAGE_SCHEMA
+from cartwake.sources.tables import stream_pattern
 from cartwake.storage import Files
 
 START_POSITIONS = ("earliest", "latest")
 
+# Consumer settings: the messages of a publisher's transaction show only once it has committed.
+READ_DEFAULTS = {"isolation.level": "read_committed"}
+
 
 class MessageSource(Protocol):
     def stream(
@@ -24,24 +27,30 @@ class MessageSource(Protocol):
 
 @dataclass(frozen=True)
 class Broker:
-    """A Kafka cluster. `options` go to Spark's Kafka source, such as maxOffsetsPerTrigger."""
+    """A Kafka cluster. `settings` go to the Kafka client, such as security.protocol.
+
+    Whatever waits forms one batch unless `messages_per_batch` limits it.
+    """
 
     servers: str
-    options: Mapping[str, str] = field(default_factory=dict)
+    settings: Mapping[str, str] = field(default_factory=dict, repr=False)
+    messages_per_batch: int | None = None
     connector: str = "kafka"
 
+    def client_options(self, defaults: Mapping[str, str]) -> dict[str, str]:
+        """The client's settings as Spark's connector takes them."""
+        settings = {**defaults, **self.settings, "bootstrap.servers": self.servers}
+        return {f"kafka.{key}": value for key, value in settings.items()}
+
     def stream(
         self, spark: SparkSession, topics: Sequence[str], start: str, checkpoint: str
     ) -> DataFrame:
-        records = (
-            spark.readStream.format(self.connector)
-            .option("kafka.bootstrap.servers", self.servers)
-            .option("subscribe", ",".join(topics))
-            .option("startingOffsets", start)
-            .options(**self.options)
-            .load()
+        reader = spark.readStream.format(self.connector).options(
+            **self.client_options(READ_DEFAULTS), subscribe=",".join(topics), startingOffsets=start
         )
-        return records.select(
+        if self.messages_per_batch:
+            reader = reader.option("maxOffsetsPerTrigger", self.messages_per_batch)
+        return reader.load().select(
             F.col("offset").alias("msg_offset"),
             "topic",
             F.col("partition").cast("bigint").alias("msg_partition"),
@@ -69,22 +78,15 @@ class FileLog:
     def stream(
         self, spark: SparkSession, topics: Sequence[str], start: str, checkpoint: str
     ) -> DataFrame:
-        files = Files(spark)
         reader = spark.readStream.schema(MESSAGE_SCHEMA)
         reader = reader.option("recursiveFileLookup", not self.partitioned)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        messages = reader.parquet(self._pattern(files)).where(F.col("topic").isin(*topics))
-        since = self._first_start(files, start, checkpoint)
+        messages = reader.parquet(stream_pattern(spark, self.path))
+        messages = messages.where(F.col("topic").isin(*topics))
+        since = self._first_start(Files(spark), start, checkpoint)
         return messages.where(F.col("msg_timestamp") >= F.lit(since)) if since else messages
 
-    def _pattern(self, files: Files) -> str:
-        """Spark streams folders and glob patterns, so a single file is named by a pattern."""
-        if not files.is_file(self.path):
-            return self.path
-        folder, name = posixpath.split(self.path)
-        return posixpath.join(folder, f"{{{name}}}")
-
     def _first_start(self, files: Files, start: str, checkpoint: str) -> datetime | None:
         """The arrival time to read from, as fixed by the first start; None for everything."""
         marker = f"{checkpoint}/start-position"

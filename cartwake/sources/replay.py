@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cartwake.model import MESSAGE_SCHEMA
 from cartwake.sources.messages import FileLog
-from cartwake.storage import Files
+from cartwake.storage import SPLITTABLE, Files, write_by
 
 
 class Replay:
@@ -23,7 +23,7 @@ class Replay:
         self._waiting = f"{folder}/waiting"
         self.source = FileLog(f"{folder}/arrived")
         if not self._files.exists(self.source.path):
-            messages.withColumn("wave", wave_no).write.partitionBy("wave").parquet(self._waiting)
+            write_by(messages.withColumn("wave", wave_no), "wave", self._waiting)
             self._files.make_folder(self.source.path)
 
     def waiting(self) -> list[int]:
@@ -53,6 +53,7 @@ def in_batches(
     if len(log.inputFiles()) < batches:
         wanted = log.where(F.col("topic").isin(*topics))
         rows_per_file = math.ceil(wanted.count() / batches)
-        wanted.write.option("maxRecordsPerFile", rows_per_file).mode("ignore").parquet(folder)
+        writer = wanted.write.options(**SPLITTABLE, maxRecordsPerFile=rows_per_file)
+        writer.mode("ignore").parquet(folder)
         log, path = spark.read.schema(MESSAGE_SCHEMA).parquet(folder), folder
     return FileLog(path, files_per_batch=math.ceil(len(log.inputFiles()) / batches))

@@ -1,8 +1,11 @@
 """The stored tables. Each is a Parquet file or folder called NAME.parquet in one data folder."""
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwake.model import TABLE_SCHEMAS
+from cartwake.storage import Files
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -19,3 +22,11 @@ def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "shopper_actions")
+
+
+def stream_pattern(spark: SparkSession, path: str) -> str:
+    """Spark streams folders and glob patterns, so a single file is named by a pattern."""
+    if not Files(spark).is_file(path):
+        return path
+    folder, name = posixpath.split(path)
+    return posixpath.join(folder, f"{{{name}}}")

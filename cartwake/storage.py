@@ -2,9 +2,19 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartwake.session import default_settings
+
+# Writer options for row groups small enough that several tasks can share the reading of a file.
+SPLITTABLE = {"parquet.block.row.count.limit": "100000"}
+
+_handed_out: ContextVar[list[str]] = ContextVar("work folders of the current scratch space")
+
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A new path under `spark.checkpoint.dir`, which every executor can reach.
@@ -18,7 +28,25 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="cartwake-"))
         root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/cartwake-{context.applicationId}/{purpose}-{uuid.uuid4().hex}"
+    path = f"{root.rstrip('/')}/cartwake-{context.applicationId}/{purpose}-{uuid.uuid4().hex}"
+    _handed_out.get([]).append(path)
+    return path
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Remove at the end of the block the work folders that were made inside it.
+
+    Results read from those folders, so they must be used or written elsewhere before then.
+    """
+    folders: list[str] = []
+    token = _handed_out.set(folders)
+    try:
+        yield
+    finally:
+        _handed_out.reset(token)
+        for folder in folders:
+            Files(spark).remove(folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -30,10 +58,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = work_folder(spark, "table")
-    rows.write.parquet(path)
+    rows.write.options(**SPLITTABLE).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def write_by(rows: DataFrame, column: str, path: str) -> None:
+    """Write Parquet with a folder per value of `column`.
+
+    Each task keeps a file open per value, and sorts its rows only if it meets too many values.
+    """
+    with default_settings(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "16"}):
+        rows.write.options(**SPLITTABLE).partitionBy(column).parquet(path)
+
+
 class Files:
     """File operations on any file system that the session's Hadoop configuration knows."""
 

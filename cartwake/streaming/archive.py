@@ -23,6 +23,11 @@ ARCHIVE_SCHEMA = (
     f"{_FIELD_SCHEMA}, event_date date, topic string"
 )
 
+REMEMBER_SECONDS = 3 * 24 * 3600
+
+# Counting the rows in the state costs a lookup before every write.
+_UNCOUNTED_STATE = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false"}
+
 # The name that Spark gives the folder of a null partition value.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
@@ -45,7 +50,8 @@ class Archive:
         self._files.make_folder(path)
 
     def append(self, events: DataFrame) -> None:
-        stored_dates = {name for name in self._files.names(self.path) if name.startswith("event_date=")}
+        names = self._files.names(self.path)
+        stored_dates = {name for name in names if name.startswith("event_date=")}
         if not stored_dates:
             self._write(events.distinct())
             return
@@ -80,15 +86,16 @@ class Archive:
 
 def start_archive(consumer: Consumer, archive: Archive) -> StreamingQuery:
     """Archive every message; one without an event time goes under the null date."""
+    event_date = utc_date(EVENT_TIME).alias("event_date")
     events = decode(consumer.messages()).select(
-        *POSITION, "msg_key", "msg_timestamp", *EVENT_FIELDS, utc_date(EVENT_TIME).alias("event_date")
+        *POSITION, "msg_key", "msg_timestamp", *EVENT_FIELDS, event_date
     )
     writer = events.writeStream.foreachBatch(lambda batch, _: archive.append(batch))
     return consumer.launch(writer, _SKIPPABLE_TIMES)
 
 
 def start_distinct_events(
-    consumer: Consumer, sink: Deliveries, remember_seconds: int = 3 * 24 * 3600
+    consumer: Consumer, sink: Deliveries, remember_seconds: int = REMEMBER_SECONDS
 ) -> StreamingQuery:
     """Pass on each event the first time it is seen, however it is spelled or where it lies.
 
@@ -108,4 +115,4 @@ def start_distinct_events(
         .drop("is_new")
     )
     writer = first_sightings.writeStream.outputMode("update").foreachBatch(sink.append)
-    return consumer.launch(writer, LARGE_STATE)
+    return consumer.launch(writer, {**LARGE_STATE, **_UNCOUNTED_STATE})

@@ -65,12 +65,7 @@ class Consumer:
         settings: Mapping[str, str] | None = None,
         every: str = "0 seconds",
     ) -> StreamingQuery:
-        """Start a query with `settings` as its defaults. A live one triggers at most `every`."""
-        trigger = {"processingTime": every} if self.live else {"availableNow": True}
-        mounted = Files(self.spark).scheme(self.checkpoint) == "file"
-        settings = {**(_MOUNTED_CHECKPOINT if mounted else {}), **(settings or {})}
-        with default_settings(self.spark, settings):
-            return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
+        return launch(self.spark, writer, self.checkpoint, self.live, settings, every)
 
     def last_batch(self) -> int:
         """The id of the last batch that the job committed, or -1."""
@@ -78,6 +73,21 @@ class Consumer:
         return max((int(name) for name in commits if name.isdigit()), default=-1)
 
 
+def launch(
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    checkpoint: str,
+    live: bool,
+    settings: Mapping[str, str] | None = None,
+    every: str = "0 seconds",
+) -> StreamingQuery:
+    """Start a query with `settings` as its defaults. A `live` one triggers at most `every`."""
+    trigger = {"processingTime": every} if live else {"availableNow": True}
+    mounted = Files(spark).scheme(checkpoint) == "file"
+    with default_settings(spark, {**(_MOUNTED_CHECKPOINT if mounted else {}), **(settings or {})}):
+        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+
+
 def wait_for(*queries: StreamingQuery) -> None:
     """Block until all queries have ended. The first failure stops the others and is raised."""
     running = list(queries)

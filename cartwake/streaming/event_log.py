@@ -11,8 +11,7 @@ from cartwake.sinks.deliveries import Deliveries
 from cartwake.streaming.consumer import Consumer
 
 _RECORD_SCHEMA = (
-    "topic string, msg_partition bigint, msg_offset bigint, entry string, msg_value binary, "
-    "readable boolean"
+    "topic string, msg_partition bigint, msg_offset bigint, entry string, msg_value binary"
 )
 
 
@@ -20,34 +19,38 @@ class EventLog:
     """A log in two forms: `text` for people, and `records` that also hold each position.
 
     Payloads that are no JSON object are set aside among the records, with their unchanged bytes.
+    The first `show` entries of each batch are also printed, for someone who watches the job.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, show: int = 0):
         self._records = Deliveries(spark, f"{path}/records")
         self._text = Deliveries(spark, f"{path}/text", "text")
+        self._show = show
 
     def append(self, records: DataFrame, batch_id: int) -> None:
-        self._records.commit(batch_id, records.write.partitionBy("readable").parquet)
-        self._text.commit(batch_id, self.entries(batch_id).select("entry").write.text)
+        self._records.append(records, batch_id)
+        entries = self.entries(batch_id).select("entry")
+        self._text.commit(batch_id, entries.write.text)
+        for (entry,) in entries.take(self._show) if self._show else ():
+            print(entry, flush=True)
 
     def entries(self, *batch_ids: int) -> DataFrame:
         records = self._records.read(_RECORD_SCHEMA, *batch_ids)
-        return records.where(F.col("readable")).select(*POSITION, "entry")
+        return records.where(F.col("entry").isNotNull()).select(*POSITION, "entry")
 
     def set_aside(self) -> DataFrame:
         records = self._records.read(_RECORD_SCHEMA)
-        return records.where(~F.col("readable")).select(*POSITION, "msg_value")
+        return records.where(F.col("entry").isNull()).select(*POSITION, "msg_value")
 
 
 def log_records(messages: DataFrame, strict: bool = False) -> DataFrame:
-    """Each message's position with its log entry or, if it is not `readable`, its bytes."""
+    """Each message's position with its log `entry` or, if it is unreadable, its bytes."""
     readable = F.col("is_object")
     events = decode(messages, ("is_object", *(name for _, name in LOG_LABELS)), strict)
     return events.select(
         *POSITION,
         F.when(readable, log_entry()).alias("entry"),
         F.when(~readable, F.col("msg_value")).alias("msg_value"),
-        readable.alias("readable"),
     )
 
 

@@ -36,6 +36,53 @@ class FollowUp:
     settle: Callable[[DataFrame, DataFrame, int], DataFrame]
     schema: str
 
+    def start(self, consumer: Consumer, sink: Deliveries) -> StreamingQuery:
+        """Settle each event once, when the watermark has passed the end of its wait.
+
+        An event that arrives when its wait is already over is late and dropped.
+        """
+        state = Deliveries(consumer.spark, f"{consumer.checkpoint}/waiting")
+
+        def is_over(events: DataFrame) -> Column:
+            """Whether an event's wait ends before the watermark that `events` set."""
+            (latest,) = events.agg(F.max(F.unix_millis(EVENT_TIME))).first()
+            if latest is None:
+                return F.lit(False)
+            watermark = latest * MILLISECOND - consumer.delay_seconds * SECOND
+            return F.unix_micros(EVENT_TIME) + self.wait < watermark
+
+        def advance(batch: DataFrame, batch_id: int) -> None:
+            schema = batch.schema.toDDL()
+            if batch_id:
+                earlier = state.read(schema, batch_id - 1).drop("delivery")
+                batch = batch.union(earlier).where(~is_over(earlier))
+            state.append(_once_each(batch), batch_id)
+
+            waiting = state.read(schema, batch_id)
+            due = waiting.where((F.col("topic") == self.topic) & is_over(waiting))
+            answers = waiting.where(F.col("topic") == self.answer_topic)
+            sink.append(self.settle(due, answers, self.wait), batch_id)
+            state.retire_before(batch_id - 1)
+
+        return consumer.launch(self._relevant(consumer).writeStream.foreachBatch(advance))
+
+    def _relevant(self, consumer: Consumer) -> DataFrame:
+        """The events of the two topics. All others keep only their time, to move the watermark."""
+        topic = F.col("topic")
+        matters = topic.isin(self.topic, self.answer_topic) & F.col("msg_key").isNotNull()
+        return timed_events(consumer.messages(), self.field).select(
+            *(F.when(matters, F.col(name)).alias(name) for name in POSITION),
+            F.when(matters, visitor_of()).alias("visitor"),
+            F.when(matters & (topic == self.topic), F.col(self.field)).alias(self.field),
+            EVENT_TIME,
+        )
+
+
+def _once_each(events: DataFrame) -> DataFrame:
+    """Merge the copies of each message, and all rows that hold only a time into the latest."""
+    others = events.drop(EVENT_TIME).columns
+    return events.groupBy(*others).agg(F.max(EVENT_TIME).alias(EVENT_TIME))
+
 
 ABANDONED_CARTS = FollowUp(
     topic="added_to_cart",
@@ -60,51 +107,3 @@ SEARCH_CLICK_THROUGH = FollowUp(
         "search_text string, click_count bigint, first_click_at timestamp"
     ),
 )
-
-
-def start_follow_up(consumer: Consumer, sink: Deliveries, rule: FollowUp) -> StreamingQuery:
-    """Settle each event once, when the watermark has passed the end of its wait.
-
-    An event that arrives when its wait is already over is late and dropped.
-    """
-    state = Deliveries(consumer.spark, f"{consumer.checkpoint}/waiting")
-
-    def is_over(events: DataFrame) -> Column:
-        """Whether an event's wait ends before the watermark that `events` set."""
-        (latest,) = events.agg(F.max(F.unix_millis(EVENT_TIME))).first()
-        if latest is None:
-            return F.lit(False)
-        watermark = latest * MILLISECOND - consumer.delay_seconds * SECOND
-        return F.unix_micros(EVENT_TIME) + rule.wait < watermark
-
-    def advance(batch: DataFrame, batch_id: int) -> None:
-        schema = batch.schema.toDDL()
-        if batch_id:
-            earlier = state.read(schema, batch_id - 1).drop("delivery")
-            batch = batch.union(earlier).where(~is_over(earlier))
-        state.commit(batch_id, _once_each(batch).write.parquet)
-
-        waiting = state.read(schema, batch_id)
-        due = waiting.where((F.col("topic") == rule.topic) & is_over(waiting))
-        answers = waiting.where(F.col("topic") == rule.answer_topic)
-        sink.commit(batch_id, rule.settle(due, answers, rule.wait).write.parquet)
-        state.retire_before(batch_id - 1)
-
-    return consumer.launch(_relevant(consumer, rule).writeStream.foreachBatch(advance))
-
-
-def _relevant(consumer: Consumer, rule: FollowUp) -> DataFrame:
-    """The events of the rule's topics. All others keep only their time, to move the watermark."""
-    matters = F.col("topic").isin(rule.topic, rule.answer_topic) & F.col("msg_key").isNotNull()
-    return timed_events(consumer.messages(), rule.field).select(
-        *(F.when(matters, F.col(name)).alias(name) for name in POSITION),
-        F.when(matters, visitor_of()).alias("visitor"),
-        F.when(matters & (F.col("topic") == rule.topic), F.col(rule.field)).alias(rule.field),
-        EVENT_TIME,
-    )
-
-
-def _once_each(events: DataFrame) -> DataFrame:
-    """Merge the copies of each message, and all rows that hold only a time into the latest."""
-    others = events.drop(EVENT_TIME).columns
-    return events.groupBy(*others).agg(F.max(EVENT_TIME).alias(EVENT_TIME))

@@ -31,7 +31,9 @@ def start_visits(consumer: Consumer, sink: Deliveries) -> StreamingQuery:
     return consumer.launch(writer, {**LARGE_STATE, **_MERGE_BEFORE_SHUFFLE})
 
 
-def start_trending_products(consumer: Consumer, sink: Deliveries, limit: int = 10) -> StreamingQuery:
+def start_trending_products(
+    consumer: Consumer, sink: Deliveries, limit: int = 10
+) -> StreamingQuery:
     """Append each hour's ranking. All its counts close in the same batch, which ranks them."""
 
     def rank(closed_hours: DataFrame, batch_id: int) -> None:

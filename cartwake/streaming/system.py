@@ -37,7 +37,8 @@ def run_consumers(consumer: Consumer, outputs: Outputs) -> None:
     queries: list[StreamingQuery] = []
     try:
         for name, (start, sink) in jobs.items():
-            queries.append(start(replace(consumer, checkpoint=f"{consumer.checkpoint}/{name}"), sink))
+            own = replace(consumer, checkpoint=f"{consumer.checkpoint}/{name}")
+            queries.append(start(own, sink))
         wait_for(*queries)
     finally:
         for query in queries:
@@ -49,9 +50,9 @@ def run_system(
     topics: TopicSink,
     outputs: Outputs,
     checkpoint: str,
-    delivery: int | str,
     send_time: datetime | None = None,
+    live: bool = False,
 ) -> None:
-    """Publish browser actions as the named delivery, then consume all that the topics hold."""
-    topics.publish(encode_actions(actions, send_time), delivery)
-    run_consumers(Consumer(actions.sparkSession, topics.source(), checkpoint), outputs)
+    """Publish browser actions, then consume all that the topics hold; if `live`, until stopped."""
+    topics.publish(encode_actions(actions, send_time))
+    run_consumers(Consumer(actions.sparkSession, topics.source(), checkpoint, live=live), outputs)
