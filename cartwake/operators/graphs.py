@@ -138,7 +138,7 @@ def shortest_paths(nodes: DataFrame, edges: DataFrame, start: str) -> DataFrame:
     """Each node's `depth`, the fewest edges from `start`, and its first predecessor (`via`).
 
     Every pass relaxes all edges. Each node also keeps a shortcut from an ancestor whose reach
-    doubles per pass, so a long chain, like a crawler's trail, takes logarithmically many passes.
+    doubles per pass, so a one-way chain, like a crawler's trail, takes logarithmically many passes.
     """
     links = edges.select("source", "target", F.lit(1).alias("hops"), F.lit("edge").alias("kind"))
     ancestors = edges.groupBy(F.col("target").alias("node")).agg(F.min("source").alias("ancestor"))

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartwake.functions.columns import computed_once
 from cartwake.functions.text import page_of
 from cartwake.functions.times import DAY, HOUR, micros_between, period_start, utc_date
 from cartwake.model import EVENT_TIME
 from cartwake.operators.codec import decode, subscribed, timed_events
+from cartwake.storage import materialize
 
 # 2**14 registers give a standard error of 0.8%.
 _HLL_BITS = 14
@@ -74,20 +76,23 @@ def delay_quantiles(messages: DataFrame) -> DataFrame:
 def heavy_pages(messages: DataFrame, share: float = 0.005) -> DataFrame:
     """The pages that draw at least `share` of the events that have a page, with estimated counts.
 
-    Pages up to 0.001 below `share` may appear too. The tasks' sketches are merged in two steps,
-    so that no task has to take one from each of all the others.
+    Pages up to 0.001 below `share` may appear too. The tasks' sketches are merged in groups, so
+    that no task has to take one from each of all the others. A group's error is in proportion to
+    its events, so the sum of the groups' estimates keeps the same bound.
     """
-    pages = decode(subscribed(messages), ["url"]).select(page_of().alias("page"))
-    sketch = F.call_function("approx_top_k_accumulate", F.col("page"), F.lit(_PAGES_TRACKED))
-    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(_PAGES_TRACKED))
-    top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(_PAGES_TRACKED))
-    return (
+    pages = decode(subscribed(messages), ["url"]).select(computed_once(page_of().alias("page")))
+    tracked = F.lit(_PAGES_TRACKED)
+    top = F.call_function("approx_top_k", F.col("page"), tracked, tracked)
+    groups = materialize(
         pages.where(F.col("page").isNotNull())
         .withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy("merge_group")
-        .agg(sketch.alias("sketch"), F.count("*").alias("events"))
-        .agg(merged.alias("sketch"), F.sum("events").alias("total_events"))
-        .where(F.col("total_events") > 0)
-        .select(F.inline(top).alias("page", "count_estimate"), "total_events")
+        .agg(top.alias("top"), F.count("*").alias("events"))
+    )
+    return (
+        groups.select(F.inline("top").alias("page", "estimate"))
+        .groupBy("page")
+        .agg(F.sum("estimate").alias("count_estimate"))
+        .withColumn("total_events", groups.select(F.sum("events")).scalar())
         .where(F.col("count_estimate") >= (share - 0.0005) * F.col("total_events"))
     )

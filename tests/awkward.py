@@ -1,7 +1,7 @@
 """A small shop whose traffic is as awkward as its tables allow.
 
 All of it is made up for the tests, the corrupt payloads and metric pages included. One visitor,
-session, exporter and product each hold a third of their table, and so do the copies of one message.
+session, exporter and product each hold a third of their table, as do the copies of one message.
 """
 
 import random
@@ -25,7 +25,7 @@ _CORRUPT = [None, b"", b"{}", b"[{}]", b'"{}"', b'{"url": "cut', b"{} {}", b'{"v
 _VARIANTS = [
     b'{"shopping_timestamp": 1762106700, "action_type": 7, "value": {"b": [1, null], "a": true}}',
     b'{"action_type": "search", "action_type": null, "shopping_timestamp": "2025-11-02T18:05:00"}',
-    b'{"shopping_timestamp": "2025-11-02T20:05:00.5+02:00", "Url": [], "url": "/item/p1", "n": 1.5}',
+    b'{"shopping_timestamp": "2025-11-02T20:05:00.5+02:00", "Url": [], "url": "/item/p1", "n":1.5}',
     b'{"shopping_timestamp": "soon", "action_type": "click"}',
 ]
 _PAGE_LINES = [

@@ -38,7 +38,7 @@ def item(product: str) -> str:
     return f"https://shop.example/item/{product}"
 
 
-def payload(time: datetime | None, action_type="click", target="button", value="v", url="/") -> bytes:
+def payload(time: datetime | None, action_type="click", target="button", value="v", url="/"):
     written = time and time.isoformat().replace("+00:00", "Z")
     fields = {"action_type": action_type, "target": target, "value": value, "url": url}
     return json.dumps({"shopping_timestamp": written, **fields}).encode()
