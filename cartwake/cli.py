@@ -191,6 +191,7 @@ def _add_consumer(parser: ArgumentParser, start: str = "earliest") -> None:
         "--start", choices=START_POSITIONS, default=start, help=f"on the first run ({start})"
     )
     parser.add_argument("--delay", type=int, default=60, help="seconds of watermark delay (60)")
+    parser.add_argument("--every", type=int, metavar="SECONDS", help="time between batches")
     parser.add_argument("--batch-limit", type=int, help="most messages, or files, in a batch")
 
 
@@ -230,7 +231,9 @@ def _consumer(spark: SparkSession, options: Namespace) -> Consumer:
         source = Broker(options.broker, dict(options.kafka), options.batch_limit)
     else:
         source = FileLog(options.files, options.batch_limit)
-    return Consumer(spark, source, options.checkpoint, options.start, options.live, options.delay)
+    return Consumer(
+        spark, source, options.checkpoint, options.start, options.live, options.delay, options.every
+    )
 
 
 def _actions(spark: SparkSession, options: Namespace) -> DataFrame:

@@ -43,6 +43,10 @@ def sample_value(line: Column) -> Column:
 def sample_label(line: Column, name: str) -> Column:
     """The unescaped text of the label called `name`; null if the sample has none."""
     pattern = rf"(?s)^[^{{]*+\{{(?:(?!{name}=){_LABEL},)*+{name}=({_QUOTED})"
-    quoted = F.nullif(F.regexp_extract(line, pattern, 1), F.lit(""))
+    quoted = F.regexp_extract(line, pattern, 1)
     with_line_feeds = F.regexp_replace(quoted, r"\G((?:[^\\]++|\\[^n])*+)\\n", "$1\n")
-    return F.regexp_replace(with_line_feeds, r'\\([\\"])|"', "$1")
+    return (
+        F.when(~line.contains(f'{name}="'), None)
+        .when(~line.contains("\\"), F.get(F.split(quoted, '"'), 1))
+        .when(quoted != "", F.regexp_replace(with_line_feeds, r'\\([\\"])|"', "$1"))
+    )

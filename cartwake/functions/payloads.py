@@ -1,11 +1,5 @@
-"""Reading and writing the JSON payload of a message.
+"""Reading and writing the JSON payload of a message."""
 
-Nearly all payloads are in the declared form: the five keys in order, each with a string, the time
-in UTC. One pattern recognises that form, and the fields are then cut from between its quotes at
-about half the cost of parsing. The JSON parser takes whatever the pattern does not.
-"""
-
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -28,37 +22,6 @@ _EPOCH_SECONDS = (-62_135_596_800, 253_402_300_799)
 
 _JSON_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
 
-# ASCII that needs no escape. Listed one by one, Java matches it by table lookup in a tight loop.
-_PLAIN_ASCII = "".join(chr(code) for code in range(32, 127) if chr(code) not in '"\\')
-_ASCII_RUN = f"(?>[{re.escape(_PLAIN_ASCII)}]*)"
-_QUOTELESS_ESCAPE = r"\\[\\/bfnrt]|\\u\p{XDigit}{4}"
-_VERBATIM_TEXT = rf"{_ASCII_RUN}(?:\P{{ASCII}}{_ASCII_RUN})*+"
-_QUOTELESS_TEXT = rf"{_ASCII_RUN}(?:(?:\P{{ASCII}}|{_QUOTELESS_ESCAPE}){_ASCII_RUN})*+"
-_DECLARED_TIME = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{6})?+Z"
-
-
-def declared_span(text: Column, keys: Sequence[str]) -> Column:
-    """A payload's text from the value of the first of `keys` through that of the last.
-
-    It is empty unless the payload is in the declared form and has no escape in those values.
-    """
-
-    def member(key: str) -> str:
-        content = _VERBATIM_TEXT if key in keys else _QUOTELESS_TEXT
-        content = _DECLARED_TIME if key == EVENT_TIME else content
-        content = f"({content}" if key == keys[0] else content
-        content = f"{content})" if key == keys[-1] else content
-        return f'"{key}": ?"{content}"'
-
-    return F.regexp_extract(text, r"^\{" + ", ?".join(map(member, EVENT_FIELDS)) + r"\}\z", 1)
-
-
-def declared_field(span: Column, keys: Sequence[str], key: str) -> Column:
-    """The value of one of `keys` in their `declared_span`. Four quotes part it from the next."""
-    quotes_before = 4 * (EVENT_FIELDS.index(key) - EVENT_FIELDS.index(keys[0]))
-    through_value = span if key == keys[-1] else F.substring_index(span, '"', quotes_before + 1)
-    return through_value if key == keys[0] else F.substring_index(through_value, '"', -1)
-
 
 def parse_object(text: Column, keys: Sequence[str]) -> Column:
     """A struct with the text of each of `keys`, to be trusted only where `is_object` holds."""
@@ -75,12 +38,13 @@ def _nothing_trails(text: Column) -> Column:
     """Whether the first JSON value is also the last; `from_json` never looks beyond the first.
 
     That is certain when the only closing brace is the last thing in the text. Other texts are
-    parsed as the head of an array, where what trails is a syntax error or an extra element.
+    parsed as the head of an array whose second element must be their digest, which none can forge.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit(",0]"))
-    elements = F.from_json(wrapped, "array<string>", _STANDARD_JSON)
-    is_alone = F.slice(elements, 2, 2) == F.lit(["0"])
-    return text.rlike(r"\}[ \t\r\n]*\z") & (~text.like("%}%}%") | is_alone)
+    all_but_last = F.substring(text.cast("binary"), 1, F.octet_length(text) - 1).cast("string")
+    closes_once = text.endswith("}") & ~all_but_last.contains("}")
+    wrapped = F.concat(F.lit("["), text, F.lit(',"'), F.md5(text), F.lit('"]'))
+    second = F.get(F.from_json(wrapped, "array<string>", _STANDARD_JSON), 1)
+    return closes_once | (text.rlike(r"\}[ \t\r\n]*\z") & (second == F.md5(text)))
 
 
 def event_time(written: Column, text: Column) -> Column:
@@ -105,10 +69,11 @@ def payload_shape(text: Column) -> Column:
 
     Billions of payloads have a handful of shapes, so questions about structure are asked of those.
     """
+    declared = r"^\{" + ", ?".join(f'"{key}": ?{_JSON_STRING}' for key in EVENT_FIELDS) + r"\}\z"
     declared_shape = "{" + ",".join(f'"{key}":"s"' for key in EVENT_FIELDS) + "}"
     up_to_value = rf'\G((?:[^"]++|{_JSON_STRING}\s*+:)*+)'
     any_shape = F.regexp_replace(text, up_to_value + _JSON_STRING, '$1"s"')
-    return F.when(declared_span(text, [EVENT_TIME]) != "", declared_shape).otherwise(any_shape)
+    return F.when(text.rlike(declared), declared_shape).otherwise(any_shape)
 
 
 def shape_fields(shape: Column) -> Column:

@@ -3,6 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# What comes before a product's name in the url of its page.
+PRODUCT_PATH = "/item/"
+
 # The lines of a log entry: each padded label and the column printed after it.
 LOG_LABELS = (
     ("Shopping_Timestamp    : ", "time_text"),
@@ -25,7 +28,7 @@ def page_of(url: Column | str = "url") -> Column:
 
 def product_of(url: Column | str = "url") -> Column:
     """The path segment after the page's first /item/; null if absent or empty."""
-    return F.nullif(F.regexp_extract(_without_query(url), "/item/([^/]*)", 1), F.lit(""))
+    return F.nullif(F.regexp_extract(_without_query(url), f"{PRODUCT_PATH}([^/]*)", 1), F.lit(""))
 
 
 def campaign_of(url: Column | str = "url") -> Column:

@@ -44,7 +44,10 @@ def recommend(actions: DataFrame, train_before: datetime, limit: int = 10) -> Da
         .agg((F.sum("affinity") + F.max("popularity")).alias("score"))
         .join(known, ["visitor_id", "product"], "left_anti")
     )
-    popular = _first_new_places(known, catalogue, limit).join(catalogue, "place")
+    # Nearly everyone wants the same few places, so the catalogue is cut down to those first.
+    wanted = materialize(_first_new_places(known, catalogue, limit))
+    offered = materialize(catalogue.join(wanted.select("place").distinct(), "place"))
+    popular = wanted.join(offered, "place")
     scores = (
         related.union(popular.select("visitor_id", "product", "popularity"))
         .groupBy("visitor_id", "product")

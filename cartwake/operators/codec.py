@@ -33,26 +33,21 @@ def decode(
     """
     if strict:
         messages = _insist_on_well_formed(messages)
-    key_of = {name: name if name in TEXT_FIELDS else EVENT_TIME for name in fields}
-    keys = [key for key in EVENT_FIELDS if key in key_of.values()]
-    text, span, odd_text, parsed = _text(), F.col("_span"), F.col("_odd_text"), F.col("_parsed")
-    is_declared, is_object = span != "", payloads.is_object(parsed)
+    keys = EVENT_TIME, *(key for key in TEXT_FIELDS if key in fields)
+    parsed = F.col("_parsed")
+    is_object = payloads.is_object(parsed)
 
     def column(name: str) -> Column:
         if name == "is_object":
-            return F.when(is_declared, True).otherwise(is_object)
-        cut, read = payloads.declared_field(span, keys, key_of[name]), parsed[key_of[name]]
+            return is_object
         if name == EVENT_TIME:
-            cut, read = cut.try_cast("timestamp"), payloads.event_time(read, odd_text)
-        return F.when(is_declared, cut).when(is_object, read)
+            return F.when(is_object, payloads.event_time(parsed[name], _text()))
+        return F.when(is_object, parsed[EVENT_TIME if name == "time_text" else name])
 
-    event = computed_once(*(column(name).alias(name) for name in fields))
     return (
-        messages.withColumn("_span", payloads.declared_span(text, keys))
-        .withColumn("_odd_text", F.when(~is_declared, text))
-        .withColumn("_parsed", payloads.parse_object(odd_text, keys))
-        .select("*", event)
-        .drop("_span", "_odd_text", "_parsed")
+        messages.withColumn("_parsed", payloads.parse_object(_text(), keys))
+        .select("*", computed_once(*(column(name).alias(name) for name in fields)))
+        .drop("_parsed")
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwake.functions.columns import after_watermark, computed_once
-from cartwake.functions.text import page_of, product_of, search_term, visitor_of
+from cartwake.functions.text import PRODUCT_PATH, page_of, product_of, search_term, visitor_of
 from cartwake.functions.times import utc_date
 from cartwake.model import EVENT_TIME, POSITION
 from cartwake.operators.codec import decode, subscribed
@@ -65,8 +65,11 @@ def engagement_by_product(messages: DataFrame) -> DataFrame:
     counts = (
         F.count_if(F.col("topic") == topic).alias(name) for name, topic in PRODUCT_COUNTS.items()
     )
+    # A payload can name a product only in plain text or through escapes; no other is parsed.
+    text = F.col("msg_value").cast("string")
+    candidates = subscribed(messages).where(text.contains(PRODUCT_PATH) | text.contains("\\"))
     return (
-        _once_per_message(subscribed(messages), ["url"], product_of().alias("product"))
+        _once_per_message(candidates, ["url"], product_of().alias("product"))
         .where(F.col("product").isNotNull())
         .groupBy("product")
         .agg(*counts, F.count_distinct("visitor").alias("visitor_count"))

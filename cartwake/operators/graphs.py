@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwake.operators.sequences import slice_rows
-from cartwake.session import shuffle_partitions, temporary_settings
+from cartwake.session import SHUFFLE_PARTITIONS, shuffle_partitions, temporary_settings
 from cartwake.storage import materialize
 
 _STEPS_PER_PASS = 10
@@ -81,7 +81,7 @@ class LinearSystem:
     @contextmanager
     def _in_place(self) -> Iterator[tuple[DataFrame, DataFrame]]:
         """The links, cached by source, and the bases as the values to start from."""
-        settings = {**_FIXED_PLAN, "spark.sql.shuffle.partitions": str(self._tasks)}
+        settings = {**_FIXED_PLAN, SHUFFLE_PARTITIONS: str(self._tasks)}
         bases = self._links.where(F.col("base").isNotNull())
         with temporary_settings(bases.sparkSession, settings):
             links = self._links.repartition(*self._key).persist()

@@ -48,24 +48,33 @@ def look_ahead(instants: DataFrame, span: int) -> DataFrame:
 
 
 def high_rate(messages: DataFrame, least_peak: int = 20, span_seconds: int = 60) -> DataFrame:
-    """The visitors who sent `least_peak` or more events within some `span_seconds`."""
+    """The visitors who sent `least_peak` or more events within some `span_seconds`.
+
+    Such a span overlaps two fixed periods of its length, and one of them holds half its events.
+    Plain counts per period therefore rule out most visitors before anything is sorted.
+    """
+    span = span_seconds * SECOND
     instant = visitor_of().alias("visitor"), F.unix_micros(EVENT_TIME).alias("at")
-    instants = each_once(
-        subscribed(messages).where(F.col("msg_key").isNotNull()),
-        lambda rows: timed_events(rows).select(*POSITION, *instant, F.lit(1).alias("marks")),
-    )
+    keyed = subscribed(messages).where(F.col("msg_key").isNotNull())
+    events = each_once(keyed, lambda rows: timed_events(rows).select(*POSITION, *instant))
+    instants = materialize(events.drop(*POSITION))
+    periods = instants.groupBy("visitor", floor_divide("at", span)).count()
+    busy = periods.where(2 * F.col("count") >= least_peak)
+    suspects = materialize(busy.select("visitor").distinct())
+
+    theirs = instants.join(suspects, "visitor", "left_semi").withColumn("marks", F.lit(1))
     peak_start = F.min_by("at", F.struct(-F.col("marks_ahead"), "at"))
-    visitors = materialize(
-        look_ahead(instants, span_seconds * SECOND)
+    return (
+        look_ahead(theirs, span)
         .groupBy("visitor")
         .agg(
             F.max("marks_ahead").alias("peak_count"),
             F.timestamp_micros(peak_start).alias("peak_start"),
             F.sum("marks").alias("event_count"),
         )
+        .where(F.col("peak_count") >= least_peak)
+        .withColumn("traffic_share", F.col("event_count") / instants.count())
     )
-    share = F.col("event_count") / visitors.select(F.sum("event_count")).scalar()
-    return visitors.where(F.col("peak_count") >= least_peak).withColumn("traffic_share", share)
 
 
 def visits(events: DataFrame, idle: str = "30 minutes") -> DataFrame:

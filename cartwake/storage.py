@@ -8,10 +8,10 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwake.session import default_settings
+from cartwake.session import default_settings, is_local
 
 # Writer options for row groups small enough that several tasks can share the reading of a file.
-SPLITTABLE = {"parquet.block.row.count.limit": "100000"}
+SPLITTABLE = {"parquet.block.row.count.limit": "100000", "parquet.block.size": str(8 * 2**20)}
 
 _handed_out: ContextVar[list[str]] = ContextVar("work folders of the current scratch space")
 
@@ -24,7 +24,7 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="cartwake-"))
         root = context.getCheckpointDir()

@@ -37,7 +37,8 @@ class Consumer:
 
     `checkpoint` keeps its progress and state; once used, it wins over `start`, which is "earliest"
     or "latest". A `live` job runs until it is stopped, any other until the backlog is done.
-    The watermark trails the greatest event time by `delay_seconds`.
+    The watermark trails the greatest event time by `delay_seconds`. A live job starts a batch at
+    most `every_seconds`; without that, at the pace that suits the job.
     """
 
     spark: SparkSession
@@ -46,6 +47,7 @@ class Consumer:
     start: str = "earliest"
     live: bool = False
     delay_seconds: int = 60
+    every_seconds: int | None = None
 
     def __post_init__(self):
         if self.start not in START_POSITIONS:
@@ -63,9 +65,10 @@ class Consumer:
         self,
         writer: DataStreamWriter,
         settings: Mapping[str, str] | None = None,
-        every: str = "0 seconds",
+        every_seconds: int = 0,
     ) -> StreamingQuery:
-        return launch(self.spark, writer, self.checkpoint, self.live, settings, every)
+        pace = every_seconds if self.every_seconds is None else self.every_seconds
+        return launch(self.spark, writer, self.checkpoint, self.live, settings, pace)
 
     def last_batch(self) -> int:
         """The id of the last batch that the job committed, or -1."""
@@ -79,10 +82,10 @@ def launch(
     checkpoint: str,
     live: bool,
     settings: Mapping[str, str] | None = None,
-    every: str = "0 seconds",
+    every_seconds: int = 0,
 ) -> StreamingQuery:
-    """Start a query with `settings` as its defaults. A `live` one triggers at most `every`."""
-    trigger = {"processingTime": every} if live else {"availableNow": True}
+    """Start a query with `settings` as its defaults. A `live` one triggers `every_seconds`."""
+    trigger = {"processingTime": f"{every_seconds} seconds"} if live else {"availableNow": True}
     mounted = Files(spark).scheme(checkpoint) == "file"
     with default_settings(spark, {**(_MOUNTED_CHECKPOINT if mounted else {}), **(settings or {})}):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()

@@ -6,13 +6,14 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cartwake.model import COUNT_SCHEMA
 from cartwake.operators.codec import timed_events
 from cartwake.operators.counters import topic_counters
 from cartwake.operators.counts import action_counts, sliding_rates
 from cartwake.operators.documents import COUNT_KEY
+from cartwake.session import SHUFFLE_PARTITIONS, shuffle_partitions, temporary_settings
 from cartwake.sinks.collection import CountSink
 from cartwake.sinks.deliveries import Deliveries
 from cartwake.sinks.keyed import KeyedTable
@@ -22,7 +23,10 @@ from cartwake.streaming.consumer import Consumer, wait_for
 
 log = logging.getLogger(__name__)
 
-PAGE_REFRESH = "15 seconds"
+PAGE_REFRESH_SECONDS = 15
+
+_LEAST_STATE_PARTITIONS = 2
+_CORES_PER_PARTITION = 16
 
 RATE_SCHEMA = (
     "window_start timestamp, window_end timestamp, event_count bigint, add_count bigint, "
@@ -53,7 +57,7 @@ def start_action_counts(
             after_batch()
 
     counts = action_counts(consumer.events("action_type"))
-    return consumer.launch(counts.writeStream.outputMode("append").foreachBatch(deliver))
+    return _launch(consumer, counts.writeStream.outputMode("append").foreachBatch(deliver))
 
 
 def _fan_out(counts: DataFrame, batch_id: int, collection: CountSink, metrics: CountSink) -> None:
@@ -109,17 +113,29 @@ def start_live_counts(consumer: Consumer, table: KeyedTable) -> StreamingQuery:
     There is no watermark, so no event is too late; the state is one row per minute and action.
     """
     counts = action_counts(timed_events(consumer.messages(), "action_type"))
-    return consumer.launch(counts.writeStream.outputMode("update").foreachBatch(table.upsert))
+    return _launch(consumer, counts.writeStream.outputMode("update").foreachBatch(table.upsert))
 
 
 def start_sliding_rates(consumer: Consumer, sink: Deliveries) -> StreamingQuery:
     """Append the figures of each five-minute window once the watermark closes it."""
     rates = sliding_rates(consumer.events("action_type"))
-    return consumer.launch(rates.writeStream.outputMode("append").foreachBatch(sink.append))
+    return _launch(consumer, rates.writeStream.outputMode("append").foreachBatch(sink.append))
 
 
 def start_topic_counters(consumer: Consumer, page: CounterPage) -> StreamingQuery:
     """Count messages per topic, whatever their payload, and show all counters after each batch."""
     writer = topic_counters(consumer.messages()).writeStream.outputMode("complete")
     writer = writer.foreachBatch(lambda counters, _: page.replace(counters))
-    return consumer.launch(writer, every=PAGE_REFRESH)
+    return _launch(consumer, writer, PAGE_REFRESH_SECONDS)
+
+
+def _launch(consumer: Consumer, writer: DataStreamWriter, every_seconds: int = 0) -> StreamingQuery:
+    """Start a job whose state is a few rows per minute, however heavy the traffic.
+
+    Every state partition writes files in every batch, so these jobs get few of them.
+    """
+    spark = consumer.spark
+    enough = _LEAST_STATE_PARTITIONS + spark.sparkContext.defaultParallelism // _CORES_PER_PARTITION
+    partitions = min(enough, shuffle_partitions(spark))
+    with temporary_settings(spark, {SHUFFLE_PARTITIONS: str(partitions)}):
+        return consumer.launch(writer, every_seconds=every_seconds)

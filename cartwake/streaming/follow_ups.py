@@ -19,6 +19,7 @@ from cartwake.model import EVENT_TIME, POSITION
 from cartwake.operators.codec import timed_events
 from cartwake.operators.visitors import CHECKOUT_WAIT, CLICK_WAIT, abandoned_adds, click_through
 from cartwake.sinks.deliveries import Deliveries
+from cartwake.storage import materialize, scratch_space
 from cartwake.streaming.consumer import Consumer
 
 
@@ -52,16 +53,17 @@ class FollowUp:
             return F.unix_micros(EVENT_TIME) + self.wait < watermark
 
         def advance(batch: DataFrame, batch_id: int) -> None:
-            schema = batch.schema.toDDL()
             if batch_id:
-                earlier = state.read(schema, batch_id - 1).drop("delivery")
-                batch = batch.union(earlier).where(~is_over(earlier))
-            state.append(_once_each(batch), batch_id)
-
-            waiting = state.read(schema, batch_id)
-            due = waiting.where((F.col("topic") == self.topic) & is_over(waiting))
-            answers = waiting.where(F.col("topic") == self.answer_topic)
-            sink.append(self.settle(due, answers, self.wait), batch_id)
+                earlier = state.read(batch.schema.toDDL(), batch_id - 1).drop("delivery")
+                batch = batch.where(~is_over(earlier)).union(earlier)
+            with scratch_space(consumer.spark):
+                known = materialize(_once_each(batch))
+                over, topic = is_over(known), F.col("topic")
+                due = known.where((topic == self.topic) & over)
+                answers = known.where(topic == self.answer_topic)
+                sink.append(self.settle(due, answers, self.wait), batch_id)
+                state.append(known.where(~over), batch_id)
+            # The state before this batch stays until the next, in case this one is replayed.
             state.retire_before(batch_id - 1)
 
         return consumer.launch(self._relevant(consumer).writeStream.foreachBatch(advance))

@@ -3,8 +3,9 @@
 The folder is given where the address of the broker or store would be.
 """
 
+import os
 import pickle
-import uuid
+import time
 from pathlib import Path
 
 from pyspark.sql.datasource import (
@@ -37,7 +38,7 @@ class _Writer(_Client, DataSourceWriter):
         rows = [row.asDict(recursive=True) for row in iterator]
         if any(row.get("topic") == "refused" for row in rows):
             raise ConnectionError("the broker refused the send")
-        (self.folder / f"rows-{uuid.uuid4().hex}").write_bytes(pickle.dumps(rows))
+        (self.folder / f"rows-{time.time_ns()}-{os.getpid()}").write_bytes(pickle.dumps(rows))
         return WriterCommitMessage()
 
 

@@ -56,7 +56,7 @@ def test_the_system_publishes_counts_and_logs_a_session_once(spark, run, actions
 def test_events_go_through_a_broker_to_a_store(run, actions, connectors, tmp_path, monkeypatch):
     monkeypatch.setenv(cli.STORE_URI_VARIABLE, f"{tmp_path}/store")
     run(f"publish {actions} --broker @broker --kafka security.protocol=SSL")
-    # The stand-in gives one batch per run, and windows are written by the batch after their events.
+    # The stand-in gives one batch per run, and a window is written a batch after its events.
     for _ in range(2):
         run("count --broker @broker --store shop.counts --checkpoint @progress --backlog")
         run("probe --broker @broker --kafka security.protocol=SSL")

@@ -54,6 +54,7 @@ NOT_ONE_OBJECT = [
     payload(NOON)[:-1],
     payload(NOON) + b" trailing",
     payload(NOON) + b"}",
+    payload(NOON) + b",0]}",
     payload(NOON) + payload(NOON),
     payload(NOON) + b"," + payload(NOON),
     b"[" + payload(NOON) + b"]",
@@ -122,6 +123,8 @@ def test_decoding_agrees_with_a_json_parser_on_the_stored_log(spark, stored_tabl
 @pytest.mark.parametrize("fields", list(itertools.combinations(EVENT_FIELDS, 2)))
 def test_a_field_does_not_depend_on_which_others_are_decoded(spark, fields):
     payloads = [payload(NOON, *texts) for texts in itertools.product(["x", '"', "\\"], repeat=4)]
+    # A broken value must spoil its payload even where that field is skipped.
+    payloads += [payload(NOON).replace(b'"v"', broken) for broken in (b'"\\x"', b'"\t"', b"[1,]")]
     expected = [{name: plain.decode(text)[name] for name in fields} for text in payloads]
     assert decoded(spark, payloads, fields) == expected
 
