@@ -24,6 +24,7 @@ from cartwake.storage import scratch_space
 from cartwake.streaming import archive, counts, follow_ups, shoppers
 from cartwake.streaming.consumer import Consumer, wait_for
 from cartwake.streaming.event_log import EventLog, start_event_log
+from cartwake.streaming.progress import progress_logged
 from cartwake.streaming.publisher import start_publisher
 from cartwake.streaming.system import Outputs, run_system
 
@@ -109,7 +110,10 @@ def run(spark: SparkSession, options: Namespace) -> None:
 def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    options.command(build_session(options.master), options)
+    logging.getLogger("cartwake").setLevel(logging.INFO)
+    spark = build_session(options.master)
+    with progress_logged(spark):
+        options.command(spark, options)
 
 
 def build_parser() -> ArgumentParser:

@@ -1,6 +1,4 @@
-"""How well messages reach the broker: load, lost sends, silences and lateness."""
-
-from collections.abc import Sequence
+"""How well messages reach the broker: load, lost sends, silences and resends."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,7 +6,6 @@ from pyspark.sql import functions as F
 from cartwake.functions.text import visitor_of
 from cartwake.functions.times import (
     HOUR,
-    MINUTE,
     SECOND,
     micros_between,
     period_no,
@@ -18,11 +15,8 @@ from cartwake.functions.times import (
 from cartwake.model import EVENT_TIME, PARTITION, POSITION, TEXT_FIELDS
 from cartwake.operators.codec import subscribed, timed_events
 from cartwake.operators.positions import WORD, each_once, holds, offset_words, word_of
-from cartwake.operators.sequences import Sequences, greatest_before, least_after
 from cartwake.storage import materialize
 
-WATERMARK_DELAYS = (0, 10, 60, 300, 3600, 86400)
-
 
 def load_by_partition(messages: DataFrame) -> DataFrame:
     """The messages and bytes of each partition, and the key that sends it the most."""
@@ -103,84 +97,6 @@ def silences(messages: DataFrame, longer_than_seconds: int = 300) -> DataFrame:
     )
 
 
-def late_shares(messages: DataFrame, delays: Sequence[int] = WATERMARK_DELAYS) -> DataFrame:
-    """How many events a watermark with each of the `delays`, in seconds, could drop at worst.
-
-    An event's frontier is the greatest event time that arrived before it. It is late if its minute
-    ended at least the delay before that. Events that arrive together are ordered by their minute,
-    so that none of them can make another late.
-    """
-    arrivals = materialize(
-        timed_events(messages)
-        .groupBy("msg_timestamp", period_no(EVENT_TIME, MINUTE).alias("minute"))
-        .agg(F.count("*").alias("events"), F.max(F.unix_micros(EVENT_TIME)).alias("latest"))
-    )
-    events, overdue = F.col("events"), F.col("frontier") - (F.col("minute") + 1) * MINUTE
-    outcomes = [
-        F.struct(
-            F.lit(delay).alias("delay_seconds"),
-            F.zeroifnull(F.sum(events)).alias("event_count"),
-            F.zeroifnull(F.sum(F.when(overdue >= delay * SECOND, events))).alias("late_count"),
-        )
-        for delay in delays
-    ]
-    return (
-        Sequences.whole(arrivals, ["msg_timestamp", "minute"])
-        .scan(frontier=greatest_before("latest"))
-        .agg(F.array(*outcomes).alias("outcomes"))
-        .select(F.inline("outcomes"))
-        .withColumn("late_share", F.try_divide("late_count", "event_count"))
-    )
-
-
-def closing_times(messages: DataFrame, delay_minutes: int = 1) -> DataFrame:
-    """When each minute's window could close at the earliest, and how long after its end that was.
-
-    The watermark moves only with traffic: a window closes on the first arrival of an event that is
-    `delay_minutes` past its end. The wait is negative where a clock ran ahead, and null if the
-    window is still open.
-    """
-    minute, first_arrival = F.col("minute"), F.min("msg_timestamp").alias("first_arrival")
-    minutes = timed_events(messages).groupBy(period_no(EVENT_TIME, MINUTE).alias("minute"))
-    # Each minute appears as a window, and again right after the last window that it closes.
-    roles = materialize(minutes.agg(F.count("*").alias("event_count"), first_arrival)).withColumn(
-        "closes", F.explode(F.lit([False, True]))
-    )
-    closes, end = F.col("closes"), F.timestamp_micros((minute + 1) * MINUTE)
-    place = F.when(closes, minute - 1 - delay_minutes).otherwise(minute)
-    return (
-        Sequences.whole(roles.withColumn("place", place), ["place", "closes"])
-        .scan(closed_at=least_after(F.when(closes, F.col("first_arrival"))))
-        .where(~closes)
-        .select(
-            F.timestamp_micros(minute * MINUTE).alias("window_start"),
-            "event_count",
-            "closed_at",
-            seconds_between(end, "closed_at").alias("wait_seconds"),
-        )
-    )
-
-
-def fast_clocks(messages: DataFrame, delay_seconds: int = 60) -> DataFrame:
-    """The visitors with events dated more than `delay_seconds` after their own arrival.
-
-    One such event moves the watermark past the present, and everyone's punctual events are then
-    dropped as late. Messages without a key are reported together, under a null visitor.
-    """
-    lead = micros_between("msg_timestamp", EVENT_TIME)
-    return (
-        timed_events(messages)
-        .where(lead > delay_seconds * SECOND)
-        .groupBy(visitor_of().alias("visitor"))
-        .agg(
-            F.count_distinct(*POSITION).alias("message_count"),
-            (F.max(lead) / SECOND).alias("greatest_lead_seconds"),
-            F.min("msg_timestamp").alias("first_seen"),
-            F.max("msg_timestamp").alias("last_seen"),
-        )
-    )
-
-
 def resend_inflation(messages: DataFrame) -> DataFrame:
     """Per hour and action, the rows that window counts count against the distinct events in them.
 

@@ -4,12 +4,9 @@ Each pass is a join and a grouping whose result is written to shared storage, so
 costs at most one pass.
 """
 
-import itertools
-import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,35 +45,25 @@ class LinearSystem:
     def iterate(self, steps: int) -> DataFrame:
         """The nodes with their `value` after applying the equations `steps` times to the bases."""
         with self._in_place() as (links, bases):
-            return self._result(self._pass(links, bases, steps, remembered=0), "v0")
+            return self._result(self._pass(links, bases, steps))
 
-    def solve(self, contraction: float, tolerance: float) -> DataFrame:
-        """The nodes with a `value` that one more step would change by less than `tolerance` of it.
+    def solve(self, tolerance: float) -> DataFrame:
+        """The nodes with a `value` that the last step changed by at most `tolerance` of itself.
 
-        Bases must be positive, and the weights that leave a node must sum to at most `contraction`,
-        which is below 1. After each pass its steps are blended so that their errors cancel
-        (reduced-rank extrapolation), which about halves the steps needed. Should that ever gain
-        less than plain steps are sure to, plain steps take over.
+        Bases must be positive, and the weights that leave a node must sum to less than 1. Plain
+        steps are slowest to get the total right. So after each pass the flow along the edges is
+        scaled until a step loses just as much as the bases add, as it does in the solution.
         """
-        steps = _STEPS_PER_PASS
-        changes = [f"(v{step + 1} - v{step})" for step in range(steps)]
-        scale = f"greatest(abs(v{steps}), base)"
-        pairs = list(itertools.combinations_with_replacement(range(steps), 2))
-        products = ", ".join(f"sum({changes[i]} * {changes[j]} * focus)" for i, j in pairs)
-        summary = f"max(abs{changes[-1]} / {scale})", f"sum(abs{changes[-1]})", f"array({products})"
-        assured, extrapolate = math.inf, True
-        with self._in_place() as (links, values):
+        base, value, change = F.col("base"), F.col("value"), F.col("value") - F.col("previous")
+        with self._in_place() as (links, state):
             while True:
-                history = self._pass(links, values, steps, remembered=steps)
-                focused = history.withColumn("focus", F.expr(f"pow({scale}, -2)"))
-                worst, total, sums = focused.selectExpr(*summary).first()
+                state = self._pass(links, state, _STEPS_PER_PASS)
+                worst, scale = state.select(
+                    F.max(F.abs(change) / value), F.sum(base) / F.sum(base - change)
+                ).first()
                 if not worst or worst <= tolerance:
-                    return self._result(history, f"v{steps}")
-                extrapolate = extrapolate and total <= assured
-                assured = total * contraction**steps
-                weights = _cancelling_blend(pairs, sums) if extrapolate else np.eye(steps)[-1]
-                blend = sum(float(weights[step]) * F.col(f"v{step + 1}") for step in range(steps))
-                values = history.select("id", "shards", blend.alias("value"))
+                    return self._result(state)
+                state = state.withColumn("value", base + scale * (value - base))
 
     @contextmanager
     def _in_place(self) -> Iterator[tuple[DataFrame, DataFrame]]:
@@ -90,50 +77,36 @@ class LinearSystem:
             finally:
                 links.unpersist()
 
-    def _pass(self, links: DataFrame, values: DataFrame, steps: int, remembered: int) -> DataFrame:
-        """Each node's value after `steps`, behind the `remembered` values before it: v0, v1, ..."""
+    def _pass(self, links: DataFrame, state: DataFrame, steps: int) -> DataFrame:
+        """Each node's `value` after `steps` more, and its `previous` one."""
         shard = ["explode(sequence(0, shards - 1)) AS shard"] if "shard" in self._key else []
-        names = [f"v{age}" for age in range(remembered + 1)]
-        carried = {"shards": "shards", "base": "base", **dict(itertools.pairwise(names))}
-        sent = [F.expr(column) for column in ("id AS source", *shard, *names)]
+        is_loop = F.col("base").isNotNull()
         received = [
-            F.expr(f"max({old}) FILTER (WHERE base IS NOT NULL) AS {new}")
-            for new, old in carried.items()
+            F.sum(F.coalesce("base", F.col("weight") * F.col("value"))).alias("value"),
+            F.max(F.when(is_loop, F.col("value"))).alias("previous"),
+            F.max(F.when(is_loop, F.col("shards"))).alias("shards"),
+            F.max("base").alias("base"),
         ]
-        received.append(F.expr(f"sum(coalesce(base, weight * {names[-1]})) AS {names[-1]}"))
-
-        state = values.withColumns({name: F.col("value") for name in names})
         for _ in range(steps):
-            flows = links.join(state.select(*sent).hint("shuffle_hash"), self._key)
-            state = flows.groupBy(F.col("target").alias("id")).agg(*received)
+            sent = state.selectExpr("id AS source", *shard, "value").hint("shuffle_hash")
+            state = links.join(sent, self._key).groupBy(F.col("target").alias("id")).agg(*received)
         return materialize(state)
 
-    def _result(self, state: DataFrame, column: str) -> DataFrame:
-        return self._nodes.join(state.select("id", F.col(column).alias("value")), "id").drop("id")
+    def _result(self, state: DataFrame) -> DataFrame:
+        return self._nodes.join(state.select("id", "value"), "id").drop("id")
 
 
 def _with_shards(links: DataFrame, size: int) -> tuple[DataFrame, list[str]]:
     """The links with their source's number of `shards`, and the columns to partition them by."""
     limit = slice_rows(links.sparkSession, size)
     shards = F.ceil(F.count("*") / limit).cast("int").alias("shards")
-    hubs = links.groupBy("source").agg(shards).where(F.col("shards") > 1)
-    if size <= limit or hubs.isEmpty():
+    hubs = materialize(links.groupBy("source").agg(shards).where(F.col("shards") > 1))
+    if hubs.isEmpty():
         return links.withColumn("shards", F.lit(1)), ["source"]
-    links = links.join(materialize(hubs), "source", "left").fillna({"shards": 1})
+    links = links.join(hubs, "source", "left").fillna({"shards": 1})
     return links.withColumn("shard", F.pmod(F.hash("target"), "shards")), ["source", "shard"]
 
 
-def _cancelling_blend(pairs: list[tuple[int, int]], sums: list[float]) -> np.ndarray:
-    """Weights that sum to 1 and make the blend of the steps' changes as short as possible."""
-    gram = np.zeros((_STEPS_PER_PASS, _STEPS_PER_PASS))
-    for (i, j), product in zip(pairs, sums):
-        gram[i, j] = gram[j, i] = product
-    lengths = np.sqrt(gram.diagonal())
-    conditioned = gram / np.outer(lengths, lengths) + 1e-13 * np.eye(_STEPS_PER_PASS)
-    weights = np.linalg.solve(conditioned, 1 / lengths) / lengths
-    return weights / weights.sum()
-
-
 def shortest_paths(nodes: DataFrame, edges: DataFrame, start: str) -> DataFrame:
     """Each node's `depth`, the fewest edges from `start`, and its first predecessor (`via`).
 

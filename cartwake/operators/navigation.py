@@ -42,7 +42,7 @@ def importance(actions: DataFrame, damping: float = 0.85, tolerance: float = 2e-
         pages.withColumnRenamed("page", "node").withColumn("base", F.lit(1.0)),
         edges.select("source", "target", weight.alias("weight")),
     )
-    visits = system.solve(contraction=damping, tolerance=tolerance)
+    visits = system.solve(tolerance)
     score = F.col("value") / visits.select(F.sum("value")).scalar()
     return visits.select(F.col("node").alias("page"), "moves_in", "moves_out", score.alias("score"))
 

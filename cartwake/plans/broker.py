@@ -2,62 +2,105 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwake.operators import delivery, offsets, sketches
+from cartwake.operators import delivery, offsets, sketches, watermarks
 from cartwake.sources.tables import read_messages, read_table
 
 
 def consumer_group_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how far each consumer group is behind in every partition of the subscribed topics."""
+    """Show how far each consumer group is behind in every partition of the subscribed topics.
+
+    Lag is the number of messages really waiting, which gaps make smaller than the difference of
+    offsets. A group without a position has the whole partition before it.
+    """
     commits = read_table(spark, data_dir, "offset_commits")
     return offsets.group_lag(read_messages(spark, data_dir), commits)
 
 
 def consumer_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the commits that sent a consumer group back, to explain events that it handled twice."""
+    """List the commits that sent a consumer group back, to explain events that it handled twice.
+
+    A commit that erases the position is listed too, with a null `to_offset`.
+    """
     return offsets.rewinds(read_table(spark, data_dir, "offset_commits"))
 
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the ranges of offsets missing from the log, as evidence of lost messages."""
+    """Find the ranges of offsets missing from the log, as evidence of lost messages.
+
+    Each gap comes with the arrival times of the messages on either side. All topics are checked;
+    what lies before a partition's first offset is no gap.
+    """
     return offsets.gaps(read_messages(spark, data_dir))
 
 
 def partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure each partition's load and name the key that dominates it."""
+    """Measure each partition's load and name the key that dominates it.
+
+    This shows whether an uneven topic is one visitor's doing. Repeated rows count once, and the
+    least key wins a tie.
+    """
     return delivery.load_by_partition(read_messages(spark, data_dir))
 
 
 def send_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the publishers' receipts against the log, for failed, retried and lost sends."""
+    """Check the publishers' receipts against the log, for failed, retried and lost sends.
+
+    Per publisher and topic, each send failed, was delivered, or is missing: acknowledged, but not
+    in the log at the position on its receipt.
+    """
     receipts = read_table(spark, data_dir, "send_receipts")
     return delivery.audit_sends(receipts, read_messages(spark, data_dir))
 
 
 def topic_silences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the periods longer than five minutes in which a topic received nothing."""
+    """Find the periods longer than five minutes in which a topic received nothing.
+
+    Silence is judged by arrival time. It is `ongoing` if the topic stayed quiet until the last
+    arrival in any topic.
+    """
     return delivery.silences(read_messages(spark, data_dir))
 
 
 def watermark_delay_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many events each choice of watermark delay could lose."""
-    return delivery.late_shares(read_messages(spark, data_dir))
+    """Show how many events each choice of watermark delay could lose.
+
+    A longer delay loses less and reports later. One row per delay from none to a day, for the worst
+    case in which the watermark moves after every arrival.
+    """
+    return watermarks.late_shares(read_messages(spark, data_dir))
 
 
 def window_closing_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how long each minute's counts had to wait for the traffic that closed their window."""
-    return delivery.closing_times(read_messages(spark, data_dir))
+    """Show how long each minute's counts had to wait for the traffic that closed their window.
+
+    Quiet hours make results late, and a clock that runs ahead makes the wait negative. Both
+    `closed_at` and the wait are null for a window that is still open.
+    """
+    return watermarks.closing_times(read_messages(spark, data_dir))
 
 
 def fast_visitor_clocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the visitors whose clocks run far enough ahead to close windows before their time."""
-    return delivery.fast_clocks(read_messages(spark, data_dir))
+    """Name the visitors whose clocks run far enough ahead to close windows before their time.
+
+    One row per visitor with events dated more than a minute after their arrival. Repeated rows
+    count once.
+    """
+    return watermarks.fast_clocks(read_messages(spark, data_dir))
 
 
 def resend_count_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure per hour and action how far resent and repeated messages inflate the counts."""
+    """Measure per hour and action how far resent and repeated messages inflate the counts.
+
+    `inflation` is the surplus of rows over distinct events, as a share of the events. It tells
+    whether removing copies ahead of the counts is worth its state.
+    """
     return delivery.resend_inflation(read_messages(spark, data_dir))
 
 
 def approx_delivery_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and tail of the delay from event to arrival, per topic and day."""
+    """Estimate the median and tail of the delay from event to arrival, per topic and day.
+
+    Delays are in microseconds and may be negative. The count and both extremes are exact, and each
+    quantile is off by well under half a percent in rank.
+    """
     return sketches.delay_quantiles(read_messages(spark, data_dir))

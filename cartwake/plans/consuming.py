@@ -15,12 +15,20 @@ from cartwake.streaming.event_log import EventLog, start_event_log
 
 
 def decode_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the raw messages of the subscribed topics into typed events with their positions."""
+    """Turn the raw messages of the subscribed topics into typed events with their positions.
+
+    Every row comes out again, repeated rows too. A payload that is not one JSON object gives null
+    fields instead of an error.
+    """
     return decode(subscribed(read_messages(spark, data_dir))).select(*POSITION, *EVENT_FIELDS)
 
 
 def stream_event_log(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Follow the topics from the earliest message and write each event as a readable entry."""
+    """Follow the topics from the earliest message and write each event as a readable entry.
+
+    Returns each entry with its position. Times are shown as they were written, and missing fields
+    as None. Payloads that are no JSON object are set aside and do not stop the job.
+    """
     backlog = Backlog(spark, data_dir, work_dir)
     log = EventLog(spark, backlog.output)
     wait_for(start_event_log(backlog.consumer(), log))
@@ -30,7 +38,11 @@ def stream_event_log(spark: SparkSession, data_dir: str, work_dir: str | None =
 def stream_archive_events(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Archive every message once by event date and topic, and summarise the archive."""
+    """Archive every message once by event date and topic, and summarise the archive.
+
+    The archive outlasts the broker's retention. No message is too late for it, and those without an
+    event time go under the null date. Returns a count and time range per date and topic.
+    """
     backlog = Backlog(spark, data_dir, work_dir)
     archive = Archive(spark, backlog.output)
     wait_for(start_archive(backlog.consumer(), archive))
@@ -48,14 +60,22 @@ def stream_archive_events(
 def stream_drop_retried_sends(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Remove from the stream the copies that retries and redelivery create."""
+    """Remove from the stream the copies that retries and redelivery create.
+
+    Two timed events are the same if topic, visitor and all five decoded fields agree. Position,
+    arrival time and the spelling of the JSON make no difference.
+    """
     return Backlog(spark, data_dir, work_dir).deliver(start_distinct_events, EVENT_SCHEMA)
 
 
 def resume_from_committed_offsets(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, group: str = "event_log"
 ) -> DataFrame:
-    """Deliver all that a consumer group has not read yet, and save its new positions."""
+    """Deliver all that a consumer group has not read yet, and save its new positions.
+
+    Each partition starts at the group's latest commit, even one that rewinds, or at its earliest
+    message if there is no position. A second run in the same `work_dir` delivers only what is new.
+    """
     inbox = GroupInbox(spark, work_dir or work_folder(spark, "inbox"), group)
     commits = read_table(spark, data_dir, "offset_commits")
     events = inbox.deliver(read_messages(spark, data_dir), commits)

@@ -32,14 +32,23 @@ RESTART_AT = datetime(2025, 11, 2, 18, 24, 30, tzinfo=UTC)
 
 
 def windowed_action_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the stored log's events per minute and action, in one batch pass."""
+    """Count the stored log's events per minute and action, in one batch pass.
+
+    Nothing is late and no window stays open, so this is the yardstick for the streaming jobs. Every
+    row counts, repeated or not; a row without an event time counts nowhere.
+    """
     return counts.recount(read_messages(spark, data_dir))
 
 
 def stream_action_counts_to_collection(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Stream the log through the main job and return the closed windows that it stored."""
+    """Stream the log through the main job and return the closed windows that it stored.
+
+    The log is one waiting backlog, so no event is late. There is a row per minute and action,
+    except for the last minutes, which the watermark has not passed and which stay in the
+    checkpoint. Actions are taken as written, and a null action is a group of its own.
+    """
     backlog = Backlog(spark, data_dir, work_dir)
     collection = FolderCollection(spark, backlog.output)
     wait_for(start_action_counts(backlog.consumer(), collection))
@@ -49,7 +58,11 @@ def stream_action_counts_to_collection(
 def stream_action_counts_fanout(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Deliver one stream of closed windows to both the collection and the metric feed."""
+    """Deliver one stream of closed windows to both the collection and the metric feed.
+
+    Returns both outputs as read back, told apart by `sink`. They hold the same counts unless a
+    delivery to the feed failed.
+    """
     backlog = Backlog(spark, data_dir, work_dir)
     collection = FolderCollection(spark, backlog.output)
     metrics = MetricFeed(spark, f"{backlog.work}/metrics")
@@ -61,7 +74,12 @@ def stream_action_counts_fanout(
 def stream_action_counts_restart(
     spark: SparkSession, data_dir: str, restart_at: datetime = RESTART_AT
 ) -> DataFrame:
-    """Stop the main job in mid-traffic, start it again, and tell which run closed each window."""
+    """Stop the main job in mid-traffic, start it again, and tell which run closed each window.
+
+    This rehearses a deployment on real traffic. The first run gets what arrived before `restart_at`
+    and the second the rest. Open windows carry over in the checkpoint, and events for windows that
+    the first run closed are dropped.
+    """
     backlog = Backlog(spark, data_dir, None)
     run_no = F.when(F.col("msg_timestamp") < F.lit(restart_at), 1).otherwise(2)
     replay = Replay(read_messages(spark, data_dir), run_no, f"{backlog.work}/replay")
@@ -81,7 +99,11 @@ def stream_counts_from_latest(
     work_dir: str | None = None,
     first_start: datetime = FIRST_START,
 ) -> DataFrame:
-    """Start the main job at the latest position, so that it skips what arrived before."""
+    """Start the main job at the latest position, so that it skips what arrived before.
+
+    Messages that arrived before `first_start` touch neither the counts nor the watermark. Later
+    ones count however old their event time is.
+    """
     backlog = Backlog(spark, data_dir, work_dir)
     collection = FolderCollection(spark, backlog.output)
     consumer = backlog.consumer(FileLog(backlog.log, now=first_start), start="latest")
@@ -94,8 +116,10 @@ def stream_counts_late_arrivals(
 ) -> DataFrame:
     """Replay the log through the running main job in arrival order, so late events are dropped.
 
-    Spark drops by the watermark that the previous batch ran under. Each wave arrives while the one
-    before is still being written, so no empty batch moves that watermark in between.
+    Each batch is one wave of `batch_hours` of arrivals. Compared with `windowed_action_counts`, the
+    result shows what lateness costs. Spark drops by the watermark that the previous batch ran
+    under. Each wave arrives while the one before is still being written, so no empty batch moves
+    that watermark in between.
     """
     backlog = Backlog(spark, data_dir, None)
     wave_no = period_no("msg_timestamp", batch_hours * HOUR)
@@ -115,7 +139,11 @@ def stream_counts_late_arrivals(
 def stream_live_counts_upsert(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Keep a live table of counts, open windows and late events included, over several batches."""
+    """Keep a live table of counts, open windows and late events included, over several batches.
+
+    Dashboards can show a minute while it is still filling. Once the log is read, the table equals
+    `windowed_action_counts`, however the batches were cut.
+    """
     backlog = Backlog(spark, data_dir, work_dir)
     source = in_batches(spark, backlog.log, TOPICS, f"{backlog.work}/batches")
     table = live_count_table(spark, backlog.output)
@@ -126,7 +154,11 @@ def stream_live_counts_upsert(
 def stream_counts_drain_on_shutdown(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Run the main job to its end, then flush the windows that no later traffic would close."""
+    """Run the main job to its end, then flush the windows that no later traffic would close.
+
+    Afterwards the collection accounts for every timed event. `closed_by` tells whether the
+    watermark or the drain wrote a window.
+    """
     backlog = Backlog(spark, data_dir, work_dir)
     collection = FolderCollection(spark, backlog.output)
     final_batch = drain_action_counts(backlog.consumer(), collection)
@@ -137,20 +169,36 @@ def stream_counts_drain_on_shutdown(
 def stream_sliding_action_rates(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Stream traffic, cart adds and purchases over the last five minutes, every minute."""
+    """Stream traffic, cart adds and purchases over the last five minutes, every minute.
+
+    Each event lies in five windows, which smooths the figures. Only closed windows with events are
+    returned, and purchases per add are null where nothing was added.
+    """
     return Backlog(spark, data_dir, work_dir).deliver(start_sliding_rates, RATE_SCHEMA)
 
 
 def rollup_action_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll the per-minute counts up to hours and days, with totals and the busiest minute."""
+    """Roll the per-minute counts up to hours and days, with totals and the busiest minute.
+
+    Long-range dashboards read these instead of the minutes. `all_actions` marks a period's total,
+    as a null action is a group of its own. The earliest of equally busy minutes is the peak.
+    """
     return counts.rollup(windowed_action_counts(spark, data_dir))
 
 
 def action_count_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the minutes in which an action jumps far above its previous hour."""
+    """Flag the minutes in which an action jumps far above its previous hour.
+
+    A minute is flagged if it has at least five events and lies more than four standard deviations
+    above the mean of the 60 minutes before it. Minutes without events count as zero.
+    """
     return counts.spikes(windowed_action_counts(spark, data_dir))
 
 
 def topic_action_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cross-tabulate topics and actions, to explain why counters and window counts disagree."""
+    """Cross-tabulate topics and actions, to explain why counters and window counts disagree.
+
+    A topic's counter counts every row, but windows skip those without an event time. Each of the
+    nine topics has one row, whose columns add up to its `total`.
+    """
     return counts.topic_action_matrix(read_messages(spark, data_dir))

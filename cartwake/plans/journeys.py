@@ -9,35 +9,63 @@ HOME_PAGE = "https://shop.example/"
 
 
 def scripted_session_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match sessions against the 23-step shopping script, to see where runs break off."""
+    """Match sessions against the 23-step shopping script, to see where runs break off.
+
+    A session is complete if it equals the script, stopped if it ends early, and otherwise deviated.
+    The expected and the found topic show where the two part.
+    """
     return sessions.script_progress(read_actions(spark, data_dir))
 
 
 def search_to_cart_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Credit each cart add to the last search before it, and tell whether a checkout followed."""
+    """Credit each cart add to the last search before it, and tell whether a checkout followed.
+
+    Order within a session goes by step, not by the browser's clock, so the seconds since the search
+    can be negative. They are null if no search came first.
+    """
     return sessions.attribute_adds(read_actions(spark, data_dir))
 
 
 def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per day the sessions that pass each stage from page load to checkout, in order."""
+    """Count per day the sessions that pass each stage from page load to checkout, in order.
+
+    Other actions may come between the stages. A session belongs to the day on which it began, and
+    `conversion` is the share that got here of those that passed the stage before.
+    """
     return sessions.funnel(read_actions(spark, data_dir))
 
 
 def topic_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what shoppers do after each kind of event, how often and how quickly."""
+    """Show what shoppers do after each kind of event, how often and how quickly.
+
+    A null `to_topic` is the end of the session. The median is exact, and leaves out moves whose
+    times are missing or run backwards.
+    """
     return sessions.transitions(read_actions(spark, data_dir))
 
 
 def page_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the pages by their long-run share of visits under the observed navigation."""
+    """Rank the pages by their long-run share of visits under the observed navigation.
+
+    This is PageRank with a damping of 0.85, over the moves between different pages within sessions.
+    The scores sum to 1.
+    """
     return navigation.importance(read_actions(spark, data_dir))
 
 
 def page_checkout_probability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Value each page by the chance that a shopper on it checks out within ten moves."""
+    """Value each page by the chance that a shopper on it checks out within ten moves.
+
+    The shopper is taken to leave each page as all shoppers did before their first checkout: to
+    another page, to the checkout, or out of the shop.
+    """
     return navigation.checkout_probability(read_actions(spark, data_dir))
 
 
 def page_click_depth(spark: SparkSession, data_dir: str, home_page: str = HOME_PAGE) -> DataFrame:
-    """Find the fewest moves from the home page to every page, to reveal buried pages."""
+    """Find the fewest moves from the home page to every page, to reveal buried pages.
+
+    Only moves that shoppers really made count. `via_page` is the step before on a shortest way; it
+    and the depth are null for a page that cannot be reached.
+    """
     return navigation.click_depth(read_actions(spark, data_dir), home_page)

@@ -15,7 +15,11 @@ from cartwake.streaming.counts import start_topic_counters
 def stream_topic_totals_exposition(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Keep a running counter per topic over the stream, and return its metrics page."""
+    """Keep a running counter per topic over the stream, and return its metrics page.
+
+    Every row of a subscribed topic counts, whatever its payload. The page is in the Prometheus text
+    format and is replaced whole after each batch.
+    """
     backlog = Backlog(spark, data_dir, work_dir)
     page = CounterPage(spark, f"{backlog.output}/counters.prom")
     wait_for(start_topic_counters(backlog.consumer(), page))
@@ -27,7 +31,9 @@ def exporter_request_counters(
 ) -> DataFrame:
     """Rebuild each exporter's current counters from its requests, and write its metrics page.
 
-    Each run writes all pages as the next delivery in `work_dir`.
+    A GET or HEAD of /process_event/TOPIC counts one event. Counters begin at zero with each
+    process, so only requests to an exporter's latest process count; repeated rows count once. Each
+    run writes all pages as the next delivery in `work_dir`.
     """
     requests = read_table(spark, data_dir, "exporter_requests")
     current = materialize(counters.exporter_counters(requests))
@@ -37,12 +43,20 @@ def exporter_request_counters(
 
 
 def exporter_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort each exporter's requests by outcome, to reveal reports that never reach a counter."""
+    """Sort each exporter's requests by outcome, to reveal reports that never reach a counter.
+
+    A sender that uses the wrong route or method gets no count and often no alarm. The outcomes are
+    counted, scraped, greeted, wrong_method, unknown_route and unreadable.
+    """
     return counters.request_outcomes(read_table(spark, data_dir, "exporter_requests"))
 
 
 def sample_topic_totals_15s(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the value of each topic's counter every 15 seconds of the log's history."""
+    """Give the value of each topic's counter every 15 seconds of the log's history.
+
+    This fills a dashboard for a time when nothing was scraped. `total` counts the rows that arrived
+    before the tick, and `added` those since the tick before; quiet ticks are listed too.
+    """
     return counters.sampled_totals(read_messages(spark, data_dir), every_seconds=15)
 
 
@@ -51,7 +65,9 @@ def ingest_metric_scrapes(
 ) -> DataFrame:
     """Parse the scraped metric pages into a table of samples, with an up sample per scrape.
 
-    A later run in the same `work_dir` adds only the scrapes that are new.
+    Comments, stray or cut-off lines and the bodies of failed scrapes give no sample. The up sample
+    has line 0, and is 1 if the status was 200. A later run in the same `work_dir` adds only the
+    scrapes that are new.
     """
     table = Deliveries(spark, work_dir or work_folder(spark, "samples"))
     new = table.undelivered(read_table(spark, data_dir, "metric_scrapes"), ["scrape_id"])
@@ -61,15 +77,27 @@ def ingest_metric_scrapes(
 
 
 def counter_increase_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the scraped counters into events per topic and minute, allowing for resets."""
+    """Turn the scraped counters into events per topic and minute, allowing for resets.
+
+    Each exporter's steps from sample to sample are summed in the minute of the later sample,
+    without interpolation. A counter that fell has restarted, so its whole value is new.
+    """
     return scrapes.counter_increase(read_table(spark, data_dir, "metric_scrapes"))
 
 
 def scrape_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the periods in which an exporter could not be scraped, and when it recovered."""
+    """List the periods in which an exporter could not be scraped, and when it recovered.
+
+    An outage is a run of scrapes that got no answer or a status other than 200. Its end and length
+    are null while it lasts.
+    """
     return scrapes.outages(read_table(spark, data_dir, "metric_scrapes"))
 
 
 def missed_scrapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the holes in the 15-second scrape schedule, which no failed scrape gives away."""
+    """List the holes in the 15-second scrape schedule, which no failed scrape gives away.
+
+    They point to the scraper rather than the exporter. One row per pause of at least one and a half
+    intervals between two attempts on an exporter.
+    """
     return scrapes.missed(read_table(spark, data_dir, "metric_scrapes"))

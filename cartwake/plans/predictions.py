@@ -17,31 +17,51 @@ TRAIN_BEFORE = datetime(2025, 11, 3, tzinfo=UTC)
 def purchase_propensity(
     spark: SparkSession, data_dir: str, train_before: datetime = TRAIN_BEFORE
 ) -> DataFrame:
-    """Score how likely each new session is to check out, from its first five actions."""
+    """Score how likely each new session is to check out, from its first five actions.
+
+    A logistic regression learns from the sessions that began before `train_before`. Sessions take
+    part if they have five actions and no checkout among them; `checked_out` is the real outcome.
+    """
     return score_sessions(read_actions(spark, data_dir), train_before)
 
 
 def next_topic_prediction(
     spark: SparkSession, data_dir: str, train_before: datetime = TRAIN_BEFORE
 ) -> DataFrame:
-    """Predict after each action of a new session the next kind of event, or the session's end."""
+    """Predict after each action of a new session the next kind of event, or the session's end.
+
+    A Markov model learns from the sessions that began before `train_before`. It sees a session only
+    up to the action at hand; `actual_topic` is what really came next.
+    """
     return predict_next(read_actions(spark, data_dir), train_before)
 
 
 def forecast_topic_traffic(
     spark: SparkSession, data_dir: str, train_before: datetime = TRAIN_BEFORE
 ) -> DataFrame:
-    """Forecast each topic's hourly message volume for the next day, for capacity planning."""
+    """Forecast each topic's hourly message volume for the next day, for capacity planning.
+
+    The day is the one that begins at `train_before`, and the forecast uses the three days before
+    it. Their plain mean and the actual count are given for comparison.
+    """
     return forecast_day(read_messages(spark, data_dir), train_before)
 
 
 def session_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster the sessions into five segments of similar behaviour."""
+    """Cluster the sessions into five segments of similar behaviour.
+
+    Behaviour is the number of actions per topic on a logarithmic scale. `distance` tells how far a
+    session lies from the mean of its segment.
+    """
     return segment_sessions(read_actions(spark, data_dir))
 
 
 def product_recommendations(
     spark: SparkSession, data_dir: str, train_before: datetime = TRAIN_BEFORE
 ) -> DataFrame:
-    """Recommend ten new products to each visitor, learned from clicks and cart adds."""
+    """Recommend ten new products to each visitor, learned from clicks and cart adds.
+
+    Only interactions before `train_before` are used. A product scores by its popularity and by how
+    often shoppers moved between it and the products that the visitor knows.
+    """
     return recommend(read_actions(spark, data_dir), train_before)

@@ -18,7 +18,11 @@ from cartwake.streaming.shoppers import (
 def stream_product_availability(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Keep a table of each product's latest known availability, over several batches."""
+    """Keep a table of each product's latest known availability, over several batches.
+
+    Event time decides, so a late report never replaces a newer state. Of two reports at the same
+    time, unavailable wins.
+    """
     backlog = Backlog(spark, data_dir, work_dir)
     source = in_batches(spark, backlog.log, [availability.REPORT_TOPIC], f"{backlog.work}/batches")
     table = availability_table(spark, backlog.output)
@@ -29,25 +33,44 @@ def stream_product_availability(
 def stream_trending_products(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Publish from the stream the ten products most often put in a cart in each hour."""
+    """Publish from the stream the ten products most often put in a cart in each hour.
+
+    An hour is ranked once, when the watermark closes it. Ties go to the product that sorts first.
+    """
     return Backlog(spark, data_dir, work_dir).deliver(start_trending_products, RANKING_SCHEMA)
 
 
 def product_unavailable_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the history of the periods in which each product was unavailable."""
+    """Build the history of the periods in which each product was unavailable.
+
+    A spell runs from the first to the last of consecutive reports that say so. `available_again` is
+    the report that ended it, or null while it lasts.
+    """
     return availability.unavailable_spells(read_messages(spark, data_dir))
 
 
 def product_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise per product its clicks, variant and warranty choices, cart adds and audience."""
+    """Summarise per product its clicks, variant and warranty choices, cart adds and audience.
+
+    An event belongs to the product in its url. Repeated rows count once, and a ratio is null where
+    its divisor is zero.
+    """
     return engagement.engagement_by_product(read_messages(spark, data_dir))
 
 
 def carted_product_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the products that are linked, directly or through others, by shared carts."""
+    """Group the products that are linked, directly or through others, by shared carts.
+
+    Two products are linked once two sessions have added both. A group is named after its first
+    product, and a product without links is a group of one.
+    """
     return carts.product_groups(read_actions(spark, data_dir))
 
 
 def frequent_cart_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the sets of two to four products that shoppers often cart together."""
+    """Find the sets of two to four products that shoppers often cart together.
+
+    They are candidates for bundles. A set must be in at least three carts and in one of every
+    thousand. `lift` compares its share of carts with what independent choices would give.
+    """
     return carts.frequent_sets(read_actions(spark, data_dir))

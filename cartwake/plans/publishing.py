@@ -21,7 +21,11 @@ SEND_TIME = datetime(2025, 11, 4, tzinfo=UTC)
 def publish_shopper_events(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, send_time: datetime = SEND_TIME
 ) -> DataFrame:
-    """Publish each browser action as a JSON event on its topic, and return what was published."""
+    """Publish each browser action as a JSON event on its topic, and return what was published.
+
+    Every row is sent, also a repeated one or one for an undeclared topic. An action without a time
+    gets `send_time`, and a landing page without a value gets one made from its title.
+    """
     topics = FolderTopics(spark, work_dir or work_folder(spark, "topics"))
     topics.publish(encode_actions(read_actions(spark, data_dir), send_time))
     return payload_contents(topics.read(), F.col("msg_offset").alias("action_id"), "topic")
@@ -30,7 +34,11 @@ def publish_shopper_events(
 def publish_and_count_end_to_end(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, send_time: datetime = SEND_TIME
 ) -> DataFrame:
-    """Publish the browser actions, consume the topics, and return window counts and counters."""
+    """Publish the browser actions, consume the topics, and return window counts and counters.
+
+    Window counts, topic counters and the event log run side by side on the published messages. Rows
+    of kind "window" are labelled with an action, and those of kind "topic" with a topic.
+    """
     work = work_dir or work_folder(spark, "system")
     topics, outputs = FolderTopics(spark, f"{work}/topics"), Outputs(spark, f"{work}/output")
     run_system(read_actions(spark, data_dir), topics, outputs, f"{work}/checkpoint", send_time)
@@ -43,7 +51,11 @@ def publish_and_count_end_to_end(
 def normalize_payloads(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Publish every timed event again in the one declared JSON form."""
+    """Publish every timed event again in the one declared JSON form.
+
+    Consumers then need not cope with epoch times, zones, extra keys or values that are not strings.
+    Messages keep their positions, repeated rows are published once, and no field changes.
+    """
     topics = FolderTopics(spark, work_dir or work_folder(spark, "topics"))
     topics.publish(each_once(subscribed(read_messages(spark, data_dir)), normalize))
     return payload_contents(topics.read(), *POSITION)
@@ -52,7 +64,11 @@ def normalize_payloads(
 def atomic_raw_republish(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, delivery: str = "replay"
 ) -> DataFrame:
-    """Copy all messages byte for byte to replay topics, in one all-or-nothing delivery."""
+    """Copy all messages byte for byte to replay topics, in one all-or-nothing delivery.
+
+    Topic T is copied to T.replay with the same partitions and with offsets renumbered from 0.
+    Repeating a `delivery` adds nothing. The result lists each copy's origin, size and digest.
+    """
     topics = FolderTopics(spark, work_dir or work_folder(spark, "topics"))
     topics.publish(replay_copy(read_messages(spark, data_dir)), delivery)
     return topics.read(f"{MESSAGE_SCHEMA}, source_offset bigint").select(

@@ -14,7 +14,9 @@ def validate_and_quarantine_messages(
 ) -> DataFrame:
     """Store the good events and quarantine the rest with a reason, both in one commit.
 
-    A later run in the same `work_dir` judges only the messages that are new.
+    Each message, on any topic, ends up in exactly one of the two. Its verdict is the first that
+    applies of unknown_topic, empty, bad_encoding, not_object, no_time, bad_time, unknown_action and
+    ok. A later run in the same `work_dir` judges only the messages that are new.
     """
     output = Deliveries(spark, work_dir or work_folder(spark, "validated"))
     judged = quality.validate(output.undelivered(read_messages(spark, data_dir), POSITION))
@@ -23,15 +25,27 @@ def validate_and_quarantine_messages(
 
 
 def strict_read_stops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find in each partition the first message that halts a strict reader, and what it blocks."""
+    """Find in each partition the first message that halts a strict reader, and what it blocks.
+
+    A strict reader accepts only one complete JSON object in valid UTF-8. `stop_offset` is null for
+    a partition that it can read to the end. Repeated rows count once.
+    """
     return quality.strict_stops(read_messages(spark, data_dir))
 
 
 def out_of_domain_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the topics and actions outside the declared lists, with their volume and times."""
+    """List the topics and actions outside the declared lists, with their volume and times.
+
+    They reveal new or misconfigured publishers. Other case, stray spaces and the empty text are
+    findings too, but a missing action is not. Repeated rows count once.
+    """
     return quality.undeclared_values(read_messages(spark, data_dir))
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Discover which keys and JSON types publishers send, against the five declared fields."""
+    """Discover which keys and JSON types publishers send, against the five declared fields.
+
+    One row per topic, top-level key and type, with its messages and when it was first and last
+    seen. Of a key that occurs twice in a payload, the last value counts.
+    """
     return quality.schema_drift(read_messages(spark, data_dir))

@@ -13,7 +13,11 @@ from cartwake.storage import materialize, work_folder
 def compact_count_documents(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Write the collection without the duplicates that replays appended, and report on them."""
+    """Write the collection without the duplicates that replays appended, and report on them.
+
+    Of each window and action, the document with the greatest id survives. The report tells how many
+    there were, whether they disagreed, and by how much they overstated the count.
+    """
     survivors = materialize(documents.compact(read_table(spark, data_dir, "count_documents")))
     output = Deliveries(spark, work_dir or work_folder(spark, "compacted"))
     output.append(documents.in_collection_schema(survivors), output.next_number())
@@ -21,7 +25,11 @@ def compact_count_documents(
 
 
 def reconcile_counts_with_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the collection with a recount of the log, to show lost and doubled windows."""
+    """Compare the collection with a recount of the log, to show lost and doubled windows.
+
+    Only the minutes that both cover are compared. Each window and action is missing, extra,
+    duplicated, differs or equal, whichever applies first.
+    """
     stored = read_table(spark, data_dir, "count_documents")
     return documents.reconcile(stored, read_messages(spark, data_dir))
 
@@ -29,7 +37,11 @@ def reconcile_counts_with_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_counts_merge(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Upsert a recount of the log into a writable copy of the collection, and report on it."""
+    """Upsert a recount of the log into a writable copy of the collection, and report on it.
+
+    Minutes from before the log begins keep their stored counts, as the log cannot vouch for them.
+    Each window and action is inserted, updated, unchanged or kept. A failed merge changes nothing.
+    """
     path = work_dir or work_folder(spark, "backfill")
     collection = KeyedTable(spark, path, COUNT_SCHEMA, documents.COUNT_KEY)
     recounted = materialize(documents.vouched_counts(read_messages(spark, data_dir)))

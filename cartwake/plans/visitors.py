@@ -10,14 +10,22 @@ from cartwake.streaming.shoppers import VISIT_SCHEMA, start_visits
 
 
 def stream_visits(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Group the stream into visits per visitor, closing a visit after 30 idle minutes."""
+    """Group the stream into visits per visitor, closing a visit after 30 idle minutes.
+
+    A pause of exactly 30 minutes does not split a visit. Each closed visit comes with its span,
+    events and cart adds, and whether it checked out.
+    """
     return Backlog(spark, data_dir, work_dir).deliver(start_visits, VISIT_SCHEMA)
 
 
 def stream_abandoned_carts(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Raise an alert for each cart add that no checkout follows within 30 minutes."""
+    """Raise an alert for each cart add that no checkout follows within 30 minutes.
+
+    One checkout settles all of its visitor's adds of the 30 minutes before, both ends included. An
+    add is judged once the watermark has passed its due time; later ones stay pending.
+    """
     backlog = Backlog(spark, data_dir, work_dir)
     return backlog.deliver(ABANDONED_CARTS.start, ABANDONED_CARTS.schema)
 
@@ -25,31 +33,55 @@ def stream_abandoned_carts(
 def stream_search_click_through(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Count for each search the product clicks that follow it within five minutes."""
+    """Count for each search the product clicks that follow it within five minutes.
+
+    Only the same visitor's clicks count, and one click may count for several searches. A search is
+    written once the watermark has passed its five minutes, also if it got no click.
+    """
     backlog = Backlog(spark, data_dir, work_dir)
     return backlog.deliver(SEARCH_CLICK_THROUGH.start, SEARCH_CLICK_THROUGH.schema)
 
 
 def high_rate_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the visitors who send events faster than a person would."""
+    """Find the visitors who send events faster than a person would.
+
+    Those are visitors with 20 or more events in any 60 seconds. Each comes with the earliest of
+    their peaks and their share of all traffic that has a visitor and a time.
+    """
     return visitors.high_rate(read_messages(spark, data_dir))
 
 
 def target_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per day which page elements shoppers use for each action, and on how many pages."""
+    """Show per day which page elements shoppers use for each action, and on how many pages.
+
+    Pages and visitors are counted exactly. Repeated rows count once, and a null action or element
+    is a group of its own.
+    """
     return engagement.usage_by_target(read_messages(spark, data_dir))
 
 
 def top_search_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the 20 most searched terms of each day."""
+    """Rank the 20 most searched terms of each day.
+
+    Terms are compared in lower case with single spaces. Equally frequent ones are ranked by code
+    point, and each comes with its distinct visitors.
+    """
     return engagement.top_terms(read_messages(spark, data_dir))
 
 
 def approx_distinct_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distinct visitors per topic and overall, by hour, by day and for all time."""
+    """Estimate the distinct visitors per topic and overall, by hour, by day and for all time.
+
+    Periods go by arrival time, and a null topic stands for all nine. The standard error is 0.8%,
+    and repeated rows never change an estimate.
+    """
     return sketches.distinct_visitors(read_messages(spark, data_dir))
 
 
 def approx_heavy_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the pages that draw at least half a percent of all events."""
+    """Find the pages that draw at least half a percent of all events.
+
+    A page is a url without query and fragment. No such page is missed, none under 0.4% is listed,
+    and each count is off by at most 0.1% of the events that have a page.
+    """
     return sketches.heavy_pages(read_messages(spark, data_dir))

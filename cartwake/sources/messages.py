@@ -48,6 +48,8 @@ class Broker:
         reader = spark.readStream.format(self.connector).options(
             **self.client_options(READ_DEFAULTS), subscribe=",".join(topics), startingOffsets=start
         )
+        # Without this, a partition with a robot's traffic would be read by a single task.
+        reader = reader.option("minPartitions", spark.sparkContext.defaultParallelism)
         if self.messages_per_batch:
             reader = reader.option("maxOffsetsPerTrigger", self.messages_per_batch)
         return reader.load().select(

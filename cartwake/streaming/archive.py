@@ -10,8 +10,9 @@ from cartwake.functions.text import visitor_of
 from cartwake.functions.times import utc_date
 from cartwake.model import EVENT_FIELDS, EVENT_TIME, POSITION, TEXT_FIELDS
 from cartwake.operators.codec import decode
+from cartwake.operators.positions import each_once
 from cartwake.sinks.deliveries import Deliveries
-from cartwake.storage import Files
+from cartwake.storage import Files, scratch_space
 from cartwake.streaming.consumer import LARGE_STATE, Consumer
 
 _FIELD_SCHEMA = (
@@ -49,13 +50,15 @@ class Archive:
         self._files = Files(spark)
         self._files.make_folder(path)
 
-    def append(self, events: DataFrame) -> None:
+    def append(self, messages: DataFrame) -> None:
         names = self._files.names(self.path)
         stored_dates = {name for name in names if name.startswith("event_date=")}
         if not stored_dates:
-            self._write(events.distinct())
+            # The first batch is the whole backlog, which is cheaper to read again than to shuffle.
+            with scratch_space(self.spark):
+                self._write(each_once(messages, _archived_form))
             return
-        events.persist()
+        events = _archived_form(messages).persist()
         try:
             overlap = self._overlapping(events, stored_dates)
             self._write(events.distinct().join(overlap, list(POSITION), "left_anti"))
@@ -84,13 +87,14 @@ class Archive:
         writer.partitionBy("event_date", "topic").mode("append").parquet(self.path)
 
 
+def _archived_form(messages: DataFrame) -> DataFrame:
+    event_date = utc_date(EVENT_TIME).alias("event_date")
+    return decode(messages).select(*POSITION, "msg_key", "msg_timestamp", *EVENT_FIELDS, event_date)
+
+
 def start_archive(consumer: Consumer, archive: Archive) -> StreamingQuery:
     """Archive every message; one without an event time goes under the null date."""
-    event_date = utc_date(EVENT_TIME).alias("event_date")
-    events = decode(consumer.messages()).select(
-        *POSITION, "msg_key", "msg_timestamp", *EVENT_FIELDS, event_date
-    )
-    writer = events.writeStream.foreachBatch(lambda batch, _: archive.append(batch))
+    writer = consumer.messages().writeStream.foreachBatch(lambda batch, _: archive.append(batch))
     return consumer.launch(writer, _SKIPPABLE_TIMES)
 
 

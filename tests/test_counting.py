@@ -1,5 +1,6 @@
 """The counting jobs through their whole life: late events, restarts, crashes and shutdown."""
 
+import time
 from dataclasses import replace
 from functools import partial
 from pathlib import Path
@@ -14,6 +15,7 @@ from cartwake.sinks.metrics import CounterPage, MetricFeed
 from cartwake.sources.messages import FileLog
 from cartwake.streaming import counts
 from cartwake.streaming.counts import drain_action_counts, start_action_counts
+from cartwake.streaming.progress import progress_logged
 from cartwake.streaming.system import Outputs, run_consumers
 from tests.rows import NOON, at, bag, crash_once_after, event, message, payload
 
@@ -56,6 +58,22 @@ def test_after_a_restart_open_windows_grow_and_closed_ones_take_no_events(log, c
     assert sum(progress.numInputRows for progress in query.recentProgress) == 3
 
 
+def test_a_backlog_counts_events_as_far_back_as_the_watermark_begins(log, collection):
+    before_the_epoch, *years = (NOON.replace(year=year) for year in (1969, 1970, 2012))
+    log.run(start_action_counts, collection, *map(event, (before_the_epoch, *years, NOON)))
+    assert stored(collection) == bag([(start, "click", 1) for start in years])
+
+
+def test_dropped_events_are_reported(spark, log, collection, caplog):
+    log.run(start_action_counts, collection, event(at(5)))
+    with progress_logged(spark):
+        log.run(start_action_counts, collection, event(NOON))
+        deadline = time.monotonic() + 30
+        while "late events" not in caplog.text and time.monotonic() < deadline:
+            time.sleep(0.1)
+    assert "batch 2 dropped at least 1 late events" in caplog.text
+
+
 def test_a_late_event_still_counts_in_the_batch_that_closes_its_window(log, collection):
     log.consumer = replace(log.consumer, live=True)
     waves = [[event(at(2))], [event(at(0, 30), "late"), event(at(1, 30))], [event(at(5))]]
