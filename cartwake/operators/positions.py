@@ -11,15 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwake.model import PARTITION
-from cartwake.storage import materialize
+from cartwake.storage import fits_broadcast, materialize
 
 WORD = (*PARTITION, "word")
 WORD_BITS = 64
 
-# The session setting for the most words with copies that are broadcast, at two longs each.
-BROADCAST_WORDS_SETTING = "spark.cartwake.broadcastWords"
-DEFAULT_BROADCAST_WORDS = 2_000_000
-
 
 def word_of(offset: str = "msg_offset") -> Column:
     """The first offset of the word that holds `offset`."""
@@ -84,8 +80,7 @@ def each_once(
     has had its chance to drop the payloads.
     """
     marks = materialize(_copy_marks(messages))
-    limit = messages.sparkSession.conf.get(BROADCAST_WORDS_SETTING, str(DEFAULT_BROADCAST_WORDS))
-    if marks.count() > int(limit):
+    if not fits_broadcast(marks):
         return derive(messages).distinct()
     is_marked = (F.col("word_hash") == _word_hash()) & holds("marked")
     single = messages.join(F.broadcast(marks), is_marked, "left_anti")

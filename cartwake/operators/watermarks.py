@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwake.functions.text import visitor_of
@@ -17,7 +17,7 @@ from cartwake.functions.times import (
 from cartwake.model import EVENT_TIME, POSITION
 from cartwake.operators.codec import timed_events
 from cartwake.operators.sequences import Sequences, least_after
-from cartwake.storage import materialize
+from cartwake.storage import fits_broadcast, materialize
 
 WATERMARK_DELAYS = (0, 10, 60, 300, 3600, 86400)
 
@@ -41,18 +41,25 @@ def late_shares(messages: DataFrame, delays: Sequence[int] = WATERMARK_DELAYS) -
     events = materialize(timed_events(messages).select(EVENT_TIME, "msg_timestamp"))
     by_delay = _closings(events, delays).groupBy("window_start").pivot("delay", list(delays))
     closings = materialize(by_delay.agg(F.min("closed_at")))
-    outcomes = [
-        F.struct(
+    window_start = period_start(EVENT_TIME, MINUTE).alias("window_start")
+    arrivals = events.select(window_start, "msg_timestamp")
+    if fits_broadcast(closings):
+        arrivals, closings = arrivals.withColumn("count", F.lit(1)), F.broadcast(closings)
+    else:
+        # Equal rows compress so well that Spark may miss their skew and not split the join.
+        arrivals = materialize(arrivals.groupBy(*arrivals.columns).count())
+
+    def outcome(delay: int) -> Column:
+        late = F.when(F.col("msg_timestamp") > F.col(str(delay)), F.col("count"))
+        return F.struct(
             F.lit(delay).alias("delay_seconds"),
-            F.count("*").alias("event_count"),
-            F.count_if(F.col("msg_timestamp") > F.col(str(delay))).alias("late_count"),
+            F.zeroifnull(F.sum("count")).alias("event_count"),
+            F.zeroifnull(F.sum(late)).alias("late_count"),
         )
-        for delay in delays
-    ]
+
     return (
-        events.withColumn("window_start", period_start(EVENT_TIME, MINUTE))
-        .join(closings, "window_start")
-        .agg(F.array(*outcomes).alias("outcomes"))
+        arrivals.join(closings, "window_start")
+        .agg(F.array(*map(outcome, delays)).alias("outcomes"))
         .select(F.inline("outcomes"))
         .withColumn("late_share", F.try_divide("late_count", "event_count"))
     )

@@ -13,6 +13,10 @@ from cartwake.session import default_settings, is_local
 # Writer options for row groups small enough that several tasks can share the reading of a file.
 SPLITTABLE = {"parquet.block.row.count.limit": "100000", "parquet.block.size": str(8 * 2**20)}
 
+# The session setting for the most rows of a few numbers each that are broadcast, and its default.
+BROADCAST_ROWS_SETTING = "spark.cartwake.broadcastRows"
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
 _handed_out: ContextVar[list[str]] = ContextVar("work folders of the current scratch space")
 
 
@@ -62,6 +66,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether a materialized table of a few fixed-width columns is small enough to broadcast."""
+    limit = rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS))
+    return rows.count() <= int(limit)
+
+
 def write_by(rows: DataFrame, column: str, path: str) -> None:
     """Write Parquet with a folder per value of `column`.
 

@@ -14,16 +14,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cartwake.model import TABLE_SCHEMAS
-from cartwake.operators.positions import BROADCAST_WORDS_SETTING
 from cartwake.operators.sequences import SLICE_ROWS_SETTING
 from cartwake.sources.messages import FileLog
+from cartwake.storage import BROADCAST_ROWS_SETTING
 from cartwake.streaming.consumer import Consumer, wait_for
 
 NOON = datetime(2025, 6, 1, 12, tzinfo=UTC)
 
 AT_SCALE = {
     SLICE_ROWS_SETTING: "8",
-    BROADCAST_WORDS_SETTING: "0",
+    BROADCAST_ROWS_SETTING: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
 

@@ -9,16 +9,12 @@ from pyspark.sql import functions as F
 
 from cartwake.model import POSITION
 from cartwake.operators import sequences
-from cartwake.operators.positions import (
-    BROADCAST_WORDS_SETTING,
-    each_once,
-    offset_runs,
-    offset_words,
-)
+from cartwake.operators.positions import each_once, offset_runs, offset_words
 from cartwake.operators.ranking import exact_median
 from cartwake.operators.sequences import Sequences
 from cartwake.operators.visitors import look_ahead
 from cartwake.session import temporary_settings
+from cartwake.storage import BROADCAST_ROWS_SETTING
 from tests.rows import bag, message, table
 
 
@@ -64,8 +60,8 @@ def test_a_key_with_a_third_of_all_rows_is_cut_evenly_even_where_its_steps_tie(s
     assert largest < 2 * 3000
 
 
-@pytest.mark.parametrize("broadcast_words", [0, 1000])
-def test_each_message_is_kept_once_whatever_its_number_of_copies(spark, broadcast_words):
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_each_message_is_kept_once_whatever_its_number_of_copies(spark, broadcast_rows):
     patterns = itertools.product(range(5), repeat=3)
     rows = [
         message(b"same", partition=partition, offset=offset)
@@ -73,7 +69,7 @@ def test_each_message_is_kept_once_whatever_its_number_of_copies(spark, broadcas
         for offset, count in zip((0, 63, 64), copies)
         for _ in range(count)
     ]
-    with temporary_settings(spark, {BROADCAST_WORDS_SETTING: str(broadcast_words)}):
+    with temporary_settings(spark, {BROADCAST_ROWS_SETTING: str(broadcast_rows)}):
         kept = each_once(table(spark, "topic_messages", rows))
     assert bag(kept, *POSITION) == bag(list({tuple(map(row.get, POSITION)) for row in rows}))
 
