@@ -1,0 +1,11 @@
+"""Help with nested array expressions."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body` of a `value` that is computed once. Inside a lambda Spark would repeat it per use."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
