@@ -31,7 +31,7 @@ _CANDIDATES_PER_CUE = 50
 _NOMINATED_PER_EXAMPLE = 2
 
 # Standard errors by which a term's share of toxic examples is discounted.
-_CAUTION = 2.0
+_CAUTION = 3.0
 
 _WORD_BYTES = np.array([byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)])
 _WORD_BYTES = _WORD_BYTES.astype(np.uint8)
@@ -72,11 +72,14 @@ def choose_cues(examples: DataFrame, toxic_share: float, limit: int) -> list[str
     first = F.slice(term_counts("text", candidates)["term"], 1, _NOMINATED_PER_EXAMPLE)
     nominations = examples.where("toxic").select(F.explode(first).alias("term")).groupBy("term")
     chosen = nominations.count().orderBy(F.desc("count"), "term").limit(limit)
-    return [candidates[row.term] for row in chosen.collect()]
+    return [candidates[number] for number, _ in sorted(chosen.collect())]
 
 
 def term_counts(text: Column | str, vocabulary: list[str]) -> Column:
-    """An array of (term, count) for the terms of `vocabulary` in a text, by their numbers there."""
+    """An array of (term, count), by the terms' numbers in `vocabulary`.
+
+    A word counts once, as the first term there that it matches.
+    """
     known = pa.array(vocabulary, pa.string())
 
     def counted(texts: pa.Array) -> pa.Array:
@@ -103,7 +106,7 @@ def _entries(terms: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _terms(texts: pa.Array, vocabulary: pa.Array | None = None) -> Tokens:
-    """The terms of the texts: all, or those of a vocabulary."""
+    """All terms of each word of the texts, or only its first in a vocabulary."""
     words = Tokens.of(split_words(_without_punctuation(texts)))
     lowered = pc.utf8_lower(words.distinct)
     letters = pc.utf8_length(lowered).to_numpy()
@@ -111,15 +114,15 @@ def _terms(texts: pa.Array, vocabulary: pa.Array | None = None) -> Tokens:
     for length in _STEM_LETTERS:
         stems = pc.utf8_slice_codeunits(pc.if_else(letters >= length, lowered, None), 0, length)
         forms.append(pc.binary_join_element_wise(stems, "*", ""))
-    if vocabulary is None:
-        encoded = pa.concat_arrays(forms).dictionary_encode()
-        vocabulary, codes = encoded.dictionary, encoded.indices
-    else:
-        codes = pc.index_in(pa.concat_arrays(forms), value_set=vocabulary)
-    by_word = codes.fill_null(-1).to_numpy().reshape(len(forms), -1).T
-    present = by_word >= 0
+    spelled = pa.concat_arrays(forms)
+    known = spelled.drop_null().unique() if vocabulary is None else vocabulary
+    codes = pc.index_in(spelled, value_set=known).fill_null(len(known))
+    by_word = codes.to_numpy().reshape(len(forms), -1).T
+    if vocabulary is not None:
+        by_word = by_word.min(axis=1, keepdims=True)
+    present = by_word < len(known)
     parts = lists_of(by_word[present], present.sum(axis=1))
-    return Tokens(vocabulary, *expanded(words, parts))
+    return Tokens(known, *expanded(words, parts))
 
 
 def _without_punctuation(texts: pa.Array) -> pa.Array:

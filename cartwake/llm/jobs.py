@@ -73,7 +73,7 @@ def token_round_trip(
 def sequence_packing(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Pack all documents into sequences, and report each piece's place and a checksum of its ids."""
+    """Pack all documents into sequences; report each piece's place and a checksum of its ids."""
     pieces = packing.token_pieces(
         read_table(spark, data_dir, "documents"),
         tokenizer_file("byte_bpe_50k.json", tokenizer_dir),

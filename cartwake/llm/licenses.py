@@ -93,7 +93,7 @@ def _directory(path: Column) -> Column:
 
 
 def _passages(text: Column, is_license_file: Column) -> Column:
-    """What is compared with the templates: the header, and a licence file's title and whole text."""
+    """What is compared with templates: the header, and a licence file's title and whole text."""
 
     def header(lines: Column) -> Column:
         is_code = F.transform(lines, lambda line: ~line.rlike(_COMMENT_OR_BLANK))
@@ -116,7 +116,7 @@ def _term_weights(passages: DataFrame) -> DataFrame:
     """(key, term, tf) with logarithmic counts. A number such as 2.0 is one word."""
 
     def with_pairs(words: Column) -> Column:
-        pairs = F.transform(words, lambda word, at: F.concat(word, F.lit(" "), F.get(words, at + 1)))
+        pairs = F.transform(words, lambda x, at: F.concat(x, F.lit(" "), F.get(words, at + 1)))
         return F.concat(words, F.array_compact(pairs))
 
     spelled = F.replace(F.lower("passage"), F.lit("licenc"), F.lit("licens"))
@@ -128,9 +128,9 @@ def _term_weights(passages: DataFrame) -> DataFrame:
 def _template_index(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> DataFrame:
     """(term, idf, postings): the templates' unit vectors by term; rare among licences is heavy."""
     wordings = [
-        F.struct(F.struct(F.lit(name).alias("license"), F.lit(number).alias("wording")), F.lit(text))
+        F.struct(F.struct(F.lit(name).alias("license"), F.lit(at).alias("wording")), F.lit(text))
         for name, texts in templates.items()
-        for number, text in enumerate([*texts, f"SPDX-License-Identifier: {name}"])
+        for at, text in enumerate([*texts, f"SPDX-License-Identifier: {name}"])
     ]
     passages = spark.range(1).select(F.inline(F.array(*wordings))).toDF("key", "passage")
     licences = F.size(F.collect_set("key.license").over(Window.partitionBy("term")))

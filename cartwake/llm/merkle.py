@@ -52,8 +52,11 @@ def likeness(left: Column, right: Column) -> Column:
         return F.array_distinct(F.flatten(tree.paragraphs.sentences))
 
     def length(checksums: Column) -> Column:
-        zero = F.lit(0).cast("long")
-        return F.aggregate(checksums, zero, lambda total, x: total + x.bitwiseAND(_LONGEST_SENTENCE))
+        return F.aggregate(
+            checksums,
+            F.lit(0).cast("long"),
+            lambda total, checksum: total + checksum.bitwiseAND(_LONGEST_SENTENCE),
+        )
 
     def shared(both: Column) -> Column:
         common = length(F.array_intersect(both[0], both[1]))
@@ -67,12 +70,14 @@ def changed_paragraphs(before: DataFrame, after: DataFrame) -> DataFrame:
     """(doc_id, change, section, paragraph): where two versions of each document differ.
 
     Both tables are `fingerprints`. The comparison descends only where digests differ: from roots to
-    sections to paragraphs. `change` is `removed` for a paragraph of `before` that no changed section
-    of `after` has, and `added` the other way round; one that only moved is neither. A document on
-    one side only is removed or added whole. Null and repeated ids are settled by `one_per_id`.
+    sections to paragraphs. `change` is `removed` for a paragraph of `before` that is in no changed
+    section of `after`, and `added` the other way round; one that only moved is neither. A document
+    on one side only is removed or added whole. Null and repeated ids are settled by `one_per_id`.
     """
-    versions = [one_per_id(side.select("doc_id", "tree"), content="tree") for side in (before, after)]
-    roots = [side.withColumn("digest", F.col("tree.root")) for side in versions]
+    roots = [
+        one_per_id(side.selectExpr("doc_id", "tree", "tree.root AS digest"), content="digest")
+        for side in (before, after)
+    ]
     sections = [settle(_section_rows(side)) for side in _unmatched(*roots)]
     removed, added = _unmatched(*map(_paragraph_rows, _unmatched(*sections)))
     changes = removed.withColumn("change", F.lit("removed"))

@@ -37,9 +37,9 @@ def token_pieces(
     """(doc_id, piece, start, length, ids): each document's ids and `end_id`, cut to `capacity`.
 
     Only a longer document is cut; its first piece takes the remainder. `ids` holds little-endian
-    unsigned 32-bit integers. The file is a byte-level BPE of the `tokenizers` library, which adds no
-    special tokens here. A null or empty text is just `end_id`. Null and repeated ids are settled by
-    `one_per_id`, and other columns are ignored.
+    unsigned 32-bit integers. The file is a byte-level BPE of the `tokenizers` library, which adds
+    no special tokens here. A null or empty text is just `end_id`. Null and repeated ids are settled
+    by `one_per_id`, and other columns are ignored.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     token_bytes = _token_bytes(Tokenizer.from_str(definition))

@@ -162,8 +162,8 @@ def _code_lengths(counts: DataFrame, order: int) -> DataFrame:
 
     shards = max(shuffle_partitions(spark), counts.count() // _GRAMS_PER_SHARD)
     branch = F.shiftright("key", 8 * branch_depths)
-    dealt = counts.withColumn("shard", F.pmod(F.xxhash64(branch), F.lit(shards)))
-    return settle(dealt.groupBy("shard").applyInArrow(code, "key long, seen long, code_bits double"))
+    dealt = counts.withColumn("shard", F.pmod(F.xxhash64(branch), F.lit(shards))).groupBy("shard")
+    return settle(dealt.applyInArrow(code, "key long, seen long, code_bits double"))
 
 
 def _words(texts: pa.Array) -> Tokens:

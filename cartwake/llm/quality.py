@@ -139,18 +139,23 @@ def _confident_verdicts(
     quotas: dict[bool, int],
     confidence: float,
 ) -> dict[str, pa.Table]:
-    """For each view, the rows of the whole pool that it is surest of, with its `label`."""
+    """For each view, the rows of the whole pool that it is surest of, with its `label`.
+
+    A verdict is withheld if the other view is surer of the opposite.
+    """
     least = logit(confidence)
 
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for name, classifier in classifiers.items():
-                odds = classifier.log_odds(_matrix(batch, name)).round(9)
+            both = [classifiers[name].log_odds(_matrix(batch, name)).round(9) for name in _VIEWS]
+            for name, odds in zip(_VIEWS, both):
+                prevails = (np.abs(odds) >= least) & (odds * sum(both) > 0)
                 judged = batch.append_column("teacher", pa.repeat(name, len(batch)))
-                yield judged.append_column("odds", pa.array(odds)).filter(np.abs(odds) >= least)
+                yield judged.append_column("odds", pa.array(odds)).filter(prevails)
 
+    schema = "content binary, metadata binary, teacher string, odds double"
     proposed = (
-        unlabelled.mapInArrow(propose, "content binary, metadata binary, teacher string, odds double")
+        unlabelled.mapInArrow(propose, schema)
         .withColumn("label", F.col("odds") > 0)
         .withColumn("lesson", F.concat("teacher", F.col("label").cast("string")))
     )

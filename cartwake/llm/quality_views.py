@@ -26,6 +26,9 @@ _LANGUAGE_BUCKETS = 16
 _WORD_LENGTHS = 16
 _LONGEST_PHRASE = 3
 
+# Hashed words are many and noisy. Scaled down, they need more labels before they sway a verdict.
+_WORDING_SCALE = 0.25
+
 # A size is described by how far it has passed each of these powers of two, on to the next one.
 _SIZE_STEPS = np.arange(0, 18, 2)
 
@@ -68,14 +71,10 @@ def _content(texts: pa.Array) -> np.ndarray:
     lengths = np.minimum(pc.utf8_length(words.distinct).to_numpy(), _WORD_LENGTHS - 1)
     hashes = hashes_of(words.distinct)[words.codes]
     buckets = (hashes % np.uint64(_WORD_BUCKETS)).astype(np.uint8)
-    mixes = [
-        characters,
-        marks,
-        _shares(words.offsets, lengths[words.codes], _WORD_LENGTHS),
-        _shares(words.offsets, buckets, _WORD_BUCKETS),
-    ]
+    mixes = characters, marks, _shares(words.offsets, lengths[words.codes], _WORD_LENGTHS)
+    wording = _WORDING_SCALE * np.sqrt(_shares(words.offsets, buckets, _WORD_BUCKETS))
     length = np.log2(words.sizes() + 1) / 16
-    return np.column_stack([*map(np.sqrt, mixes), *_repetition(words, hashes), length])
+    return np.column_stack([*map(np.sqrt, mixes), wording, *_repetition(words, hashes), length])
 
 
 def _repetition(words: Tokens, hashes: np.ndarray) -> list[np.ndarray]:
