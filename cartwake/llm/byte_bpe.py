@@ -10,7 +10,6 @@ import base64
 import json
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +25,7 @@ from cartwake.llm.segments import SPLIT_PATTERN, as_strings, expanded, segments
 from cartwake.llm.tables import frequent_enough, settle
 
 # Spark searches a map from front to back, so the rank map is dealt by hash to many small ones.
-_RANKS_PER_BUCKET = 4
+_BUCKETS = 2**14
 _SPARK_HASH_SEED = 42
 
 # With the limit on rows, this bounds the size of the broadcast.
@@ -53,11 +52,11 @@ class Vocabulary:
 
     def encode_words(self, words: Column) -> Column:
         """For an array of binary words, an array with the ids of each."""
-        buckets = [{} for _ in range(len(self.ranks) // _RANKS_PER_BUCKET)]
+        buckets = [{} for _ in range(_BUCKETS)]
         for token, rank in self.ranks.items():
             spelled = token.hex().upper()
-            code = xxhash.xxh64_intdigest(spelled.encode(), _SPARK_HASH_SEED) >> 1
-            buckets[code % len(buckets)][spelled] = rank
+            code = xxhash.xxh64_intdigest(spelled.encode(), _SPARK_HASH_SEED)
+            buckets[code % _BUCKETS][spelled] = rank
         return let(
             _literal(buckets, "array<map<string, int>>"),
             lambda ranks: F.transform(words, lambda word: _word_ids(ranks, F.hex(word))),
@@ -80,7 +79,7 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Every row is encoded on its own, even if its id is null or repeated. A null or empty text has
     no ids, and other columns are ignored.
     """
-    texts = documents.select(F.col("doc_id").cast("long"), "text")
+    texts = documents.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
     shared = texts.sparkSession.sparkContext.broadcast(_frequent_words(texts, vocabulary))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,17 +88,16 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             yield pa.record_batch([block["doc_id"], *columns], ["doc_id", "runs", "rare"])
 
     def interleaved(run: Column, rare_ids: Column) -> Column:
-        return F.when(rare_ids.isNull(), run).otherwise(F.concat(run, rare_ids))
+        return F.array(run, F.coalesce(rare_ids, F.array()))
 
     partly = texts.mapInArrow(look_up, "doc_id long, runs array<array<int>>, rare array<binary>")
-    ids = F.flatten(F.zip_with("runs", vocabulary.encode_words(F.col("rare")), interleaved))
-    return partly.select("doc_id", ids.alias("ids"))
+    pairs = F.zip_with("runs", vocabulary.encode_words(F.col("rare")), interleaved)
+    return partly.select("doc_id", F.flatten(F.flatten(pairs)).alias("ids"))
 
 
 def _word_ids(ranks: Column, spelled: Column) -> Column:
     def rank_of(part: Column) -> Column:
-        bucket = F.shiftrightunsigned(F.xxhash64(part), 1) % F.size(ranks)
-        return ranks[bucket][part]
+        return F.get(ranks, F.xxhash64(part).bitwiseAND(_BUCKETS - 1))[part]
 
     def progress(parts: Column, done: bool) -> Column:
         return F.struct(parts.alias("parts"), F.lit(done).alias("done"))
@@ -162,12 +160,18 @@ def _concatenated(pieces: list[bytes], ids: Column | str) -> Column:
 
 
 def _words(texts: pa.Array) -> Tokens:
-    """The matches of the split pattern."""
+    """The matches of the split pattern. Letters after one space at most are plainly one."""
     cut = segments(texts)
-    matches = list(map(regex.compile(SPLIT_PATTERN).findall, as_strings(cut.distinct)))
-    words = pa.array(chain.from_iterable(matches), pa.binary()).dictionary_encode()
-    sizes = np.fromiter(map(len, matches), np.int64, len(matches))
-    return Tokens(words.dictionary, *expanded(cut, lists_of(words.indices, sizes)))
+    letters = pc.ascii_ltrim(cut.distinct, " ")
+    is_word = pc.and_not(pc.utf8_is_alpha(letters), pc.starts_with(cut.distinct, "  "))
+    plain = is_word.to_numpy(zero_copy_only=False)
+    others = as_strings(cut.distinct.filter(~plain))
+    matches = list(map(regex.compile(SPLIT_PATTERN).findall, others))
+    singles = lists_of(cut.distinct.filter(plain).cast(pa.binary()), np.ones(plain.sum(), int))
+    both = pa.concat_arrays([singles, pa.array(matches, singles.type)])
+    places = np.where(plain, np.cumsum(plain), len(singles) + np.cumsum(~plain)) - 1
+    words = Tokens.of(both.take(places))
+    return Tokens(words.distinct, *expanded(cut, lists_of(words.codes, words.sizes())))
 
 
 def _frequent_words(texts: DataFrame, vocabulary: Vocabulary) -> list[pa.Array]:
@@ -195,7 +199,9 @@ def _frequent_words(texts: DataFrame, vocabulary: Vocabulary) -> list[pa.Array]:
 
 def _known_runs(words: Tokens, frequent: pa.Array, frequent_ids: pa.Array) -> list[pa.Array]:
     """Per text: the known ids before, between and after its rare words, and those words."""
-    places = pc.index_in(words.distinct, value_set=frequent)
+    # A block has far fewer words than the broadcast, so the hash table is built from those.
+    in_block = pc.index_in(frequent, value_set=words.distinct)
+    places = pc.inverse_permutation(in_block, max_index=len(words.distinct))[:-1]
     rare = np.flatnonzero(places.is_null().to_numpy(zero_copy_only=False)[words.codes])
     rare_offsets = np.searchsorted(rare, words.offsets)
     runs = words._replace(offsets=np.sort(np.concatenate([words.offsets, rare])))
