@@ -1,11 +1,12 @@
 """Recommending products from what shoppers look at one after the other.
 
 A product's score for a visitor is its popularity, the share of all visitors who know it, plus its
-affinity to each product that the visitor knows. The best scores can only belong to products with
-some affinity or to the most popular new ones, so the top of the whole catalogue is found exactly
-without scoring every visitor against every product.
+greatest affinity to a product that the visitor knows. The best scores can only belong to the first
+new neighbours of a known product or to the most popular new products, so the top of the whole
+catalogue is found exactly without scoring every visitor against every product.
 """
 
+import functools
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -20,9 +21,11 @@ from cartwake.storage import materialize
 INTERACTION_TOPICS = ("product_clicked", "added_to_cart")
 
 # An affinity is a share of a product's moves. This many imaginary moves keep a rarely seen product
-# from being sure of its neighbours, and a share below the least is taken for chance.
+# from being sure of its neighbours.
 _PRIOR_MOVES = 2
-_LEAST_AFFINITY = 0.02
+
+# Each further look into a product's neighbours goes this many times as deep.
+_DEEPENING = 8
 
 
 def recommend(actions: DataFrame, train_before: datetime, limit: int = 10) -> DataFrame:
@@ -36,14 +39,7 @@ def recommend(actions: DataFrame, train_before: datetime, limit: int = 10) -> Da
     known = materialize(interactions.select("visitor_id", "product").distinct())
     catalogue = _by_popularity(known)
 
-    affinities = _affinities(interactions).join(catalogue.drop("place"), "product")
-    related = (
-        known.toDF("visitor_id", "origin")
-        .join(materialize(affinities), "origin")
-        .groupBy("visitor_id", "product")
-        .agg((F.sum("affinity") + F.max("popularity")).alias("score"))
-        .join(known, ["visitor_id", "product"], "left_anti")
-    )
+    related = _first_new_neighbours(known, _neighbours(interactions, catalogue), limit)
     # Nearly everyone wants the same few places, so the catalogue is cut down to those first.
     wanted = materialize(_first_new_places(known, catalogue, limit))
     offered = materialize(catalogue.join(wanted.select("place").distinct(), "place"))
@@ -69,7 +65,6 @@ def _affinities(interactions: DataFrame) -> DataFrame:
     """(origin, product, affinity) from consecutive interactions, in either direction.
 
     A pair counts once per visitor, so a robot's endless repeats weigh no more than one shopper.
-    Affinities are decimals, whose sums do not depend on the order of rows.
     """
     moves = materialize(
         in_session_order(interactions, "visitor_id", "product")
@@ -80,9 +75,38 @@ def _affinities(interactions: DataFrame) -> DataFrame:
         .agg(F.count_distinct("visitor_id").alias("moves"))
     )
     totals = materialize(moves.groupBy("origin").agg(F.sum("moves").alias("total")))
-    affinity = (F.col("moves") / (F.col("total") + _PRIOR_MOVES)).cast("decimal(7,6)")
-    shares = moves.join(totals, "origin").select("origin", "product", affinity.alias("affinity"))
-    return shares.where(F.col("affinity") >= _LEAST_AFFINITY)
+    affinity = F.col("moves") / (F.col("total") + _PRIOR_MOVES)
+    return moves.join(totals, "origin").select("origin", "product", affinity.alias("affinity"))
+
+
+def _neighbours(interactions: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """(origin, product, score, place): all of each product's neighbours, the best in place 0."""
+    pairs = _affinities(interactions).join(catalogue, "product")
+    scored = materialize(pairs.selectExpr("origin", "product", "-(affinity + popularity) AS loss"))
+    ranked = Sequences.of(scored, "origin", ["loss", "product"]).scan(place=count_before())
+    return materialize(ranked.selectExpr("origin", "product", "-loss AS score", "place"))
+
+
+def _first_new_neighbours(known: DataFrame, neighbours: DataFrame, limit: int) -> DataFrame:
+    """(visitor_id, product, score): at least the first `limit` new ones of each known product.
+
+    Only a visitor who already knows too many of a product's neighbours looks deeper into them, so
+    a hub's long list is not handed to everyone who saw the hub.
+    """
+    asking, start, stop, found = known.toDF("visitor_id", "origin"), 0, 2 * limit, []
+    while not found or not asking.isEmpty():
+        offered = asking.join(neighbours.where(f"place >= {start} AND place < {stop}"), "origin")
+        marked = known.withColumn("is_known", F.lit(True))
+        offered = materialize(offered.join(marked, ["visitor_id", "product"], "left"))
+        found.append(offered.where("is_known IS NULL").select("visitor_id", "product", "score"))
+        asking = materialize(
+            offered.groupBy("visitor_id", "origin")
+            .agg(F.count("*").alias("listed"), F.count("is_known").alias("known"))
+            .where(f"listed = {stop - start} AND listed - known < {limit}")
+            .select("visitor_id", "origin")
+        )
+        start, stop = stop, stop * _DEEPENING
+    return functools.reduce(DataFrame.union, found)
 
 
 def _first_new_places(known: DataFrame, catalogue: DataFrame, limit: int) -> DataFrame:

@@ -62,6 +62,6 @@ def product_recommendations(
     """Recommend ten new products to each visitor, learned from clicks and cart adds.
 
     Only interactions before `train_before` are used. A product scores by its popularity and by how
-    often shoppers moved between it and the products that the visitor knows.
+    often shoppers moved between it and the closest product that the visitor knows.
     """
     return recommend(read_actions(spark, data_dir), train_before)

@@ -202,3 +202,20 @@ def test_a_visitor_who_knows_nearly_everything_gets_what_is_left(spark, tmp_path
     ]
     folder = write_tables(tmp_path, shopper_actions=rows)
     assert 0 < len(checked_recommendations(spark, folder, interactions(rows)[0])[999]) < 10
+
+
+def test_a_hub_with_many_equal_neighbours_still_recommends_them(spark, tmp_path):
+    def visit(visitor: int, session: int, *products: str) -> list[dict]:
+        early = {"visitor_id": visitor, "acted_at": TRAIN_BEFORE - timedelta(hours=1)}
+        steps = enumerate(map(item, products))
+        return [action(session, n, "product_clicked", url=url, **early) for n, url in steps]
+
+    neighbours = [f"n{number:03}" for number in range(200)]
+    rows = [row for n, name in enumerate(neighbours) for row in visit(n, n, "hub", name)]
+    rows += [row for n in range(300, 320) for row in visit(n, n, f"a{n}")]
+    for session, name in enumerate(["hub", *neighbours[:170]], start=1000):
+        rows += visit(999, session, name)
+    found = predictions.product_recommendations(spark, write_tables(tmp_path, shopper_actions=rows))
+    own = sorted(found.where("visitor_id = 999").collect())
+    assert [row.product for row in own] == neighbours[170:180]
+    assert own[0].score == pytest.approx(1 / 221 + 1 / 202)
