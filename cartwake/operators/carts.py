@@ -2,16 +2,19 @@
 
 import functools
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwake.functions.text import product_of
 from cartwake.operators.graphs import components
+from cartwake.operators.sequences import Sequences, last_before
 from cartwake.storage import materialize
 
 # Carts with at most this many frequent products are always cheap enough to propose pairs.
 _SMALL_CART = 16
 
+_STARTS_PER_BLOCK = 256
+
 
 def cart_contents(actions: DataFrame) -> DataFrame:
     """The distinct (cart, product) pairs."""
@@ -21,15 +24,17 @@ def cart_contents(actions: DataFrame) -> DataFrame:
 
 
 def product_groups(actions: DataFrame) -> DataFrame:
-    """Groups of products connected by links, where a link is two carts that hold both products."""
+    """Groups of products connected by links, where a link is two carts that hold both products.
+
+    Carts that are much alike have the same neighbours when sorted, and those links are cheap to
+    find. The search for all others then looks only for links between the groups formed so far.
+    """
     contents = cart_contents(actions)
     products = materialize(contents.groupBy("product").agg(F.count("*").alias("cart_count")))
-    linked = components(_links(contents, products)).toDF("product", "component")
-    members = materialize(
-        products.join(linked, "product", "left").withColumn(
-            "component", F.coalesce("component", "product")
-        )
-    )
+    shared = contents.join(products.where("cart_count > 1"), "product")
+    members = products.withColumn("component", F.col("product"))
+    members = _merged(members, _neighbour_links(shared))
+    members = _merged(members, _remaining_links(_open_entries(contents, members)))
     groups = materialize(
         members.groupBy("component").agg(
             F.min("product").alias("group_id"), F.count("*").alias("group_size")
@@ -39,39 +44,88 @@ def product_groups(actions: DataFrame) -> DataFrame:
     return grouped.select("product", "group_id", "group_size", "cart_count")
 
 
-def _links(contents: DataFrame, products: DataFrame) -> DataFrame:
-    """Edges that connect products exactly as their links do, without listing every cart's pairs.
+def _merged(members: DataFrame, links: DataFrame) -> DataFrame:
+    """The members, with the components that `links` connect under one name."""
+    names = components(links.toDF("source", "target")).toDF("component", "merged")
+    renamed = members.join(names, "component", "left")
+    return materialize(
+        renamed.withColumn("component", F.coalesce("merged", "component")).drop("merged")
+    )
+
+
+def _neighbour_links(entries: DataFrame) -> DataFrame:
+    in_order = Sequences.of(entries, "cart", ["cart_count", "product"])
+    pairs = in_order.scan(previous=last_before("product")).groupBy("previous", "product").count()
+    return pairs.where("count > 1 AND previous IS NOT NULL").drop("count")
+
+
+def _open_entries(contents: DataFrame, members: DataFrame) -> DataFrame:
+    """The entries of carts that span components. Those outside a cart's `main` one are strays."""
+    entries = contents.join(members.where("cart_count > 1"), "product")
+    main = F.max_by("component", F.struct("count", "component"))
+    carts = materialize(
+        entries.groupBy("cart", "component")
+        .count()
+        .groupBy("cart")
+        .agg(F.sum("count").alias("size"), main.alias("main"), F.count("*").alias("parts"))
+        .where("parts > 1")
+    )
+    is_stray = F.col("component") != F.col("main")
+    return materialize(entries.join(carts, "cart").withColumn("is_stray", is_stray))
+
+
+def _remaining_links(entries: DataFrame) -> DataFrame:
+    """Edges that connect components exactly as the links between them do.
 
     Two products in two carts form a square. Each square is found from its largest corner, by
-    walking two steps over smaller ones (Chiba and Nishizeki's ordering). A cart's entry thus costs
-    the lesser of the cart's size and the product's number of carts, so neither a crawler's huge
-    cart nor a product that is in every cart is ever paired up.
+    walking two steps over smaller ones (Chiba and Nishizeki's ordering), so an entry costs the
+    lesser of its cart's size and its product's number of carts. A square that joins two components
+    has a stray in either cart, so no walk is made between entries that are not strays.
     """
-    sizes = materialize(contents.groupBy("cart").agg(F.count("*").alias("size")).where("size > 1"))
-    shared = contents.join(products.where("cart_count > 1"), "product")
-    entries = materialize(shared.join(sizes, "cart"))
+    strays, mains = entries.where("is_stray"), entries.where("NOT is_stray")
     product_is_larger = F.col("cart_count") >= F.col("size")
 
-    product_pairs = _walks(entries, product_is_larger, "product", "cart_count", over="cart")
-    from_products = product_pairs.groupBy("start", "end").count().where("count > 1").drop("count")
+    over_carts = functools.partial(_walks, corner="product", over="cart")
+    product_pairs = over_carts(strays.where(product_is_larger), entries).union(
+        over_carts(mains.where(product_is_larger), strays)
+    )
+    from_products = (
+        product_pairs.where("source != target")
+        .groupBy("start", "end", "source", "target")
+        .count()
+        .where("count > 1")
+    )
 
     # All products that two carts share are linked to each other, so a star connects them enough.
-    cart_pairs = materialize(_walks(entries, ~product_is_larger, "cart", "size", over="product"))
+    cart_pairs = materialize(_walks(strays.where(~product_is_larger), entries, "cart", "product"))
     centres = materialize(
-        cart_pairs.groupBy("start", "end")
-        .agg(F.min("product").alias("centre"), F.count("*").alias("count"))
-        .where("count > 1")
+        cart_pairs.groupBy("start", "end", "main").agg(F.min("source").alias("centre"))
     )
-    from_carts = cart_pairs.join(centres, ["start", "end"]).select("centre", "product")
-    return from_products.union(from_carts).toDF("source", "target")
+    among_strays = cart_pairs.join(centres, ["start", "end"]).select("centre", "source")
+    to_mains = centres.join(
+        entries.selectExpr("cart AS end", "component AS main", "product"), ["end", "main"]
+    ).join(mains.selectExpr("cart AS start", "product"), ["start", "product"], "left_semi")
+    stars = among_strays.union(to_mains.select("centre", "main"))
+    return from_products.select("source", "target").union(stars)
+
 
+def _walks(starts: DataFrame, ends: DataFrame, corner: str, over: str) -> DataFrame:
+    """From the `corner` of a start entry, `over` its other side, to a smaller corner of an end.
 
-def _walks(entries: DataFrame, downhill: Column, corner: str, size: str, over: str) -> DataFrame:
-    """(start, over, end): from a `corner` along a `downhill` entry, and on to a smaller one."""
-    starts = entries.where(downhill).select(over, corner, size).toDF(over, "start", "top")
-    ends = entries.select(over, F.col(corner).alias("end"), size)
-    is_smaller = F.struct(size, "end") < F.struct("top", "start")
-    return starts.join(ends, over).where(is_smaller).select("start", over, "end")
+    Returns both corners, the components of both entries as `source` and `target`, and the start's
+    `main`. The starts at one place are dealt to blocks, so that no task makes all their walks.
+    """
+    degree = {"cart": "size", "product": "cart_count"}
+    blocks = F.ceil(F.col(degree[over]) / _STARTS_PER_BLOCK)
+    height = F.struct(degree[corner], corner)
+    starts = starts.select(
+        over, F.pmod(F.xxhash64(corner), blocks), corner, height, "component", "main"
+    ).toDF(over, "block", "start", "top", "source", "main")
+    ends = ends.select(
+        over, F.explode(F.sequence(F.lit(0), blocks - 1)), corner, height, "component"
+    ).toDF(over, "block", "end", "height", "target")
+    walks = starts.join(ends, [over, "block"]).where("height < top")
+    return walks.select("start", "end", "source", "target", "main")
 
 
 def frequent_sets(

@@ -10,11 +10,13 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartwake.operators.ranking import top_per_group
 from cartwake.operators.sequences import slice_rows
 from cartwake.session import SHUFFLE_PARTITIONS, shuffle_partitions, temporary_settings
 from cartwake.storage import materialize
 
 _STEPS_PER_PASS = 10
+_MOST_PASSES = 500
 
 # A step takes so little time that a task with fewer edges than this is mostly overhead.
 _LEAST_EDGES_PER_TASK = 50_000
@@ -56,7 +58,7 @@ class LinearSystem:
         """
         base, value, change = F.col("base"), F.col("value"), F.col("value") - F.col("previous")
         with self._in_place() as (links, state):
-            while True:
+            for _ in range(_MOST_PASSES):
                 state = self._pass(links, state, _STEPS_PER_PASS)
                 worst, scale = state.select(
                     F.max(F.abs(change) / value), F.sum(base) / F.sum(base - change)
@@ -64,6 +66,7 @@ class LinearSystem:
                 if not worst or worst <= tolerance:
                     return self._result(state)
                 state = state.withColumn("value", base + scale * (value - base))
+        raise ArithmeticError(f"values still change by {worst:g} after {_MOST_PASSES} passes")
 
     @contextmanager
     def _in_place(self) -> Iterator[tuple[DataFrame, DataFrame]]:
@@ -110,38 +113,57 @@ def _with_shards(links: DataFrame, size: int) -> tuple[DataFrame, list[str]]:
 def shortest_paths(nodes: DataFrame, edges: DataFrame, start: str) -> DataFrame:
     """Each node's `depth`, the fewest edges from `start`, and its first predecessor (`via`).
 
-    Every pass relaxes all edges. Each node also keeps a shortcut from an ancestor whose reach
-    doubles per pass, so a one-way chain, like a crawler's trail, takes logarithmically many passes.
+    A pass relaxes the edges of the nodes that the one before it changed. Each node also has
+    shortcuts from two ancestors, whose reach doubles per pass. So a chain like a crawler's trail
+    takes logarithmically many passes, whichever way it was walked. Shortcuts prefer the edges of
+    least `age`.
     """
-    links = edges.select("source", "target", F.lit(1).alias("hops"), F.lit("edge").alias("kind"))
-    ancestors = edges.groupBy(F.col("target").alias("node")).agg(F.min("source").alias("ancestor"))
+    size, shortcuts = nodes.count(), _first_shortcuts(edges)
     state = materialize(
-        nodes.join(ancestors, "node", "left").withColumns(
-            {"reach": F.lit(1), "depth": F.when(F.col("node") == start, 0)}
-        )
+        nodes.where(F.col("node") == start).selectExpr("node", "0L AS depth", "true AS changed")
     )
-    kind, offered = F.col("kind"), F.try_add("depth", "hops")
-    while True:
-        own_links = state.selectExpr(
-            "stack(2, node, node, 0, 'self', ancestor, node, reach, 'shortcut')"
-        )
+    reach = 1
+    while not state.where("changed").isEmpty():
+        changed = state.where("changed").selectExpr("node AS source", "depth")
+        offers = edges.join(changed, "source").selectExpr("target AS node", "depth + 1 AS depth")
+        if 1 < reach < size:
+            shortcuts = _doubled(shortcuts)
+            jumps = shortcuts.join(state.selectExpr("node AS ancestor", "depth"), "ancestor")
+            offers = offers.union(jumps.select("node", F.col("depth") + reach))
+        reach *= 2
         state = materialize(
-            links.union(own_links)
-            .join(state, F.col("source") == F.col("node"))
-            .groupBy(F.col("target").alias("node"))
-            .agg(
-                F.max(F.when(kind == "shortcut", F.col("ancestor"))).alias("ancestor"),
-                F.max(F.when(kind == "shortcut", F.try_add("reach", "hops"))).alias("reach"),
-                F.min(offered).alias("depth"),
-                F.min(F.when(kind == "self", offered)).alias("depth_before"),
-                F.min_by(
-                    "source",
-                    F.when((kind == "edge") & offered.isNotNull(), F.struct(offered, "source")),
-                ).alias("via"),
-            )
+            state.selectExpr("node", "depth", "depth AS before")
+            .unionByName(offers, allowMissingColumns=True)
+            .groupBy("node")
+            .agg(F.min("depth").alias("depth"), F.min("before").alias("before"))
+            .selectExpr("node", "depth", "NOT depth <=> before AS changed")
         )
-        if state.where(~F.col("depth").eqNullSafe(F.col("depth_before"))).isEmpty():
-            return state.selectExpr("node", "depth", "if(depth > 0, via, NULL) AS via")
+    vias = (
+        edges.join(state.selectExpr("node AS source", "depth"), "source")
+        .groupBy(F.col("target").alias("node"))
+        .agg(F.min_by("source", F.struct("depth", "source")).alias("via"))
+    )
+    paths = nodes.join(state, "node", "left").join(vias, "node", "left")
+    return paths.selectExpr("node", "int(depth)", "if(depth > 0, via, NULL) AS via")
+
+
+def _first_shortcuts(edges: DataFrame) -> DataFrame:
+    """(node, lane, ancestor, next_lane): each node's two oldest ways in, as lanes 1 and 2.
+
+    A way goes on by the ancestor's first lane, unless that would lead straight back.
+    """
+    ways = top_per_group(edges, "target", ["age", "source"], 2, "lane")
+    ways = materialize(ways.selectExpr("target AS node", "lane", "source AS ancestor"))
+    onward = ways.where("lane = 1").selectExpr("node AS ancestor", "ancestor AS beyond")
+    return ways.join(onward, "ancestor", "left").selectExpr(
+        "node", "lane", "ancestor", "if(beyond = node, 2, 1) AS next_lane"
+    )
+
+
+def _doubled(shortcuts: DataFrame) -> DataFrame:
+    near = shortcuts.toDF("node", "lane", "middle", "middle_lane")
+    far = shortcuts.toDF("middle", "middle_lane", "ancestor", "next_lane")
+    return materialize(near.join(far, ["middle", "middle_lane"]).select(shortcuts.columns))
 
 
 def components(edges: DataFrame) -> DataFrame:

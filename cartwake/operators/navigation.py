@@ -84,5 +84,7 @@ def click_depth(actions: DataFrame, home_page: str) -> DataFrame:
 
 
 def _count_moves(steps: DataFrame) -> DataFrame:
+    """How often each move was made, and as its `age` the first action that made it."""
     leaving = steps.where(~F.col("source").eqNullSafe(F.col("target")))
-    return materialize(leaving.groupBy("source", "target").agg(F.count("*").alias("moves")))
+    figures = F.count("*").alias("moves"), F.min("action_id").alias("age")
+    return materialize(leaving.groupBy("source", "target").agg(*figures))

@@ -7,9 +7,10 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from cartwake.operators import carts, navigation
+from cartwake.operators import carts, graphs, navigation
 from cartwake.plans.journeys import HOME_PAGE
 from cartwake.session import temporary_settings
+from cartwake.storage import materialize
 from tests import awkward, plain
 from tests.rows import AT_SCALE, action, bag, item, table
 
@@ -71,6 +72,29 @@ def test_click_depth_equals_a_breadth_first_search(spark, home):
     assert bag(found) == bag([(page, *reached.get(page, (None, None))) for page in pages])
 
 
+@pytest.fixture
+def written(monkeypatch) -> list[int]:
+    """The row count of each intermediate table that the graph and cart code writes."""
+    sizes = []
+
+    def counting(rows):
+        stored = materialize(rows)
+        sizes.append(stored.count())
+        return stored
+
+    for module in (carts, graphs):
+        monkeypatch.setattr(module, "materialize", counting)
+    return sizes
+
+
+def test_a_long_trail_that_was_walked_both_ways_takes_few_passes(spark, written):
+    trail = [HOME_PAGE, *(f"deep/{n}" for n in random.Random(1).sample(range(9999), 999))]
+    actions = table(spark, "shopper_actions", visiting([trail[::-1] + trail]))
+    expected = list(zip(trail, range(1000), [None, *trail]))
+    assert bag(navigation.click_depth(actions, HOME_PAGE)) == bag(expected)
+    assert len(written) < 30
+
+
 def adding(spark, contents):
     adds = visiting([map(item, cart) for cart in contents], "added_to_cart")
     return table(spark, "shopper_actions", adds)
@@ -86,6 +110,32 @@ def test_product_groups_follow_long_chains_and_need_two_carts_per_link(spark):
     assert bag(carts.product_groups(adding(spark, contents)).drop("cart_count")) == bag(expected)
 
 
+def test_nearly_equal_huge_carts_are_never_paired_up(spark, written):
+    chance, crawled = random.Random(2), [f"x{n:04}" for n in range(1000)]
+    contents = [[*chance.sample(crawled, 990), f"own{n}"] for n in range(200)]
+    contents += [[f"own{n}", f"other{n}"] for n in range(200)] + [["own7", "x0500"]]
+    groups = carts.product_groups(adding(spark, contents))
+    assert bag(groups.where("group_size > 1"), "product") == bag([(p,) for p in (*crawled, "own7")])
+    assert sum(written) < 3 * sum(map(len, contents))
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_product_groups_equal_those_from_all_pairs(spark, at_scale, seed):
+    chance = random.Random(seed)
+    contents = [
+        {f"{shop}-{int(30 * chance.random() ** 2)}" for _ in range(chance.choice([2, 3, 5, 14]))}
+        for shop in range(60)
+        for _ in range(chance.randint(3, 12))
+    ]
+    pairs = Counter(pair for cart in contents for pair in itertools.combinations(sorted(cart), 2))
+    groups = {product: {product} for cart in contents for product in cart}
+    for left, right in (pair for pair, count in pairs.items() if count > 1):
+        merged = groups[left] | groups[right]
+        groups.update(dict.fromkeys(merged, merged))
+    expected = [(product, min(group), len(group)) for product, group in groups.items()]
+    assert bag(carts.product_groups(adding(spark, contents)).drop("cart_count")) == bag(expected)
+
+
 def test_frequent_sets_count_huge_carts_too(spark):
     chance, catalogue = random.Random(8), [f"p{n:02}" for n in range(24)]
     contents = [catalogue] * 2 + [sorted(chance.sample(catalogue, 1 + n % 5)) for n in range(40)]
