@@ -6,6 +6,7 @@ import os
 import uuid
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
 from functools import partial
 
@@ -15,33 +16,36 @@ from cartwake.model import TABLE_SCHEMAS
 from cartwake.operators.codec import encode_actions, probe_messages
 from cartwake.plans.catalogue import JOBS
 from cartwake.session import build_session
-from cartwake.sinks.collection import DocumentStore, FolderCollection
+from cartwake.sinks.collection import DOCUMENT_SHAPES, CountSink, DocumentStore, FolderCollection
 from cartwake.sinks.deliveries import Deliveries
-from cartwake.sinks.metrics import CounterPage, MetricFeed
+from cartwake.sinks.metrics import ActionPage, CounterPage, MetricFeed
 from cartwake.sinks.topics import BrokerTopics, FolderTopics, TopicSink
 from cartwake.sources.messages import START_POSITIONS, Broker, FileLog
 from cartwake.storage import scratch_space
 from cartwake.streaming import archive, counts, follow_ups, shoppers
 from cartwake.streaming.consumer import Consumer, wait_for
 from cartwake.streaming.event_log import EventLog, start_event_log
+from cartwake.streaming.exporter import start_exporter
 from cartwake.streaming.progress import progress_logged
 from cartwake.streaming.publisher import start_publisher
-from cartwake.streaming.system import Outputs, run_system
+from cartwake.streaming.system import Outputs, System
 
 # The connection string holds a password, so it comes from the environment and not an argument.
 STORE_URI_VARIABLE = "MONGODB_URI"
 
+_batch_folders = partial(Deliveries, merge_daily=True)
+
 # The jobs of the `stream` command: how each one starts, and the kind of output that it writes.
 STREAMS = {
     "counters": (counts.start_topic_counters, CounterPage),
     "live-counts": (counts.start_live_counts, counts.live_count_table),
-    "sliding-rates": (counts.start_sliding_rates, Deliveries),
+    "sliding-rates": (counts.start_sliding_rates, _batch_folders),
     "archive": (archive.start_archive, archive.Archive),
-    "visits": (shoppers.start_visits, Deliveries),
-    "trending": (shoppers.start_trending_products, Deliveries),
+    "visits": (shoppers.start_visits, _batch_folders),
+    "trending": (shoppers.start_trending_products, _batch_folders),
     "availability": (shoppers.start_availability, shoppers.availability_table),
-    "abandoned-carts": (follow_ups.ABANDONED_CARTS.start, Deliveries),
-    "click-through": (follow_ups.SEARCH_CLICK_THROUGH.start, Deliveries),
+    "abandoned-carts": (follow_ups.ABANDONED_CARTS.start, _batch_folders),
+    "click-through": (follow_ups.SEARCH_CLICK_THROUGH.start, _batch_folders),
 }
 
 
@@ -62,8 +66,7 @@ def probe(spark: SparkSession, options: Namespace) -> None:
 
 def count(spark: SparkSession, options: Namespace) -> None:
     """Count events per minute and action, and append each closed window to the collection."""
-    collection = options.store or FolderCollection(spark, options.collection)
-    metrics = MetricFeed(spark, options.metrics) if options.metrics else None
+    collection, metrics = _collection(spark, options, options.collection), _metrics(spark, options)
     if options.drain:
         counts.drain_action_counts(_consumer(spark, options), collection, metrics)
     else:
@@ -78,7 +81,7 @@ def log(spark: SparkSession, options: Namespace) -> None:
 
 def deduplicate(spark: SparkSession, options: Namespace) -> None:
     """Pass on each event once, however often it was sent."""
-    consumer, sink = _consumer(spark, options), Deliveries(spark, options.output)
+    consumer, sink = _consumer(spark, options), _batch_folders(spark, options.output)
     wait_for(archive.start_distinct_events(consumer, sink, options.remember))
 
 
@@ -88,11 +91,18 @@ def stream(spark: SparkSession, options: Namespace) -> None:
     wait_for(start(_consumer(spark, options), output(spark, options.output)))
 
 
+def export(spark: SparkSession, options: Namespace) -> None:
+    """Follow the counting job's metric records, and show them per action on a metrics page."""
+    feed, page = MetricFeed(spark, options.metrics), ActionPage(spark, options.output)
+    wait_for(start_exporter(feed, page, options.checkpoint, options.live))
+
+
 def system(spark: SparkSession, options: Namespace) -> None:
-    """Publish browser actions, then run window counts, topic counters and the log side by side."""
-    actions, topics = _actions(spark, options), _topics(spark, options)
-    outputs = Outputs(spark, options.output)
-    run_system(actions, topics, outputs, options.checkpoint, options.send_time, options.live)
+    """Run the publisher, window counts, topic counters and the log side by side."""
+    collection = _collection(spark, options, options.collection or f"{options.output}/collection")
+    outputs = Outputs(spark, options.output, collection, _metrics(spark, options))
+    topics, progress = _topics(spark, options), options.checkpoint
+    System(spark, options.actions, topics, outputs, progress, options.send_time).run(options.live)
 
 
 def run(spark: SparkSession, options: Namespace) -> None:
@@ -135,16 +145,7 @@ def build_parser() -> ArgumentParser:
     own.add_argument("--text", default="Hello World!")
     own.add_argument("--copies", type=int, default=50)
 
-    own = command(count, partial(_add_consumer, start="latest"))
-    target = own.add_mutually_exclusive_group(required=True)
-    target.add_argument("--collection", metavar="FOLDER", help="keep the collection as Parquet")
-    target.add_argument(
-        "--store",
-        type=_document_store,
-        metavar="DATABASE.COLLECTION",
-        help=f"keep it in the MongoDB that ${STORE_URI_VARIABLE} names",
-    )
-    own.add_argument("--metrics", metavar="FOLDER", help="also write JSON metric records")
+    own = command(count, partial(_add_consumer, start="latest"), _add_count_sinks)
     own.add_argument("--drain", action="store_true", help="flush open windows and end for good")
 
     own = command(log, _add_consumer, _add_output)
@@ -155,7 +156,12 @@ def build_parser() -> ArgumentParser:
     own.add_argument("--remember", type=int, default=archive.REMEMBER_SECONDS, metavar="SECONDS")
 
     command(stream, _add_consumer, _add_output).add_argument("job", choices=STREAMS)
-    command(system, _add_topics, _add_actions, _add_progress, _add_output)
+
+    own = command(export, _add_progress, _add_output)
+    own.add_argument("--metrics", required=True, metavar="FOLDER", help="the records to follow")
+
+    count_sinks = partial(_add_count_sinks, required=False)
+    command(system, _add_topics, _add_actions, _add_progress, _add_output, count_sinks)
     command(run, _add_jobs)
     return parser
 
@@ -199,6 +205,24 @@ def _add_consumer(parser: ArgumentParser, start: str = "earliest") -> None:
     parser.add_argument("--batch-limit", type=int, help="most messages, or files, in a batch")
 
 
+def _add_count_sinks(parser: ArgumentParser, required: bool = True) -> None:
+    target = parser.add_mutually_exclusive_group(required=required)
+    target.add_argument("--collection", metavar="FOLDER", help="keep the collection as Parquet")
+    target.add_argument(
+        "--store",
+        type=_document_store,
+        metavar="DATABASE.COLLECTION",
+        help=f"keep it in the MongoDB that ${STORE_URI_VARIABLE} names",
+    )
+    parser.add_argument(
+        "--shape",
+        choices=DOCUMENT_SHAPES,
+        default="standard",
+        help="store time_window and event_count (standard), or window and count (spark)",
+    )
+    parser.add_argument("--metrics", metavar="FOLDER", help="also write JSON metric records")
+
+
 def _add_output(parser: ArgumentParser) -> None:
     parser.add_argument("--output", required=True, metavar="PATH")
 
@@ -230,6 +254,16 @@ def _topics(spark: SparkSession, options: Namespace) -> TopicSink:
     return FolderTopics(spark, options.files)
 
 
+def _collection(spark: SparkSession, options: Namespace, folder: str) -> CountSink:
+    if options.store:
+        return replace(options.store, shape=options.shape)
+    return FolderCollection(spark, folder, options.shape)
+
+
+def _metrics(spark: SparkSession, options: Namespace) -> MetricFeed | None:
+    return MetricFeed(spark, options.metrics) if options.metrics else None
+
+
 def _consumer(spark: SparkSession, options: Namespace) -> Consumer:
     if options.broker:
         source = Broker(options.broker, dict(options.kafka), options.batch_limit)

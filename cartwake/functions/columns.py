@@ -1,9 +1,11 @@
-"""Two expressions that keep the optimizer from moving a filter to where it does harm."""
+"""Expressions that keep Spark from repeating work, or from moving a filter to where it harms."""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cartwake.model import EVENT_TIME
+from cartwake.model import WINDOW_TIME
 
 
 def computed_once(*columns: Column | str) -> Column:
@@ -15,9 +17,14 @@ def computed_once(*columns: Column | str) -> Column:
     return F.inline(F.array(F.struct(*columns)))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body` of a `value` that is computed once. Inside a lambda Spark would repeat it per use."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def after_watermark(condition: Column) -> Column:
     """`condition` as a filter of timed events whose rejected rows still move the watermark.
 
-    Spark applies a filter ahead of the watermark unless it names the event time.
+    Spark applies a filter ahead of the watermark unless it names the watermark's column.
     """
-    return F.when(condition, F.col(EVENT_TIME)).isNotNull()
+    return F.when(condition, F.col(WINDOW_TIME)).isNotNull()

@@ -15,11 +15,21 @@ _NUMBER = r"(?:[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|NaN|[+-]Inf)"
 _SAMPLE = rf"(?s)^[a-zA-Z_:][\w:]*+(?:\{{(?:{_LABEL}(?:,{_LABEL})*+,?)?\}})? {_NUMBER}\z"
 
 
-def counter_line(topic: Column, total: Column) -> Column:
+def sample_line(metric: str, label: str, text: Column, number: Column) -> Column:
+    """The sample of a whole `number`, with one `label` that holds `text`."""
     for plain, escaped in _ESCAPES:
-        topic = F.replace(topic, F.lit(plain), F.lit(escaped))
-    opening = F.lit(f'{COUNTER}{{topic="')
-    return F.concat(opening, topic, F.lit('"} '), total.cast("string"), F.lit(".0"))
+        text = F.replace(text, F.lit(plain), F.lit(escaped))
+    opening = F.lit(f'{metric}{{{label}="')
+    return F.concat(opening, text, F.lit('"} '), number.cast("string"), F.lit(".0"))
+
+
+def counter_line(topic: Column, total: Column) -> Column:
+    return sample_line(COUNTER, "topic", topic, total)
+
+
+def whole_number(line: Column) -> Column:
+    """The number of a `sample_line`, exact even where a double would not be."""
+    return F.regexp_extract(line, r" (-?\d+)\.0\z", 1).cast("bigint")
 
 
 def is_sample(line: Column) -> Column:

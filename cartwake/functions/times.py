@@ -10,6 +10,9 @@ MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
+# Two thousand years, after which both the calendar and the weekdays repeat.
+_WINDOW_SHIFT = 730_485 * DAY
+
 _ISO_MINUTE = r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d"
 _ISO_SECOND = r":\d\d(?:\.\d+)?"
 _ISO_ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
@@ -39,6 +42,20 @@ def shifted(time: Column | str, micros: Column | int) -> Column:
     return F.timestamp_micros(F.unix_micros(time) + micros)
 
 
+def to_window_time(time: Column | str) -> Column:
+    """The time 2000 years on. Spark's watermark begins in 1970, and would drop all before it."""
+    return shifted(time, _WINDOW_SHIFT)
+
+
+def from_window_time(time: Column | str) -> Column:
+    return shifted(time, -_WINDOW_SHIFT)
+
+
+def window_bounds(window: str = "window") -> list[Column]:
+    """The true `window_start` and `window_end` of a window over moved times."""
+    return [from_window_time(f"{window}.{end}").alias(f"window_{end}") for end in ("start", "end")]
+
+
 def micros_between(start: Column | str, end: Column | str) -> Column:
     return F.unix_micros(end) - F.unix_micros(start)
 
@@ -65,12 +82,15 @@ def parse_iso(text: Column) -> Column:
     """An ISO-8601 date and time as an instant, in UTC if it names no zone; else null.
 
     A plain cast would also accept a bare year or a bare time of day, and would read a time without
-    zone in the session's.
+    zone in the session's. The basic form, without separators, and a decimal comma are read too.
     """
-    with_seconds = F.regexp_replace(text, f"^{_ISO_MINUTE}(?!:)", "$0:00")
-    with_zone = F.regexp_replace(with_seconds, rf"^{_ISO_MINUTE}{_ISO_SECOND}\z", "$0Z")
-    return (
-        F.when(text.rlike(rf"^{_ISO_MINUTE}{_ISO_SECOND}{_ISO_ZONE}\z"), text)
-        .when(text.rlike(rf"^{_ISO_MINUTE}(?:{_ISO_SECOND})?{_ISO_ZONE}?\z"), with_zone)
-        .try_cast("timestamp")
+    extended = F.regexp_replace(text, r"^(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)", "$1-$2-$3T$4:$5")
+    extended = F.when(extended == text, text).otherwise(
+        F.regexp_replace(extended, rf"^{_ISO_MINUTE}(?=\d)", "$0:")
     )
+    with_dot = F.replace(extended, F.lit(","), F.lit("."))
+    with_seconds = F.regexp_replace(with_dot, rf"^{_ISO_MINUTE}(?={_ISO_ZONE}?\z)", "$0:00")
+    with_zone = F.regexp_replace(with_seconds, rf"^{_ISO_MINUTE}{_ISO_SECOND}\z", "$0Z")
+    complete = rf"^{_ISO_MINUTE}{_ISO_SECOND}{_ISO_ZONE}\z"
+    completed = F.regexp_extract(with_zone, complete, 0)
+    return F.when(text.rlike(complete), text).otherwise(completed).try_cast("timestamp")

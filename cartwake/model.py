@@ -21,6 +21,9 @@ EVENT_TIME = "shopping_timestamp"
 TEXT_FIELDS = ("action_type", "target", "value", "url")
 EVENT_FIELDS = (EVENT_TIME, *TEXT_FIELDS)
 
+# The column that windows and watermarks go by: the event time, moved by `to_window_time`.
+WINDOW_TIME = "window_time"
+
 # A position names one message; rows with the same position are copies of each other.
 PARTITION = ("topic", "msg_partition")
 POSITION = (*PARTITION, "msg_offset")

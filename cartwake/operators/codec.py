@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from cartwake.functions import payloads
 from cartwake.functions.columns import computed_once
-from cartwake.functions.times import iso_text
-from cartwake.model import EVENT_FIELDS, EVENT_TIME, POSITION, TEXT_FIELDS, TOPICS
+from cartwake.functions.times import iso_text, to_window_time
+from cartwake.model import EVENT_FIELDS, EVENT_TIME, POSITION, TEXT_FIELDS, TOPICS, WINDOW_TIME
 
 # What the value of a landing page's event begins with; the page title follows.
 LANDING_PREFIX = "Home Page engagement - "
@@ -35,18 +35,14 @@ def decode(
         messages = _insist_on_well_formed(messages)
     keys = EVENT_TIME, *(key for key in TEXT_FIELDS if key in fields)
     parsed = F.col("_parsed")
-    is_object = payloads.is_object(parsed)
-
-    def column(name: str) -> Column:
-        if name == "is_object":
-            return is_object
-        if name == EVENT_TIME:
-            return F.when(is_object, payloads.event_time(parsed[name], _text()))
-        return F.when(is_object, parsed[EVENT_TIME if name == "time_text" else name])
-
+    derived = {
+        "is_object": parsed.isNotNull(),
+        "time_text": parsed[EVENT_TIME],
+        EVENT_TIME: payloads.event_time(parsed),
+    }
     return (
-        messages.withColumn("_parsed", payloads.parse_object(_text(), keys))
-        .select("*", computed_once(*(column(name).alias(name) for name in fields)))
+        messages.select("*", computed_once(payloads.parse_object(_text(), keys).alias("_parsed")))
+        .select("*", computed_once(*(derived.get(x, parsed[x]).alias(x) for x in fields)))
         .drop("_parsed")
     )
 
@@ -68,7 +64,9 @@ def _text() -> Column:
 
 def timed_events(messages: DataFrame, *fields: str) -> DataFrame:
     """The events of the subscribed topics that have an event time, with that time and `fields`."""
-    return decode(subscribed(messages), (EVENT_TIME, *fields)).where(F.col(EVENT_TIME).isNotNull())
+    events = decode(subscribed(messages), (EVENT_TIME, *fields))
+    timed = events.where(F.col(EVENT_TIME).isNotNull())
+    return timed.withColumn(WINDOW_TIME, to_window_time(EVENT_TIME))
 
 
 def encode_actions(actions: DataFrame, send_time: datetime | None = None) -> DataFrame:

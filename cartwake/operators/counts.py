@@ -3,19 +3,25 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwake.functions.times import DAY, HOUR, MINUTE, period_no, period_start, shifted
-from cartwake.model import ACTIONS, EVENT_TIME, TOPICS
+from cartwake.functions.times import (
+    DAY,
+    HOUR,
+    MINUTE,
+    period_no,
+    period_start,
+    shifted,
+    window_bounds,
+)
+from cartwake.model import ACTIONS, EVENT_TIME, TOPICS, WINDOW_TIME
 from cartwake.operators.codec import decode, subscribed, timed_events
 
-_WINDOW_BOUNDS = ("window.start AS window_start", "window.end AS window_end")
-
 
 def action_counts(events: DataFrame, window: str = "1 minute") -> DataFrame:
     """Events per tumbling window and action, of a table or a stream. A null action is a group."""
     return (
-        events.groupBy(F.window(EVENT_TIME, window), "action_type")
+        events.groupBy(F.window(WINDOW_TIME, window), "action_type")
         .agg(F.count("*").alias("event_count"))
-        .selectExpr(*_WINDOW_BOUNDS, "action_type", "event_count")
+        .select(*window_bounds(), "action_type", "event_count")
     )
 
 
@@ -28,13 +34,13 @@ def sliding_rates(events: DataFrame, minutes: int = 5) -> DataFrame:
     """Traffic, cart adds and purchases over the last `minutes`, once a minute."""
     action = F.col("action_type")
     return (
-        events.groupBy(F.window(EVENT_TIME, f"{minutes} minutes", "1 minute"))
+        events.groupBy(F.window(WINDOW_TIME, f"{minutes} minutes", "1 minute"))
         .agg(
             F.count("*").alias("event_count"),
             F.count_if(action == "add_to_cart").alias("add_count"),
             F.count_if(action == "purchase").alias("purchase_count"),
         )
-        .selectExpr(*_WINDOW_BOUNDS, "event_count", "add_count", "purchase_count")
+        .select(*window_bounds(), "event_count", "add_count", "purchase_count")
         .withColumn("events_per_second", F.col("event_count") / (60 * minutes))
         .withColumn("purchases_per_add", F.try_divide("purchase_count", "add_count"))
     )

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from cartwake.functions.columns import after_watermark, computed_once
 from cartwake.functions.text import PRODUCT_PATH, page_of, product_of, search_term, visitor_of
-from cartwake.functions.times import utc_date
-from cartwake.model import EVENT_TIME, POSITION
+from cartwake.functions.times import from_window_time, utc_date
+from cartwake.model import EVENT_TIME, POSITION, WINDOW_TIME
 from cartwake.operators.codec import decode, subscribed
 from cartwake.operators.positions import each_once
 from cartwake.operators.ranking import top_per_group
@@ -84,9 +84,9 @@ def hourly_adds(events: DataFrame) -> DataFrame:
     return (
         events.withColumn("product", product)
         .where(after_watermark(F.col("product").isNotNull()))
-        .groupBy(F.window(EVENT_TIME, "1 hour"), "product")
+        .groupBy(F.window(WINDOW_TIME, "1 hour"), "product")
         .agg(F.count("*").alias("add_count"))
-        .select(F.col("window.start").alias("hour_start"), "product", "add_count")
+        .select(from_window_time("window.start").alias("hour_start"), "product", "add_count")
     )
 
 

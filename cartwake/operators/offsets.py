@@ -3,18 +3,19 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwake.functions.times import floor_divide
+from cartwake.functions.times import HOUR, SECOND, floor_divide, micros_between, period_start
 from cartwake.model import PARTITION, POSITION
 from cartwake.operators.codec import subscribed
 from cartwake.operators.positions import (
     WORD,
     count_below,
-    each_once,
     offset_runs,
     offset_words,
+    without_floods,
     word_of,
 )
-from cartwake.operators.sequences import Sequences, last_before, total_before
+from cartwake.operators.ranking import exact_median
+from cartwake.operators.sequences import Sequences, last_before, least_after, total_before
 from cartwake.storage import materialize
 
 REPLAY_SUFFIX = ".replay"
@@ -94,6 +95,47 @@ def _stretches(messages: DataFrame, positions: DataFrame) -> DataFrame:
     )
 
 
+def commit_latency(messages: DataFrame, commits: DataFrame) -> DataFrame:
+    """Per group, topic and hour of arrival: how long messages waited for a commit past them.
+
+    A group's commits are placed among a partition's messages, each at the last offset that it
+    covers. A message is then confirmed by the earliest of the commits after it.
+    """
+    reader = ["group_name", *PARTITION]
+    arrivals = subscribed(messages).select(*POSITION, "msg_timestamp").distinct()
+    groups = commits.select(F.collect_set("group_name")).scalar()
+    asked = arrivals.withColumn("groups", groups).withColumn("group_name", F.explode("groups"))
+    covered = (
+        subscribed(commits)
+        .where(F.col("next_offset").isNotNull())
+        .groupBy(*reader, (F.col("next_offset") - 1).alias("msg_offset"))
+        .agg(F.min("committed_at").alias("committed_at"))
+    )
+    rows = asked.drop("groups").unionByName(covered, allowMissingColumns=True)
+    rows = materialize(rows.withColumn("is_commit", F.col("committed_at").isNotNull()))
+    slice_no = floor_divide("msg_offset", _OFFSETS_PER_SLICE)
+    hour = F.struct("group_name", "topic", period_start("msg_timestamp", HOUR).alias("hour_start"))
+    waits = materialize(
+        Sequences.sliced(rows, reader, ["msg_offset", "is_commit"], slice_no)
+        .scan(confirmed_at=least_after("committed_at"))
+        .where("NOT is_commit")
+        .groupBy(hour.alias("hour"), micros_between("msg_timestamp", "confirmed_at").alias("wait"))
+        .count()
+    )
+    totals = waits.groupBy("hour").agg(
+        F.sum("count").alias("message_count"),
+        F.sum(F.nvl2("wait", "count", F.lit(0))).alias("confirmed_count"),
+        F.max("wait").alias("longest"),
+    )
+    return totals.join(exact_median(waits, "hour", "wait", "count"), "hour", "left").select(
+        "hour.*",
+        "message_count",
+        "confirmed_count",
+        (F.col("median") / SECOND).alias("median_seconds"),
+        (F.col("longest") / SECOND).alias("max_seconds"),
+    )
+
+
 def rewinds(commits: DataFrame) -> DataFrame:
     """The commits that move a group back or erase its position, so that it reads again."""
     reader = F.to_json(F.struct("group_name", *PARTITION))
@@ -146,6 +188,7 @@ def replay_copy(messages: DataFrame) -> DataFrame:
     """Each message once, on its replay topic, with offsets renumbered from 0 without gaps.
 
     A message's new offset is its rank in its partition's bitmap, so no payload is ever sorted.
+    Payloads are shuffled once, by word, which brings together both their copies and their ranks.
     """
     words = _in_offset_order(offset_words(messages), "word")
     ranks = materialize(words.scan(earlier=total_before(F.bit_count("bits"))))
@@ -154,7 +197,8 @@ def replay_copy(messages: DataFrame) -> DataFrame:
         "msg_offset": F.col("earlier") + count_below("msg_offset"),
         "source_offset": F.col("msg_offset"),
     }
-    copies = each_once(messages).withColumn("word", word_of()).join(ranks, list(WORD))
+    once = without_floods(messages).withColumn("word", word_of()).repartition(*WORD).distinct()
+    copies = once.join(ranks.hint("shuffle_hash"), list(WORD))
     return copies.withColumns(renamed).select(*messages.columns, "source_offset")
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwake.model import PARTITION
+from cartwake.operators.sequences import slice_rows
 from cartwake.storage import fits_broadcast, materialize
 
 WORD = (*PARTITION, "word")
@@ -88,6 +89,20 @@ def each_once(
     return derive(single.union(repeated.distinct()))
 
 
+def without_floods(messages: DataFrame) -> DataFrame:
+    """The messages, with copies merged wherever they are too many for the task that gets them.
+
+    After this, a shuffle by position is even, and can remove the other copies while it serves some
+    further purpose. There are at most a few flooded words per shuffle partition.
+    """
+    limit = WORD_BITS + slice_rows(messages.sparkSession, messages.count())
+    flooded = messages.groupBy(_word_hash()).count().where(F.col("count") > limit).collect()
+    if not flooded:
+        return messages
+    is_flooded = _word_hash().isin(*(word for word, _ in flooded))
+    return messages.where(~is_flooded).union(messages.where(is_flooded).distinct())
+
+
 def _copy_marks(messages: DataFrame) -> DataFrame:
     """For each word with more rows than offsets, the bits that may have copies.
 

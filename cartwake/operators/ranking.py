@@ -24,12 +24,12 @@ def top_per_group(
 
 
 def exact_median(frequencies: DataFrame, group: str, value: str, count: str) -> DataFrame:
-    """Each group's `median` of non-negative integers, given how often each value occurs.
+    """Each group's `median` of integers, given how often each value occurs.
 
     Spark's own median gathers a group's values in one task's memory. Here a logarithmic histogram
     finds the bins that hold the two middle ranks, and only the values in those bins are sorted.
     """
-    bin_no = F.floor(F.log2(F.col(value) + 1) * _BINS_PER_DOUBLING)
+    bin_no = F.floor(F.signum(value) * F.log2(F.abs(value) + 1) * _BINS_PER_DOUBLING)
     binned = frequencies.where(F.col(value).isNotNull()).withColumn("bin", bin_no)
     through, total = F.col("through"), F.col("total")
 

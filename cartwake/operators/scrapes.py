@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cartwake.functions import exposition
 from cartwake.functions.columns import computed_once
 from cartwake.functions.times import (
+    HOUR,
     MINUTE,
     SECOND,
     floor_divide,
@@ -17,6 +18,9 @@ from cartwake.operators.sequences import Sequences, last_before
 
 SCRAPE_ORDER = ("scraped_at", "scrape_id")
 
+GRAINS = {"5min": 5 * MINUTE, "hour": HOUR}
+SUMMARY_KEY = ("period_start", "exporter", "metric", "label_text")
+
 
 def samples(scrapes: DataFrame) -> DataFrame:
     """One row per sample line, and as line 0 an `up` sample that tells if the scrape succeeded."""
@@ -33,6 +37,33 @@ def samples(scrapes: DataFrame) -> DataFrame:
     )
 
 
+def downsample(scrapes: DataFrame) -> DataFrame:
+    """Each scraped series summed up per period of each of the `GRAINS`.
+
+    NaN and infinite samples are counted, but enter no other figure.
+    """
+    finite = F.when(F.abs("sample_value") < float("inf"), F.col("sample_value"))
+    periods = [
+        F.struct(F.lit(name).alias("grain"), period_start("scraped_at", size).alias("period_start"))
+        for name, size in GRAINS.items()
+    ]
+    place = F.when(finite.isNotNull(), F.struct(*SCRAPE_ORDER, "line_no"))
+    return (
+        samples(scrapes)
+        .where("line_no > 0")
+        .select("*", F.inline(F.array(*periods)))
+        .groupBy("grain", *SUMMARY_KEY)
+        .agg(
+            F.count("*").alias("sample_count"),
+            F.count(finite).alias("finite_count"),
+            F.min(finite).alias("min_value"),
+            F.max(finite).alias("max_value"),
+            F.avg(finite).alias("mean_value"),
+            F.max_by(finite, place).alias("last_value"),
+        )
+    )
+
+
 def counter_increase(scrapes: DataFrame) -> DataFrame:
     """Events per topic and minute over all exporters, from the steps of their counters.
 

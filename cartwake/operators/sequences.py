@@ -74,10 +74,6 @@ def count_before() -> Fold:
     return total_before(F.lit(1))
 
 
-def greatest_before(value: Column | str) -> Fold:
-    return Fold(value, "before", F.max, F.greatest)
-
-
 def least_after(value: Column | str) -> Fold:
     return Fold(value, "after", F.min, F.least)
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cartwake.functions.columns import after_watermark
 from cartwake.functions.text import product_of, visitor_of
 from cartwake.functions.times import MINUTE, SECOND, floor_divide, shifted
-from cartwake.model import EVENT_TIME, POSITION
+from cartwake.model import EVENT_TIME, POSITION, WINDOW_TIME
 from cartwake.operators.codec import subscribed, timed_events
 from cartwake.operators.positions import each_once
 from cartwake.storage import materialize
@@ -82,7 +82,7 @@ def visits(events: DataFrame, idle: str = "30 minutes") -> DataFrame:
     topic = F.col("topic")
     return (
         events.where(after_watermark(F.col("msg_key").isNotNull()))
-        .groupBy(visitor_of().alias("visitor"), F.session_window(EVENT_TIME, idle))
+        .groupBy(visitor_of().alias("visitor"), F.session_window(WINDOW_TIME, idle))
         .agg(
             F.min(EVENT_TIME).alias("first_event"),
             F.max(EVENT_TIME).alias("last_event"),

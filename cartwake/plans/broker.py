@@ -104,3 +104,14 @@ def approx_delivery_delay_quantiles(spark: SparkSession, data_dir: str) -> DataF
     quantile is off by well under half a percent in rank.
     """
     return sketches.delay_quantiles(read_messages(spark, data_dir))
+
+
+def consumer_commit_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how long messages wait from their arrival until each group first commits past them.
+
+    Lag tells how much waits; this tells for how long. Each group, topic and hour of arrival has its
+    messages, the confirmed ones, and their exact median and longest wait. A later rewind undoes no
+    confirmation, and a commit that is dated before the arrival gives a negative wait.
+    """
+    commits = read_table(spark, data_dir, "offset_commits")
+    return offsets.commit_latency(read_messages(spark, data_dir), commits)

@@ -96,3 +96,20 @@ SELECT date_trunc('hour', shopping_timestamp) AS hour_start, action_type, count(
     count(DISTINCT (topic, visitor, shopping_timestamp, target, value, url)) AS event_count,
     row_count / event_count - 1 AS inflation
 FROM timed GROUP BY hour_start, action_type"""
+
+COMMIT_LATENCY = f"""{MESSAGES},
+offered AS (
+    SELECT topic, msg_partition, msg_offset, msg_timestamp,
+        unnest((SELECT list(DISTINCT group_name) FROM offset_commits)) AS group_name
+    FROM messages WHERE topic IN {TOPIC_LIST}
+), waits AS (
+    SELECT m.*, (epoch_us(min(c.committed_at)) - epoch_us(m.msg_timestamp)) / 1e6 AS seconds
+    FROM offered m LEFT JOIN offset_commits c
+        ON c.group_name = m.group_name AND c.topic = m.topic AND c.msg_partition = m.msg_partition
+        AND c.next_offset > m.msg_offset
+    GROUP BY m.topic, m.msg_partition, m.msg_offset, m.msg_timestamp, m.group_name
+)
+SELECT group_name, topic, date_trunc('hour', msg_timestamp) AS hour_start,
+    count(*) AS message_count, count(seconds) AS confirmed_count,
+    round(median(seconds), 7) AS median_seconds, max(seconds) AS max_seconds
+FROM waits GROUP BY ALL"""

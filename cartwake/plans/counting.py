@@ -68,7 +68,7 @@ def stream_action_counts_fanout(
     metrics = MetricFeed(spark, f"{backlog.work}/metrics")
     wait_for(start_action_counts(backlog.consumer(), collection, metrics))
     stored = to_counts(collection.read()).selectExpr("'collection' AS sink", "*")
-    return stored.unionByName(metrics.read().selectExpr("'metrics' AS sink", "*"))
+    return stored.unionByName(metrics.read().drop("batch_id").selectExpr("'metrics' AS sink", "*"))
 
 
 def stream_action_counts_restart(
@@ -82,7 +82,7 @@ def stream_action_counts_restart(
     """
     backlog = Backlog(spark, data_dir, None)
     run_no = F.when(F.col("msg_timestamp") < F.lit(restart_at), 1).otherwise(2)
-    replay = Replay(read_messages(spark, data_dir), run_no, f"{backlog.work}/replay")
+    replay = Replay(subscribed(read_messages(spark, data_dir)), run_no, f"{backlog.work}/replay")
     consumer, collection = backlog.consumer(replay.source), FolderCollection(spark, backlog.output)
 
     replay.release(1)

@@ -1,15 +1,19 @@
 """Topic counters and their monitoring: exposing, scraping and analysing them."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwake.operators import counters, scrapes
 from cartwake.plans.backlog import Backlog
 from cartwake.sinks.deliveries import Deliveries
-from cartwake.sinks.metrics import CounterPage, write_exporter_pages
+from cartwake.sinks.keyed import KeyedTable
+from cartwake.sinks.metrics import ActionPage, CounterPage, MetricFeed, write_exporter_pages
 from cartwake.sources.tables import read_messages, read_table
 from cartwake.storage import materialize, work_folder
 from cartwake.streaming.consumer import wait_for
-from cartwake.streaming.counts import start_topic_counters
+from cartwake.streaming.counts import start_action_counts, start_topic_counters
+from cartwake.streaming.exporter import start_exporter
 
 
 def stream_topic_totals_exposition(
@@ -26,6 +30,23 @@ def stream_topic_totals_exposition(
     return page.read()
 
 
+def pushed_counts_to_metrics_page(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Push the closed windows to an exporter, and return its metrics page as a scraper reads it.
+
+    The counting job writes JSON records to a feed, which the exporter follows with its own saved
+    progress. The page has each action's total and its latest closed minute; null and empty actions
+    share the empty label.
+    """
+    backlog = Backlog(spark, data_dir, work_dir)
+    feed = MetricFeed(spark, f"{backlog.work}/metrics")
+    page = ActionPage(spark, f"{backlog.output}/actions.prom")
+    wait_for(start_action_counts(backlog.consumer(), feed))
+    wait_for(start_exporter(feed, page, f"{backlog.work}/exporter"))
+    return page.read()
+
+
 def exporter_request_counters(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
@@ -33,12 +54,12 @@ def exporter_request_counters(
 
     A GET or HEAD of /process_event/TOPIC counts one event. Counters begin at zero with each
     process, so only requests to an exporter's latest process count; repeated rows count once. Each
-    run writes all pages as the next delivery in `work_dir`.
+    run writes all pages, also those without a counter, as the next delivery in `work_dir`.
     """
     requests = read_table(spark, data_dir, "exporter_requests")
     current = materialize(counters.exporter_counters(requests))
     pages = Deliveries(spark, work_dir or work_folder(spark, "exporter-pages"))
-    pages.commit(pages.next_number(), lambda folder: write_exporter_pages(current, folder))
+    pages.commit(pages.next_number(), partial(write_exporter_pages, requests, current))
     return current
 
 
@@ -76,6 +97,25 @@ def ingest_metric_scrapes(
     return table.read(samples.schema.toDDL()).drop("delivery")
 
 
+def downsample_metric_series(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Thin out every scraped series to five-minute and hourly summaries, for long-term storage.
+
+    A series is an exporter, a metric and its labels as written. Nothing is interpolated, and resets
+    stay as they are. Each grain is a table in `work_dir`, where a later run replaces the periods
+    that it has samples for and keeps the others.
+    """
+    work = work_dir or work_folder(spark, "summaries")
+    summaries = materialize(scrapes.downsample(read_table(spark, data_dir, "metric_scrapes")))
+    stored = []
+    for grain in scrapes.GRAINS:
+        table = KeyedTable(spark, f"{work}/{grain}", summaries.schema.toDDL(), scrapes.SUMMARY_KEY)
+        table.upsert(summaries.where(summaries.grain == grain), table.next_version())
+        stored.append(table.read())
+    return reduce(DataFrame.union, stored)
+
+
 def counter_increase_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the scraped counters into events per topic and minute, allowing for resets.
 

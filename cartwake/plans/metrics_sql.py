@@ -1,6 +1,6 @@
 """The results of `metrics`, in DuckDB SQL."""
 
-from cartwake.plans.common_sql import TOPIC_LIST
+from cartwake.plans.common_sql import EVENTS, TOPIC_LIST
 
 _LINE = r"""
 'events_total{topic="' || replace(replace(replace(topic, '\', '\\'), '"', '\"'), chr(10), '\n')
@@ -119,3 +119,24 @@ SELECT exporter,
     make_timestamp(epoch_us(max(received_at))) AS last_seen,
     count(*) / sum(count(*)) OVER (PARTITION BY exporter) AS exporter_share
 FROM routed GROUP BY exporter, outcome"""
+
+SERIES_SUMMARIES = f"""{_SCRAPES}, {_SAMPLES},
+placed AS (
+    SELECT *, unnest(['5min', 'hour']) AS grain, unnest([5, 60]) AS minutes,
+        if(isfinite(sample_value), sample_value, NULL) AS finite
+    FROM samples
+)
+SELECT grain, time_bucket(to_minutes(minutes), scraped_at) AS period_start, exporter, metric,
+    label_text, count(*) AS sample_count, count(finite) AS finite_count, min(finite) AS min_value,
+    max(finite) AS max_value, avg(finite) AS mean_value,
+    arg_max(finite, (scraped_at, scrape_id, line_no)) AS last_value
+FROM placed GROUP BY ALL"""
+
+ACTION_METRICS = f"""{EVENTS},
+pushed AS (
+    SELECT coalesce(action_type, '') AS action_label, window_end, sum(event_count) AS events
+    FROM minutes WHERE window_end <= (FROM watermark) GROUP BY ALL
+)
+SELECT action_label, sum(events)::BIGINT AS total, max(window_end) AS last_window_end,
+    arg_max(events, window_end)::BIGINT AS last_count
+FROM pushed GROUP BY ALL"""

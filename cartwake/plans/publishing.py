@@ -1,21 +1,29 @@
 """Putting messages on topics: new events, normalised payloads and raw copies."""
 
 from datetime import UTC, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwake.model import MESSAGE_SCHEMA, PARTITION, POSITION
-from cartwake.operators.codec import encode_actions, normalize, payload_contents, subscribed
-from cartwake.operators.documents import to_counts
+from cartwake.operators.codec import normalize, payload_contents, subscribed
+from cartwake.operators.documents import to_counts, writing_batch
 from cartwake.operators.offsets import replay_copy
 from cartwake.operators.positions import each_once
+from cartwake.sinks.collection import FolderCollection
+from cartwake.sinks.metrics import MetricFeed
 from cartwake.sinks.topics import FolderTopics
-from cartwake.sources.tables import read_actions, read_messages
-from cartwake.storage import work_folder
-from cartwake.streaming.system import Outputs, run_system
+from cartwake.sources.replay import Replay
+from cartwake.sources.tables import read_actions, read_messages, table_path
+from cartwake.storage import materialize, work_folder
+from cartwake.streaming.consumer import wait_for
+from cartwake.streaming.publisher import start_publisher
+from cartwake.streaming.system import Outputs, System
 
 SEND_TIME = datetime(2025, 11, 4, tzinfo=UTC)
+SECOND_WAVE = datetime(2025, 11, 1, 12, tzinfo=UTC)
+THIRD_WAVE = datetime(2025, 11, 2, 18, 24, 30, tzinfo=UTC)
 
 
 def publish_shopper_events(
@@ -24,10 +32,12 @@ def publish_shopper_events(
     """Publish each browser action as a JSON event on its topic, and return what was published.
 
     Every row is sent, also a repeated one or one for an undeclared topic. An action without a time
-    gets `send_time`, and a landing page without a value gets one made from its title.
+    gets `send_time`, and a landing page without a value gets one made from its title. A later run
+    in the same `work_dir` sends all rows of the files that are new, and none of the others.
     """
-    topics = FolderTopics(spark, work_dir or work_folder(spark, "topics"))
-    topics.publish(encode_actions(read_actions(spark, data_dir), send_time))
+    work = work_dir or work_folder(spark, "publisher")
+    actions, topics = table_path(data_dir, "shopper_actions"), FolderTopics(spark, f"{work}/topics")
+    wait_for(start_publisher(spark, actions, topics, f"{work}/checkpoint", send_time=send_time))
     return payload_contents(topics.read(), F.col("msg_offset").alias("action_id"), "topic")
 
 
@@ -41,13 +51,60 @@ def publish_and_count_end_to_end(
     """
     work = work_dir or work_folder(spark, "system")
     topics, outputs = FolderTopics(spark, f"{work}/topics"), Outputs(spark, f"{work}/output")
-    run_system(read_actions(spark, data_dir), topics, outputs, f"{work}/checkpoint", send_time)
+    actions = table_path(data_dir, "shopper_actions")
+    System(spark, actions, topics, outputs, f"{work}/checkpoint", send_time).run()
     windows = to_counts(outputs.collection.read()).selectExpr(
         "'window' AS kind", "window_start", "action_type AS label", "event_count"
     )
     return windows.union(outputs.counters.read().selectExpr("'topic'", "NULL", "topic", "total"))
 
 
+def live_system_across_restart(
+    spark: SparkSession,
+    data_dir: str,
+    second_wave: datetime = SECOND_WAVE,
+    third_wave: datetime = THIRD_WAVE,
+    send_time: datetime = SEND_TIME,
+) -> DataFrame:
+    """Let the actions reach the live system in three waves, and restart all of it before the last.
+
+    This rehearses a deployment: the publisher follows the arriving files while the consumers run.
+    Returns the closed windows of the `collection` and of the `metrics` feed, each with the wave
+    that closed it, and the topic `counters` as their page showed them after every wave.
+    """
+    work, acted = work_folder(spark, "system"), F.col("acted_at")
+    wave = F.when(acted < F.lit(second_wave), 1).when(acted < F.lit(third_wave), 2).otherwise(3)
+    replay = Replay(read_actions(spark, data_dir), wave, f"{work}/actions")
+
+    def deployed() -> System:
+        collection = FolderCollection(spark, f"{work}/collection", shape="spark")
+        outputs = Outputs(spark, f"{work}/output", collection, MetricFeed(spark, f"{work}/metrics"))
+        topics, progress = FolderTopics(spark, f"{work}/topics"), f"{work}/checkpoint"
+        return System(spark, replay.source.path, topics, outputs, progress, send_time, 0)
+
+    parts, last_batches = [], []
+    for waves in ([1, 2], [3]):
+        system = deployed()
+        with system.started() as queries:
+            for wave_no in waves:
+                replay.release(wave_no)
+                for query in queries:
+                    query.processAllAvailable()
+                last_batches.append(system.consumer("counts").last_batch())
+                page = materialize(system.outputs.counters.read())
+                parts.append(page.selectExpr("'counters'", str(wave_no), "NULL", "topic", "total"))
+
+    closing_wave = 1 + sum((F.col("batch_id") > last).cast("int") for last in last_batches)
+    stored = to_counts(system.outputs.collection.read(), writing_batch().alias("batch_id"))
+    sinks = {"collection": stored, "metrics": system.outputs.metrics.read()}
+    for name, counts in sinks.items():
+        parts.append(
+            counts.select(F.lit(name), closing_wave, "window_start", "action_type", "event_count")
+        )
+    rows = reduce(DataFrame.union, parts)
+    return rows.toDF("sink", "wave_no", "window_start", "label", "event_count")
+
+
 def normalize_payloads(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
@@ -57,7 +114,7 @@ def normalize_payloads(
     Messages keep their positions, repeated rows are published once, and no field changes.
     """
     topics = FolderTopics(spark, work_dir or work_folder(spark, "topics"))
-    topics.publish(each_once(subscribed(read_messages(spark, data_dir)), normalize))
+    topics.publish_new(each_once(subscribed(read_messages(spark, data_dir)), normalize))
     return payload_contents(topics.read(), *POSITION)
 
 

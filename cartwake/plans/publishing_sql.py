@@ -27,6 +27,24 @@ WHERE window_start + INTERVAL 2 MINUTE <= (SELECT max(shopping_timestamp) FROM c
 GROUP BY ALL
 UNION ALL SELECT 'topic', NULL, topic, count(*) FROM consumed GROUP BY topic"""
 
+OUTPUTS_BY_WAVE = f"""{_STAMPED},
+consumed AS (
+    SELECT *, CASE WHEN shopping_timestamp < '2025-11-01 12:00:00' THEN 1
+        WHEN shopping_timestamp < '2025-11-02 18:24:30' THEN 2 ELSE 3 END AS wave
+    FROM stamped WHERE topic IN {TOPIC_LIST}
+), so_far AS (SELECT *, unnest(range(wave, 4))::INT AS wave_no FROM consumed
+), reached AS (SELECT wave_no, max(shopping_timestamp) AS latest FROM so_far GROUP BY ALL
+), minutes AS (
+    SELECT date_trunc('minute', shopping_timestamp) AS window_start, action_type AS label,
+        count(*) AS event_count
+    FROM consumed GROUP BY ALL
+), closed AS (
+    SELECT min(wave_no) AS wave_no, minutes.*
+    FROM minutes JOIN reached ON window_start + INTERVAL 2 MINUTE <= latest GROUP BY ALL
+)
+SELECT unnest(['collection', 'metrics']) AS sink, * FROM closed
+UNION ALL SELECT 'counters', wave_no, NULL, topic, count(*) FROM so_far GROUP BY wave_no, topic"""
+
 NORMALIZED_PAYLOADS = f"""{EVENTS}
 SELECT topic, msg_partition, msg_offset, {_CONTENTS}
 FROM once WHERE shopping_timestamp IS NOT NULL"""

@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwake.model import POSITION
-from cartwake.operators import quality
+from cartwake.model import EVENT_TIME, POSITION, TEXT_FIELDS
+from cartwake.operators import quality, recovery
+from cartwake.operators.codec import decode
 from cartwake.sinks.deliveries import Deliveries
+from cartwake.sinks.topics import FolderTopics
 from cartwake.sources.tables import read_messages
-from cartwake.storage import work_folder, write_by
+from cartwake.storage import materialize, work_folder, write_by
 
 
 def validate_and_quarantine_messages(
@@ -24,6 +26,33 @@ def validate_and_quarantine_messages(
     return output.read(judged.schema.toDDL()).select(*POSITION, "verdict", "destination")
 
 
+def recover_rejected_messages(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Repair the rejected messages that still hold events, and publish those as valid ones.
+
+    Bytes that are not UTF-8 are read as Latin-1, a payload that was encoded twice is unwrapped, and
+    an array is split into its items. Keys, topics and actions may have any case, the last two also
+    stray spaces, and the arrival time stands in for a missing or unreadable one. A message that
+    yields nothing stays in quarantine, unchanged. A later run in the same `work_dir` adds only what
+    is new. Returns the published events with their sources.
+    """
+    work = work_dir or work_folder(spark, "recovery")
+    rejects = materialize(recovery.rejected(read_messages(spark, data_dir)))
+    events = materialize(recovery.recovered(rejects))
+    topics = FolderTopics(spark, f"{work}/topics")
+    topics.publish_new(events, recovery.SOURCE)
+
+    quarantine = Deliveries(spark, f"{work}/quarantine")
+    repaired = events.select(*recovery.SOURCE).toDF(*POSITION)
+    hopeless = rejects.join(repaired, list(POSITION), "left_anti")
+    quarantine.append(quarantine.undelivered(hopeless, POSITION), quarantine.next_number())
+
+    origin = "source_topic", "msg_partition", "source_offset AS msg_offset", "item_no"
+    published = decode(topics.read(events.schema.toDDL()))
+    return published.selectExpr(*origin, "topic", EVENT_TIME, "time_filled", *TEXT_FIELDS)
+
+
 def strict_read_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find in each partition the first message that halts a strict reader, and what it blocks.
 

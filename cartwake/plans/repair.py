@@ -1,11 +1,17 @@
-"""Checking and repairing a result collection that an earlier deployment left behind."""
+"""Checking, repairing and tidying what earlier runs left behind."""
+
+from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cartwake.model import COUNT_SCHEMA
+from cartwake.functions.times import HOUR, SECOND, parse_iso, period_no
+from cartwake.model import COUNT_SCHEMA, MESSAGE_SCHEMA, POSITION
 from cartwake.operators import documents
-from cartwake.sinks.deliveries import Deliveries
+from cartwake.sinks.deliveries import MERGED, Deliveries
 from cartwake.sinks.keyed import KeyedTable
+from cartwake.sources.replay import Replay
 from cartwake.sources.tables import read_messages, read_table
 from cartwake.storage import materialize, work_folder
 
@@ -51,3 +57,37 @@ def backfill_counts_merge(
     before = collection.read()
     collection.upsert(recounted, collection.next_version())
     return documents.merge_report(collection.read(), before, recounted)
+
+
+def merge_small_deliveries(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Store the log hour by hour, as a live job would, and merge each finished day into one.
+
+    Every UTC day but the latest is finished. Afterwards the earliest hour is delivered again, which
+    adds nothing although its folder is gone. Returns every stored row with digests of its bytes,
+    and the `grain` and start of the delivery that now holds it.
+    """
+    messages, hour_no = read_messages(spark, data_dir), period_no("msg_timestamp", HOUR)
+    store = Deliveries(spark, work_dir or work_folder(spark, "store"))
+    replay = Replay(messages, hour_no, work_folder(spark, "hours"))
+    starts = {hour: datetime.fromtimestamp(hour * HOUR // SECOND, UTC) for hour in replay.waiting()}
+    names = {hour: f"{start.date()}T{start:%H}" for hour, start in starts.items()}
+    for hour, name in names.items():
+        store.commit(name, partial(replay.hand_over, hour))
+    store.merge_finished_days(MESSAGE_SCHEMA, lambda name: date.fromisoformat(name[:10]))
+    for hour in sorted(names)[:1]:
+        store.commit(names[hour], messages.where(hour_no == hour).write.parquet)
+
+    name = F.col("delivery")
+    is_merged = name.startswith(MERGED)
+    midnight = F.concat(F.substring(name, len(MERGED) + 1, 10), F.lit("T00"))
+    start = F.concat(F.when(is_merged, midnight).otherwise(name), F.lit(":00:00Z"))
+    return store.read(MESSAGE_SCHEMA).select(
+        F.when(is_merged, "day").otherwise("hour").alias("grain"),
+        parse_iso(start).alias("period_start"),
+        *POSITION,
+        "msg_timestamp",
+        F.lower(F.hex("msg_key")).alias("key_hex"),
+        F.sha2("msg_value", 256).alias("value_sha256"),
+    )

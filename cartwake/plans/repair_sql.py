@@ -51,3 +51,14 @@ SELECT window_start, action_type, coalesce(recount, latest_count) AS event_count
         ELSE 'unchanged'
     END AS outcome
 FROM both_sides"""
+
+ROWS_BY_DELIVERY = """
+WITH stored AS (
+    SELECT * REPLACE (make_timestamp(epoch_us(msg_timestamp)) AS msg_timestamp) FROM topic_messages
+), placed AS (
+    SELECT *, if(msg_timestamp::DATE < max(msg_timestamp::DATE) OVER (), 'day', 'hour') AS grain
+    FROM stored
+)
+SELECT grain, date_trunc(grain, msg_timestamp) AS period_start, topic, msg_partition, msg_offset,
+    msg_timestamp, lower(hex(msg_key)) AS key_hex, sha256(msg_value) AS value_sha256
+FROM placed"""

@@ -4,28 +4,43 @@ from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cartwake.model import DOCUMENT_SCHEMA
 from cartwake.operators.documents import to_documents
 from cartwake.sinks.deliveries import Deliveries
 
 
+# The names under which a collection can store the fields of a document.
+DOCUMENT_SHAPES = {
+    "standard": DOCUMENT_SCHEMA,
+    "spark": (
+        "doc_id string, window struct<start: timestamp, end: timestamp>, "
+        "action_type string, count bigint"
+    ),
+}
+
+
 class CountSink(Protocol):
     def append(self, counts: DataFrame, batch_id: int) -> None:
         """Store a batch of window counts. The same batch again must change nothing."""
 
 
 class FolderCollection:
-    """The collection as Parquet files, one delivery per batch."""
+    """The collection as Parquet files: one delivery per batch, and one per finished day."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._deliveries = Deliveries(spark, path)
+    def __init__(self, spark: SparkSession, path: str, shape: str = "standard"):
+        self._deliveries = Deliveries(spark, path, merge_daily=True)
+        self._shape = shape
 
     def append(self, counts: DataFrame, batch_id: int) -> None:
-        self._deliveries.append(to_documents(counts, batch_id), batch_id)
+        self._deliveries.append(_in_shape(to_documents(counts, batch_id), self._shape), batch_id)
 
     def read(self) -> DataFrame:
-        return self._deliveries.read(DOCUMENT_SCHEMA).drop("delivery")
+        """The documents in the standard shape, however they are stored."""
+        stored = self._deliveries.read(DOCUMENT_SHAPES[self._shape])
+        return _in_shape(stored.drop("delivery"), "standard")
 
 
 @dataclass(frozen=True)
@@ -35,11 +50,12 @@ class DocumentStore:
     uri: str = field(repr=False)
     database: str
     collection: str
+    shape: str = "standard"
     connector: str = "mongodb"
 
     def append(self, counts: DataFrame, batch_id: int) -> None:
         (
-            to_documents(counts, batch_id)
+            _in_shape(to_documents(counts, batch_id), self.shape)
             .withColumnRenamed("doc_id", "_id")
             .write.format(self.connector)
             .option("connection.uri", self.uri)
@@ -47,3 +63,8 @@ class DocumentStore:
             .mode("append")
             .save()
         )
+
+
+def _in_shape(documents: DataFrame, shape: str) -> DataFrame:
+    renamed = F.struct("*").cast(StructType.fromDDL(DOCUMENT_SHAPES[shape]))
+    return documents.select(renamed.alias("document")).select("document.*")

@@ -1,13 +1,21 @@
 """A folder that grows by whole, named deliveries."""
 
+import json
+import math
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Sequence
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwake.storage import SPLITTABLE, Files
 
+MERGED = "merged-"
+
 _PREFIX = "delivery="
+_MANIFEST = "_replaces"
+_MERGED_FILE_BYTES = 256 * 2**20
 
 
 class Deliveries:
@@ -16,25 +24,39 @@ class Deliveries:
     Readers therefore see all of a delivery or none of it, and one that is repeated under the same
     name, like a replayed micro-batch, adds nothing. As with a streaming checkpoint, the file
     system must rename folders atomically, and the folder belongs to one job.
+
+    A merged delivery lists the names that it replaces. The one rename that shows it also hides
+    them from `read`, and they still count as delivered. With `merge_daily`, the first `append` of a
+    UTC day merges what this object has delivered on the days before.
     """
 
-    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        file_format: str = "parquet",
+        merge_daily: bool = False,
+    ):
         self.spark = spark
         self.path = path
         self._format = file_format
+        self._merge_daily = merge_daily
         self._files = Files(spark)
-        self._made_here: set[str] = set()
+        self._made_here: dict[str, date] = {}
+        self._merges: set[str] = set()
+        self._replaced: set[str] = set()
         self._files.make_folder(path)
+        self._note_merges()
 
     def path_of(self, name: int | str) -> str:
         return f"{self.path}/{_PREFIX}{name}"
 
     def has(self, name: int | str) -> bool:
-        return self._files.exists(self.path_of(name))
+        return str(name) in self._replaced or self._files.exists(self.path_of(name))
 
     def names(self) -> list[str]:
-        entries = self._files.names(self.path)
-        return [entry.removeprefix(_PREFIX) for entry in entries if entry.startswith(_PREFIX)]
+        """The deliveries that no merged one has replaced."""
+        return [name for name in self._note_merges() if name not in self._replaced]
 
     def commit(self, name: int | str, write: Callable[[str], None]) -> bool:
         """Have `write` fill a new folder and publish that; false if `name` is already there."""
@@ -46,7 +68,7 @@ class Deliveries:
             self._files.move(draft, self.path_of(name))
         finally:
             self._files.remove(draft)
-        self._made_here.add(str(name))
+        self._made_here[str(name)] = today()
         return True
 
     def append(self, rows: DataFrame, name: int | str) -> None:
@@ -56,10 +78,22 @@ class Deliveries:
         """
         if not self.commit(name, rows.write.format(self._format).options(**SPLITTABLE).save):
             rows.write.format("noop").mode("append").save()
+        elif self._merge_daily and min(self._made_here.values()) < self._made_here[str(name)]:
+            self.merge_finished_days(rows.schema.toDDL(), self._made_here.get)
+
+    def merge_finished_days(self, schema: str, day_of: Callable[[str], date | None]) -> None:
+        """Merge the unmerged deliveries of each day but the latest; those without a day stay."""
+        by_day = defaultdict(list)
+        for name in self.names():
+            if not name.startswith(MERGED) and (day := day_of(name)):
+                by_day[day].append(name)
+        for day in sorted(by_day)[:-1]:
+            self._merge(schema, by_day[day], f"{MERGED}{day}-from-{by_day[day][0]}")
 
     def next_number(self) -> int:
         """One more than the greatest number among the names, for runs that are not batches."""
-        return max((int(name) for name in self.names() if name.isdigit()), default=-1) + 1
+        names = [*self.names(), *self._replaced]
+        return max((int(name) for name in names if name.isdigit()), default=-1) + 1
 
     def undelivered(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The `rows` whose `key` is in no delivery so far, so that a rerun adds only new input."""
@@ -71,12 +105,45 @@ class Deliveries:
 
     def read(self, schema: str, *names: int | str) -> DataFrame:
         """The rows of the named deliveries, or of all, with the name in the column `delivery`."""
-        reader = self.spark.read.format(self._format).schema(f"{schema}, delivery string")
-        paths = [self.path_of(name) for name in names] or [self.path]
-        return reader.option("basePath", self.path).load(paths)
+        schema = f"{schema}, delivery string"
+        paths = [self.path_of(name) for name in names or self.names()]
+        if not paths:
+            return self.spark.createDataFrame([], schema).limit(0)
+        reader = self.spark.read.format(self._format).schema(schema)
+        return reader.options(basePath=self.path, lineSep="\n").load(paths)
 
     def retire_before(self, number: int) -> None:
         """Remove the lower-numbered deliveries that this object wrote; all others stay."""
-        for name in [name for name in self._made_here if int(name) < number]:
-            self._files.remove(self.path_of(name))
-            self._made_here.remove(name)
+        self._remove_own([name for name in self._made_here if int(name) < number])
+
+    def _merge(self, schema: str, names: list[str], merged: str) -> None:
+        def write(folder: str) -> None:
+            size = sum(self._files.size(self.path_of(name)) for name in names)
+            rows = self.read(schema, *names).drop("delivery")
+            few_files = rows.coalesce(max(1, math.ceil(size / _MERGED_FILE_BYTES)))
+            few_files.write.format(self._format).options(**SPLITTABLE).save(folder)
+            self._files.write_text(f"{folder}/{_MANIFEST}", json.dumps(names))
+
+        self.commit(merged, write)
+        self._made_here.pop(merged, None)
+        self._note_merges()
+        self._remove_own([name for name in names if name in self._replaced])
+
+    def _remove_own(self, names: list[str]) -> None:
+        for name in names:
+            if self._made_here.pop(name, None):
+                self._files.remove(self.path_of(name))
+
+    def _note_merges(self) -> list[str]:
+        """Learn what new merged deliveries replace, and return all the names in the folder."""
+        entries = self._files.names(self.path)
+        names = [entry.removeprefix(_PREFIX) for entry in entries if entry.startswith(_PREFIX)]
+        for name in {name for name in names if name.startswith(MERGED)} - self._merges:
+            manifest = self._files.read_text(f"{self.path_of(name)}/{_MANIFEST}")
+            self._replaced.update(json.loads(manifest))
+            self._merges.add(name)
+        return names
+
+
+def today() -> date:
+    return datetime.now(UTC).date()

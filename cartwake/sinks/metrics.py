@@ -1,9 +1,19 @@
 """Outputs for monitoring: a feed of JSON records, and text pages for a scraper."""
 
-from pyspark.sql import DataFrame, SparkSession
+import posixpath
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwake.functions.exposition import PAGE_HEADER, is_sample, sample_label
+from cartwake.functions.exposition import (
+    PAGE_HEADER,
+    is_sample,
+    sample_label,
+    sample_line,
+    sample_metric,
+    whole_number,
+)
 from cartwake.model import COUNT_SCHEMA
 from cartwake.session import shuffle_partitions
 from cartwake.sinks.deliveries import Deliveries
@@ -11,6 +21,13 @@ from cartwake.storage import Files
 
 _RECORD_FORMAT = {"ignoreNullFields": "false", "timeZone": "UTC"}
 
+# The metrics of an action, with their type and help text.
+_ACTION_METRICS = {
+    "action_events_total": ("counter", "Shop events in closed minutes per action"),
+    "action_last_window_end_seconds": ("gauge", "End of an action's latest closed minute"),
+    "action_last_window_events": ("gauge", "Shop events in an action's latest closed minute"),
+}
+
 
 class MetricFeed:
     """Window counts as JSON lines, one record per row and one delivery per batch."""
@@ -22,8 +39,19 @@ class MetricFeed:
         self._deliveries.append(counts.select(F.to_json(F.struct("*"), _RECORD_FORMAT)), batch_id)
 
     def read(self) -> DataFrame:
-        record = F.from_json("value", COUNT_SCHEMA, _RECORD_FORMAT).alias("record")
-        return self._deliveries.read("value string").select(record).select("record.*")
+        """The records, each with the `batch_id` that delivered it."""
+        batch_id = F.col("delivery").cast("bigint").alias("batch_id")
+        return _parsed_records(self._deliveries.read("value string"), batch_id)
+
+    def follow(self) -> DataFrame:
+        """The records as a stream."""
+        reader = self._deliveries.spark.readStream.option("recursiveFileLookup", True)
+        return _parsed_records(reader.text(self._deliveries.path))
+
+
+def _parsed_records(lines: DataFrame, *keep: Column) -> DataFrame:
+    record = F.from_json("value", COUNT_SCHEMA, _RECORD_FORMAT)
+    return lines.withColumn("record", record).select("record.*", *keep)
 
 
 class CounterPage:
@@ -49,16 +77,60 @@ class CounterPage:
             .where(is_sample(line))
             .select(
                 sample_label(line, "topic").alias("topic"),
-                F.regexp_extract(line, r" (\d+)\.0\z", 1).cast("bigint").alias("total"),
+                whole_number(line).alias("total"),
                 line.alias("line"),
             )
         )
 
 
-def write_exporter_pages(counters: DataFrame, path: str) -> None:
-    """Write each exporter's lines, under the header, as one file in `path`/exporter=NAME."""
+class ActionPage:
+    """One text file with each action's metrics. Actions are free text, so a task writes it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+        self._files = Files(spark)
+        if not self._files.exists(path):
+            self._files.write_text(path, "".join(f"{_header(name)}\n" for name in _ACTION_METRICS))
+
+    def replace(self, figures: DataFrame) -> None:
+        """Show rows of a label, its total, and its latest minute's end in seconds and count."""
+        label, *numbers = map(F.col, figures.columns)
+        lines = [sample_line(name, "action", label, x) for name, x in zip(_ACTION_METRICS, numbers)]
+        headers = self.spark.tvf.posexplode(F.lit(list(map(_header, _ACTION_METRICS))))
+        page = headers.union(figures.select(F.posexplode(F.array(*lines)))).toDF("metric", "line")
+        draft = posixpath.join(posixpath.dirname(self.path), f"_draft-{uuid.uuid4().hex}")
+        try:
+            page.repartition(1).sortWithinPartitions(page.columns).select("line").write.text(draft)
+            (part,) = (name for name in self._files.names(draft) if name.startswith("part-"))
+            self._files.replace(f"{draft}/{part}", self.path)
+        finally:
+            self._files.remove(draft)
+
+    def read(self) -> DataFrame:
+        line = F.col("value")
+        total, end, count = (
+            F.max(F.when(sample_metric(line) == name, whole_number(line)))
+            for name in _ACTION_METRICS
+        )
+        return (
+            self.spark.read.text(self.path, lineSep="\n")
+            .where(is_sample(line))
+            .groupBy(sample_label(line, "action"))
+            .agg(total, F.timestamp_seconds(end), count)
+            .toDF("action_label", "total", "last_window_end", "last_count")
+        )
+
+
+def _header(metric: str) -> str:
+    kind, meaning = _ACTION_METRICS[metric]
+    return f"# HELP {metric} {meaning}\n# TYPE {metric} {kind}"
+
+
+def write_exporter_pages(exporters: DataFrame, counters: DataFrame, path: str) -> None:
+    """Write a file in `path`/exporter=NAME for each exporter: the header, and its lines if any."""
     header = F.posexplode(F.lit(list(PAGE_HEADER))).alias("section", "line")
-    headers = counters.select("exporter").distinct().select("exporter", header)
+    headers = exporters.select("exporter").distinct().select("exporter", header)
     samples = counters.select("exporter", F.lit(len(PAGE_HEADER)).alias("section"), "line")
     (
         headers.unionByName(samples)

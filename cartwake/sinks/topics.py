@@ -1,6 +1,6 @@
 """Publishing messages, each to the topic that its row names."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
 
@@ -54,16 +54,18 @@ class FolderTopics:
         self._deliveries = Deliveries(spark, path)
 
     def publish(self, messages: DataFrame, delivery: str | None = None) -> None:
-        """Publish the named `delivery`, or without a name the messages not published before."""
-        if delivery is None:
-            messages = self._deliveries.undelivered(messages, POSITION)
-            delivery = str(self._deliveries.next_number())
+        """Publish all `messages`, unless a `delivery` of that name has been published."""
+        delivery = delivery or str(self._deliveries.next_number())
         # The topic also stays in the rows, because not every text can be a folder name.
         topic = F.col("topic")
         is_plain = topic.isin(*TOPICS) | topic.rlike(r"^[\w.-]{1,200}\z")
         routed = messages.withColumn("route", F.when(is_plain, topic).otherwise("(other)"))
         self._deliveries.commit(delivery, lambda folder: write_by(routed, "route", folder))
 
+    def publish_new(self, messages: DataFrame, key: Sequence[str] = POSITION) -> None:
+        """Publish the messages that are not here yet; for input in which `key` names each."""
+        self.publish(self._deliveries.undelivered(messages, key))
+
     def source(self) -> FileLog:
         return FileLog(self._deliveries.path)
 

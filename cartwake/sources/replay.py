@@ -12,7 +12,7 @@ from cartwake.storage import SPLITTABLE, Files, write_by
 
 
 class Replay:
-    """Splits messages into numbered waves, and shows `source` one more wave at each release.
+    """Splits rows into numbered waves, and shows `source` one more wave at each release.
 
     The log is written once, without a shuffle; a release only moves a folder. A replay that is
     opened again on the same folder carries on where it was.
@@ -32,9 +32,12 @@ class Replay:
 
     def release(self, wave_no: int) -> None:
         """Let a wave arrive, unless it is empty or has arrived already."""
-        waiting = f"{self._waiting}/wave={wave_no}"
-        if self._files.exists(waiting):
-            self._files.move(waiting, f"{self.source.path}/wave={wave_no}")
+        if wave_no in self.waiting():
+            self.hand_over(wave_no, f"{self.source.path}/wave={wave_no}")
+
+    def hand_over(self, wave_no: int, folder: str) -> None:
+        """Move a waiting wave's files to a new `folder`."""
+        self._files.move(f"{self._waiting}/wave={wave_no}", folder)
 
     def release_next(self) -> None:
         for wave_no in self.waiting()[:1]:

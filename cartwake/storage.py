@@ -104,6 +104,11 @@ class Files:
         system, location = self._locate(path)
         return system.isFile(location)
 
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files below a folder."""
+        system, location = self._locate(path)
+        return system.getContentSummary(location).getLength()
+
     def names(self, folder: str) -> list[str]:
         """The names in `folder`; none if it does not exist."""
         system, location = self._locate(folder)
@@ -142,9 +147,14 @@ class Files:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
+        self.replace(draft.toString(), path)
+
+    def replace(self, source: str, target: str) -> None:
+        """Rename a file over `target` in one step."""
+        system, location = self._locate(target)
         hadoop = self._jvm.org.apache.hadoop.fs
         replace = hadoop.Options.Rename.OVERWRITE
         options = self._jvm.java.lang.reflect.Array.newInstance(replace.getClass(), 1)
         options[0] = replace
         context = hadoop.FileContext.getFileContext(system.getUri(), self._configuration)
-        context.rename(draft, location, options)
+        context.rename(self._path(source), location, options)

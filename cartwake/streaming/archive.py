@@ -1,18 +1,17 @@
 """Keeping the stream: an archive with every message once, and a feed with every event once."""
 
-from dataclasses import replace
-
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartwake.functions.text import visitor_of
-from cartwake.functions.times import utc_date
-from cartwake.model import EVENT_FIELDS, EVENT_TIME, POSITION, TEXT_FIELDS
-from cartwake.operators.codec import decode
-from cartwake.operators.positions import each_once
+from cartwake.functions.times import floor_divide, utc_date
+from cartwake.model import EVENT_FIELDS, EVENT_TIME, PARTITION, POSITION, TEXT_FIELDS
+from cartwake.operators.codec import decode, timed_events
+from cartwake.operators.positions import without_floods
 from cartwake.sinks.deliveries import Deliveries
-from cartwake.storage import Files, scratch_space
+from cartwake.storage import Files
 from cartwake.streaming.consumer import LARGE_STATE, Consumer
 
 _FIELD_SCHEMA = (
@@ -26,8 +25,14 @@ ARCHIVE_SCHEMA = (
 
 REMEMBER_SECONDS = 3 * 24 * 3600
 
-# Counting the rows in the state costs a lookup before every write.
-_UNCOUNTED_STATE = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false"}
+_OFFSETS_PER_FILE = 2**18
+
+_LEAN_STATE = {
+    # Counting the rows in the state costs a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # No output waits for the watermark, so forgetting can wait for the next batch.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
 
 # The name that Spark gives the folder of a null partition value.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
@@ -53,15 +58,13 @@ class Archive:
     def append(self, messages: DataFrame) -> None:
         names = self._files.names(self.path)
         stored_dates = {name for name in names if name.startswith("event_date=")}
+        events = archived_form(without_floods(messages))
         if not stored_dates:
-            # The first batch is the whole backlog, which is cheaper to read again than to shuffle.
-            with scratch_space(self.spark):
-                self._write(each_once(messages, _archived_form))
+            self._write(events, stored=events.limit(0))
             return
-        events = _archived_form(messages).persist()
+        events.persist()
         try:
-            overlap = self._overlapping(events, stored_dates)
-            self._write(events.distinct().join(overlap, list(POSITION), "left_anti"))
+            self._write(events, stored=self._overlapping(events, stored_dates))
         finally:
             events.unpersist()
 
@@ -81,13 +84,31 @@ class Archive:
         span = F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last))
         return self.read(*folders).where(F.col("msg_timestamp").between(*span))
 
-    def _write(self, events: DataFrame) -> None:
-        # Rebalancing gives each folder few files, and still splits a large one over many tasks.
-        writer = events.hint("rebalance", "event_date", "topic").write
-        writer.partitionBy("event_date", "topic").mode("append").parquet(self.path)
+    def _write(self, events: DataFrame, stored: DataFrame) -> None:
+        writer = in_file_order(events, stored).write.partitionBy("event_date", "topic")
+        writer.parquet(self.path, mode="append")
+
+
+def in_file_order(events: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each event once, unless it is `stored`.
+
+    One shuffle gathers the rows of a file, a range of offsets in a folder. It thereby also puts
+    each message next to its copies, and behind the position of a stored one.
+    """
+    positions = stored.select("event_date", *POSITION, F.lit(True).alias("is_stored"))
+    file = ["event_date", *PARTITION, "range"]
+    copies = Window.partitionBy(*file, "msg_offset").orderBy(F.desc("is_stored"))
+    return (
+        events.unionByName(positions, allowMissingColumns=True)
+        .withColumn("range", floor_divide("msg_offset", _OFFSETS_PER_FILE))
+        .repartition(*file)
+        .withColumn("copy", F.row_number().over(copies))
+        .where("copy = 1 AND is_stored IS NULL")
+        .select(events.columns)
+    )
 
 
-def _archived_form(messages: DataFrame) -> DataFrame:
+def archived_form(messages: DataFrame) -> DataFrame:
     event_date = utc_date(EVENT_TIME).alias("event_date")
     return decode(messages).select(*POSITION, "msg_key", "msg_timestamp", *EVENT_FIELDS, event_date)
 
@@ -103,20 +124,27 @@ def start_distinct_events(
 ) -> StreamingQuery:
     """Pass on each event the first time it is seen, however it is spelled or where it lies.
 
-    An event is remembered until event time has moved `remember_seconds` past it. One that arrives
-    later still cannot be told from a copy, and is dropped.
-
-    This is an aggregation because `dropDuplicates` on a stream would send all copies of an event
-    to one task, where an aggregation merges them before the shuffle. The current timestamp is
-    fixed per batch, also in a replay, so an event is new when only one such stamp has reached it.
+    An event's SHA-256 digest is remembered for at least `remember_seconds` from its first sighting.
+    That goes by the job's own clock, so no visitor's clock and no lagging partition can make an
+    event late: whatever is not remembered is passed on.
     """
-    events = replace(consumer, delay_seconds=remember_seconds).events(*TEXT_FIELDS)
+
+    def merge_neighbours(batches):
+        for batch in batches:
+            digests = batch["digest"]
+            yield batch.take(pc.index_in(digests.unique(), value_set=digests))
+
+    timed = timed_events(consumer.messages(), *TEXT_FIELDS)
+    content = F.struct("topic", "visitor", F.unix_micros(EVENT_TIME).alias("at"), *TEXT_FIELDS)
+    events = timed.select("topic", visitor_of().alias("visitor"), *EVENT_FIELDS)
+    events = events.withColumn("digest", F.unhex(F.sha2(F.to_json(content), 256)))
     first_sightings = (
-        events.withColumn("stamp", F.current_timestamp())
-        .groupBy("topic", visitor_of().alias("visitor"), *EVENT_FIELDS)
-        .agg((F.min("stamp") == F.max("stamp")).alias("is_new"))
-        .where(F.col("is_new"))
-        .drop("is_new")
+        # Spark merges nothing before this shuffle, and would send a flood of copies to one task.
+        events.mapInArrow(merge_neighbours, events.schema)
+        .withColumn("seen_at", F.current_timestamp())
+        .withWatermark("seen_at", f"{remember_seconds} seconds")
+        .dropDuplicatesWithinWatermark(["digest"])
+        .drop("digest", "seen_at")
     )
-    writer = first_sightings.writeStream.outputMode("update").foreachBatch(sink.append)
-    return consumer.launch(writer, {**LARGE_STATE, **_UNCOUNTED_STATE})
+    writer = first_sightings.writeStream.foreachBatch(sink.append)
+    return consumer.launch(writer, {**LARGE_STATE, **_LEAN_STATE})

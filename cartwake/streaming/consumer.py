@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from cartwake.model import EVENT_TIME, TOPICS
+from cartwake.model import TOPICS, WINDOW_TIME
 from cartwake.operators.codec import timed_events
 from cartwake.session import default_settings
 from cartwake.sources.messages import START_POSITIONS, MessageSource
@@ -59,7 +59,7 @@ class Consumer:
     def events(self, *fields: str) -> DataFrame:
         """The events that have a time, with `fields` decoded, under the watermark."""
         events = timed_events(self.messages(), *fields)
-        return events.withWatermark(EVENT_TIME, f"{self.delay_seconds} seconds")
+        return events.withWatermark(WINDOW_TIME, f"{self.delay_seconds} seconds")
 
     def launch(
         self,

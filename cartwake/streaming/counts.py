@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from cartwake.functions.times import window_bounds
 from cartwake.model import COUNT_SCHEMA
 from cartwake.operators.codec import timed_events
 from cartwake.operators.counters import topic_counters
@@ -19,7 +20,7 @@ from cartwake.sinks.deliveries import Deliveries
 from cartwake.sinks.keyed import KeyedTable
 from cartwake.sinks.metrics import CounterPage
 from cartwake.storage import Files
-from cartwake.streaming.consumer import Consumer, wait_for
+from cartwake.streaming.consumer import LARGE_STATE, Consumer, wait_for
 
 log = logging.getLogger(__name__)
 
@@ -89,8 +90,7 @@ def drain_action_counts(
     if batch_id:
         state = consumer.spark.read.format("statestore").load(consumer.checkpoint)
         open_windows = state.select(
-            F.col("key.window.start").alias("window_start"),
-            F.col("key.window.end").alias("window_end"),
+            *window_bounds("key.window"),
             "key.action_type",
             F.col("value.count").alias("event_count"),
         )
@@ -110,10 +110,12 @@ def live_count_table(spark: SparkSession, path: str) -> KeyedTable:
 def start_live_counts(consumer: Consumer, table: KeyedTable) -> StreamingQuery:
     """Upsert each window's count whenever it changes.
 
-    There is no watermark, so no event is too late; the state is one row per minute and action.
+    There is no watermark, so no event is too late. The state, one row per minute and action, never
+    expires, and actions are free text; so it is kept off the heap.
     """
     counts = action_counts(timed_events(consumer.messages(), "action_type"))
-    return _launch(consumer, counts.writeStream.outputMode("update").foreachBatch(table.upsert))
+    writer = counts.writeStream.outputMode("update").foreachBatch(table.upsert)
+    return consumer.launch(writer, LARGE_STATE)
 
 
 def start_sliding_rates(consumer: Consumer, sink: Deliveries) -> StreamingQuery:

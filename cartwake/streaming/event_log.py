@@ -23,16 +23,20 @@ class EventLog:
     """
 
     def __init__(self, spark: SparkSession, path: str, show: int = 0):
-        self._records = Deliveries(spark, f"{path}/records")
-        self._text = Deliveries(spark, f"{path}/text", "text")
+        self._records = Deliveries(spark, f"{path}/records", merge_daily=True)
+        self._text = Deliveries(spark, f"{path}/text", "text", merge_daily=True)
         self._show = show
 
     def append(self, records: DataFrame, batch_id: int) -> None:
         self._records.append(records, batch_id)
         entries = self.entries(batch_id).select("entry")
-        self._text.commit(batch_id, entries.write.text)
-        for (entry,) in entries.take(self._show) if self._show else ():
+        self._text.append(entries, batch_id)
+        if not self._show:
+            return
+        for (entry,) in entries.take(self._show):
             print(entry, flush=True)
+        if (more := entries.count() - self._show) > 0:
+            print(f"\n... and {more} more in {self._text.path_of(batch_id)}", flush=True)
 
     def entries(self, *batch_ids: int) -> DataFrame:
         records = self._records.read(_RECORD_SCHEMA, *batch_ids)

@@ -1,27 +1,30 @@
 """Jobs that wait to see what follows an event: a checkout after an add, a click after a search.
 
 A stream-stream join would keep each visitor's events in one task and compare them pairwise, which
-a robot with a large share of the traffic makes hopeless. These jobs instead carry the events that
-are still waiting from batch to batch as a table in the checkpoint, and settle those that fall due
-with batch operators that spread a visitor over time.
+a robot with a large share of the traffic makes hopeless. These jobs instead append the events that
+have to wait to a table in the checkpoint, by their minute. A batch reads the minutes that fall due
+and settles them with batch operators that spread a visitor over time. No event is written twice.
 """
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartwake.functions.text import visitor_of
-from cartwake.functions.times import MILLISECOND, SECOND
+from cartwake.functions.times import MILLISECOND, MINUTE, SECOND, period_no
 from cartwake.model import EVENT_TIME, POSITION
 from cartwake.operators.codec import timed_events
 from cartwake.operators.visitors import CHECKOUT_WAIT, CLICK_WAIT, abandoned_adds, click_through
 from cartwake.sinks.deliveries import Deliveries
-from cartwake.storage import materialize, scratch_space
+from cartwake.storage import Files, materialize, scratch_space
 from cartwake.streaming.consumer import Consumer
 
+_BEFORE_ALL_EVENTS = -(2**62)
+
 
 @dataclass(frozen=True)
 class FollowUp:
@@ -42,29 +45,23 @@ class FollowUp:
 
         An event that arrives when its wait is already over is late and dropped.
         """
-        state = Deliveries(consumer.spark, f"{consumer.checkpoint}/waiting")
-
-        def is_over(events: DataFrame) -> Column:
-            """Whether an event's wait ends before the watermark that `events` set."""
-            (latest,) = events.agg(F.max(F.unix_millis(EVENT_TIME))).first()
-            if latest is None:
-                return F.lit(False)
-            watermark = latest * MILLISECOND - consumer.delay_seconds * SECOND
-            return F.unix_micros(EVENT_TIME) + self.wait < watermark
+        waiting = _WaitingEvents(consumer.spark, f"{consumer.checkpoint}/waiting")
+        at = F.unix_micros(EVENT_TIME)
 
         def advance(batch: DataFrame, batch_id: int) -> None:
-            if batch_id:
-                earlier = state.read(batch.schema.toDDL(), batch_id - 1).drop("delivery")
-                batch = batch.where(~is_over(earlier)).union(earlier)
+            start = waiting.settled_before(batch_id)
             with scratch_space(consumer.spark):
-                known = materialize(_once_each(batch))
-                over, topic = is_over(known), F.col("topic")
-                due = known.where((topic == self.topic) & over)
-                answers = known.where(topic == self.answer_topic)
+                new = materialize(_once_each(batch.where(at >= start)))
+                (latest,) = new.agg(F.max(F.unix_millis(EVENT_TIME) * MILLISECOND)).first()
+                held_back = consumer.delay_seconds * SECOND + self.wait
+                end = start if latest is None else max(start, latest - held_back)
+
+                due = materialize(waiting.with_new(new, self.topic, start, end).distinct())
+                answers = waiting.with_new(new, self.answer_topic, start, end + self.wait)
+                answers = answers.join(due, "visitor", "left_semi").distinct()
                 sink.append(self.settle(due, answers, self.wait), batch_id)
-                state.append(known.where(~over), batch_id)
-            # The state before this batch stays until the next, in case this one is replayed.
-            state.retire_before(batch_id - 1)
+                waiting.add(new.where(F.col("topic").isNotNull() & (at >= end)))
+            waiting.finish(batch_id, start, end)
 
         return consumer.launch(self._relevant(consumer).writeStream.foreachBatch(advance))
 
@@ -80,6 +77,53 @@ class FollowUp:
         )
 
 
+class _WaitingEvents:
+    """Events in a folder per minute and topic, and the event time before which all are settled.
+
+    A replayed batch adds its events again, which is harmless, as copies count once.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._files = Files(spark)
+        self._path = path
+        self._progress = f"{path}/_settled"
+        self._found_at_start = set(self._minutes())
+
+    def settled_before(self, batch_id: int) -> int:
+        """That time, in microseconds, as it stood when a batch first began."""
+        if not batch_id:
+            return _BEFORE_ALL_EVENTS
+        return json.loads(self._files.read_text(self._progress))[str(batch_id)]
+
+    def with_new(self, new: DataFrame, topic: str, start: int, end: int) -> DataFrame:
+        """The stored and the `new` events of a topic from `start` up to `end`."""
+        minutes = [minute for minute in self._minutes() if start - MINUTE < minute * MINUTE < end]
+        if minutes:
+            reader = new.sparkSession.read.schema(new.schema).option("basePath", self._path)
+            new = new.union(reader.parquet(*map(self._folder, minutes)).select(new.columns))
+        at = F.unix_micros(EVENT_TIME)
+        return new.where((F.col("topic") == topic) & (at >= start) & (at < end))
+
+    def add(self, events: DataFrame) -> None:
+        dated = events.withColumn("minute", period_no(EVENT_TIME, MINUTE))
+        writer = dated.hint("rebalance", "minute", "topic").write.partitionBy("minute", "topic")
+        writer.parquet(self._path, mode="append")
+
+    def finish(self, batch_id: int, start: int, end: int) -> None:
+        """Note how far a batch came, and release this run's minutes that no replay can need."""
+        self._files.write_text(self._progress, json.dumps({batch_id: start, batch_id + 1: end}))
+        for minute in set(self._minutes()) - self._found_at_start:
+            if (minute + 1) * MINUTE <= start:
+                self._files.remove(self._folder(minute))
+
+    def _minutes(self) -> list[int]:
+        names = (name for name in self._files.names(self._path) if name.startswith("minute="))
+        return [int(name.removeprefix("minute=")) for name in names]
+
+    def _folder(self, minute: int) -> str:
+        return f"{self._path}/minute={minute}"
+
+
 def _once_each(events: DataFrame) -> DataFrame:
     """Merge the copies of each message, and all rows that hold only a time into the latest."""
     others = events.drop(EVENT_TIME).columns

@@ -28,5 +28,6 @@ def start_publisher(
         topics.publish(messages, f"{publisher}-{batch_id}")
 
     reader = spark.readStream.schema(TABLE_SCHEMAS["shopper_actions"])
-    messages = encode_actions(reader.parquet(stream_pattern(spark, actions_path)), send_time)
+    actions = reader.parquet(stream_pattern(spark, actions_path), recursiveFileLookup=True)
+    messages = encode_actions(actions, send_time)
     return launch(spark, messages.writeStream.foreachBatch(send), checkpoint, live)

@@ -1,58 +1,88 @@
 """The whole system: the publisher, and the three standard consumers side by side."""
 
-from dataclasses import replace
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cartwake.operators.codec import encode_actions
-from cartwake.sinks.collection import FolderCollection
-from cartwake.sinks.metrics import CounterPage
+from cartwake.sinks.collection import CountSink, FolderCollection
+from cartwake.sinks.metrics import CounterPage, MetricFeed
 from cartwake.sinks.topics import TopicSink
 from cartwake.streaming.consumer import Consumer, wait_for
 from cartwake.streaming.counts import start_action_counts, start_topic_counters
 from cartwake.streaming.event_log import EventLog, start_event_log
+from cartwake.streaming.publisher import start_publisher
 
 
 class Outputs:
-    """What the standard consumers write below one folder."""
+    """What the standard consumers write: below one folder, but for a `collection` or `metrics`."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.collection = FolderCollection(spark, f"{path}/collection")
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        collection: CountSink | None = None,
+        metrics: MetricFeed | None = None,
+    ):
+        self.collection = collection or FolderCollection(spark, f"{path}/collection")
+        self.metrics = metrics
         self.counters = CounterPage(spark, f"{path}/counters.prom")
         self.event_log = EventLog(spark, f"{path}/event-log")
 
 
-def run_consumers(consumer: Consumer, outputs: Outputs) -> None:
-    """Run window counts, topic counters and the event log, each with its own checkpoint.
+@dataclass(frozen=True)
+class System:
+    """A publisher that follows the files at `actions_path`, and the consumers of its `topics`.
 
-    All are started before any is waited for. If one fails, the others stop and its error is raised.
+    Each of the four keeps its own progress below `checkpoint`, so a restart sends, counts and logs
+    nothing twice. `every_seconds` paces the consumers of a live system.
     """
-    jobs = {
-        "counts": (start_action_counts, outputs.collection),
-        "counters": (start_topic_counters, outputs.counters),
-        "event-log": (start_event_log, outputs.event_log),
-    }
-    queries: list[StreamingQuery] = []
-    try:
-        for name, (start, sink) in jobs.items():
-            own = replace(consumer, checkpoint=f"{consumer.checkpoint}/{name}")
-            queries.append(start(own, sink))
-        wait_for(*queries)
-    finally:
-        for query in queries:
-            query.stop()
-
-
-def run_system(
-    actions: DataFrame,
-    topics: TopicSink,
-    outputs: Outputs,
-    checkpoint: str,
-    send_time: datetime | None = None,
-    live: bool = False,
-) -> None:
-    """Publish browser actions, then consume all that the topics hold; if `live`, until stopped."""
-    topics.publish(encode_actions(actions, send_time))
-    run_consumers(Consumer(actions.sparkSession, topics.source(), checkpoint, live=live), outputs)
+
+    spark: SparkSession
+    actions_path: str
+    topics: TopicSink
+    outputs: Outputs
+    checkpoint: str
+    send_time: datetime | None = None
+    every_seconds: int | None = None
+
+    def run(self, live: bool = False) -> None:
+        """Run until all that waits is done or, if `live`, until stopped.
+
+        If one part fails, the others stop and its error is raised.
+        """
+        with self.started(live) as queries:
+            wait_for(*queries)
+
+    @contextmanager
+    def started(self, live: bool = True) -> Iterator[list[StreamingQuery]]:
+        """The running parts, the publisher first. All are stopped when the block ends."""
+        outputs = self.outputs
+        consumers = {
+            "counts": (partial(start_action_counts, metrics=outputs.metrics), outputs.collection),
+            "counters": (start_topic_counters, outputs.counters),
+            "event-log": (start_event_log, outputs.event_log),
+        }
+        with ExitStack() as running:
+            queries = [self._start_publisher(live)]
+            running.callback(queries[0].stop)
+            if not live:
+                wait_for(*queries)
+            for name, (start, sink) in consumers.items():
+                queries.append(start(self.consumer(name, live), sink))
+                running.callback(queries[-1].stop)
+            yield queries
+
+    def consumer(self, name: str, live: bool = False) -> Consumer:
+        source, progress = self.topics.source(), f"{self.checkpoint}/{name}"
+        return Consumer(self.spark, source, progress, live=live, every_seconds=self.every_seconds)
+
+    def _start_publisher(self, live: bool) -> StreamingQuery:
+        progress = f"{self.checkpoint}/publisher"
+        return start_publisher(
+            self.spark, self.actions_path, self.topics, progress, live, self.send_time
+        )

@@ -8,7 +8,7 @@ from datetime import UTC, datetime, timedelta
 from cartwake.model import EVENT_FIELDS, EVENT_TIME, TEXT_FIELDS, TOPICS
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
-_ISO = r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?"
+_ISO = r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d([.,]\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?"
 
 
 def parse_object(payload: bytes | None) -> dict | None:

@@ -78,6 +78,20 @@ def test_events_go_through_a_broker_to_a_store(run, actions, connectors, tmp_pat
     assert [(len(doc["_id"]), doc["event_count"]) for doc in documents] == [(24, 6), (24, 6)]
 
 
+def test_a_restarted_system_sends_nothing_twice(run, actions, connectors, tmp_path, monkeypatch):
+    monkeypatch.setenv(cli.STORE_URI_VARIABLE, f"{tmp_path}/store")
+    sinks = "--output @out --store shop.counts --shape spark --metrics @feed"
+    for _ in range(2):
+        run(f"system {actions} --broker @broker --checkpoint @progress {sinks} --backlog")
+        write_tables(tmp_path, shopper_actions=[action(2, 1, acted_at=at(3))])
+    run("export --metrics @feed --checkpoint @exporter --output @actions.prom --backlog")
+
+    assert len(stand_ins.written_rows(tmp_path / "broker")) == 24
+    documents = stand_ins.written_rows(tmp_path / "store")
+    assert [(list(doc["window"]), doc["count"]) for doc in documents] == [(["start", "end"], 6)] * 2
+    assert 'action_events_total{action="click"} 12.0' in (tmp_path / "actions.prom").read_text()
+
+
 def test_a_probe_sends_raw_messages_and_a_refused_send_is_an_error(run, connectors, tmp_path):
     run("probe --broker @broker")
     probe = {"topic": "Test_message", "key": None, "value": b"Hello World!"}
@@ -99,9 +113,11 @@ def test_a_following_publisher_sends_each_file_once(spark, run, actions, tmp_pat
 
 def test_the_log_prints_entries_and_in_strict_mode_fails_on_a_bad_payload(run, log, capsys):
     command = f"log --files {log.path} --checkpoint @progress --output @out --backlog --strict"
-    log.add(event(NOON))
+    log.add(*(event(NOON) for _ in range(23)))
     run(command)
-    assert "--- Event from topic: page_loaded ---" in capsys.readouterr().out
+    printed = capsys.readouterr().out
+    assert printed.count("--- Event from topic: page_loaded ---") == 20
+    assert "and 3 more in" in printed
     log.add(message(b""))
     with pytest.raises(StreamingQueryException, match="unreadable payload"):
         run(command)

@@ -23,7 +23,14 @@ TIMES = {
     '"2025-06-01T12:00:00"': NOON,
     '"2025-06-01T12:00Z"': NOON,
     '"2025-03-09T02:30:00"': datetime(2025, 3, 9, 2, 30, tzinfo=UTC),
+    '"20250601T120000Z"': NOON,
+    '"20250601T1400+02"': NOON,
+    '"2025-06-01T12:00:00,5"': at(seconds=0.5),
+    '"2025-06-01T12:0000Z"': None,
     "1748779200": NOON,
+    '1748779200, "meta": {"shopping_timestamp": 5}': NOON,
+    '1748779200, "shopping_timestamp": "1748779200"': None,
+    '"1748779200", "shopping_timestamp": 1748779200': NOON,
     '"1748779200"': None,
     "1748779200.5": None,
     "99999999999999999999": None,
@@ -42,6 +49,12 @@ TEXTS = {
     '"}{"': "}{",
     '""': "",
     "3": "3",
+    "12345678.5": "12345678.5",
+    "0.0001": "0.0001",
+    "0.12345678901234567890123": "0.12345678901234567890123",
+    "1e400": "1e400",
+    '{"b": [-0.0001 , "7, 8]"], "a": 12345678.5}': '{"b":[-0.0001,"7, 8]"],"a":12345678.5}',
+    r'"\"url\": \"x"': '"url": "x',
     "false": "false",
     '{"z": 1, "a": [null, "x"]}': '{"z":1,"a":[null,"x"]}',
     "null": None,
@@ -62,6 +75,8 @@ NOT_ONE_OBJECT = [
     payload(NOON).replace(b'"', b"'"),
     payload(NOON).replace(b"click", b"raw\nbreak"),
     b'{"action_type": "click", "value": NaN}',
+    b'{"action_type": "click", "value": 01}',
+    b'{"action_type": "click", 1: 2}',
 ]
 
 

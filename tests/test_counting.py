@@ -8,16 +8,30 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from cartwake.model import COUNT_SCHEMA
 from cartwake.operators.documents import to_counts
 from cartwake.sinks.collection import FolderCollection
 from cartwake.sinks.deliveries import Deliveries
-from cartwake.sinks.metrics import CounterPage, MetricFeed
+from cartwake.sinks.metrics import ActionPage, CounterPage, MetricFeed
+from cartwake.sinks.topics import FolderTopics
 from cartwake.sources.messages import FileLog
 from cartwake.streaming import counts
+from cartwake.streaming.consumer import wait_for
 from cartwake.streaming.counts import drain_action_counts, start_action_counts
+from cartwake.streaming.exporter import start_exporter
 from cartwake.streaming.progress import progress_logged
-from cartwake.streaming.system import Outputs, run_consumers
-from tests.rows import NOON, at, bag, crash_once_after, event, message, payload
+from cartwake.streaming.system import Outputs, System
+from tests.rows import (
+    NOON,
+    action,
+    at,
+    bag,
+    crash_once_after,
+    event,
+    message,
+    payload,
+    write_tables,
+)
 
 COUNT = ("window_start", "action_type", "event_count")
 
@@ -58,9 +72,9 @@ def test_after_a_restart_open_windows_grow_and_closed_ones_take_no_events(log, c
     assert sum(progress.numInputRows for progress in query.recentProgress) == 3
 
 
-def test_a_backlog_counts_events_as_far_back_as_the_watermark_begins(log, collection):
-    before_the_epoch, *years = (NOON.replace(year=year) for year in (1969, 1970, 2012))
-    log.run(start_action_counts, collection, *map(event, (before_the_epoch, *years, NOON)))
+def test_a_backlog_counts_events_however_old_they_are(log, collection):
+    years = [NOON.replace(year=year) for year in (1901, 1969, 1970, 2012)]
+    log.run(start_action_counts, collection, *map(event, (*years, NOON)))
     assert stored(collection) == bag([(start, "click", 1) for start in years])
 
 
@@ -101,10 +115,21 @@ def test_a_crash_between_write_and_commit_duplicates_nothing(log, collection, me
 
 
 def test_a_failed_metrics_delivery_is_logged_and_the_job_goes_on(log, collection, metrics, caplog):
-    crash_once_after(metrics, "append")
-    log.run(partial(start_action_counts, metrics=metrics), collection, event(NOON), event(at(2)))
-    assert "metric records of batch 0 were not delivered" in caplog.text
-    assert stored(collection) == bag([(NOON, "click", 1)])
+    deliver = metrics.append
+
+    def refuse_the_first_window(windows, batch_id):
+        if batch_id == 1:
+            assert windows.count() == 1
+            raise ConnectionError("the feed is down")
+        deliver(windows, batch_id)
+
+    metrics.append = refuse_the_first_window
+    start = partial(start_action_counts, metrics=metrics)
+    log.run(start, collection, event(NOON), event(at(2)))
+    log.run(start, collection, event(at(4)))
+    assert "batch 1 were not delivered" in caplog.text and "the feed is down" in caplog.text
+    assert stored(collection) == bag([(NOON, "click", 1), (at(2), "click", 1)])
+    assert bag(metrics.read(), *COUNT) == bag([(at(2), "click", 1)])
 
 
 def test_starting_at_latest_skips_history_and_the_saved_position_then_wins(log, collection):
@@ -168,10 +193,48 @@ def test_the_counter_page_is_replaced_whole_and_counters_survive_a_restart(spark
     )
 
 
-def test_one_failing_consumer_stops_the_others_and_surfaces(spark, log):
-    outputs = Outputs(spark, log.output)
-    crash_once_after(outputs.event_log, "append")
-    log.add(event(NOON))
+@pytest.fixture
+def system(spark, tmp_path) -> System:
+    actions = f"{write_tables(tmp_path, shopper_actions=[action(1, 1)])}/shopper_actions.parquet"
+    topics, outputs = FolderTopics(spark, f"{tmp_path}/topics"), Outputs(spark, f"{tmp_path}/out")
+    return System(spark, actions, topics, outputs, f"{tmp_path}/progress", every_seconds=0)
+
+
+@pytest.mark.parametrize("part", ["publisher", "consumer"])
+def test_one_failing_part_stops_the_others_and_surfaces(spark, system, part):
+    if part == "publisher":
+        crash_once_after(system.topics, "publish")
+    else:
+        crash_once_after(system.outputs.event_log, "append")
     with pytest.raises(StreamingQueryException, match="crash before the commit"):
-        run_consumers(replace(log.consumer, live=True), outputs)
+        system.run(live=True)
     assert not spark.streams.active
+
+
+def test_a_live_system_takes_up_actions_that_arrive_while_it_runs(system, tmp_path):
+    with system.started() as queries:
+        for expected in (1, 2):
+            for query in queries:
+                query.processAllAvailable()
+            assert system.outputs.event_log.entries().count() == expected
+            if expected == 1:
+                write_tables(tmp_path, shopper_actions=[action(2, 1)])
+
+
+def test_the_exporter_counts_a_pushed_window_once_and_keeps_totals_over_a_restart(spark, tmp_path):
+    feed, page = MetricFeed(spark, f"{tmp_path}/feed"), ActionPage(spark, f"{tmp_path}/page.prom")
+
+    def push(batch_id: int, *windows: tuple):
+        rows = [(at(minute), at(minute + 1), name, count) for minute, name, count in windows]
+        feed.append(spark.createDataFrame(rows, COUNT_SCHEMA), batch_id)
+        wait_for(start_exporter(feed, page, f"{tmp_path}/progress"))
+
+    odd = 'a"\\\r\n} 1.0'
+    push(0, (5, None, 1), (5, odd, 2))
+    push(1, (5, None, 1), (5, "", 10), (3, "", 100))
+    assert bag(page.read()) == bag([("", 111, at(6), 11), (odd, 2, at(6), 2)])
+    assert Path(page.path).read_text().startswith(
+        "# HELP action_events_total Shop events in closed minutes per action\n"
+        "# TYPE action_events_total counter\n"
+        'action_events_total{action=""} 111.0\n'
+    )

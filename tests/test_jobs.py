@@ -40,6 +40,7 @@ STATEMENTS = {
     "topic_action_matrix": counting_sql.TOPIC_ACTION_MATRIX,
     "publish_shopper_events": publishing_sql.PUBLISHED_EVENTS,
     "publish_and_count_end_to_end": publishing_sql.PUBLISHED_COUNTS,
+    "live_system_across_restart": publishing_sql.OUTPUTS_BY_WAVE,
     "normalize_payloads": publishing_sql.NORMALIZED_PAYLOADS,
     "atomic_raw_republish": publishing_sql.REPLAY_COPY,
     "decode_events": consuming_sql.DECODED_EVENTS,
@@ -48,9 +49,11 @@ STATEMENTS = {
     "stream_drop_retried_sends": consuming_sql.DISTINCT_EVENTS,
     "resume_from_committed_offsets": consuming_sql.UNREAD_EVENTS,
     "stream_topic_totals_exposition": metrics_sql.TOPIC_COUNTERS,
+    "pushed_counts_to_metrics_page": metrics_sql.ACTION_METRICS,
     "exporter_request_counters": metrics_sql.EXPORTER_COUNTERS,
     "sample_topic_totals_15s": metrics_sql.SAMPLED_TOTALS,
     "ingest_metric_scrapes": metrics_sql.SAMPLES,
+    "downsample_metric_series": metrics_sql.SERIES_SUMMARIES,
     "counter_increase_per_minute": metrics_sql.COUNTER_INCREASE,
     "scrape_outages": metrics_sql.OUTAGES,
     "missed_scrapes": metrics_sql.MISSED_SCRAPES,
@@ -62,7 +65,9 @@ STATEMENTS = {
     "compact_count_documents": repair_sql.COMPACTED_DOCUMENTS,
     "reconcile_counts_with_log": repair_sql.RECONCILED_COUNTS,
     "backfill_counts_merge": repair_sql.MERGED_COUNTS,
+    "merge_small_deliveries": repair_sql.ROWS_BY_DELIVERY,
     "consumer_group_lag": broker_sql.GROUP_LAG,
+    "consumer_commit_latency": broker_sql.COMMIT_LATENCY,
     "offset_gaps": broker_sql.OFFSET_GAPS,
     "partition_load": broker_sql.PARTITION_LOAD,
     "send_delivery_audit": broker_sql.SEND_AUDIT,

@@ -1,20 +1,24 @@
 """Outputs are all or nothing, and writing them again does no harm."""
 
+from datetime import date
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from cartwake.functions.exposition import PAGE_HEADER
 from cartwake.model import DOCUMENT_SCHEMA
 from cartwake.operators.documents import compact
 from cartwake.plans import consuming, metrics, publishing, quality, repair
+from cartwake.sinks import deliveries
 from cartwake.sinks.deliveries import Deliveries
 from cartwake.sinks.keyed import KeyedTable
 from cartwake.sinks.topics import FolderTopics
-from cartwake.storage import materialize, scratch_space, work_folder
+from cartwake.storage import Files, materialize, scratch_space, work_folder
 from tests import awkward
-from tests.rows import NOON, action, bag, event, message, table, write_tables
+from tests.rows import NOON, action, at, bag, event, message, table, write_tables
 
 
 @pytest.fixture
@@ -72,6 +76,36 @@ def test_deliveries_of_an_earlier_run_are_never_removed(spark, work):
     assert later_run.names() == ["0"]
 
 
+def test_a_running_job_merges_each_finished_day_and_replays_add_nothing(spark, work, monkeypatch):
+    output = Deliveries(spark, work, merge_daily=True)
+    for batch_id, day in enumerate([1, 1, 1, 2, 2]):
+        monkeypatch.setattr(deliveries, "today", partial(date, 2025, 6, day))
+        output.append(spark.range(batch_id, batch_id + 1), batch_id)
+    merged = "delivery=merged-2025-06-01-from-0"
+    assert {path.name for path in Path(work).iterdir()} == {"delivery=3", "delivery=4", merged}
+    assert len(list(Path(work, merged).glob("*.parquet"))) == 1
+
+    restarted = Deliveries(spark, work)
+    restarted.append(spark.range(1, 2), 1)
+    assert bag(restarted.read("id bigint"), "id") == bag(spark.range(5))
+
+
+def test_a_merge_that_breaks_off_shows_each_row_once_and_can_be_run_again(spark, work, monkeypatch):
+    def refuse(*_):
+        raise ConnectionError("storage is down")
+
+    store = Deliveries(spark, work)
+    for number in range(3):
+        store.append(spark.range(number, number + 1), number)
+    days = {"0": date(2025, 6, 1), "1": date(2025, 6, 1), "2": date(2025, 6, 2)}
+    for step, names in (((Files, "move"), 3), ((Deliveries, "_remove_own"), 2)):
+        with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+            patch.setattr(*step, refuse)
+            store.merge_finished_days("id bigint", days.get)
+        assert len(store.names()) == names
+        assert bag(Deliveries(spark, work).read("id bigint"), "id") == bag(spark.range(3))
+
+
 def test_a_scratch_space_removes_its_own_tables_and_no_others(spark):
     kept = materialize(spark.range(3))
     with scratch_space(spark):
@@ -108,6 +142,14 @@ def test_a_rerun_adds_the_new_input_and_nothing_twice(spark, data, work, job, na
     assert result.count() == result.distinct().count() == 2
 
 
+def test_a_repeated_action_in_a_later_file_is_sent_and_a_rerun_sends_nothing(spark, data, work):
+    row = action(1, 1)
+    publishing.publish_shopper_events(spark, write_tables(data, shopper_actions=[row]), work)
+    folder = write_tables(data, shopper_actions=[row])
+    for _ in range(2):
+        assert publishing.publish_shopper_events(spark, folder, work).count() == 2
+
+
 def test_accepted_events_are_typed_and_quarantined_ones_keep_their_bytes(spark, data, work):
     # The corrupt payload is made up for the test.
     folder = write_tables(data, topic_messages=[event(NOON), message(b"\xff{")])
@@ -146,6 +188,17 @@ def test_each_exporter_gets_one_page_with_escaped_labels(spark, data, work):
     ]
 
 
+def test_an_exporter_that_has_counted_nothing_since_its_restart_gets_a_page(spark, data, work):
+    request = {"exporter": "a", "received_at": NOON, "http_method": "GET"}
+    requests = [
+        {**request, "request_id": 1, "started_at": at(-9), "url_path": "/process_event/x"},
+        {**request, "request_id": 2, "started_at": NOON, "url_path": "/metrics"},
+    ]
+    metrics.exporter_request_counters(spark, write_tables(data, exporter_requests=requests), work)
+    (page,) = Path(work).glob("*/exporter=a/part-*")
+    assert page.read_text().splitlines() == list(PAGE_HEADER)
+
+
 def test_compacting_the_survivors_again_removes_nothing(spark, data, work):
     survivors = repair.compact_count_documents(spark, write_tables(data, **awkward.tables()), work)
     again = compact(Deliveries(spark, work).read(DOCUMENT_SCHEMA))

@@ -4,7 +4,10 @@ import re
 
 import pytest
 
+from cartwake.operators.offsets import replay_copy
 from cartwake.plans.catalogue import JOBS
+from cartwake.sources.tables import read_messages
+from cartwake.streaming.archive import archived_form, in_file_order
 
 
 @pytest.fixture
@@ -43,3 +46,19 @@ def test_jobs_that_need_no_payload_do_not_read_it(plan_of, name):
 def test_a_ranking_is_cut_to_its_limit_before_the_last_shuffle(plan_of):
     from_the_top = operators(plan_of("top_search_terms"))[::-1]
     assert from_the_top[from_the_top.index("Exchange") + 1] == "WindowGroupLimit"
+
+
+def shuffles_of(column: str, rows, capsys) -> int:
+    rows.explain("formatted")
+    inputs = re.findall(r"^\(\d+\) Exchange\nInput .*", capsys.readouterr().out, re.MULTILINE)
+    return sum(f" {column}#" in line for line in inputs)
+
+
+def test_a_replay_copy_shuffles_payloads_once(spark, stored_tables, at_scale, capsys):
+    messages = read_messages(spark, stored_tables / "sf0.001")
+    assert shuffles_of("msg_value", replay_copy(messages), capsys) == 1
+
+
+def test_the_archive_shuffles_payloads_once(spark, stored_tables, at_scale, capsys):
+    events = archived_form(read_messages(spark, stored_tables / "sf0.001"))
+    assert shuffles_of("value", in_file_order(events, events.where("msg_offset < 9")), capsys) == 1

@@ -33,8 +33,8 @@ def test_folds_do_not_depend_on_how_groups_are_sliced(spark, slice_rows):
                 for part in (values[:place], values[place + 1 :], values)
             )
             nearest = next(reversed(before), None), next(iter(after), None)
-            extremes = max(before, default=None), min(after, default=None)
-            folded = *nearest, sum(before), place, *extremes, min(present, default=None)
+            least = min(after, default=None), min(present, default=None)
+            folded = *nearest, sum(before), place, *least
             rows += [(key, place, value)] * chance.choice([1, 1, 3])
             expected.append((key, place, value, *folded))
 
@@ -45,7 +45,6 @@ def test_folds_do_not_depend_on_how_groups_are_sliced(spark, slice_rows):
             following=sequences.first_after("value"),
             total=sequences.total_before("value"),
             position=sequences.count_before(),
-            record=sequences.greatest_before("value"),
             least_to_come=sequences.least_after("value"),
             least=sequences.least_of_all("value"),
         )
@@ -84,7 +83,7 @@ def test_the_runs_of_a_bitmap_hold_exactly_its_offsets(spark):
 def test_the_median_is_exact(spark):
     chance = random.Random(4)
     groups = {
-        size: [chance.choice([0, 7, chance.randrange(10**9, 10**9 + 50)]) for _ in range(size)]
+        size: chance.choices([0, 7, -7, -(10**9), *range(10**9, 10**9 + 4)], k=size)
         for size in range(1, 60)
     }
     rows = [(group, value) for group, values in groups.items() for value in values]

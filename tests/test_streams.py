@@ -1,8 +1,11 @@
 """What the other streaming jobs remember from batch to batch, and over restarts and crashes."""
 
+from dataclasses import replace
+from datetime import UTC, datetime
 from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -11,7 +14,7 @@ from cartwake.streaming import shoppers
 from cartwake.streaming.archive import EVENT_SCHEMA, Archive, start_archive, start_distinct_events
 from cartwake.streaming.event_log import EventLog, start_event_log
 from cartwake.streaming.follow_ups import ABANDONED_CARTS, SEARCH_CLICK_THROUGH
-from tests.rows import NOON, at, bag, crash_once_after, event, item, message
+from tests.rows import NOON, at, bag, crash_once_after, event, item, message, payload
 
 
 @pytest.fixture
@@ -66,12 +69,21 @@ def test_resent_events_are_recognised_across_batches_restarts_and_replays(log, s
     assert events == bag([(None, NOON), ("a", NOON), (None, at(-90))])
 
 
-def test_events_are_forgotten_after_the_set_time_and_copies_still_do_not_pass(spark, log, sink):
-    start = partial(start_distinct_events, remember_seconds=60)
-    log.run(start, sink, event(NOON), event(at(5)))
-    log.run(start, sink, event(NOON))
-    assert bag(sink.read(EVENT_SCHEMA), "shopping_timestamp") == bag([(NOON,), (at(5),)])
-    assert spark.read.format("statestore").load(log.consumer.checkpoint).count() == 1
+def test_no_clock_makes_a_new_event_late(log, sink):
+    times = [datetime.fromtimestamp(0, UTC), NOON.replace(year=2999), NOON, NOON.replace(year=1950)]
+    log.run(start_distinct_events, sink, *map(event, times[:2]))
+    log.run(start_distinct_events, sink, *map(event, times[:3]))
+    log.run(start_distinct_events, sink, message(payload(times[3]), arrival=times[0]))
+    assert bag(sink.read(EVENT_SCHEMA), "shopping_timestamp") == bag([(time,) for time in times])
+
+
+def test_only_digests_are_remembered_and_only_for_the_set_time(spark, log, sink):
+    start = partial(start_distinct_events, remember_seconds=0)
+    for minute in (0, 1, 2, 0):
+        log.run(start, sink, event(at(minute), value="long " * 1000))
+    assert sink.read(EVENT_SCHEMA).count() == 4
+    (remembered,) = spark.read.format("statestore").load(log.consumer.checkpoint).collect()
+    assert [len(part) for part in remembered.key] == [32]
 
 
 def test_a_visit_spans_a_restart_and_only_more_than_30_idle_minutes_split_it(log, sink):
@@ -96,8 +108,24 @@ def test_pending_adds_wait_over_restarts_and_each_alert_is_raised_once(spark, lo
     alerts = bag(sink.read(ABANDONED_CARTS.schema), "visitor", "due_at")
     assert alerts == bag([("too late", at(30)), ("too early", at(30))])
 
-    state = Deliveries(spark, f"{log.consumer.checkpoint}/waiting")
-    assert bag(state.read("visitor string", log.consumer.last_batch()), "visitor") == bag([(None,)])
+
+def test_a_small_batch_leaves_waiting_events_untouched_and_settled_ones_are_released(log, sink):
+    def files_after(*messages: dict) -> set[Path]:
+        log.add(*messages)
+        query.processAllAvailable()
+        return set(Path(log.consumer.checkpoint, "waiting").rglob("*.parquet"))
+
+    query = ABANDONED_CARTS.start(replace(log.consumer, live=True), sink)
+    try:
+        first = files_after(*(by(f"visitor {n}", "added_to_cart", NOON) for n in range(50)))
+        second = files_after(by("one more", "added_to_cart", at(1)))
+        assert first < second
+        assert sum(pq.read_metadata(file).num_rows for file in second - first) == 1
+        files_after(event(at(40)))
+        assert not files_after(event(at(41)))
+    finally:
+        query.stop()
+    assert sink.read(ABANDONED_CARTS.schema).count() == 51
 
 
 def test_a_search_gathers_its_clicks_from_before_and_after_a_restart(log, sink):
