@@ -10,12 +10,14 @@ equals. The result is that of packing the whole corpus at once, with no loss at
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
+from functools import partial
 from itertools import batched, chain, groupby
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
@@ -28,6 +30,7 @@ from cartwake.session import shuffle_partitions
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _SLOT_FIELDS = ("length", "first_rank", "pieces", "per_sequence", "first_sequence", "first_offset")
 _BLOCK_BYTES = 8 * 2**20
+_REMEMBERED_BYTES = 32 * 2**20
 _SEGMENTS_PER_CALL = 512
 
 
@@ -45,9 +48,9 @@ def token_pieces(
     token_bytes = _token_bytes(Tokenizer.from_str(definition))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(definition)
+        encoder = _Encoder(Tokenizer.from_str(definition), token_bytes)
         for block in blocks(batches, _BLOCK_BYTES):
-            ids, offsets = _encoded(block["text"], tokenizer, token_bytes)
+            ids, offsets = encoder.encode(block["text"])
             ended = np.insert(ids, offsets[1:], end_id)
             yield _pieces(block["doc_id"], ended, np.diff(offsets) + 1, capacity)
 
@@ -177,20 +180,37 @@ def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
     return sizes
 
 
-def _encoded(
-    texts: pa.Array, tokenizer: Tokenizer, token_bytes: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts and the offsets between them, from their distinct segments."""
-    cut = segments(texts)
-    distinct = as_strings(cut.distinct)
-    encodings = (
-        tokenizer.encode_batch_fast([list(some)], is_pretokenized=True, add_special_tokens=False)
-        for some in batched(distinct, _SEGMENTS_PER_CALL)
-    )
-    ids = np.fromiter(chain.from_iterable(encoding.ids for [encoding] in encodings), "<u4")
-    sizes = np.fromiter(map(len, map(str.encode, distinct)), np.int64, len(distinct))
-    bounds = np.searchsorted(offsets_of(token_bytes[ids]), offsets_of(sizes))
-    return expanded(cut, pa.ListArray.from_arrays(bounds, ids))
+class _Encoder:
+    """A task's tokenizer, which is asked only about segments that the task does not remember."""
+
+    def __init__(self, tokenizer: Tokenizer, token_bytes: np.ndarray):
+        self._tokenizer, self._token_bytes = tokenizer, token_bytes
+        self._known, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, and the offsets between them."""
+        while self._known.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
+            # Frequent segments tend to show up early, so the older half is the one to keep.
+            older = slice(len(self._known) // 2)
+            self._known, self._ids = self._known[older], self._ids[older]
+        cut = segments(texts)
+        places = pc.index_in(cut.distinct, value_set=self._known).fill_null(-1).to_numpy()
+        is_new = places < 0
+        places = np.where(is_new, len(self._known) + np.cumsum(is_new) - 1, places)
+        new = cut.distinct.filter(is_new)
+        self._known = pa.concat_arrays([self._known, new])
+        self._ids = pa.concat_arrays([self._ids, self._tokenized(as_strings(new))])
+        return expanded(cut, self._ids.take(places))
+
+    def _tokenized(self, segments: list[str]) -> pa.ListArray:
+        """Many segments go into each call, and their ids are told apart by their lengths."""
+        call = partial(self._tokenizer.encode_batch_fast, is_pretokenized=True)
+        groups = map(list, batched(segments, _SEGMENTS_PER_CALL))
+        encoded = (call([group], add_special_tokens=False)[0].ids for group in groups)
+        ids = np.fromiter(chain.from_iterable(encoded), "<u4")
+        sizes = np.fromiter(map(len, map(str.encode, segments)), np.int64, len(segments))
+        bounds = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of(sizes))
+        return pa.ListArray.from_arrays(bounds, ids)
 
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int) -> pa.RecordBatch:
