@@ -1,3 +1,3 @@
 """Cartwake: publish, count, audit and analyse a web shop's event stream on Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
