@@ -10,9 +10,10 @@ passage that fills a third of the corpus makes no bucket large.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,11 @@ _WINDOW = np.dtype(
     [("name", "u8"), ("half", "u8"), ("doc_id", "i8"), ("start", "i4"), ("state", "u1")]
 )
 _PARCELS = "bucket long, windows long, data binary"
-_TEXT_BYTES_PER_BUCKET = 6 * 2**20
+_TEXT_BYTES_PER_BUCKET = 8 * 2**20
+
+MOST_PARCELS_PER_BUCKET = 8192
+
+Step = Callable[[np.ndarray], np.ndarray]
 
 
 def repeated_windows(
@@ -46,14 +51,15 @@ def repeated_windows(
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     size = texts.select(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(shuffle_partitions(texts.sparkSession), math.ceil(size / _TEXT_BYTES_PER_BUCKET))
+    post = _Post.among(max(shuffle_partitions(texts.sparkSession), size / _TEXT_BYTES_PER_BUCKET))
     survivors, reached = None, 0
     for length in lengths:
         if survivors is None:
-            candidates = texts.mapInArrow(partial(_seeds, length, buckets), _PARCELS)
+            sent = texts.mapInArrow(partial(_seeds, length, post), _PARCELS)
         else:
-            candidates = _per_bucket(survivors, partial(_extended, length - reached, buckets))
-        survivors, reached = settle(_per_bucket(candidates, partial(_surviving, buckets))), length
+            sent = post.after(partial(_extended, length - reached), survivors, _by_name)
+        sent = post.after(_surviving, post.delivered(sent, _by_name), _by_document)
+        survivors, reached = settle(post.delivered(sent, _by_document)), length
         if survivors.isEmpty():
             return
         yield length, survivors
@@ -78,15 +84,63 @@ def in_text_order(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return windows.take(order), places[order]
 
 
-def _per_bucket(parcels: DataFrame, step) -> DataFrame:
-    return parcels.groupBy("bucket").applyInArrow(lambda group: step(unpack(group)), _PARCELS)
+class _Post(NamedTuple):
+    """Moves windows between `fan_out` ** `hops` buckets.
+
+    If every bucket wrote to every other, the parcels of a large corpus would shrink to single
+    windows. So each shuffle settles only one digit of the address; 100 TB of text need two.
+    """
+
+    fan_out: int
+    hops: int
+
+    @classmethod
+    def among(cls, buckets: float) -> "_Post":
+        hops = max(1, math.ceil(math.log(buckets, MOST_PARCELS_PER_BUCKET)))
+        return cls(math.ceil(buckets ** (1 / hops)), hops)
+
+    def after(self, step: Step, parcels: DataFrame, address: Step, hop: int = 0) -> DataFrame:
+        """Apply `step` to the windows in each bucket, and send what it gives over one hop."""
+
+        def handle(group: pa.Table) -> pa.Table:
+            return self.packed(step(unpack(group)), address, group["bucket"][0].as_py(), hop)
+
+        return parcels.groupBy("bucket").applyInArrow(handle, _PARCELS)
+
+    def delivered(self, parcels: DataFrame, address: Step) -> DataFrame:
+        """Parcels that have been sent over the first hop, taken over all the others."""
+        for hop in range(1, self.hops):
+            parcels = self.after(lambda windows: windows, parcels, address, hop)
+        return parcels
+
+    def packed(self, windows: np.ndarray, address: Step, sender: int, hop: int = 0) -> pa.Table:
+        """A parcel per digit. Positions are stored as changes, and equal bytes side by side."""
+        digits = _mixed(address(windows)) // self.fan_out**hop % self.fan_out
+        order = np.argsort(digits.astype(np.uint16), kind="stable")
+        windows, digits = windows.take(order), digits[order].astype(np.int64)
+        bounds = np.flatnonzero(np.diff(digits, prepend=-1, append=self.fan_out))
+        data = []
+        for start, stop in pairwise(bounds):
+            part = windows[start:stop]
+            for field in ("doc_id", "start"):
+                part[field][1:] ^= part[field][:-1].copy()
+            data.append(pa.compress(_as_bytes(part).T.copy(), "zstd", asbytes=True))
+        buckets = sender * self.fan_out % self.fan_out**self.hops + digits[bounds[:-1]]
+        columns = [buckets, np.diff(bounds), pa.array(data, pa.binary())]
+        return pa.table(columns, ["bucket", "windows", "data"])
 
 
-def _seeds(
-    length: int, buckets: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _by_document(windows: np.ndarray) -> np.ndarray:
+    return windows["doc_id"].view(np.uint64)
+
+
+def _by_name(windows: np.ndarray) -> np.ndarray:
+    return np.where(windows["state"] == LATER, _by_document(windows), windows["name"])
+
+
+def _seeds(length: int, post: _Post, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """All windows of the first length."""
-    for block in blocks(batches):
+    for block in blocks(batches, _TEXT_BYTES_PER_BUCKET // 2):
         words = Tokens.of(split_words(block["text"]))
         hashes = hashes_of(words.distinct)[words.codes]
         names = hashes
@@ -97,10 +151,11 @@ def _seeds(
         windows["name"] = names[ranges(words.offsets[:-1], sizes)]
         windows["doc_id"] = np.repeat(block["doc_id"].to_numpy(), sizes)
         windows["start"] = ranges(np.zeros_like(sizes), sizes)
-        yield from _sent_by_name(windows, buckets).to_batches()
+        sender = int(_mixed(block["doc_id"].to_numpy().view(np.uint64)).sum())
+        yield from post.packed(_marked(windows), _by_name, sender).to_batches()
 
 
-def _extended(shift: int, buckets: int, survivors: np.ndarray) -> pa.Table:
+def _extended(shift: int, survivors: np.ndarray) -> np.ndarray:
     """The windows that are longer by `shift` words, and of which both ends survived."""
     survivors, places = in_text_order(survivors)
     partners = locate(places, places + shift)
@@ -109,29 +164,22 @@ def _extended(shift: int, buckets: int, survivors: np.ndarray) -> pa.Table:
     windows["half"] = windows["name"]
     windows["name"] = _joined(windows["name"], survivors["name"][partners[extensible]])
     windows["state"] = ALONE
-    return _sent_by_name(windows, buckets)
+    return _marked(windows)
 
 
-def _surviving(buckets: int, windows: np.ndarray) -> pa.Table:
-    _mark_repeats(windows)
-    windows = windows.take(np.flatnonzero(windows["state"] != ALONE))
+def _surviving(windows: np.ndarray) -> np.ndarray:
+    windows = windows.take(np.flatnonzero(_marked(windows)["state"] != ALONE))
     windows["half"] = 0
-    return _packed(windows, windows["doc_id"].view(np.uint64), buckets)
-
-
-def _sent_by_name(windows: np.ndarray, buckets: int) -> pa.Table:
-    _mark_repeats(windows)
-    routes = np.where(windows["state"] == LATER, windows["doc_id"].view(np.uint64), windows["name"])
-    return _packed(windows, routes, buckets)
+    return windows
 
 
-def _mark_repeats(windows: np.ndarray) -> None:
-    """Raise the state of the windows that have an equal among these."""
+def _marked(windows: np.ndarray) -> np.ndarray:
+    """The same array, with the state raised of each window that has an equal in it."""
     order = np.argsort(windows["name"])
     names = windows["name"][order]
     follows = np.flatnonzero(names[1:] == names[:-1]) + 1
     if not len(follows):
-        return
+        return windows
     suspect = np.zeros(len(windows), bool)
     suspect[follows] = suspect[follows - 1] = True
     rows = order[suspect]
@@ -145,22 +193,7 @@ def _mark_repeats(windows: np.ndarray) -> None:
     is_later = start > np.minimum.reduceat(start, firsts)[group]
     found = np.select([is_later, np.bincount(group)[group] > 1], [LATER, FIRST], ALONE)
     windows["state"][rows] = np.maximum(state, found)
-
-
-def _packed(windows: np.ndarray, routes: np.ndarray, buckets: int) -> pa.Table:
-    """A parcel per bucket. Positions are stored as changes, and equal bytes of records together."""
-    bucket = (_mixed(routes) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
-    order = np.argsort(bucket, kind="stable")
-    windows, bucket = windows.take(order), bucket[order].astype(np.int64)
-    bounds = np.flatnonzero(np.diff(bucket, prepend=-1, append=buckets))
-    data = []
-    for start, stop in pairwise(bounds):
-        part = windows[start:stop]
-        for field in ("doc_id", "start"):
-            part[field][1:] ^= part[field][:-1].copy()
-        data.append(pa.compress(_as_bytes(part).T.copy(), "zstd", asbytes=True))
-    columns = [bucket[bounds[:-1]], np.diff(bounds), pa.array(data, pa.binary())]
-    return pa.table(columns, ["bucket", "windows", "data"])
+    return windows
 
 
 def _as_bytes(windows: np.ndarray) -> np.ndarray:

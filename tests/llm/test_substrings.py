@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from cartwake.llm import doubling
 from cartwake.llm.substrings import longest_repeats, remove_repeats, without_repeats
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, untidy, words_of
 
@@ -32,8 +33,9 @@ def repetitive_corpus() -> dict[int, str | None]:
     return dict(zip(chance.sample(range(-(2**40), 2**40), len(texts) + 2), [*texts, *texts[-2:]]))
 
 
-@pytest.mark.parametrize("window", [1, 13, 20, 50])
-def test_exactly_the_later_windows_are_removed(spark, window):
+@pytest.mark.parametrize(("window", "fan_out"), [(1, 99), (13, 99), (20, 99), (20, 2), (50, 3)])
+def test_exactly_the_later_windows_are_removed(spark, monkeypatch, window, fan_out):
+    monkeypatch.setattr(doubling, "MOST_PARCELS_PER_BUCKET", fan_out)
     texts = repetitive_corpus()
     found = by_id(remove_repeats(documents(spark, list(texts.values()), list(texts)), window))
     assert {key: words_of(row["text"]) for key, row in found.items()} == kept_words(texts, window)
