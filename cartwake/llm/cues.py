@@ -5,8 +5,6 @@ so vectors are built over cues only. A term is a word in lower case, or a word's
 star, which lets one form of an insult stand for the others.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc

@@ -13,7 +13,7 @@ import numpy as np
 
 _LEAF_POINTS = 256
 _VANTAGES_TRIED = 8
-_POINTS_SURVEYED = 512
+_POINTS_PROBED = 512
 _PAIRS_PER_STEP = 2**20
 
 # A division is not worth making unless it leaves less than this share of the pairs to compare.
@@ -83,11 +83,11 @@ class Space(NamedTuple):
 
     def _division(self, points: np.ndarray) -> tuple[np.uint64, int] | None:
         """Of a few vantage points and all radii, those that leave the fewest pairs to compare."""
-        surveyed = np.random.default_rng(len(points)).choice(points, _POINTS_SURVEYED)
-        vantages = surveyed[:_VANTAGES_TRIED]
-        distances = np.bitwise_count((vantages[:, None] ^ surveyed) & self.mask)
+        probed = np.random.default_rng(len(points)).choice(points, _POINTS_PROBED)
+        vantages = probed[:_VANTAGES_TRIED]
+        distances = np.bitwise_count((vantages[:, None] ^ probed) & self.mask)
         counts = [np.bincount(row, minlength=65 + self.reach) for row in distances]
-        within = np.cumsum(counts, axis=1) / _POINTS_SURVEYED
+        within = np.cumsum(counts, axis=1) / _POINTS_PROBED
         pairs_left = within[:, self.reach :] ** 2 + (1 - within[:, :65]) ** 2
         best, radius = np.unravel_index(pairs_left.argmin(), pairs_left.shape)
         return (vantages[best], int(radius)) if pairs_left[best, radius] < _WORTHWHILE else None
