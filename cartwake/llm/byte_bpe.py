@@ -10,6 +10,7 @@ import base64
 import json
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwake.llm.batches import Tokens, blocks, combined, lists_of
+from cartwake.llm.batches import Tokens, blocks, combined, from_bytes, lists_of, to_bytes
 from cartwake.llm.expressions import let
 from cartwake.llm.segments import SPLIT_PATTERN, as_strings, expanded, segments
 from cartwake.llm.tables import frequent_enough, settle
@@ -28,6 +29,9 @@ from cartwake.llm.tables import frequent_enough, settle
 _BUCKETS = 2**14
 _SPARK_HASH_SEED = 42
 
+# More than any word has parts, so that a rank and a place fit in one number.
+_PLACES = 2**32
+
 # With the limit on rows, this bounds the size of the broadcast.
 _LONGEST_BROADCAST_WORD = 32
 _BLOCK_BYTES = 6 * 2**20
@@ -50,6 +54,13 @@ class Vocabulary:
             entries = [line.split() for line in lines if line.strip()]
         return cls({base64.b64decode(token): int(rank) for token, rank in entries})
 
+    def bridges(self) -> np.ndarray:
+        """Whether any token has byte i right before byte j. If none does, no merge joins them."""
+        table = np.zeros((256, 256), bool)
+        for pair in {pair for token in self.ranks for pair in pairwise(token)}:
+            table[pair] = True
+        return table
+
     def encode_words(self, words: Column) -> Column:
         """For an array of binary words, an array with the ids of each."""
         buckets = [{} for _ in range(_BUCKETS)]
@@ -80,11 +91,12 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     no ids, and other columns are ignored.
     """
     texts = documents.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
+    bridges = vocabulary.bridges()
     shared = texts.sparkSession.sparkContext.broadcast(_frequent_words(texts, vocabulary))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, _BLOCK_BYTES):
-            columns = _known_runs(_words(block["text"]), *shared.value)
+            columns = _known_runs(_words(block["text"], bridges), *shared.value)
             yield pa.record_batch([block["doc_id"], *columns], ["doc_id", "runs", "rare"])
 
     def interleaved(run: Column, rare_ids: Column) -> Column:
@@ -99,26 +111,20 @@ def _word_ids(ranks: Column, spelled: Column) -> Column:
     def rank_of(part: Column) -> Column:
         return F.get(ranks, F.xxhash64(part).bitwiseAND(_BUCKETS - 1))[part]
 
-    def progress(parts: Column, done: bool) -> Column:
-        return F.struct(parts.alias("parts"), F.lit(done).alias("done"))
-
     def merge_best(parts: Column) -> Column:
-        pairs = F.transform(parts, lambda part, index: F.concat(part, F.get(parts, index + 1)))
-        best = let(F.transform(pairs, rank_of), _place_of_least)
-        return let(
-            best,
-            lambda at: F.when(at.isNull(), progress(parts, True)).otherwise(
-                progress(_merged(parts, parts[at - 1], parts[at]), False)
-            ),
-        )
+        """The parts after one more merge; null if no pair has a rank."""
+        pairs = F.transform(parts, lambda part, at: F.concat(part, F.get(parts, at + 1)))
+        ranked = F.transform(pairs, lambda pair, at: rank_of(pair) * _PLACES + at)
+        best = (F.array_min(ranked) % _PLACES).cast("int")
+        return F.split(let(best, lambda at: _merged(parts, parts[at], parts[at + 1])), " ")
+
+    def advance(state: Column, _: Column) -> Column:
+        further = F.struct(merge_best(state.parts).alias("parts"), state.parts.alias("before"))
+        return F.when(state.parts.isNull(), state).otherwise(further)
 
     def folded(single_bytes: Column) -> Column:
-        return F.aggregate(
-            single_bytes,
-            progress(single_bytes, False),
-            lambda state, _: F.when(state.done, state).otherwise(merge_best(state.parts)),
-            lambda state: F.transform(state.parts, rank_of),
-        )
+        start = F.struct(single_bytes.alias("parts"), single_bytes.alias("before"))
+        return F.transform(F.aggregate(single_bytes, start, advance).before, rank_of)
 
     return let(
         spelled,
@@ -128,12 +134,8 @@ def _word_ids(ranks: Column, spelled: Column) -> Column:
     )
 
 
-def _place_of_least(ranks: Column) -> Column:
-    return F.array_position(ranks, F.array_min(ranks))
-
-
 def _merged(parts: Column, left: Column, right: Column) -> Column:
-    """The parts with every occurrence of a pair joined, from the left.
+    """The parts, separated by spaces, with every occurrence of a pair joined, from the left.
 
     Taking all at once gives a long run of one character logarithmically many steps. Each part has
     a space of its own on both sides, so that occurrences next to each other do not overlap.
@@ -141,7 +143,7 @@ def _merged(parts: Column, left: Column, right: Column) -> Column:
     space, gap = F.lit(" "), F.lit("  ")
     spaced = F.concat(space, F.array_join(parts, "  "), space)
     pair, joined = F.concat(space, left, gap, right, space), F.concat(space, left, right, space)
-    return F.split(F.trim(F.replace(F.replace(spaced, pair, joined), gap, space)), " ")
+    return F.trim(F.replace(F.replace(spaced, pair, joined), gap, space))
 
 
 def _literal(value: list, data_type: str) -> Column:
@@ -159,26 +161,41 @@ def _concatenated(pieces: list[bytes], ids: Column | str) -> Column:
     return joined.cast("binary")
 
 
-def _words(texts: pa.Array) -> Tokens:
-    """The matches of the split pattern. Letters after one space at most are plainly one."""
+def _words(texts: pa.Array, bridges: np.ndarray) -> Tokens:
+    """The matches of the split pattern, cut again between bytes that no merge can join.
+
+    That changes no id, but makes words beyond the vocabulary's languages shorter and fewer.
+    """
     cut = segments(texts)
-    letters = pc.ascii_ltrim(cut.distinct, " ")
-    is_word = pc.and_not(pc.utf8_is_alpha(letters), pc.starts_with(cut.distinct, "  "))
+    matches = _matches(cut.distinct)
+    data, offsets = to_bytes(matches.flatten())
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = ~bridges[data[:-1], data[1:]]
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    words = from_bytes(data, cuts).view(pa.binary()).dictionary_encode()
+    firsts = np.searchsorted(cuts, offsets[matches.offsets.to_numpy()])
+    return Tokens(words.dictionary, *expanded(cut, pa.ListArray.from_arrays(firsts, words.indices)))
+
+
+def _matches(distinct: pa.Array) -> pa.ListArray:
+    """The split pattern's matches in each segment. Letters after at most one space are one."""
+    letters = pc.ascii_ltrim(distinct, " ")
+    is_word = pc.and_not(pc.utf8_is_alpha(letters), pc.starts_with(distinct, "  "))
     plain = is_word.to_numpy(zero_copy_only=False)
-    others = as_strings(cut.distinct.filter(~plain))
+    others = as_strings(distinct.filter(~plain))
     matches = list(map(regex.compile(SPLIT_PATTERN).findall, others))
-    singles = lists_of(cut.distinct.filter(plain).cast(pa.binary()), np.ones(plain.sum(), int))
+    singles = lists_of(distinct.filter(plain).cast(pa.binary()), np.ones(plain.sum(), int))
     both = pa.concat_arrays([singles, pa.array(matches, singles.type)])
-    places = np.where(plain, np.cumsum(plain), len(singles) + np.cumsum(~plain)) - 1
-    words = Tokens.of(both.take(places))
-    return Tokens(words.distinct, *expanded(cut, lists_of(words.codes, words.sizes())))
+    return both.take(np.where(plain, np.cumsum(plain), len(singles) + np.cumsum(~plain)) - 1)
 
 
 def _frequent_words(texts: DataFrame, vocabulary: Vocabulary) -> list[pa.Array]:
     """The words that are worth broadcasting, and their ids."""
+    bridges = vocabulary.bridges()
 
     def count(block: pa.RecordBatch) -> pa.Table:
-        words = _words(block["text"])
+        words = _words(block["text"], bridges)
         return pa.table({"word": words.distinct, "seen": np.bincount(words.codes)})
 
     partial = texts.select("text").mapInArrow(
