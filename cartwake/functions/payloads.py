@@ -1,17 +1,16 @@
 """Reading and writing the JSON payload of a message."""
 
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cartwake.functions.columns import let
+from cartwake.functions.text import ascii_lower
 from cartwake.functions.times import parse_iso
 from cartwake.model import EVENT_FIELDS, EVENT_TIME, TEXT_FIELDS
 
 _REJECTED = "_rejected"
-_TIME_IS_NUMBER = "_time_is_number"
 
 # Spark's JSON reader is more lenient than the standard unless told otherwise.
 _STANDARD_JSON = {
@@ -27,47 +26,54 @@ _JSON_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
 _JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 _SPACE = r"[ \t\r\n]*+"
 
-# Strings that need no unescaping. Java tests a list of single characters far faster than ranges.
-_PRINTABLE = "".join(rf"\x{code:02x}" for code in range(0x20, 0x7F) if chr(code) not in '"\\')
-_ASCII_STRING = f'"[{_PRINTABLE}]*"'
-_PLAIN_STRING = r'"[^"\\\x00-\x1f\x{FFFD}]*+"'
-
 
 def parse_object(text: Column, keys: Sequence[str]) -> Column:
-    """A struct with the text of each of `keys`; null unless `text` is one complete JSON object.
+    """A struct with the text of each of `keys`, to be trusted only where `is_object` holds.
 
-    Nearly all payloads have the declared form. One pattern proves that, and their fields are then
-    cut out without a parser.
+    Spark's parser passes fractions through a double, and does not tell a number from its digits in
+    quotes. Where `may_hold_numbers`, the values are to be taken from `exact_members`.
     """
+    schema = ", ".join(f"{key} string" for key in (*keys, _REJECTED))
+    return F.when(_nothing_trails(text, "}"), F.from_json(text, schema, _STANDARD_JSON))
+
 
-    def member(key: str) -> str:
-        other_string = _PLAIN_STRING if key in keys else _JSON_STRING
-        return f'"{key}": ?(?>{_ASCII_STRING}|{other_string}|null)'
+def is_object(parsed: Column) -> Column:
+    """Whether the text given to `parse_object` was exactly one complete JSON object."""
+    return parsed.isNotNull() & parsed[_REJECTED].isNull()
 
-    def cut_out(key: str) -> Column:
-        quoted = F.ltrim(F.substring_index(F.substring_index(text, f'"{key}":', -1), '"', 2))
-        return F.when(quoted.startswith('"'), F.substring_index(quoted, '"', -1)).alias(key)
 
-    is_declared = text.rlike(r"^\{" + ", ?".join(map(member, EVENT_FIELDS)) + r"\}\z")
-    declared = F.struct(*map(cut_out, keys), F.lit(False).alias(_TIME_IS_NUMBER))
-    return F.when(is_declared, declared).otherwise(parse_any_object(text, keys))
+def may_hold_numbers(value: Column) -> Column:
+    """Whether a parsed value begins like a number, an array or an object. Times have colons."""
+    first = F.ascii(value)
+    return first.isin(*b"[{") | (first.isin(*b'-0123456789"') & ~value.contains(":"))
 
 
-def parse_any_object(text: Column, keys: Sequence[str], any_case: bool = False) -> Column:
-    """`parse_object` by Spark's JSON parser. With `any_case`, A to Z in keys read as a to z."""
-    schema = ", ".join(f"{key} string" for key in dict.fromkeys((EVENT_TIME, *keys, _REJECTED)))
+def exact_members(text: Column, keys: Sequence[str], any_case: bool = False) -> Column:
+    """For each of `keys` in a JSON object, its last value's `text` and whether it `is_number`.
 
-    def parsed(mark: Column, marked: Column) -> Column:
-        def fields(members: Column) -> Column:
-            value = partial(_last_in_any_case, marked) if any_case else members.getField
-            texts = (_unmarked(value(key), mark).alias(key) for key in keys)
-            is_number = value(EVENT_TIME).startswith(mark).alias(_TIME_IS_NUMBER)
-            is_object = members.isNotNull() & members[_REJECTED].isNull()
-            return F.when(is_object, F.struct(*texts, is_number))
+    Numbers stay as they were written. With `any_case`, A to Z in keys count as a to z.
+    """
 
-        return let(F.from_json(marked, schema, _STANDARD_JSON), fields)
+    def member(mark: Column, entries: Column, key: Column) -> Column:
+        named = F.filter(entries, lambda x: (ascii_lower(x.key) if any_case else x.key) == key)
+        value = F.try_element_at(named, F.lit(-1)).value
+        is_number = value.startswith(mark).alias("is_number")
+        return F.struct(_unmarked(value, mark).alias("text"), is_number)
+
+    def members(mark: Column) -> Column:
+        return let(
+            F.map_entries(F.from_json(_marked(text, mark), "map<string,string>", _STANDARD_JSON)),
+            lambda entries: F.transform(F.lit(list(keys)), lambda key: member(mark, entries, key)),
+        )
 
-    return F.when(_nothing_trails(text, "}"), _with_marked_numbers(text, parsed))
+    return let(F.md5(text), members)
+
+
+def event_time(written: Column, is_number: Column) -> Column:
+    """The instant that a payload's time field names: ISO-8601 text, or integer epoch seconds."""
+    seconds = written.try_cast("bigint")
+    epoch = F.timestamp_seconds(F.when(seconds.between(*_EPOCH_SECONDS), seconds))
+    return F.when(is_number, epoch).otherwise(parse_iso(written))
 
 
 def unquoted(text: Column) -> Column:
@@ -80,29 +86,23 @@ def unquoted(text: Column) -> Column:
 def items(text: Column) -> Column:
     """The elements of a JSON array, null where they are no objects; any other text as one item."""
 
-    def elements(mark: Column, marked: Column) -> Column:
+    def elements(mark: Column) -> Column:
         # The parser gives a string's content, which may look like an object. Its shape does not.
-        forms = marked, payload_shape(text)
-        both = (F.from_json(form, "array<string>", _STANDARD_JSON) for form in forms)
-        return F.zip_with(*both, lambda x, shape: F.when(shape.startswith("{"), _unmarked(x, mark)))
+        return F.zip_with(
+            F.from_json(_marked(text, mark), "array<string>", _STANDARD_JSON),
+            F.from_json(payload_shape(text), "array<string>", _STANDARD_JSON),
+            lambda element, shape: F.when(shape.startswith("{"), _unmarked(element, mark)),
+        )
 
     is_array = text.rlike(rf"^{_SPACE}\[") & _nothing_trails(text, "]")
-    return F.when(is_array, _with_marked_numbers(text, elements)).otherwise(F.array(text))
+    return F.when(is_array, let(F.md5(text), elements)).otherwise(F.array(text))
 
 
-def _with_marked_numbers(text: Column, body: Callable[[Column, Column], Column]) -> Column:
-    """`body` of a mark, and of the text with each number as a string between two such marks.
-
-    The parser would pass fractions through a double, and would not tell a number from its digits
-    in quotes. The mark is the text's digest, which no text can hold.
-    """
+def _marked(text: Column, mark: Column) -> Column:
+    """The text with each number as a string between two marks. No text holds its own digest."""
     number = rf'\G((?:[^"\d-]++|{_JSON_STRING})*+)({_JSON_NUMBER})(?={_SPACE}[,\]}}])'
-
-    def marked(mark: Column) -> Column:
-        quoted = F.concat(F.lit('$1"'), mark, F.lit("$2\\"), mark, F.lit('"'))
-        return body(mark, F.regexp_replace(text, F.lit(number), quoted))
-
-    return let(F.md5(text), marked)
+    quoted = F.concat(F.lit('$1"'), mark, F.lit("$2\\"), mark, F.lit('"'))
+    return F.regexp_replace(text, F.lit(number), quoted)
 
 
 def _unmarked(value: Column, mark: Column) -> Column:
@@ -111,12 +111,6 @@ def _unmarked(value: Column, mark: Column) -> Column:
     return value
 
 
-def _last_in_any_case(text: Column, key: str) -> Column:
-    members = F.map_entries(F.from_json(text, "map<string,string>", _STANDARD_JSON))
-    named = F.filter(members, lambda member: member["key"].rlike(rf"(?i)^{key}\z"))
-    return F.try_element_at(named, F.lit(-1))["value"]
-
-
 def _nothing_trails(text: Column, closer: str) -> Column:
     """Whether the first JSON value is also the last; `from_json` never looks beyond the first.
 
@@ -130,13 +124,6 @@ def _nothing_trails(text: Column, closer: str) -> Column:
     return closes_once | (text.rlike(rf"[\{closer}]{_SPACE}\z") & (second == F.md5(text)))
 
 
-def event_time(parsed: Column) -> Column:
-    """The instant that a parsed payload's time names: ISO-8601 text, or integer epoch seconds."""
-    seconds = parsed[EVENT_TIME].try_cast("bigint")
-    epoch = F.timestamp_seconds(F.when(seconds.between(*_EPOCH_SECONDS), seconds))
-    return F.when(parsed[_TIME_IS_NUMBER], epoch).otherwise(parse_iso(parsed[EVENT_TIME]))
-
-
 def payload_text(time_text: Column) -> Column:
     """The declared form of the row's event, with nulls written out."""
     event = F.struct(time_text.alias(EVENT_TIME), *TEXT_FIELDS)
@@ -158,7 +145,7 @@ def payload_shape(text: Column) -> Column:
 def shape_fields(shape: Column) -> Column:
     """The top-level (field_name, json_type) pairs of a shape; a repeated key counts as its last."""
     members = F.from_json(shape, "map<string,string>", _STANDARD_JSON)
-    parsed = F.when(parse_object(shape, ()).isNotNull(), members)
+    parsed = F.when(is_object(parse_object(shape, ())), members)
     names, values = F.reverse(F.map_keys(parsed)), F.reverse(F.map_values(parsed))
 
     def described(name: Column) -> Column:

@@ -1,5 +1,7 @@
 """What the text of an event says: its visitor, page, product, search term and log entry."""
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +18,10 @@ LOG_LABELS = (
 )
 
 
+def ascii_lower(text: Column) -> Column:
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def visitor_of(key: str = "msg_key") -> Column:
     """A message key as text, with U+FFFD for bytes that are not UTF-8."""
     return F.make_valid_utf8(F.col(key).cast("string"))

@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,16 +36,24 @@ def decode(
     if strict:
         messages = _insist_on_well_formed(messages)
     keys = EVENT_TIME, *(key for key in TEXT_FIELDS if key in fields)
-    parsed = F.col("_parsed")
-    derived = {
-        "is_object": parsed.isNotNull(),
-        "time_text": parsed[EVENT_TIME],
-        EVENT_TIME: payloads.event_time(parsed),
-    }
+    parsed, exact = F.col("_parsed"), F.col("_exact")
+    is_object = payloads.is_object(parsed)
+    is_doubtful = reduce(or_, (payloads.may_hold_numbers(parsed[key]) for key in keys))
+
+    def column(name: str) -> Column:
+        if name == "is_object":
+            return is_object
+        if name == EVENT_TIME:
+            return F.when(is_object, payloads.event_time(parsed[name], exact[0].is_number))
+        key = EVENT_TIME if name == "time_text" else name
+        return F.when(is_object, F.coalesce(exact[keys.index(key)].text, parsed[key]))
+
+    read_again = F.when(is_object & is_doubtful, payloads.exact_members(_text(), keys))
     return (
-        messages.select("*", computed_once(payloads.parse_object(_text(), keys).alias("_parsed")))
-        .select("*", computed_once(*(derived.get(x, parsed[x]).alias(x) for x in fields)))
-        .drop("_parsed")
+        messages.withColumn("_parsed", payloads.parse_object(_text(), keys))
+        .withColumn("_exact", read_again)
+        .select("*", computed_once(*(column(name).alias(name) for name in fields)))
+        .drop("_parsed", "_exact")
     )
 
 

@@ -1,12 +1,11 @@
 """Repairing rejected messages that are only wrongly wrapped, encoded, cased or timed."""
 
-import string
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwake.functions import payloads
 from cartwake.functions.columns import computed_once
+from cartwake.functions.text import ascii_lower
 from cartwake.functions.times import iso_text
 from cartwake.model import ACTIONS, EVENT_FIELDS, EVENT_TIME, TEXT_FIELDS, TOPICS
 from cartwake.operators.codec import decode, is_well_formed
@@ -32,17 +31,19 @@ def recovered(rejects: DataFrame) -> DataFrame:
     """
     raw = F.col("msg_value").cast("string")
     text = F.when(F.is_valid_utf8(raw), raw).otherwise(F.decode("msg_value", "ISO-8859-1"))
-    parsed = payloads.parse_any_object(F.col("item"), EVENT_FIELDS, any_case=True)
+    item, members = F.col("item"), F.col("members")
+    is_object = payloads.is_object(payloads.parse_object(item, ()))
+    parsed = F.when(is_object, payloads.exact_members(item, EVENT_FIELDS, any_case=True))
     events = (
         rejects.select("*", computed_once(payloads.unquoted(text).alias("text")))
         .select("*", F.posexplode(payloads.items(F.col("text"))).alias("place", "item"))
-        .select("*", computed_once(parsed.alias("parsed")))
-        .withColumns({name: F.col("parsed")[name] for name in TEXT_FIELDS})
+        .select("*", computed_once(parsed.alias("members")))
+        .withColumns({name: members[EVENT_FIELDS.index(name)].text for name in TEXT_FIELDS})
         .withColumns({"source_topic": F.col("topic"), "source_offset": F.col("msg_offset")})
-        .withColumns({name: _tidied(name) for name in ("topic", "action_type")})
+        .withColumns({name: ascii_lower(F.trim(name)) for name in ("topic", "action_type")})
         .where(F.col("topic").isin(*TOPICS) & F.col("action_type").isin(*ACTIONS))
     )
-    own_time = payloads.event_time(F.col("parsed"))
+    own_time = payloads.event_time(members[0].text, members[0].is_number)
     repairs = {
         "item_no": F.col("place") + 1,
         "time_filled": own_time.isNull(),
@@ -53,7 +54,3 @@ def recovered(rejects: DataFrame) -> DataFrame:
     return timed.withColumns(repairs).select(
         *rejects.columns, "source_topic", "source_offset", "item_no", "time_filled"
     )
-
-
-def _tidied(name: str) -> Column:
-    return F.translate(F.trim(name), string.ascii_uppercase, string.ascii_lowercase)
