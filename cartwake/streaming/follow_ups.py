@@ -3,10 +3,12 @@
 A stream-stream join would keep each visitor's events in one task and compare them pairwise, which
 a robot with a large share of the traffic makes hopeless. These jobs instead append the events that
 have to wait to a table in the checkpoint, by their minute. A batch reads the minutes that fall due
-and settles them with batch operators that spread a visitor over time. No event is written twice.
+and settles them with batch operators that spread a visitor over time. Waiting events are never
+written again.
 """
 
 import json
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -80,14 +82,17 @@ class FollowUp:
 class _WaitingEvents:
     """Events in a folder per minute and topic, and the event time before which all are settled.
 
-    A replayed batch adds its events again, which is harmless, as copies count once.
+    Each run of the job writes below a folder of its own, and reads those of all runs. A replayed
+    batch adds its events again, which is harmless, as copies count once.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._files = Files(spark)
         self._path = path
         self._progress = f"{path}/_settled"
-        self._found_at_start = set(self._minutes())
+        self._own = f"{path}/run={uuid.uuid4()}"
+        runs = [f"{path}/{name}" for name in self._files.names(path) if name.startswith("run=")]
+        self._inherited = {folder: at for run in runs for folder, at in self._minutes(run).items()}
 
     def settled_before(self, batch_id: int) -> int:
         """That time, in microseconds, as it stood when a batch first began."""
@@ -97,31 +102,30 @@ class _WaitingEvents:
 
     def with_new(self, new: DataFrame, topic: str, start: int, end: int) -> DataFrame:
         """The stored and the `new` events of a topic from `start` up to `end`."""
-        minutes = [minute for minute in self._minutes() if start - MINUTE < minute * MINUTE < end]
-        if minutes:
+        minutes = self._inherited | self._minutes(self._own)
+        folders = [folder for folder, begins in minutes.items() if start - MINUTE < begins < end]
+        if folders:
             reader = new.sparkSession.read.schema(new.schema).option("basePath", self._path)
-            new = new.union(reader.parquet(*map(self._folder, minutes)).select(new.columns))
+            new = new.union(reader.parquet(*folders).select(new.columns))
         at = F.unix_micros(EVENT_TIME)
         return new.where((F.col("topic") == topic) & (at >= start) & (at < end))
 
     def add(self, events: DataFrame) -> None:
         dated = events.withColumn("minute", period_no(EVENT_TIME, MINUTE))
         writer = dated.hint("rebalance", "minute", "topic").write.partitionBy("minute", "topic")
-        writer.parquet(self._path, mode="append")
+        writer.parquet(self._own, mode="append")
 
     def finish(self, batch_id: int, start: int, end: int) -> None:
         """Note how far a batch came, and release this run's minutes that no replay can need."""
         self._files.write_text(self._progress, json.dumps({batch_id: start, batch_id + 1: end}))
-        for minute in set(self._minutes()) - self._found_at_start:
-            if (minute + 1) * MINUTE <= start:
-                self._files.remove(self._folder(minute))
-
-    def _minutes(self) -> list[int]:
-        names = (name for name in self._files.names(self._path) if name.startswith("minute="))
-        return [int(name.removeprefix("minute=")) for name in names]
-
-    def _folder(self, minute: int) -> str:
-        return f"{self._path}/minute={minute}"
+        for folder, begins in self._minutes(self._own).items():
+            if begins + MINUTE <= start:
+                self._files.remove(folder)
+
+    def _minutes(self, run: str) -> dict[str, int]:
+        """The folders of a run's minutes, and the time at which each begins."""
+        names = (name for name in self._files.names(run) if name.startswith("minute="))
+        return {f"{run}/{name}": int(name.removeprefix("minute=")) * MINUTE for name in names}
 
 
 def _once_each(events: DataFrame) -> DataFrame:
