@@ -15,7 +15,7 @@ import xxhash
 # A task works on this much text at a time, which bounds its arrays. No text is ever cut.
 BLOCK_BYTES = 4 * 2**20
 
-_MOST_PENDING_ROWS = 1_500_000
+_MOST_PENDING_ROWS = 1_000_000
 
 
 class Tokens(NamedTuple):
@@ -77,6 +77,8 @@ def blocks(batches: Iterable[pa.RecordBatch], size: int = BLOCK_BYTES) -> Iterat
     for batch in batches:
         for rows in block_slices(batch["text"], size):
             yield batch[rows]
+        # Arrow's pool would else keep its peak, also while the worker idles between tasks.
+        pa.default_memory_pool().release_unused()
 
 
 def to_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
