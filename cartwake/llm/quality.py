@@ -2,8 +2,8 @@
 
 One classifier sees a document's content and another its page metadata. Both start from a bounded
 sample of the labelled documents. In each round both judge every unlabelled document, and each hands
-its most confident verdicts to the other as further examples. Labelled rows that neither is fitted
-on calibrate the two and weigh them, so a view that knows little teaches little and counts little.
+confident verdicts to the other as further examples. Labelled rows that neither is fitted on
+calibrate the two and weigh them, so a view that knows little teaches little and counts little.
 """
 
 import math
@@ -14,14 +14,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwake.llm.batches import from_bytes, to_bytes
 from cartwake.llm.logistic import fit_logistic, logit, sigmoid, with_intercept
 from cartwake.llm.quality_views import WIDTHS, content_view, metadata_view
-from cartwake.llm.tables import bounded_sample, settle
-from cartwake.operators.ranking import top_per_group
+from cartwake.llm.tables import bounded_sample, lot, may_be_drawn, settle
 
 _VIEWS = ("content", "metadata")
 _VERDICT = ("content_score", "metadata_score", "score")
@@ -139,7 +138,7 @@ def _confident_verdicts(
     quotas: dict[bool, int],
     confidence: float,
 ) -> dict[str, pa.Table]:
-    """For each view, the rows of the whole pool that it is surest of, with its `label`.
+    """For each view, a draw from all the rows that it is sure of, with its `label`.
 
     A verdict is withheld if the other view is surer of the opposite.
     """
@@ -151,18 +150,20 @@ def _confident_verdicts(
             for name, odds in zip(_VIEWS, both):
                 prevails = (np.abs(odds) >= least) & (odds * sum(both) > 0)
                 judged = batch.append_column("teacher", pa.repeat(name, len(batch)))
-                yield judged.append_column("odds", pa.array(odds)).filter(prevails)
-
-    schema = "content binary, metadata binary, teacher string, odds double"
-    proposed = (
-        unlabelled.mapInArrow(propose, schema)
-        .withColumn("label", F.col("odds") > 0)
-        .withColumn("lesson", F.concat("teacher", F.col("label").cast("string")))
-    )
-    ranked = top_per_group(proposed, "lesson", [-F.abs("odds"), *_VIEWS], max(quotas.values()), "n")
+                yield judged.append_column("label", pa.array(odds > 0)).filter(prevails)
+
+    schema = "content binary, metadata binary, teacher string, label boolean"
+    proposed = unlabelled.mapInArrow(propose, schema)
+    # Each task thins out its verdicts first, so the ranking sees few whatever the corpus's size.
+    drawn = F.lit(False)
+    for teacher, label, count in proposed.groupBy("teacher", "label").count().collect():
+        is_lesson = (F.col("teacher") == teacher) & (F.col("label") == label)
+        drawn |= is_lesson & may_be_drawn(lot(*_VIEWS), quotas[label], count)
+    in_lesson = Window.partitionBy("teacher", "label").orderBy(lot(*_VIEWS), *_VIEWS)
+    ranked = proposed.where(drawn).withColumn("place", F.row_number().over(in_lesson))
     quota = F.when(F.col("label"), quotas[True]).otherwise(quotas[False])
-    chosen = ranked.where(F.col("n") <= quota).toArrow()
-    chosen = chosen.sort_by([("lesson", "ascending"), ("n", "ascending")])
+    chosen = ranked.where(F.col("place") <= quota).toArrow()
+    chosen = chosen.sort_by([("label", "ascending"), ("place", "ascending")])
     return {name: chosen.filter(pc.field("teacher") == name) for name in _VIEWS}
 
 

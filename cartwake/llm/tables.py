@@ -1,7 +1,5 @@
 """The corpus tables, and the few ways in which operators read, sample and store rows."""
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,12 +39,21 @@ def one_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> D
     return rows.groupBy(key).agg(chosen.alias("row")).select("row.*")
 
 
+def lot(*columns: str) -> Column:
+    """A number from 0 to 1 that seems random, but follows from the columns."""
+    return F.pmod(F.xxhash64(*columns), F.lit(_LOTS)) / _LOTS
+
+
+def may_be_drawn(own_lot: Column, limit: int, among: int) -> Column:
+    """Whether a lot stands any real chance of being one of the `limit` lowest `among` so many."""
+    return own_lot < (2 * limit + 50) / max(among, 1)
+
+
 def bounded_sample(rows: DataFrame, limit: int) -> DataFrame:
     """At most `limit` rows, drawn by a hash of their content and so the same on every run."""
-    lot = F.pmod(F.xxhash64(*rows.columns), F.lit(_LOTS))
-    # Each task first drops the rows that stand no chance, so the final sort sees few of them.
-    highest = math.ceil(_LOTS * min(1, (2 * limit + 50) / max(rows.count(), 1)))
-    return rows.where(lot < highest).orderBy(lot, *rows.columns).limit(limit)
+    own_lot = lot(*rows.columns)
+    few = rows.where(may_be_drawn(own_lot, limit, rows.count()))
+    return few.orderBy(own_lot, *rows.columns).limit(limit)
 
 
 def settle(rows: DataFrame) -> DataFrame:
