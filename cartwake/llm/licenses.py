@@ -132,7 +132,8 @@ def _template_index(spark: SparkSession, templates: Mapping[str, Sequence[str]])
         for name, texts in templates.items()
         for at, text in enumerate([*texts, f"SPDX-License-Identifier: {name}"])
     ]
-    passages = spark.range(1).select(F.inline(F.array(*wordings))).toDF("key", "passage")
+    one_row = spark.range(1, numPartitions=1)
+    passages = one_row.select(F.inline(F.array(*wordings))).toDF("key", "passage")
     licences = F.size(F.collect_set("key.license").over(Window.partitionBy("term")))
     weight = F.col("tf") * F.col("idf")
     index = settle(
