@@ -115,14 +115,14 @@ def _walks(starts: DataFrame, ends: DataFrame, corner: str, over: str) -> DataFr
     Returns both corners, the components of both entries as `source` and `target`, and the start's
     `main`. The starts at one place are dealt to blocks, so that no task makes all their walks.
     """
-    degree = {"cart": "size", "product": "cart_count"}
-    blocks = F.ceil(F.col(degree[over]) / _STARTS_PER_BLOCK)
-    height = F.struct(degree[corner], corner)
+    height = F.struct({"cart": "size", "product": "cart_count"}[corner], corner)
+    places = starts.groupBy(over).agg(F.ceil(F.count("*") / _STARTS_PER_BLOCK).alias("blocks"))
+    starts, ends = starts.join(places, over), ends.join(places, over)
     starts = starts.select(
-        over, F.pmod(F.xxhash64(corner), blocks), corner, height, "component", "main"
+        over, F.pmod(F.xxhash64(corner), "blocks"), corner, height, "component", "main"
     ).toDF(over, "block", "start", "top", "source", "main")
     ends = ends.select(
-        over, F.explode(F.sequence(F.lit(0), blocks - 1)), corner, height, "component"
+        over, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)), corner, height, "component"
     ).toDF(over, "block", "end", "height", "target")
     walks = starts.join(ends, [over, "block"]).where("height < top")
     return walks.select("start", "end", "source", "target", "main")

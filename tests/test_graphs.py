@@ -120,7 +120,8 @@ def test_nearly_equal_huge_carts_are_never_paired_up(spark, written):
 
 
 @pytest.mark.parametrize("seed", range(3))
-def test_product_groups_equal_those_from_all_pairs(spark, at_scale, seed):
+def test_product_groups_equal_those_from_all_pairs(spark, at_scale, monkeypatch, seed):
+    monkeypatch.setattr(carts, "_STARTS_PER_BLOCK", 1 + seed)
     chance = random.Random(seed)
     contents = [
         {f"{shop}-{int(30 * chance.random() ** 2)}" for _ in range(chance.choice([2, 3, 5, 14]))}
