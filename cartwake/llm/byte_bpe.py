@@ -154,11 +154,8 @@ def _literal(value: list, data_type: str) -> Column:
 def _concatenated(pieces: list[bytes], ids: Column | str) -> Column:
     """The pieces with these numbers, end to end. As strings they join in linear time, unaltered."""
     table = _literal([base64.b64encode(piece).decode() for piece in pieces], "array<binary>")
-    joined = let(
-        table.cast("array<string>"),
-        lambda known: F.array_join(F.transform(ids, lambda number: F.get(known, number)), ""),
-    )
-    return joined.cast("binary")
+    chosen = let(table, lambda known: F.transform(ids, lambda number: F.get(known, number)))
+    return F.concat_ws("", chosen.cast("array<string>")).cast("binary")
 
 
 def _words(texts: pa.Array, bridges: np.ndarray) -> Tokens:
