@@ -50,7 +50,9 @@ def sum_per_document(documents: DataFrame, tokenize: Tokenize, table: DataFrame)
         for block in blocks(batches):
             tokens = tokenize(block["text"])
             keys = tokens.distinct.to_numpy()
-            places = locate(frequent_keys, keys)
+            # In ascending order, each search finds its way through the table still in the cache.
+            ascending, places = np.argsort(keys), np.empty(len(keys), np.int64)
+            places[ascending] = locate(frequent_keys, keys[ascending])
             found = places >= 0
             sums = []
             for column in columns:
