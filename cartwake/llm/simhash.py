@@ -19,6 +19,7 @@ from cartwake.llm.batches import block_slices, plain_form, ranges, to_bytes
 from cartwake.llm.tables import bounded_sample, one_per_id, settle
 from cartwake.llm.vantage import forest, group_leaders
 from cartwake.operators.graphs import components
+from cartwake.storage import fits_broadcast
 
 _SEED = 42
 _BLOCK_BYTES = 2**20
@@ -70,6 +71,8 @@ def without_near_duplicates(
     documents = one_per_id(documents)
     groups = near_duplicates(documents, shingle, max_distance)
     surplus = settle(groups.where("doc_id != component_id").select("doc_id"))
+    if fits_broadcast(surplus):
+        surplus = F.broadcast(surplus)
     return documents.join(surplus, documents["doc_id"] == surplus["doc_id"], "left_anti")
 
 

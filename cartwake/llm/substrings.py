@@ -22,6 +22,7 @@ from cartwake.llm.batches import (
 )
 from cartwake.llm.doubling import LATER, in_text_order, repeated_windows, unpack
 from cartwake.llm.tables import one_per_id, settle
+from cartwake.storage import fits_broadcast
 
 # Shorter windows nearly all repeat by chance, so a level for them would rule out little.
 _SHORTEST_WINDOW = 5
@@ -81,7 +82,7 @@ def _cut_documents(documents: DataFrame, window: int) -> DataFrame:
 
 
 def _repeated_spans(documents: DataFrame, window: int) -> DataFrame:
-    """(doc_id, spans) for the documents that lose words."""
+    """(doc_id, spans) of the documents that lose words. If few, they spare texts a shuffle."""
     lengths = [window]
     while (half := -(-lengths[0] // 2)) >= _SHORTEST_WINDOW:
         lengths.insert(0, half)
@@ -91,7 +92,8 @@ def _repeated_spans(documents: DataFrame, window: int) -> DataFrame:
     if parcels is None:
         return documents.sparkSession.createDataFrame([], schema)
     by_document = parcels.groupBy("bucket")
-    return settle(by_document.applyInArrow(lambda group: _merged_spans(window, group), schema))
+    spans = settle(by_document.applyInArrow(lambda group: _merged_spans(window, group), schema))
+    return F.broadcast(spans) if fits_broadcast(spans.select(F.explode("spans"))) else spans
 
 
 def _merged_spans(window: int, parcels: pa.Table) -> pa.Table:

@@ -30,6 +30,7 @@ CLASHING = (
 ).split()
 
 _SYLLABLES = "ka lo mi ne pu ra si to ve wa ber dan fel gor hin".split()
+# Mild insults, which stand in for toxic language.
 _INSULTS = "dolt numbskull nitwit blockhead oaf".split()
 
 
