@@ -7,7 +7,12 @@ from cartwake.session import default_settings
 from cartwake.sources.tables import table_path
 from cartwake.storage import BROADCAST_ROWS_SETTING, DEFAULT_BROADCAST_ROWS, materialize
 
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_FRUGAL = {
+    # Once a table is written, the shuffle files that led to it are needless.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch is held several times over, outside the heap, and tasks work on less at a time anyway.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "12m",
+}
 _LOTS = 2**40
 
 
@@ -57,8 +62,8 @@ def bounded_sample(rows: DataFrame, limit: int) -> DataFrame:
 
 
 def settle(rows: DataFrame) -> DataFrame:
-    """`materialize`, and free at once the shuffle files that the written table makes needless."""
-    with default_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
+    """`materialize` with little disk and memory."""
+    with default_settings(rows.sparkSession, _FRUGAL):
         return materialize(rows)
 
 
