@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,6 +35,14 @@ def decode(
     """
     if strict:
         messages = _insist_on_well_formed(messages)
+    parsed, exact, columns = _decoding_steps(tuple(fields))
+    read = messages.withColumn("_parsed", parsed).withColumn("_exact", exact)
+    return read.select("*", columns).drop("_parsed", "_exact")
+
+
+@cache
+def _decoding_steps(fields: tuple[str, ...]) -> tuple[Column, Column, Column]:
+    """The expressions take many JVM calls to build, and some jobs need them in every batch."""
     keys = EVENT_TIME, *(key for key in TEXT_FIELDS if key in fields)
     parsed, exact = F.col("_parsed"), F.col("_exact")
     is_object = payloads.is_object(parsed)
@@ -48,12 +56,10 @@ def decode(
         key = EVENT_TIME if name == "time_text" else name
         return F.when(is_object, F.coalesce(exact[keys.index(key)].text, parsed[key]))
 
-    read_again = F.when(is_object & is_doubtful, payloads.exact_members(_text(), keys))
     return (
-        messages.withColumn("_parsed", payloads.parse_object(_text(), keys))
-        .withColumn("_exact", read_again)
-        .select("*", computed_once(*(column(name).alias(name) for name in fields)))
-        .drop("_parsed", "_exact")
+        payloads.parse_object(_text(), keys),
+        F.when(is_object & is_doubtful, payloads.exact_members(_text(), keys)),
+        computed_once(*(column(name).alias(name) for name in fields)),
     )
 
 
