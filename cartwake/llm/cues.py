@@ -1,8 +1,8 @@
 """Choosing the terms that tell toxic texts from others, and counting them in texts.
 
 A few words make a long text toxic. Cosine over all words would match texts by topic and language,
-so vectors are built over cues only. A term is a word in lower case, or a word's first letters and a
-star, which lets one form of an insult stand for the others.
+so vectors are built over cues, and one term for all other words. A cue is a word in lower case, or
+the first letters of longer words and a star, which lets one form of an insult stand for the others.
 """
 
 import numpy as np
@@ -24,13 +24,18 @@ from cartwake.llm.batches import (
 )
 from cartwake.llm.segments import expanded
 
-_STEM_LETTERS = (4, 5, 7)
+_STEM_LETTERS = range(3, 9)
 _CANDIDATES_PER_CUE = 50
 _NOMINATED_PER_EXAMPLE = 2
+_TALLIES = ("seen", "toxic", "repeating", "toxic_repeating")
 
 # Standard errors by which a term's share of toxic examples is discounted.
 _CAUTION = 3.0
 
+# Other words count in units of this many. Their weight levels off, so padding hides no insults.
+_WORDS_PER_UNIT = 16
+_SATURATING_UNITS = 256
+
 _WORD_BYTES = np.array([byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)])
 _WORD_BYTES = _WORD_BYTES.astype(np.uint8)
 
@@ -38,36 +43,38 @@ _WORD_BYTES = _WORD_BYTES.astype(np.uint8)
 def choose_cues(examples: DataFrame, toxic_share: float, limit: int) -> list[str]:
     """At most `limit` terms that mark the `toxic` ones among the examples' texts, best first.
 
-    A term's strength is the Wilson lower bound of the toxic share of the examples that have it, and
-    must be well above the `toxic_share` of all. Each toxic example then nominates its strongest
-    terms. So the harmless words of a much-copied toxic page do not become cues.
+    A term's strength is the least likely toxic share of the examples that have it or, if higher, of
+    those that repeat it. It must be well above the `toxic_share` of all. Each toxic example then
+    nominates its strongest terms. So the harmless words of a much-copied toxic page are no cues.
     """
 
     def count(block: pa.RecordBatch) -> pa.Table:
-        terms = _terms(block["text"])
-        owners, codes, _ = _entries(terms)
-        toxic = block["toxic"].to_numpy(zero_copy_only=False)[owners]
-        seen = np.bincount(codes)
-        in_toxic = np.bincount(codes[toxic], minlength=len(seen))
-        return pa.table({"term": terms.distinct, "seen": seen, "toxic": in_toxic})
-
-    seen, toxic = F.sum("seen"), F.sum("toxic")
-    error = _CAUTION * F.sqrt(toxic * (seen - toxic) / seen + _CAUTION**2 / 4)
-    strength = (toxic + _CAUTION**2 / 2 - error) / (seen + _CAUTION**2)
+        terms = _terms(_words(block["text"]))
+        owners, codes, counts = _entries(terms)
+        toxic, repeats = block["toxic"].to_numpy(zero_copy_only=False)[owners], counts > 1
+        tallies = [
+            np.bincount(some, minlength=len(terms.distinct))
+            for some in (codes, codes[toxic], codes[repeats], codes[toxic & repeats])
+        ]
+        return pa.table([terms.distinct, *tallies], ["term", *_TALLIES])
+
+    seen, toxic, repeating, toxic_repeating = map(F.sum, _TALLIES)
+    strength = F.greatest(_wilson_bound(toxic, seen), _wilson_bound(toxic_repeating, repeating))
     strongest = (
         examples.select("text", "toxic")
         .mapInArrow(
             lambda batches: combined(map(count, blocks(batches))),
-            "term string, seen long, toxic long",
+            "term string" + "".join(f", {name} long" for name in _TALLIES),
         )
         .groupBy("term")
         .agg(strength.alias("strength"))
         .where(F.col("strength") > toxic_share + (1 - toxic_share) / 5)
-        .orderBy(F.desc("strength"), "term")
+        .orderBy(F.desc("strength"), F.length("term").desc(), "term")
         .limit(limit * _CANDIDATES_PER_CUE)
     )
     candidates = strongest.toArrow()["term"].to_pylist()
-    first = F.slice(term_counts("text", candidates)["term"], 1, _NOMINATED_PER_EXAMPLE)
+    present = F.array_remove(term_counts("text", candidates)["term"], len(candidates))
+    first = F.slice(present, 1, _NOMINATED_PER_EXAMPLE)
     nominations = examples.where("toxic").select(F.explode(first).alias("term")).groupBy("term")
     chosen = nominations.count().orderBy(F.desc("count"), "term").limit(limit)
     return [candidates[number] for number, _ in sorted(chosen.collect())]
@@ -76,7 +83,8 @@ def choose_cues(examples: DataFrame, toxic_share: float, limit: int) -> list[str
 def term_counts(text: Column | str, vocabulary: list[str]) -> Column:
     """An array of (term, count), by the terms' numbers in `vocabulary`.
 
-    A word counts once, as the first term there that it matches.
+    A word counts once, as the first term there that it matches. The last entry, numbered after all
+    of those, stands for the other words and has a count of 1 at least.
     """
     known = pa.array(vocabulary, pa.string())
 
@@ -90,27 +98,50 @@ def count_terms(texts: pa.Array, vocabulary: pa.Array) -> pa.ListArray:
     """`term_counts` inside a task."""
     parts = []
     for rows in block_slices(texts):
-        owners, terms, counts = _entries(_terms(texts[rows], vocabulary))
-        offsets = np.searchsorted(owners, np.arange(rows.stop - rows.start + 1))
+        words = _words(texts[rows])
+        matched = _terms(words, vocabulary)
+        owners, terms, counts = _entries(matched)
+        sizes = np.bincount(owners, minlength=rows.stop - rows.start)
+        terms = np.insert(terms, np.cumsum(sizes), len(vocabulary))
+        counts = np.insert(counts, np.cumsum(sizes), _other_units(words.sizes(), matched.sizes()))
         entries = pa.StructArray.from_arrays([terms, counts], ["term", "count"])
-        parts.append(pa.ListArray.from_arrays(offsets, entries))
+        parts.append(lists_of(entries, sizes + 1))
     return pa.concat_arrays(parts)
 
 
+def _other_units(words: np.ndarray, matched: np.ndarray) -> np.ndarray:
+    """Each text's other words, as a power of two so that texts of like length share a vector.
+
+    Without a matched word every count gives the same direction, and 1 stands for them all.
+    """
+    units = np.minimum((words - matched) // _WORDS_PER_UNIT + 1, _SATURATING_UNITS)
+    return np.where(matched > 0, 1 << np.log2(units).astype(np.int64), 1)
+
+
+def _wilson_bound(hits: Column, trials: Column) -> Column:
+    """The lower end of the Wilson interval for a share; 0 without trials."""
+    variance = hits * (trials - hits) / F.greatest(trials, F.lit(1))
+    error = _CAUTION * F.sqrt(variance + _CAUTION**2 / 4)
+    return (hits + _CAUTION**2 / 2 - error) / (trials + _CAUTION**2)
+
+
 def _entries(terms: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct (text, term) pairs in order, and how often each occurs."""
     pairs, counts = np.unique(terms.owners() << 32 | terms.codes, return_counts=True)
     return pairs >> 32, pairs & 0xFFFFFFFF, counts
 
 
-def _terms(texts: pa.Array, vocabulary: pa.Array | None = None) -> Tokens:
-    """All terms of each word of the texts, or only its first in a vocabulary."""
-    words = Tokens.of(split_words(_without_punctuation(texts)))
+def _words(texts: pa.Array) -> Tokens:
+    return Tokens.of(split_words(_without_punctuation(texts)))
+
+
+def _terms(words: Tokens, vocabulary: pa.Array | None = None) -> Tokens:
+    """All terms of each word, or only its first in a vocabulary."""
     lowered = pc.utf8_lower(words.distinct)
     letters = pc.utf8_length(lowered).to_numpy()
     forms = [lowered]
     for length in _STEM_LETTERS:
-        stems = pc.utf8_slice_codeunits(pc.if_else(letters >= length, lowered, None), 0, length)
+        stems = pc.utf8_slice_codeunits(pc.if_else(letters > length, lowered, None), 0, length)
         forms.append(pc.binary_join_element_wise(stems, "*", ""))
     spelled = pa.concat_arrays(forms)
     known = spelled.drop_null().unique() if vocabulary is None else vocabulary

@@ -1,9 +1,9 @@
 """Toxicity scores from the nearest labelled examples, which also serve as the evidence.
 
 Texts are TF-IDF vectors over learned cues, with document frequencies from the whole corpus. One
-more term, which every text has once, stands for all other words: it gives a text without cues its
-neighbours, and sets a text with one stray cue apart from one that is full of them. The examples are
-a bounded sample, so their index goes to every task and scoring shuffles nothing.
+more term, which every text has, counts all other words: it gives a text without cues its
+neighbours, and sets a long text with a stray cue apart from a short one that is made of them. The
+examples are a bounded sample, so their index goes to every task and scoring shuffles nothing.
 """
 
 from dataclasses import dataclass
@@ -45,12 +45,10 @@ class _Examples:
         self._index = BlockMaxIndex(*self._own, term_count=len(idf))
 
     def vectors(self, entries: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Offsets, terms and weights of the unit TF-IDF vectors of some texts' cue counts."""
+        """Offsets, terms and weights of the unit TF-IDF vectors of some texts' term counts."""
         offsets = offsets_of(entries.value_lengths().to_numpy())
         terms, counts = (field.to_numpy() for field in entries.flatten().flatten())
-        terms = np.insert(terms, offsets[1:], len(self._idf) - 1)
-        weights = (1 + np.log(np.insert(counts, offsets[1:], 1))) * self._idf[terms]
-        offsets = offsets + np.arange(len(offsets))
+        weights = (1 + np.log(counts)) * self._idf[terms]
         owners = owners_of(offsets)
         return offsets, terms, weights / np.sqrt(np.bincount(owners, weights**2))[owners]
 
@@ -185,6 +183,6 @@ def _judged(
     )
     evidence = lists_of(neighbours, [len(some) for some, _ in shown])
     scores = sigmoid(calibration[0] * np.array(votes) + calibration[1]).round(9)
-    present = pa.ListArray.from_arrays(entries.offsets, cues.take(entries.values.field("term")))
+    present = lists_of(cues.take(terms[terms < len(cues)]), np.diff(offsets) - 1)
     columns = [scores[rows], present, evidence.take(rows)]
     return pa.StructArray.from_arrays(columns, ["score", "cues", "evidence"])

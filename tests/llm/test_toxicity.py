@@ -1,6 +1,7 @@
 """The index against dense algebra, and the scores on documents whose labels were not seen."""
 
 import random
+import string
 
 import numpy as np
 import pytest
@@ -67,6 +68,21 @@ def test_insults_count_in_any_case_and_at_the_end_of_a_very_long_text(spark, mod
     assert [number for number in range(len(texts)) if found[number]["score"] >= 0.3] == [0]
 
 
+def test_a_family_of_words_counts_by_how_densely_a_text_uses_it(spark):
+    chance = random.Random(4)
+
+    def text(words: int, uses: int) -> str:
+        # A made-up insult in so many forms that hardly any is seen twice.
+        forms = ("zog" + "".join(chance.choices(string.ascii_lowercase, k=3)) for _ in range(uses))
+        return " ".join([prose(chance, words), *forms])
+
+    kinds = [(10, 1, 1), (60, 3, 1), *[(3000, 1, 0)] * 4, (10, 0, 0), (60, 0, 0)] * 50
+    rows = documents(spark, [text(words, uses) for words, uses, _ in kinds])
+    known = labels(spark, [(number, None, kind[2]) for number, kind in enumerate(kinds[:320])])
+    found = by_id(fit_toxicity_model(rows, known).score(rows))
+    assert all((found[number]["score"] >= 0.3) == kinds[number][2] for number in range(320, 400))
+
+
 def test_untidy_rows_are_each_judged_on_their_own(spark, model):
     chance = random.Random(3)
     rows = untidy(spark, prose(chance, 80), insulting(chance, prose(chance, 80)))
