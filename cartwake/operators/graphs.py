@@ -4,6 +4,7 @@ Each pass is a join and a grouping whose result is written to shared storage, so
 costs at most one pass.
 """
 
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cartwake.operators.ranking import top_per_group
 from cartwake.operators.sequences import slice_rows
-from cartwake.session import SHUFFLE_PARTITIONS, shuffle_partitions, temporary_settings
+from cartwake.session import SHUFFLE_PARTITIONS, shuffle_partitions, side_session
 from cartwake.storage import materialize
 
 _STEPS_PER_PASS = 10
@@ -31,6 +32,7 @@ class LinearSystem:
     `edges` has (source, target, weight) and `nodes` has (node, base). The edges are numbered and
     partitioned once and then stay in place; a step shuffles only the sums per target. The edges of
     a hub, such as the home page, are dealt to several shards that each get a copy of its value.
+    The steps run in a session of their own, so the caller's settings never change.
     """
 
     def __init__(self, nodes: DataFrame, edges: DataFrame):
@@ -38,10 +40,12 @@ class LinearSystem:
         edges = _renamed(edges, self._nodes.select("node", "id"))
         # A weightless loop on each node carries its base and keeps it in every result.
         loops = self._nodes.selectExpr("id AS source", "id AS target", "0D AS weight", "base")
-        links = materialize(edges.unionByName(loops, allowMissingColumns=True))
+        side = side_session(nodes.sparkSession, _FIXED_PLAN)
+        links = materialize(edges.unionByName(loops, allowMissingColumns=True), side)
 
-        size, spark = links.count(), links.sparkSession
-        self._tasks = min(shuffle_partitions(spark), 2 + size // _LEAST_EDGES_PER_TASK)
+        size = links.count()
+        tasks = min(shuffle_partitions(side), 2 + size // _LEAST_EDGES_PER_TASK)
+        side.conf.set(SHUFFLE_PARTITIONS, tasks)
         self._links, self._key = _with_shards(links, size)
 
     def iterate(self, steps: int) -> DataFrame:
@@ -54,31 +58,32 @@ class LinearSystem:
 
         Bases must be positive, and the weights that leave a node must sum to less than 1. Plain
         steps are slowest to get the total right. So after each pass the flow along the edges is
-        scaled until a step loses just as much as the bases add, as it does in the solution.
+        scaled until a step loses just as much as the bases add, as it does in the solution. If a
+        step loses nothing there is no solution, which is raised at once as an ArithmeticError.
         """
         base, value, change = F.col("base"), F.col("value"), F.col("value") - F.col("previous")
         with self._in_place() as (links, state):
             for _ in range(_MOST_PASSES):
                 state = self._pass(links, state, _STEPS_PER_PASS)
                 worst, scale = state.select(
-                    F.max(F.abs(change) / value), F.sum(base) / F.sum(base - change)
+                    F.max(F.abs(change) / value), F.try_divide(F.sum(base), F.sum(base - change))
                 ).first()
                 if not worst or worst <= tolerance:
                     return self._result(state)
+                if scale is None or not 0 < scale < math.inf:
+                    raise ArithmeticError("the values diverge: the edges pass on all they get")
                 state = state.withColumn("value", base + scale * (value - base))
         raise ArithmeticError(f"values still change by {worst:g} after {_MOST_PASSES} passes")
 
     @contextmanager
     def _in_place(self) -> Iterator[tuple[DataFrame, DataFrame]]:
         """The links, cached by source, and the bases as the values to start from."""
-        settings = {**_FIXED_PLAN, SHUFFLE_PARTITIONS: str(self._tasks)}
         bases = self._links.where(F.col("base").isNotNull())
-        with temporary_settings(bases.sparkSession, settings):
-            links = self._links.repartition(*self._key).persist()
-            try:
-                yield links, bases.selectExpr("source AS id", "shards", "base AS value")
-            finally:
-                links.unpersist()
+        links = self._links.repartition(*self._key).persist()
+        try:
+            yield links, bases.selectExpr("source AS id", "shards", "base AS value")
+        finally:
+            links.unpersist()
 
     def _pass(self, links: DataFrame, state: DataFrame, steps: int) -> DataFrame:
         """Each node's `value` after `steps` more, and its `previous` one."""
@@ -96,7 +101,8 @@ class LinearSystem:
         return materialize(state)
 
     def _result(self, state: DataFrame) -> DataFrame:
-        return self._nodes.join(state.select("id", "value"), "id").drop("id")
+        values = materialize(state.select("id", "value"), self._nodes.sparkSession)
+        return self._nodes.join(values, "id").drop("id")
 
 
 def _with_shards(links: DataFrame, size: int) -> tuple[DataFrame, list[str]]:

@@ -53,8 +53,8 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
             Files(spark).remove(folder)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write `rows` to the work area and read them back.
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Write `rows` to the work area and read them back, in their own session or in `reader`.
 
     This cuts lineage in a way that outlives executors. It also makes a good join side: Spark sees
     the true size, broadcasts it if that is under `spark.sql.autoBroadcastJoinThreshold`, and
@@ -63,7 +63,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = work_folder(spark, "table")
     rows.write.options(**SPLITTABLE).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return (reader or spark).read.schema(rows.schema).parquet(path)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

@@ -56,6 +56,31 @@ def test_page_importance_solves_its_equations(spark, actions, settings):
     assert found["score"] == pytest.approx(exact, rel=1e-7)
 
 
+def loop_of_two(spark, weight: float) -> graphs.LinearSystem:
+    nodes = spark.sql("VALUES ('a', 1D), ('b', 1D)").toDF("node", "base")
+    edges = spark.sql(f"VALUES ('a', 'b', {weight}D), ('b', 'a', {weight}D)")
+    return graphs.LinearSystem(nodes, edges.toDF("source", "target", "weight"))
+
+
+def test_solving_never_changes_the_settings_of_the_caller(spark, monkeypatch):
+    before = spark.conf.getAll
+
+    def checking(*arguments):
+        assert spark.conf.getAll == before
+        return materialize(*arguments)
+
+    monkeypatch.setattr(graphs, "materialize", checking)
+    solved = loop_of_two(spark, 0.5).solve(1e-9)
+    assert solved.sparkSession is spark
+    assert [row.value for row in solved.collect()] == pytest.approx([2, 2])
+
+
+@pytest.mark.parametrize("weight", [1.0, 1.5])
+def test_equations_without_a_solution_fail_at_once(spark, weight):
+    with pytest.raises(ArithmeticError, match="diverge"):
+        loop_of_two(spark, weight).solve(1e-9)
+
+
 @pytest.mark.parametrize("home", [HOME_PAGE, "a page that nobody saw"])
 def test_click_depth_equals_a_breadth_first_search(spark, home):
     crawl = [HOME_PAGE, *(f"deep/{n}" for n in random.Random(6).sample(range(999), 150))]
