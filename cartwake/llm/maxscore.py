@@ -23,6 +23,9 @@ _LONG = np.iinfo(np.int64)
 # The first threshold comes from scoring in full the best postings of this many terms.
 _SEED_TERMS = 8
 
+# Postings that cover this share of a shard are read in one sweep, which beats jumping to each row.
+_SWEPT_SHARE = 0.25
+
 
 def quantized(embedding: Column | str, scale: int = 1024) -> Column:
     """floor(scale * x) for each component; null where x is null, not finite or beyond a long."""
@@ -96,7 +99,7 @@ class ShardIndex:
         bounds = np.maximum(query * self._highest, query * self._lowest)
         terms = np.flatnonzero(query)
         terms = terms[np.argsort(bounds[terms], kind="stable")]
-        threshold = min(self._threshold(query, terms[-_SEED_TERMS:], k), _LONG.max)
+        threshold = self._threshold(query, self._seeds(query, terms[-_SEED_TERMS:], k), k)
 
         # The first `optional` terms cannot lift a row to the threshold even together.
         reach = np.cumsum(bounds[terms])
@@ -104,23 +107,35 @@ class ShardIndex:
         scores = np.zeros(self._size, query.dtype)
         for term in terms[optional:]:
             rows, values = self._postings[term]
-            scores[rows] += query[term] * values
-
+            if len(rows) >= _SWEPT_SHARE * self._size:
+                scores += query[term] * self._by_term[term]
+            else:
+                scores[rows] += query[term] * values
+
+        if self._size > k:
+            leaders = np.argpartition(scores, -k)[-k:]
+            threshold = max(threshold, self._threshold(query, leaders, k))
         rows = np.arange(self._size)
         for place in reversed(range(optional)):
-            alive = scores + reach[place] >= threshold
+            alive = np.flatnonzero(scores + reach[place] >= threshold)
             rows = rows[alive]
             scores = scores[alive] + query[terms[place]] * self._by_term[terms[place], rows]
         return rows[scores >= threshold], scores[scores >= threshold]
 
-    def _threshold(self, query: np.ndarray, terms: np.ndarray, k: int) -> int | float:
-        """A score that `k` rows are known to reach."""
+    def _seeds(self, query: np.ndarray, terms: np.ndarray, k: int) -> np.ndarray:
+        """The first `k` rows, and the `k` to which each of the terms adds most."""
         seeds = [np.arange(min(k, self._size))]
         for term in terms:
             rows, _ = self._postings[term]
             seeds.append(rows[-k:] if query[term] > 0 else rows[:k])
-        scores = np.sort(query @ self._by_term[:, np.unique(np.concatenate(seeds))])
-        return scores[-k] if len(scores) >= k and scores[-k] > _LONG.min else -math.inf
+        return np.unique(np.concatenate(seeds))
+
+    def _threshold(self, query: np.ndarray, rows: np.ndarray, k: int) -> int | float:
+        """A score that `k` of these rows reach."""
+        scores = np.sort(query @ self._by_term[:, rows])
+        if len(scores) < k or scores[-k] <= _LONG.min:
+            return -math.inf
+        return min(scores[-k], _LONG.max)
 
 
 def _search_shard(k: int, queries: pa.Table, candidates: pa.Table) -> pa.Table:

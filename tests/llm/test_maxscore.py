@@ -41,6 +41,19 @@ def test_shards_and_blocks_merge_into_the_exact_top(spark, components):
     assert bag(found) == bag(exhaustive(vectors, range(0, 400, 20), 7))
 
 
+@pytest.mark.parametrize("k", [1, 5, 300, 301])
+def test_a_shard_with_rare_and_common_terms_is_searched_exactly(k):
+    chance = np.random.default_rng(2)
+    present = chance.random((300, 24)) < np.linspace(0, 1, 24)
+    vectors = chance.integers(-3, 4, present.shape) * present
+    index = ShardIndex(vectors)
+    for query in vectors:
+        products = vectors @ query
+        rows, scores = index.search(query, k)
+        assert rows.tolist() == np.argsort(-products, kind="stable")[:k].tolist()
+        assert scores.tolist() == products[rows].tolist()
+
+
 def test_bounds_spare_most_rows_a_full_score():
     vectors = np.random.default_rng(1).zipf(2.0, (5000, 32)) - 1
     rows, _ = ShardIndex(vectors).competitive(vectors[0], 10)
