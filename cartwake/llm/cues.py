@@ -22,11 +22,10 @@ from cartwake.llm.batches import (
     split_words,
     to_bytes,
 )
+from cartwake.llm.copies import SKETCH_SIZE, first_copies, sketches
 from cartwake.llm.segments import expanded
 
 _STEM_LETTERS = range(3, 9)
-_CANDIDATES_PER_CUE = 50
-_NOMINATED_PER_EXAMPLE = 2
 _TALLIES = ("seen", "toxic", "repeating", "toxic_repeating")
 
 # Standard errors by which a term's share of toxic examples is discounted.
@@ -40,44 +39,51 @@ _WORD_BYTES = np.array([byte if byte > 127 or chr(byte).isalnum() else 32 for by
 _WORD_BYTES = _WORD_BYTES.astype(np.uint8)
 
 
-def choose_cues(examples: DataFrame, toxic_share: float, limit: int) -> list[str]:
-    """At most `limit` terms that mark the `toxic` ones among the examples' texts, best first.
+def choose_cues(examples: DataFrame) -> list[str]:
+    """All terms that mark the `toxic` ones among the examples' texts, best first.
 
-    A term's strength is the least likely toxic share of the examples that have it or, if higher, of
-    those that repeat it. It must be well above the `toxic_share` of all. Each toxic example then
-    nominates its strongest terms. So the harmless words of a much-copied toxic page are no cues.
+    A term's strength is the least likely toxic share of the pages that have it or, if higher, of
+    those that repeat it. It must be well above the toxic share of all pages. Copies with the same
+    label are one page, which has the terms of them all. So the harmless words of a much-copied
+    toxic page are no cues.
     """
 
     def count(block: pa.RecordBatch) -> pa.Table:
-        terms = _terms(_words(block["text"]))
-        owners, codes, counts = _entries(terms)
-        toxic, repeats = block["toxic"].to_numpy(zero_copy_only=False)[owners], counts > 1
-        tallies = [
-            np.bincount(some, minlength=len(terms.distinct))
-            for some in (codes, codes[toxic], codes[repeats], codes[toxic & repeats])
-        ]
-        return pa.table([terms.distinct, *tallies], ["term", *_TALLIES])
-
+        terms, _, codes, marks = _marked_entries(block)
+        tallies = [np.bincount(codes[marked], minlength=len(terms)) for marked in marks]
+        return pa.table([terms, *tallies], ["term", *_TALLIES])
+
+    def list_by_page(block: pa.RecordBatch) -> pa.RecordBatch:
+        terms, owners, codes, marks = _marked_entries(block)
+        keys, rows = np.unique(block["page"].to_numpy()[owners] << 32 | codes, return_inverse=True)
+        tallies = [np.bincount(rows[marked], minlength=len(keys)).clip(max=1) for marked in marks]
+        columns = [keys >> 32, terms.take(keys & 0xFFFFFFFF), *tallies]
+        return pa.record_batch(columns, ["page", "term", *_TALLIES])
+
+    examples = examples.select("text", "toxic", F.xxhash64("text", "toxic").alias("digest"))
+    copies, toxic_share = _copied_pages(examples)
+    paged = examples.join(F.broadcast(copies), "digest", "left")
+    schema = "term string" + "".join(f", {name} long" for name in _TALLIES)
+    single = paged.where("page IS NULL").mapInArrow(
+        lambda batches: combined(map(count, blocks(batches))), schema
+    )
+    copied = (
+        paged.where("page IS NOT NULL")
+        .mapInArrow(lambda batches: map(list_by_page, blocks(batches)), f"page long, {schema}")
+        .groupBy("page", "term")
+        .agg(*(F.max(name).alias(name) for name in _TALLIES))
+    )
     seen, toxic, repeating, toxic_repeating = map(F.sum, _TALLIES)
     strength = F.greatest(_wilson_bound(toxic, seen), _wilson_bound(toxic_repeating, repeating))
-    strongest = (
-        examples.select("text", "toxic")
-        .mapInArrow(
-            lambda batches: combined(map(count, blocks(batches))),
-            "term string" + "".join(f", {name} long" for name in _TALLIES),
-        )
+    strong = (
+        single.unionByName(copied.drop("page"))
         .groupBy("term")
         .agg(strength.alias("strength"))
         .where(F.col("strength") > toxic_share + (1 - toxic_share) / 5)
-        .orderBy(F.desc("strength"), F.length("term").desc(), "term")
-        .limit(limit * _CANDIDATES_PER_CUE)
+        .withColumn("letters", F.length("term"))
     )
-    candidates = strongest.toArrow()["term"].to_pylist()
-    present = F.array_remove(term_counts("text", candidates)["term"], len(candidates))
-    first = F.slice(present, 1, _NOMINATED_PER_EXAMPLE)
-    nominations = examples.where("toxic").select(F.explode(first).alias("term")).groupBy("term")
-    chosen = nominations.count().orderBy(F.desc("count"), "term").limit(limit)
-    return [candidates[number] for number, _ in sorted(chosen.collect())]
+    order = [("strength", "descending"), ("letters", "descending"), ("term", "ascending")]
+    return strong.toArrow().sort_by(order)["term"].to_pylist()
 
 
 def term_counts(text: Column | str, vocabulary: list[str]) -> Column:
@@ -109,6 +115,37 @@ def count_terms(texts: pa.Array, vocabulary: pa.Array) -> pa.ListArray:
     return pa.concat_arrays(parts)
 
 
+def _copied_pages(examples: DataFrame) -> tuple[DataFrame, float]:
+    """(digest, page) of the examples that have copies, and the toxic share of all pages."""
+
+    def sketched(texts: pa.Array) -> pa.Array:
+        rows = np.concatenate([sketches(_words(texts[some])) for some in block_slices(texts)])
+        return lists_of(rows.ravel(), np.full(len(rows), SKETCH_SIZE))
+
+    texts = (
+        examples.withColumn("sketch", F.arrow_udf(sketched, "array<int>")("text"))
+        .groupBy("digest", "toxic", "sketch")
+        .count()
+        .toArrow()
+        .sort_by("digest")
+    )
+    rows = pc.list_flatten(texts["sketch"]).to_numpy().reshape(-1, SKETCH_SIZE)
+    labelled = 2 * first_copies(rows) + texts["toxic"].to_numpy()
+    distinct, pages = np.unique(labelled, return_inverse=True)
+    copied = np.bincount(pages, texts["count"].to_numpy())[pages] > 1
+    copies = pa.table({"digest": texts["digest"].to_numpy()[copied], "page": pages[copied]})
+    toxic_share = (np.count_nonzero(distinct % 2) + 0.1) / (len(distinct) + 1)
+    return examples.sparkSession.createDataFrame(copies), float(toxic_share)
+
+
+def _marked_entries(block: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray, tuple]:
+    """A block's terms, its distinct (text, term) pairs, and which of those count in each tally."""
+    terms = _terms(_words(block["text"]))
+    owners, codes, counts = _entries(terms)
+    toxic, repeats = block["toxic"].to_numpy(zero_copy_only=False)[owners], counts > 1
+    return terms.distinct, owners, codes, (counts > 0, toxic, repeats, toxic & repeats)
+
+
 def _other_units(words: np.ndarray, matched: np.ndarray) -> np.ndarray:
     """Each text's other words, as a power of two so that texts of like length share a vector.
 

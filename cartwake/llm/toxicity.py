@@ -116,7 +116,6 @@ def fit_toxicity_model(
     documents: DataFrame,
     labels: DataFrame,
     max_examples: int = 100_000,
-    max_cues: int = 2000,
     neighbours: int = 10,
 ) -> ToxicityModel:
     """Learn from `documents`, some of which `labels` gives a `toxic` of 0 or 1 by `doc_id`.
@@ -132,7 +131,7 @@ def fit_toxicity_model(
     toxic_share = (toxic + 0.1) / (total + 1)
 
     texts = documents.select(F.col("doc_id").cast("long"), _readable_text().alias("text"))
-    cues = choose_cues(texts.join(F.broadcast(drawn), "doc_id"), toxic_share, max_cues)
+    cues = choose_cues(texts.join(F.broadcast(drawn), "doc_id"))
     counted = settle(texts.select("doc_id", term_counts("text", cues).alias("entries")))
     merged = (
         counted.join(F.broadcast(drawn), "doc_id")

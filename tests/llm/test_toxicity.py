@@ -62,6 +62,37 @@ def test_harmless_words_of_a_copied_page_are_no_cues(spark, model):
     assert model.score(documents(spark, ["a zebra met a quokka"])).first().score < 0.1
 
 
+def fitted(spark, toxic: list[str], clean: list[str]):
+    known = [(number, None, int(number < len(toxic))) for number in range(len(toxic + clean))]
+    return fit_toxicity_model(documents(spark, toxic + clean), labels(spark, known))
+
+
+def test_an_insult_counts_that_was_only_seen_beside_two_stronger_ones(spark):
+    chance = random.Random(5)
+    # Insulting texts that are made up for the test.
+    toxic = [prose(chance, 40) + " dolt oaf" + " twerp" * (number < 12) for number in range(40)]
+    model = fitted(spark, toxic, [prose(chance, 40) for _ in range(200)])
+    found = model.score(documents(spark, [prose(chance, 40) + " twerp" * 3])).first()
+    assert found.cues and found.score >= 0.3
+
+
+def test_edited_copies_count_once_but_with_all_their_words(spark):
+    chance = random.Random(6)
+    # Made-up pages: one in 15 versions, and 10 with a second version that adds an insult.
+    toxic = [f"a zebra met a quokka, the dolt, the oaf {number}" for number in range(15)]
+    pages = [prose(chance, 60) + " dolt oaf" for _ in range(10)]
+    toxic += pages + [page + " twerp" for page in pages]
+    cues = fitted(spark, toxic, [prose(chance, 60) for _ in range(200)]).cues
+    assert "twerp" in cues and not {"zebra", "quokka"} & set(cues)
+
+
+def test_there_is_no_limit_to_the_number_of_cues(spark):
+    chance = random.Random(7)
+    made_up = [f"zog{number}" for number in range(2500)]
+    toxic = [" ".join(chance.sample(made_up, len(made_up))) for _ in range(10)]
+    assert set(made_up) <= set(fitted(spark, toxic, [prose(chance, 40) for _ in range(100)]).cues)
+
+
 def test_insults_count_in_any_case_and_at_the_end_of_a_very_long_text(spark, model):
     texts = [prose(random.Random(2), 900_000) + " “NITWIT”—Dolt! «oaf»", *ODD_TEXTS]
     found = by_id(model.score(documents(spark, texts)))
