@@ -3,6 +3,8 @@
 Short licences are given in full. Long ones are given by their title and their standard notice.
 """
 
+RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
+
 _MIT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction,
@@ -113,5 +115,5 @@ TEMPLATES = {
     "CC-BY-NC-ND-4.0": _creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
     "CC0-1.0": ("CC0 1.0 Universal Public Domain Dedication",),
     "Unlicense": ("This is free and unencumbered software released into the public domain.",),
-    "LicenseRef-All-Rights-Reserved": ("All rights reserved.",),
+    RIGHTS_RESERVED: ("All rights reserved.",),
 }

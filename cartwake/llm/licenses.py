@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwake.functions.columns import let
-from cartwake.llm.license_templates import TEMPLATES
+from cartwake.llm.license_templates import RIGHTS_RESERVED, TEMPLATES
 from cartwake.llm.tables import one_per_id, settle
 from cartwake.storage import fits_broadcast
 
@@ -21,6 +21,14 @@ UNKNOWN = "NOASSERTION"
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/.]*(\.\d+)*)?(\.(md|txt|rst|lesser))?$"
 _LEGAL_WORDS = r"(?i)licen[cs]|copyright|rights reserved|public domain|redistribution|cc[ -]by"
 _COMMENT_OR_BLANK = r"^\s*(#|//|/\*|\*|--|;|%|<!--|$)"
+_BLOCK_MARKS = ((r"/\*", r"\*/"), ('"{3}', '"{3}'), ("'{3}", "'{3}"), ("<!--", "-->"))
+
+# Some paragraphs of a notice only grant or disclaim.
+_NOTICE_WORDS = _LEGAL_WORDS + "|permission|warrant"
+
+# A line without letters or digits, such as a bare comment mark, ends a paragraph.
+_PARAGRAPH_END = r"\n[^\p{L}\p{N}\n]*+\n"
+_SENTENCE_END = r"(?<=[.!?])(?<!\bv\.)\s+"
 
 
 def scan_licenses(
@@ -33,10 +41,13 @@ def scan_licenses(
     are null if nothing applies. `templates` gives each licence its wordings, to which its SPDX tag
     is added.
 
-    A header is a file's opening comment with every line, anywhere, that speaks of licences. It
-    names the best template that reaches `threshold`, ties to the first name. A licence file that
-    matches none is `UNKNOWN`, and still shields its directory from those above; of several in a
-    directory the best match counts.
+    Each comment block, paragraph, run of such paragraphs and sentence that speaks of licences,
+    anywhere in a file, is a passage of its own. The file gets the best match that reaches
+    `threshold`, ties to the first name. "All rights reserved" opens many a notice that goes on to
+    grant rights, so it counts only if nothing else matches.
+
+    A licence file that matches nothing is `UNKNOWN`, and still shields its directory from those
+    above; of several in a directory the best match counts.
 
     A null text names no licence. A file without a repository or path neither inherits nor passes
     on. Null and repeated ids are settled by `one_per_id`, and other columns are ignored.
@@ -56,7 +67,7 @@ def scan_licenses(
     quoted = described.select("doc_id", F.explode("passages").alias("passage"))
     quoted = quoted.withColumn("key", F.sha2("passage", 256))
     matches = _best_templates(quoted.select("key", "passage").distinct(), templates, threshold)
-    stated = quoted.join(matches, "key").groupBy("doc_id").agg(F.min("match").alias("match"))
+    stated = quoted.join(matches, "key").groupBy("doc_id").agg(_deciding_match().alias("match"))
 
     name = F.coalesce("match.license", F.when(F.col("is_license_file"), UNKNOWN))
     finding = F.struct(
@@ -93,23 +104,31 @@ def _directory(path: Column) -> Column:
 
 
 def _passages(text: Column, is_license_file: Column) -> Column:
-    """What is compared with templates: the header, and a licence file's title and whole text."""
+    """What is compared with templates: legal parts, and a licence file's title and whole text."""
+    paragraphs = F.split(text, _PARAGRAPH_END)
+    blocks = (F.lit(rf"(?s){start}.*?(?:{end}|\z)") for start, end in _BLOCK_MARKS)
+    parts = F.concat(
+        *(F.regexp_extract_all(text, block, 0) for block in blocks),
+        _runs(F.split(text, "\n"), _COMMENT_OR_BLANK),
+        _runs(paragraphs, _NOTICE_WORDS),
+        paragraphs,
+        # A sentence may run over several lines, or end with its line and no full stop.
+        F.split(text, f"{_SENTENCE_END}|{_PARAGRAPH_END}"),
+        F.split(text, rf"{_SENTENCE_END}|\n"),
+    )
+    legal = F.when(text.rlike(_LEGAL_WORDS), F.filter(parts, lambda x: x.rlike(_LEGAL_WORDS)))
+    title = F.split(F.regexp_replace(text, r"^\s+", ""), r"\n[ \t\r]*\n", 2)[0]
+    own = F.when(is_license_file & text.isNotNull(), F.array(title, text))
+    return F.array_distinct(F.concat(F.coalesce(own, F.array()), F.coalesce(legal, F.array())))
 
-    def header(lines: Column) -> Column:
-        is_code = F.transform(lines, lambda line: ~line.rlike(_COMMENT_OR_BLANK))
-        kept = let(
-            F.array_position(F.array_append(is_code, True), True) - 1,
-            lambda opening: F.filter(lines, lambda x, at: (at < opening) | x.rlike(_LEGAL_WORDS)),
-        )
-        return F.array_join(kept, "\n")
 
-    title = F.split(F.regexp_replace(text, r"^\s+", ""), r"\n[ \t\r]*\n", 2)[0]
-    passages = F.array(
-        F.when(text.rlike(_LEGAL_WORDS), let(F.split(text, "\n"), header)),
-        F.when(is_license_file, title),
-        F.when(is_license_file, text),
-    )
-    return F.array_distinct(F.array_compact(passages))
+def _runs(pieces: Column, pattern: str) -> Column:
+    """Each run of consecutive pieces that match `pattern`, as one text."""
+
+    def or_gap(piece: Column) -> Column:
+        return F.when(piece.rlike(pattern), F.translate(piece, "\f", " ")).otherwise("\f")
+
+    return F.split(F.array_join(F.transform(pieces, or_gap), "\n"), r"\n?\f[\f\n]*")
 
 
 def _term_weights(passages: DataFrame) -> DataFrame:
@@ -169,6 +188,12 @@ def _best_templates(
     )
 
 
+def _deciding_match() -> Column:
+    """Of the matches of a file's passages, the one that names its licence."""
+    granting = F.when(F.col("match.license") != RIGHTS_RESERVED, F.col("match"))
+    return F.coalesce(F.min(granting), F.min("match"))
+
+
 def _inherited(files: DataFrame) -> DataFrame:
     """(repository, directory, inherited): what the nearest licence file at or above it states.
 

@@ -1,5 +1,7 @@
 """Licence scans of small source trees that are made up for the tests."""
 
+import textwrap
+
 import pytest
 
 from cartwake.llm.license_templates import TEMPLATES
@@ -53,6 +55,26 @@ def test_a_file_inherits_from_the_nearest_directory_that_states_a_licence(spark,
     ]
 
 
+def test_each_notice_is_scored_whole_and_on_its_own(spark):
+    isc, bsd = (textwrap.fill(TEMPLATES[name][-1], 60) for name in ("ISC", "BSD-3-Clause"))
+    # The owner and the prose are made up for the test.
+    owner = "Copyright 2031 Example Org.\nAll rights reserved.\n\n"
+    chatter = "".join(f"Fishing license {number} ran out in the spring.\n" for number in range(300))
+    several = ["Released under the MIT License.", "Licensed under CC BY-NC 4.0.", "ISC License"]
+    cases = [
+        (f'"""\n{isc}\n"""\n{CODE}', "ISC"),
+        (f"{CODE}/*\n{owner}{isc}\n*/\n{CODE}", "ISC"),
+        (CODE + as_comment(owner + bsd) + CODE, "BSD-3-Clause"),
+        (CODE + "\n" + bsd.replace(". ", ".\n\n"), "BSD-3-Clause"),
+        (chatter + "Released under the\nMIT License. Then we went home.", "MIT"),
+        (chatter + "\n".join(several), "CC-BY-NC-4.0"),
+        (chatter + owner, "LicenseRef-All-Rights-Reserved"),
+        (chatter, None),
+    ]
+    found = scanned(spark, [(None, "main.py", text) for text, _ in cases])
+    assert [row["license"] for row in found] == [name for _, name in cases]
+
+
 def test_the_similarity_is_the_cosine_and_ties_go_to_the_first_name(spark):
     templates = {"B": ["red green"], "A": ["red green"]}
     [row] = scanned(spark, [("r", "LICENSE", "Red green blue")], templates=templates)
