@@ -1,8 +1,11 @@
 """The wording of common licences, by SPDX identifier.
 
-Short licences are given in full. Long ones are given by their title and their standard notice.
+Short licences are given in full. Long ones are given by their title and their standard notice, and in
+full if `license_texts` has a file of their name.
 """
 
+from importlib.resources import files
+
 RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
 _MIT = """
@@ -88,10 +91,18 @@ def _creative_commons(code: str, name: str) -> tuple[str, ...]:
     return (
         f"Licensed under CC {code} 4.0",
         f"Licensed under a Creative Commons {name} 4.0 International License",
+        "By exercising the Licensed Rights (defined below), You accept and agree to be bound by "
+        f"the terms and conditions of this Creative Commons {name} 4.0 International Public "
+        'License ("Public License").',
     )
 
 
-TEMPLATES = {
+def _full_text(name: str) -> tuple[str, ...]:
+    file = files("cartwake.llm") / "license_texts" / f"{name}.txt"
+    return (file.read_text(encoding="utf-8"),) if file.is_file() else ()
+
+
+_WORDINGS = {
     "MIT": ("MIT License", "Released under the MIT License", _MIT),
     "ISC": ("ISC License", _ISC),
     "BSD-2-Clause": ("BSD 2-Clause License", _BSD.format(third_clause="")),
@@ -101,12 +112,17 @@ TEMPLATES = {
         "Licensed under the Apache License, Version 2.0",
         _APACHE_NOTICE,
     ),
+    "MPL-1.1": ("Mozilla Public License Version 1.1",),
     "MPL-2.0": ("Mozilla Public License Version 2.0", _MOZILLA_NOTICE),
+    "GPL-1.0": ("GNU General Public License Version 1, February 1989",),
     "GPL-2.0": _gnu("General", "2", "June 1991"),
     "GPL-3.0": _gnu("General", "3", "29 June 2007"),
+    "LGPL-2.0": _gnu("Library General", "2", "June 1991"),
     "LGPL-2.1": _gnu("Lesser General", "2.1", "February 1999"),
     "LGPL-3.0": _gnu("Lesser General", "3", "29 June 2007"),
     "AGPL-3.0": _gnu("Affero General", "3", "19 November 2007"),
+    "GFDL-1.2": ("GNU Free Documentation License Version 1.2, November 2002",),
+    "GFDL-1.3": ("GNU Free Documentation License Version 1.3, 3 November 2008",),
     "CC-BY-4.0": _creative_commons("BY", "Attribution"),
     "CC-BY-SA-4.0": _creative_commons("BY-SA", "Attribution-ShareAlike"),
     "CC-BY-NC-4.0": _creative_commons("BY-NC", "Attribution-NonCommercial"),
@@ -117,3 +133,11 @@ TEMPLATES = {
     "Unlicense": ("This is free and unencumbered software released into the public domain.",),
     RIGHTS_RESERVED: ("All rights reserved.",),
 }
+
+TEMPLATES = {name: (*wordings, *_full_text(name)) for name, wordings in _WORDINGS.items()}
+
+# Licences whose files consist mostly of another's text. The LGPL often comes with the GPL appended.
+VARIANTS = {
+    "GPL-3.0": ("AGPL-3.0", "LGPL-3.0"),
+    "CC-BY-SA-4.0": tuple(f"CC-BY{terms}-4.0" for terms in ("", "-NC", "-ND", "-NC-SA", "-NC-ND")),
+}

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwake.functions.columns import let
-from cartwake.llm.license_templates import RIGHTS_RESERVED, TEMPLATES
+from cartwake.llm.license_templates import RIGHTS_RESERVED, TEMPLATES, VARIANTS
 from cartwake.llm.tables import one_per_id, settle
 from cartwake.storage import fits_broadcast
 
@@ -30,6 +30,9 @@ _NOTICE_WORDS = _LEGAL_WORDS + "|permission|warrant"
 _PARAGRAPH_END = r"\n[^\p{L}\p{N}\n]*+\n"
 _SENTENCE_END = r"(?<=[.!?])(?<!\bv\.)\s+"
 
+# Up to this cosine distance a passage quotes a wording, rather than resembling it.
+_QUOTING_DISTANCE = 0.05
+
 
 def scan_licenses(
     files: DataFrame, templates: Mapping[str, Sequence[str]] = TEMPLATES, threshold: float = 0.6
@@ -46,8 +49,9 @@ def scan_licenses(
     `threshold`, ties to the first name. "All rights reserved" opens many a notice that goes on to
     grant rights, so it counts only if nothing else matches.
 
-    A licence file that matches nothing is `UNKNOWN`, and still shields its directory from those
-    above; of several in a directory the best match counts.
+    A licence file is judged by its whole text, unless it quotes one of that licence's `VARIANTS`.
+    Its title and other passages are the fallback. If nothing matches it is `UNKNOWN`, and still
+    shields its directory from those above; of several in a directory the best match counts.
 
     A null text names no licence. A file without a repository or path neither inherits nor passes
     on. Null and repeated ids are settled by `one_per_id`, and other columns are ignored.
@@ -64,9 +68,15 @@ def scan_licenses(
             _passages(F.col("text"), is_license_file).alias("passages"),
         )
     )
-    quoted = described.select("doc_id", F.explode("passages").alias("passage"))
-    quoted = quoted.withColumn("key", F.sha2("passage", 256))
-    matches = _best_templates(quoted.select("key", "passage").distinct(), templates, threshold)
+    quoted = described.select("*", F.posexplode("passages").alias("place", "passage")).select(
+        "doc_id",
+        "passage",
+        F.sha2("passage", 256).alias("key"),
+        (F.col("is_license_file") & (F.col("place") == 0)).alias("is_whole"),
+    )
+    # Dealt out by key alone, a passage's terms stay in one task and need no shuffle of their own.
+    distinct = quoted.select("key", "passage").dropDuplicates(["key"])
+    matches = _best_templates(distinct, templates, threshold)
     stated = quoted.join(matches, "key").groupBy("doc_id").agg(_deciding_match().alias("match"))
 
     name = F.coalesce("match.license", F.when(F.col("is_license_file"), UNKNOWN))
@@ -104,7 +114,7 @@ def _directory(path: Column) -> Column:
 
 
 def _passages(text: Column, is_license_file: Column) -> Column:
-    """What is compared with templates: legal parts, and a licence file's title and whole text."""
+    """What meets the templates: first a licence file's whole text, its title, then legal parts."""
     paragraphs = F.split(text, _PARAGRAPH_END)
     blocks = (F.lit(rf"(?s){start}.*?(?:{end}|\z)") for start, end in _BLOCK_MARKS)
     parts = F.concat(
@@ -118,7 +128,7 @@ def _passages(text: Column, is_license_file: Column) -> Column:
     )
     legal = F.when(text.rlike(_LEGAL_WORDS), F.filter(parts, lambda x: x.rlike(_LEGAL_WORDS)))
     title = F.split(F.regexp_replace(text, r"^\s+", ""), r"\n[ \t\r]*\n", 2)[0]
-    own = F.when(is_license_file & text.isNotNull(), F.array(title, text))
+    own = F.when(is_license_file & text.isNotNull(), F.array(text, title))
     return F.array_distinct(F.concat(F.coalesce(own, F.array()), F.coalesce(legal, F.array())))
 
 
@@ -190,8 +200,19 @@ def _best_templates(
 
 def _deciding_match() -> Column:
     """Of the matches of a file's passages, the one that names its licence."""
-    granting = F.when(F.col("match.license") != RIGHTS_RESERVED, F.col("match"))
-    return F.coalesce(F.min(granting), F.min("match"))
+
+    def best(condition: Column) -> Column:
+        return F.min(F.when(condition, F.col("match")))
+
+    name, quotes = F.col("match.license"), F.col("match.distance") <= _QUOTING_DISTANCE
+    grants = name != RIGHTS_RESERVED
+    whole, closest = best(grants & F.col("is_whole")), best(grants)
+    variants = (
+        F.when(whole["license"] == base, best(quotes & name.isin(*names)))
+        for base, names in VARIANTS.items()
+    )
+    overruling = F.when(whole["license"] != closest["license"], whole)
+    return F.coalesce(*variants, overruling, closest, F.min("match"))
 
 
 def _inherited(files: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Licence scans of small source trees that are made up for the tests."""
 
 import textwrap
+from importlib import resources
 
 import pytest
 
@@ -22,6 +23,10 @@ def as_comment(text: str) -> str:
     return "".join(f"# {line}\n" for line in text.splitlines())
 
 
+def full_text(name: str) -> str:
+    return (resources.files("cartwake.llm") / "license_texts" / f"{name}.txt").read_text("utf-8")
+
+
 def test_every_wording_is_recognised_as_a_header_and_as_a_licence_file(spark):
     files, expected = [], []
     for name, wordings in TEMPLATES.items():
@@ -75,6 +80,33 @@ def test_each_notice_is_scored_whole_and_on_its_own(spark):
     assert [row["license"] for row in found] == [name for _, name in cases]
 
 
+def test_long_licences_are_known_by_their_whole_text(spark):
+    names = "Apache-2.0 CC0-1.0 CC-BY-SA-4.0 GPL-2.0 GPL-3.0 LGPL-2.0 LGPL-2.1 LGPL-3.0".split()
+    files, expected = [], []
+    for name in [*names, "MPL-1.1", "MPL-2.0"]:
+        # The owner and the closing remark are made up for the test.
+        owned = "Copyright 2031 Example Org\n\n" + full_text(name)
+        untitled = full_text(name)[200:] + "\n\nThe icons:\n\nReleased under the MIT License."
+        for text in (full_text(name), owned, untitled):
+            files += [(f"r{len(files)}", "COPYING", text), (f"r{len(files)}", "src/x.py", CODE)]
+            expected += [name, name]
+    found = scanned(spark, files)
+    assert [row["license"] for row in found] == expected
+    assert min(row["similarity"] for row in found) > 0.95
+
+
+def test_a_variant_is_not_taken_for_the_licence_whose_text_it_shares(spark):
+    # The first two are made up for the test, by renaming the related licence.
+    affero = full_text("GPL-3.0").replace("GNU GENERAL", "GNU AFFERO GENERAL")
+    texts = {
+        "AGPL-3.0": affero.replace("29 June", "19 November"),
+        "CC-BY-NC-4.0": full_text("CC-BY-SA-4.0").replace("ShareAlike", "NonCommercial"),
+        "LGPL-3.0": full_text("LGPL-3.0") + "\n" + full_text("GPL-3.0"),
+    }
+    files = [(None, "LICENSE", f"Copyright 2031 Example Org\n\n{text}") for text in texts.values()]
+    assert [row["license"] for row in scanned(spark, files)] == list(texts)
+
+
 def test_the_similarity_is_the_cosine_and_ties_go_to_the_first_name(spark):
     templates = {"B": ["red green"], "A": ["red green"]}
     [row] = scanned(spark, [("r", "LICENSE", "Red green blue")], templates=templates)
