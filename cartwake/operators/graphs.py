@@ -8,7 +8,7 @@ import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwake.operators.ranking import top_per_group
@@ -22,6 +22,9 @@ _MOST_PASSES = 500
 # A step takes so little time that a task with fewer edges than this is mostly overhead.
 _LEAST_EDGES_PER_TASK = 50_000
 
+# A task holds the values of its edges' sources in memory, so beyond this a core gets another task.
+_MOST_EDGES_PER_TASK = 1_000_000
+
 # All steps have the same balanced plan, so it is compiled once and never planned again at run time.
 _FIXED_PLAN = {"spark.sql.adaptive.enabled": "false", "spark.sql.codegen.useIdInClassName": "false"}
 
@@ -37,15 +40,15 @@ class LinearSystem:
 
     def __init__(self, nodes: DataFrame, edges: DataFrame):
         self._nodes = materialize(nodes.withColumn("id", F.monotonically_increasing_id()))
-        edges = _renamed(edges, self._nodes.select("node", "id"))
+        # Spark splits a hub's edges only in a join that shares no stage with an earlier one.
+        edges = _renamed(materialize(edges), never_broadcast(self._nodes.select("node", "id")))
         # A weightless loop on each node carries its base and keeps it in every result.
         loops = self._nodes.selectExpr("id AS source", "id AS target", "0D AS weight", "base")
         side = side_session(nodes.sparkSession, _FIXED_PLAN)
         links = materialize(edges.unionByName(loops, allowMissingColumns=True), side)
 
         size = links.count()
-        tasks = min(shuffle_partitions(side), 2 + size // _LEAST_EDGES_PER_TASK)
-        side.conf.set(SHUFFLE_PARTITIONS, tasks)
+        side.conf.set(SHUFFLE_PARTITIONS, _tasks_per_step(side, size))
         self._links, self._key = _with_shards(links, size)
 
     def iterate(self, steps: int) -> DataFrame:
@@ -102,7 +105,26 @@ class LinearSystem:
 
     def _result(self, state: DataFrame) -> DataFrame:
         values = materialize(state.select("id", "value"), self._nodes.sparkSession)
-        return self._nodes.join(values, "id").drop("id")
+        return self._nodes.join(never_broadcast(values), "id").drop("id")
+
+
+def never_broadcast(nodes: DataFrame) -> DataFrame:
+    """A table with a row per node, marked so that the next join shuffles both of its sides.
+
+    Spark would judge it by its compressed size. Urls and serial numbers compress so well that a
+    table under the broadcast threshold can take many times as much in memory.
+    """
+    return nodes.hint("merge")
+
+
+def _tasks_per_step(spark: SparkSession, size: int) -> int:
+    """Few large tasks for `size` edges, equally many per core, up to the session's partitions.
+
+    However few its edges, a task sends back the metrics of its pass's whole plan, in every step.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    per_core = 1 + size // (cores * _MOST_EDGES_PER_TASK)
+    return min(shuffle_partitions(spark), 2 + size // _LEAST_EDGES_PER_TASK, per_core * cores)
 
 
 def _with_shards(links: DataFrame, size: int) -> tuple[DataFrame, list[str]]:

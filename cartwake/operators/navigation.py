@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwake.functions.text import page_of
-from cartwake.operators.graphs import LinearSystem, shortest_paths
+from cartwake.operators.graphs import LinearSystem, never_broadcast, shortest_paths
 from cartwake.operators.sequences import first_after, least_of_all
 from cartwake.operators.sessions import SESSION_ORDER, in_session_order
 from cartwake.storage import materialize
@@ -37,7 +37,7 @@ def importance(actions: DataFrame, damping: float = 0.85, tolerance: float = 2e-
         .agg(F.sum("moves_in").alias("moves_in"), F.sum("moves_out").alias("moves_out"))
     )
     weight = damping * F.col("moves") / F.col("moves_out")
-    edges = links.join(pages, F.col("source") == F.col("page"))
+    edges = links.join(never_broadcast(pages), F.col("source") == F.col("page"))
     system = LinearSystem(
         pages.withColumnRenamed("page", "node").withColumn("base", F.lit(1.0)),
         edges.select("source", "target", weight.alias("weight")),
@@ -68,7 +68,7 @@ def checkout_probability(actions: DataFrame, within_moves: int = 10) -> DataFram
     # A page's chance derives from its successors', so the edges point against the moves.
     edges = (
         moves.where(F.col("target") != _CHECKOUT)
-        .join(pages, F.col("source") == F.col("node"))
+        .join(never_broadcast(pages), F.col("source") == F.col("node"))
         .selectExpr("target AS source", "node AS target", "moves / move_count AS weight")
     )
     chances = LinearSystem(pages, edges).iterate(within_moves - 1)

@@ -9,7 +9,7 @@ import pytest
 
 from cartwake.operators import carts, graphs, navigation
 from cartwake.plans.journeys import HOME_PAGE
-from cartwake.session import temporary_settings
+from cartwake.session import SHUFFLE_PARTITIONS, temporary_settings
 from cartwake.storage import materialize
 from tests import awkward, plain
 from tests.rows import AT_SCALE, action, bag, item, table
@@ -81,6 +81,46 @@ def test_equations_without_a_solution_fail_at_once(spark, weight):
         loop_of_two(spark, weight).solve(1e-9)
 
 
+@pytest.mark.parametrize("job", [navigation.importance, navigation.checkout_probability])
+def test_tables_with_a_row_per_page_are_never_broadcast(spark, monkeypatch, capsys, job):
+    def explaining(rows, *reader):
+        rows.explain()
+        return materialize(rows, *reader)
+
+    for module in (graphs, navigation):
+        monkeypatch.setattr(module, "materialize", explaining)
+    pages = job(table(spark, "shopper_actions", visiting(["abc", "ac"])))
+    assert len(pages.collect()) == 3
+    pages.explain()
+    plans = capsys.readouterr().out
+    assert "Join" in plans
+    assert plans.count("BroadcastExchange") == 0
+
+
+@pytest.mark.parametrize(("most_edges", "tasks_per_core"), [(1000, 1), (15, 2)])
+def test_steps_have_more_tasks_than_cores_only_when_the_tasks_are_full(
+    spark, monkeypatch, most_edges, tasks_per_core
+):
+    cores, tasks = spark.sparkContext.defaultParallelism, []
+
+    def counting(rows, *reader):
+        if "previous" in rows.columns:
+            tasks.append(rows.rdd.getNumPartitions())
+        return materialize(rows, *reader)
+
+    monkeypatch.setattr(graphs, "materialize", counting)
+    monkeypatch.setattr(graphs, "_LEAST_EDGES_PER_TASK", 1)
+    monkeypatch.setattr(graphs, "_MOST_EDGES_PER_TASK", most_edges)
+    size = 10 * cores
+    ring = spark.range(size)
+    nodes = ring.selectExpr("id AS node", "1D AS base")
+    edges = ring.selectExpr("id AS source", f"(id + 1) % {size} AS target", "0.5D AS weight")
+    with temporary_settings(spark, {SHUFFLE_PARTITIONS: str(4 * cores)}):
+        values = graphs.LinearSystem(nodes, edges).iterate(2).collect()
+    assert [row.value for row in values] == [1.75] * size
+    assert tasks == [tasks_per_core * cores]
+
+
 @pytest.mark.parametrize("home", [HOME_PAGE, "a page that nobody saw"])
 def test_click_depth_equals_a_breadth_first_search(spark, home):
     crawl = [HOME_PAGE, *(f"deep/{n}" for n in random.Random(6).sample(range(999), 150))]
