downsample_metric_series: shuffle pages once, by exporter and hour

Symptom: Thinning out 100,641 scrapes (3.6 MB of Parquet) wrote and read 54 MB of shuffle.
Evidence: Removing copies dealt pages out by the whole row (14 MB), so every task held a piece of nearly every period and 596,619 partial summaries (35 MB) were shuffled for 78,805 results.
Fix: Deal the successful pages out by exporter and hour, then drop copies and sum up in the same task without sorting the samples. An hour too large for one task is sliced, which takes up to two scans without the bodies to detect.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 326 -> 168 s, shuffle 0.71 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.10 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 472 -> 172 MB; at 6 GB of input CPU 1192 -> 516 s, shuffle 4.37 -> 0.58 GB, spill 2.95 -> 0.00 GB, read 0.43 -> 0.58 GB, longest task 57 -> 29 s, peak JVM execution memory of a task 1426 -> 688 MB; with hot keys, at 1 GB of input CPU 342 -> 208 s, shuffle 0.71 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.10 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 472 -> 172 MB.

@@ -1,6 +1,6 @@
 """Scraped metric pages: their samples, the rates behind their counters, and failed scrapes."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwake.functions import exposition
@@ -14,18 +14,25 @@ from cartwake.functions.times import (
     period_start,
     seconds_between,
 )
-from cartwake.operators.sequences import Sequences, last_before
+from cartwake.operators.sequences import SLICE, Sequences, last_before
 
 SCRAPE_ORDER = ("scraped_at", "scrape_id")
 
+# From short to long; each length divides the next.
 GRAINS = {"5min": 5 * MINUTE, "hour": HOUR}
 SUMMARY_KEY = ("period_start", "exporter", "metric", "label_text")
 
+# Line numbers are 32-bit integers.
+_MOST_LINES = 2**31
 
-def samples(scrapes: DataFrame) -> DataFrame:
-    """One row per sample line, and as line 0 an `up` sample that tells if the scrape succeeded."""
+
+def samples(scrapes: DataFrame, *keep: str, has_copies: bool = True) -> DataFrame:
+    """One row per sample line, and as line 0 an `up` sample that tells if the scrape succeeded.
+
+    The scrapes' columns `keep` come last. Turn `has_copies` off if no row of theirs is repeated.
+    """
     line = F.col("line")
-    return _sample_lines(scrapes.distinct()).select(
+    return _sample_lines(scrapes.distinct() if has_copies else scrapes).select(
         "scrape_id",
         "line_no",
         "exporter",
@@ -34,6 +41,7 @@ def samples(scrapes: DataFrame) -> DataFrame:
         exposition.sample_labels(line).alias("label_text"),
         exposition.sample_label(line, "topic").alias("topic"),
         exposition.sample_value(line).alias("sample_value"),
+        *keep,
     )
 
 
@@ -41,27 +49,46 @@ def downsample(scrapes: DataFrame) -> DataFrame:
     """Each scraped series summed up per period of each of the `GRAINS`.
 
     NaN and infinite samples are counted, but enter no other figure.
+
+    The pages of one exporter and longest period are a batch. No summary reaches beyond its batch,
+    so one shuffle by batch serves all steps, unless a batch is so large that it must be sliced.
     """
+    batch = F.xxhash64("exporter", period_start("scraped_at", max(GRAINS.values())))
+    pages = scrapes.where(_succeeded()).withColumn("batch", batch)
+    batches = Sequences.of(pages, "batch", SCRAPE_ORDER)
     finite = F.when(F.abs("sample_value") < float("inf"), F.col("sample_value"))
     periods = [
         F.struct(F.lit(name).alias("grain"), period_start("scraped_at", size).alias("period_start"))
         for name, size in GRAINS.items()
     ]
-    place = F.when(finite.isNotNull(), F.struct(*SCRAPE_ORDER, "line_no"))
-    return (
-        samples(scrapes)
+    # With a struct as the place, Spark would sort all samples instead of keeping running totals.
+    place = F.when(finite.isNotNull(), F.col("page_no") * _MOST_LINES + F.col("line_no"))
+    totals = (
+        samples(_numbered_pages(batches), *batches.parts, "page_no", has_copies=False)
         .where("line_no > 0")
         .select("*", F.inline(F.array(*periods)))
-        .groupBy("grain", *SUMMARY_KEY)
+        .groupBy(*batches.parts, "grain", *SUMMARY_KEY)
         .agg(
             F.count("*").alias("sample_count"),
             F.count(finite).alias("finite_count"),
             F.min(finite).alias("min_value"),
             F.max(finite).alias("max_value"),
-            F.avg(finite).alias("mean_value"),
+            F.sum(finite).alias("total"),
             F.max_by(finite, place).alias("last_value"),
         )
     )
+    if SLICE in batches.parts:
+        totals = _across_slices(totals)
+    return totals.select(
+        "grain",
+        *SUMMARY_KEY,
+        "sample_count",
+        "finite_count",
+        "min_value",
+        "max_value",
+        F.try_divide("total", "finite_count").alias("mean_value"),
+        "last_value",
+    )
 
 
 def counter_increase(scrapes: DataFrame) -> DataFrame:
@@ -137,6 +164,37 @@ def _succeeded() -> Column:
     return F.col("http_status").eqNullSafe(200)
 
 
+def _numbered_pages(batches: Sequences) -> DataFrame:
+    """Each page once, with a `page_no` that follows the order of the scrapes in its part.
+
+    One sort serves both windows, where a `distinct` would hold all bodies twice more.
+    """
+    others = batches.rows.drop(*batches.parts, *SCRAPE_ORDER).columns
+    copies = Window.partitionBy(*batches.parts, *SCRAPE_ORDER, *others).orderBy("scrape_id")
+    in_order = Window.partitionBy(*batches.parts).orderBy(*SCRAPE_ORDER)
+    # A large batch may be copies of one row. Slices cannot spread those, so they are merged first.
+    rows = batches.rows.distinct() if SLICE in batches.parts else batches.rows
+    return (
+        rows.repartition(*batches.parts)
+        .withColumn("copy_no", F.row_number().over(copies))
+        .where("copy_no = 1")
+        .withColumn("page_no", F.rank().over(in_order).cast("bigint"))
+    )
+
+
+def _across_slices(totals: DataFrame) -> DataFrame:
+    """The totals of each series and period, from those of the slices that share the period."""
+    place = F.when(F.col("finite_count") > 0, F.zeroifnull(SLICE))
+    return totals.groupBy("grain", *SUMMARY_KEY).agg(
+        F.sum("sample_count").alias("sample_count"),
+        F.sum("finite_count").alias("finite_count"),
+        F.min("min_value").alias("min_value"),
+        F.max("max_value").alias("max_value"),
+        F.sum("total").alias("total"),
+        F.max_by("last_value", place).alias("last_value"),
+    )
+
+
 def _sample_lines(scrapes: DataFrame, starting: str = "") -> DataFrame:
     """The scrapes' columns with `line_no` and `line`, for lines that end in a line feed."""
     body = F.concat_ws("\n", F.lit("up 1"), F.coalesce("body", F.lit("")))

@@ -2,9 +2,13 @@
 
 import json
 
+import pytest
+
 from cartwake.model import MESSAGE_SCHEMA
 from cartwake.operators.quality import validate
+from cartwake.operators.sequences import SLICE_ROWS_SETTING
 from cartwake.plans import broker, counting, journeys, metrics, quality
+from cartwake.session import temporary_settings
 from cartwake.sinks.deliveries import Deliveries
 from cartwake.sinks.topics import FolderTopics
 from tests.rows import NOON, action, at, bag, event, message, payload, write_tables
@@ -91,6 +95,41 @@ def test_summaries_count_but_do_not_use_what_is_not_finite(spark, tmp_path):
     )
 
 
+def test_summaries_of_odd_scrapes(spark, tmp_path):
+    first, second, third = scrapes((0, "m 1\nm 2\nm 3\n"), (0, "m 4\nm 5\n"), (1, "m 9\n"))
+    rows = [first, second, {**second, "body": "m 6\n"}]
+    rows += [{**third, "body": body} for body in (None, "", "m 9")]
+    rows += [{**third, "http_status": status} for status in (None, 500)]
+    rows += [{**third, "exporter": None}, {**third, "scraped_at": None}]
+    rows.append({**third, "body": "m{} 7\n"})
+    found = metrics.downsample_metric_series(spark, write_tables(tmp_path, metric_scrapes=rows * 2))
+    summaries = [
+        (NOON, "a", "m", None, 6, 6, 1.0, 6.0, 3.5, 5.0),
+        (NOON, "a", "m", "", 1, 1, 7.0, 7.0, 7.0, 7.0),
+        (NOON, None, "m", None, 1, 1, 9.0, 9.0, 9.0, 9.0),
+        (None, "a", "m", None, 1, 1, 9.0, 9.0, 9.0, 9.0),
+    ]
+    assert bag(found) == bag([(grain, *row) for grain in ("5min", "hour") for row in summaries])
+
+
+@pytest.mark.parametrize("slice_rows", [8, 100_000])
+def test_summaries_do_not_depend_on_how_a_crowded_hour_is_sliced(spark, tmp_path, slice_rows):
+    # The ids run against time, and only the first 100 of the 120 pages have a finite sample.
+    pages = [(5 * step, f"m {step if step < 100 else 'NaN'}\n") for step in reversed(range(120))]
+    rows = scrapes(*pages, (3600, "m 7\n"))
+    folder = write_tables(tmp_path, metric_scrapes=rows + rows[50:51] * 60)
+    with temporary_settings(spark, {SLICE_ROWS_SETTING: str(slice_rows)}):
+        found = metrics.downsample_metric_series(spark, folder)
+    assert bag(found.drop("exporter", "metric", "label_text")) == bag(
+        [
+            ("5min", NOON, 60, 60, 0.0, 59.0, 29.5, 59.0),
+            ("5min", at(5), 60, 40, 60.0, 99.0, 79.5, 99.0),
+            ("hour", NOON, 120, 100, 0.0, 99.0, 49.5, 99.0),
+            *((grain, at(60), 1, 1, 7.0, 7.0, 7.0, 7.0) for grain in ("5min", "hour")),
+        ]
+    )
+
+
 def test_request_outcomes(spark, tmp_path):
     same = {"exporter": "a", "started_at": NOON, "received_at": NOON}
     calls = [("GET", "/process_event/x"), ("HEAD", "/process_event/y"), ("GET", "/metrics")]

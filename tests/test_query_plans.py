@@ -5,8 +5,9 @@ import re
 import pytest
 
 from cartwake.operators.offsets import replay_copy
+from cartwake.operators.scrapes import downsample
 from cartwake.plans.catalogue import JOBS
-from cartwake.sources.tables import read_messages
+from cartwake.sources.tables import read_messages, read_table
 from cartwake.streaming.archive import archived_form, in_file_order
 
 
@@ -62,3 +63,10 @@ def test_a_replay_copy_shuffles_payloads_once(spark, stored_tables, at_scale, ca
 def test_the_archive_shuffles_payloads_once(spark, stored_tables, at_scale, capsys):
     events = archived_form(read_messages(spark, stored_tables / "sf0.001"))
     assert shuffles_of("value", in_file_order(events, events.where("msg_offset < 9")), capsys) == 1
+
+
+def test_downsampling_shuffles_pages_once_and_sorts_no_samples(spark, stored_tables, capsys):
+    downsample(read_table(spark, stored_tables / "sf0.001", "metric_scrapes")).explain("formatted")
+    steps = operators(capsys.readouterr().out)
+    assert steps.count("Exchange") == 1
+    assert not {"Exchange", "Sort"} & set(steps[steps.index("Generate") :])
