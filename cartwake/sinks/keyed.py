downsample_metric_series: read a one-version table without a merge

Symptom: Reading back the 78,805 summaries that had just been stored shuffled all of them, 5.5 of the job's 15.8 MB.
Evidence: KeyedTable.read always grouped by key to find the latest version, also when the table had one upsert, which holds one row per key.
Fix: Return the rows of a lone upsert as they are. Tables with more versions or a snapshot are merged as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 326 -> 168 s, shuffle 0.71 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.10 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 472 -> 172 MB; at 6 GB of input CPU 1192 -> 516 s, shuffle 4.37 -> 0.58 GB, spill 2.95 -> 0.00 GB, read 0.43 -> 0.58 GB, longest task 57 -> 29 s, peak JVM execution memory of a task 1426 -> 688 MB; with hot keys, at 1 GB of input CPU 342 -> 208 s, shuffle 0.71 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.10 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 472 -> 172 MB.

@@ -50,6 +50,9 @@ class KeyedTable:
         versions = self._changes.read(self._schema, *since)
         if snapshot >= 0:
             versions = versions.unionByName(self._snapshots.read(self._schema, snapshot))
+        elif len(since) == 1:
+            # One upsert has one row per key, so there is nothing to merge.
+            return versions.drop("delivery")
         row = F.struct(*versions.drop("delivery").columns)
         latest = F.max_by(row, F.col("delivery").cast("bigint"))
         return versions.groupBy(*self._key).agg(latest.alias("row")).select("row.*")

@@ -68,6 +68,19 @@ def test_a_keyed_table_keeps_the_latest_rows_through_snapshots_and_failures(spar
     assert Deliveries(spark, f"{work}/changes").names() == ["2", "3", "4", "5"]
 
 
+def test_a_keyed_table_shuffles_only_once_it_has_versions_to_merge(spark, work, capsys):
+    schema, first = "key string, value int", [("a", 1), (None, 2), ("", None)]
+    keyed = KeyedTable(spark, work, schema, ["key"])
+    keyed.upsert(spark.createDataFrame(first, schema), 0)
+    early = keyed.read()
+    early.explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+    keyed.upsert(spark.createDataFrame([(None, 3)], schema), 1)
+    assert bag(early) == bag(first) and early.schema == keyed.read().schema
+    assert bag(keyed.read()) == bag([("a", 1), (None, 3), ("", None)])
+
+
 def test_deliveries_of_an_earlier_run_are_never_removed(spark, work):
     Deliveries(spark, work).append(spark.range(1), 0)
     later_run = Deliveries(spark, work)
