Toxicity (op4, pipeline): tally only terms that can become cues

Symptom: Scoring 0.51 GB of documents wrote and read 321 MB of shuffle, nearly all of it to choose 257 cues.
Evidence: Every word and stem of every example was shuffled: 7.5 M page-and-term rows for the copied pages (106 MB), then 10.9 M partial tallies (192 MB).
Fix: Rule terms out by upper bounds on their strength, first from the toxic texts and then from the clean texts without copies, and tally only the rest page by page. The passes read a scratch table of the bounded sample, in tasks sized by its bytes. The cues and their order stay the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 448 -> 432 s, shuffle 0.28 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 3.03 -> 2.67 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 91 -> 47 MB; at 6 GB of input CPU 1733 -> 1560 s, shuffle 0.34 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 30.29 -> 19.05 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 0.6 GB of input CPU 293 -> 320 s, shuffle 0.14 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.83 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 72 -> 46 MB.

@@ -5,6 +5,8 @@ so vectors are built over cues, and one term for all other words. A cue is a wor
 the first letters of longer words and a star, which lets one form of an insult stand for the others.
 """
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -24,9 +26,17 @@ from cartwake.llm.batches import (
 )
 from cartwake.llm.copies import SKETCH_SIZE, first_copies, sketches
 from cartwake.llm.segments import expanded
+from cartwake.llm.tables import settle
+from cartwake.storage import scratch_space
 
 _STEM_LETTERS = range(3, 9)
 _TALLIES = ("seen", "toxic", "repeating", "toxic_repeating")
+_TALLY_SCHEMA = "term string" + "".join(f", {name} long" for name in _TALLIES)
+
+# Bytes of text for a task that tallies terms. It shuffles each term once, so more is cheaper; but
+# it also holds them, so it gets less if no vocabulary limits their number.
+_TASK_BYTES = 32 * 2**20
+_TASK_BYTES_FOR_ALL_TERMS = 8 * 2**20
 
 # Standard errors by which a term's share of toxic examples is discounted.
 _CAUTION = 3.0
@@ -45,45 +55,14 @@ def choose_cues(examples: DataFrame) -> list[str]:
     A term's strength is the least likely toxic share of the pages that have it or, if higher, of
     those that repeat it. It must be well above the toxic share of all pages. Copies with the same
     label are one page, which has the terms of them all. So the harmless words of a much-copied
-    toxic page are no cues.
+    toxic page are no cues. The examples must be a bounded sample.
     """
-
-    def count(block: pa.RecordBatch) -> pa.Table:
-        terms, _, codes, marks = _marked_entries(block)
-        tallies = [np.bincount(codes[marked], minlength=len(terms)) for marked in marks]
-        return pa.table([terms, *tallies], ["term", *_TALLIES])
-
-    def list_by_page(block: pa.RecordBatch) -> pa.RecordBatch:
-        terms, owners, codes, marks = _marked_entries(block)
-        keys, rows = np.unique(block["page"].to_numpy()[owners] << 32 | codes, return_inverse=True)
-        tallies = [np.bincount(rows[marked], minlength=len(keys)).clip(max=1) for marked in marks]
-        columns = [keys >> 32, terms.take(keys & 0xFFFFFFFF), *tallies]
-        return pa.record_batch(columns, ["page", "term", *_TALLIES])
-
-    examples = examples.select("text", "toxic", F.xxhash64("text", "toxic").alias("digest"))
-    copies, toxic_share = _copied_pages(examples)
-    paged = examples.join(F.broadcast(copies), "digest", "left")
-    schema = "term string" + "".join(f", {name} long" for name in _TALLIES)
-    single = paged.where("page IS NULL").mapInArrow(
-        lambda batches: combined(map(count, blocks(batches))), schema
-    )
-    copied = (
-        paged.where("page IS NOT NULL")
-        .mapInArrow(lambda batches: map(list_by_page, blocks(batches)), f"page long, {schema}")
-        .groupBy("page", "term")
-        .agg(*(F.max(name).alias(name) for name in _TALLIES))
-    )
-    seen, toxic, repeating, toxic_repeating = map(F.sum, _TALLIES)
-    strength = F.greatest(_wilson_bound(toxic, seen), _wilson_bound(toxic_repeating, repeating))
-    strong = (
-        single.unionByName(copied.drop("page"))
-        .groupBy("term")
-        .agg(strength.alias("strength"))
-        .where(F.col("strength") > toxic_share + (1 - toxic_share) / 5)
-        .withColumn("letters", F.length("term"))
-    )
+    digest, size = F.xxhash64("text", "toxic").alias("digest"), F.octet_length("text").alias("size")
+    with scratch_space(examples.sparkSession):
+        strong = _cue_strengths(settle(examples.select("text", "toxic", digest, size)))
+        cues = strong.withColumn("letters", F.length("term")).toArrow()
     order = [("strength", "descending"), ("letters", "descending"), ("term", "ascending")]
-    return strong.toArrow().sort_by(order)["term"].to_pylist()
+    return cues.sort_by(order)["term"].to_pylist()
 
 
 def term_counts(text: Column | str, vocabulary: list[str]) -> Column:
@@ -105,7 +84,7 @@ def count_terms(texts: pa.Array, vocabulary: pa.Array) -> pa.ListArray:
     parts = []
     for rows in block_slices(texts):
         words = _words(texts[rows])
-        matched = _terms(words, vocabulary)
+        matched = _terms(words, vocabulary, first_only=True)
         owners, terms, counts = _entries(matched)
         sizes = np.bincount(owners, minlength=rows.stop - rows.start)
         terms = np.insert(terms, np.cumsum(sizes), len(vocabulary))
@@ -115,6 +94,31 @@ def count_terms(texts: pa.Array, vocabulary: pa.Array) -> pa.ListArray:
     return pa.concat_arrays(parts)
 
 
+def _cue_strengths(examples: DataFrame) -> DataFrame:
+    """(term, strength) of all cues.
+
+    Counting toxic copies apart, or leaving clean pages out, can only overstate a strength. So most
+    terms are ruled out by the toxic texts alone, and most others once the clean texts without
+    copies are added. Only the rest are tallied page by page.
+    """
+    copies, toxic_share = _copied_pages(examples)
+    paged = examples.join(F.broadcast(copies), "digest", "left")
+    single, copied = paged.where("page IS NULL"), paged.where("page IS NOT NULL")
+    threshold = toxic_share + (1 - toxic_share) / 5
+
+    candidates = _strong_terms(threshold, _text_tallies(examples.where("toxic")))
+    clean = _text_tallies(single.where("NOT toxic"), _vocabulary(candidates))
+    shortlist = _strong_terms(threshold, candidates, clean)
+
+    shortlisted = _vocabulary(shortlist)
+    return _strong_terms(
+        threshold,
+        _clean_part(shortlist),
+        _text_tallies(single.where("toxic"), shortlisted),
+        _page_tallies(copied, shortlisted),
+    ).select("term", "strength")
+
+
 def _copied_pages(examples: DataFrame) -> tuple[DataFrame, float]:
     """(digest, page) of the examples that have copies, and the toxic share of all pages."""
 
@@ -138,9 +142,66 @@ def _copied_pages(examples: DataFrame) -> tuple[DataFrame, float]:
     return examples.sparkSession.createDataFrame(copies), float(toxic_share)
 
 
-def _marked_entries(block: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray, tuple]:
+def _text_tallies(examples: DataFrame, vocabulary: pa.Array | None = None) -> DataFrame:
+    """Partial tallies of all terms, or of those in a vocabulary, with each text as one page."""
+
+    def count(block: pa.RecordBatch) -> pa.Table:
+        terms, _, codes, marks = _marked_entries(block, vocabulary)
+        tallies = [np.bincount(codes[marked], minlength=len(terms)) for marked in marks]
+        return pa.table([terms, *tallies], ["term", *_TALLIES]).filter(tallies[0] > 0)
+
+    task_bytes = _TASK_BYTES_FOR_ALL_TERMS if vocabulary is None else _TASK_BYTES
+    (total,) = examples.agg(F.zeroifnull(F.sum("size"))).first()
+    # A lone task would take on the final sums as well, and hold every term twice.
+    texts = examples.select("text", "toxic").coalesce(max(2, total // task_bytes + 1))
+    return texts.mapInArrow(lambda batches: combined(map(count, blocks(batches))), _TALLY_SCHEMA)
+
+
+def _page_tallies(examples: DataFrame, vocabulary: pa.Array) -> DataFrame:
+    """Partial tallies of the terms in a vocabulary, with all texts of a `page` as one."""
+
+    def list_by_page(block: pa.RecordBatch) -> pa.RecordBatch:
+        terms, owners, codes, marks = _marked_entries(block, vocabulary)
+        keys, rows = np.unique(block["page"].to_numpy()[owners] << 32 | codes, return_inverse=True)
+        tallies = [np.bincount(rows[marked], minlength=len(keys)).clip(max=1) for marked in marks]
+        columns = [keys >> 32, terms.take(keys & 0xFFFFFFFF), *tallies]
+        return pa.record_batch(columns, ["page", "term", *_TALLIES])
+
+    listed = examples.mapInArrow(
+        lambda batches: map(list_by_page, blocks(batches)), f"page long, {_TALLY_SCHEMA}"
+    )
+    return listed.groupBy("page", "term").agg(*(F.max(name).alias(name) for name in _TALLIES))
+
+
+def _strong_terms(threshold: float, *tallies: DataFrame) -> DataFrame:
+    """A table of the terms whose summed `tallies` give a `strength` above `threshold`."""
+    seen, toxic, repeating, toxic_repeating = map(F.col, _TALLIES)
+    strength = F.greatest(_wilson_bound(toxic, seen), _wilson_bound(toxic_repeating, repeating))
+    return settle(
+        reduce(DataFrame.union, (part.select("term", *_TALLIES) for part in tallies))
+        .groupBy("term")
+        .agg(*(F.sum(name).alias(name) for name in _TALLIES))
+        .withColumn("strength", strength)
+        .where(F.col("strength") > threshold)
+    )
+
+
+def _clean_part(tallies: DataFrame) -> DataFrame:
+    """The tallies less what toxic texts added to them."""
+    seen, toxic, repeating, toxic_repeating = map(F.col, _TALLIES)
+    left = seen - toxic, F.lit(0), repeating - toxic_repeating, F.lit(0)
+    return tallies.withColumns(dict(zip(_TALLIES, left)))
+
+
+def _vocabulary(tallies: DataFrame) -> pa.Array:
+    return tallies.select("term").toArrow()["term"].combine_chunks()
+
+
+def _marked_entries(
+    block: pa.RecordBatch, vocabulary: pa.Array | None
+) -> tuple[pa.Array, np.ndarray, np.ndarray, tuple]:
     """A block's terms, its distinct (text, term) pairs, and which of those count in each tally."""
-    terms = _terms(_words(block["text"]))
+    terms = _terms(_words(block["text"]), vocabulary)
     owners, codes, counts = _entries(terms)
     toxic, repeats = block["toxic"].to_numpy(zero_copy_only=False)[owners], counts > 1
     return terms.distinct, owners, codes, (counts > 0, toxic, repeats, toxic & repeats)
@@ -172,8 +233,8 @@ def _words(texts: pa.Array) -> Tokens:
     return Tokens.of(split_words(_without_punctuation(texts)))
 
 
-def _terms(words: Tokens, vocabulary: pa.Array | None = None) -> Tokens:
-    """All terms of each word, or only its first in a vocabulary."""
+def _terms(words: Tokens, vocabulary: pa.Array | None = None, first_only: bool = False) -> Tokens:
+    """All terms of each word, or those in a vocabulary, or only its first in there."""
     lowered = pc.utf8_lower(words.distinct)
     letters = pc.utf8_length(lowered).to_numpy()
     forms = [lowered]
@@ -184,7 +245,7 @@ def _terms(words: Tokens, vocabulary: pa.Array | None = None) -> Tokens:
     known = spelled.drop_null().unique() if vocabulary is None else vocabulary
     codes = pc.index_in(spelled, value_set=known).fill_null(len(known))
     by_word = codes.to_numpy().reshape(len(forms), -1).T
-    if vocabulary is not None:
+    if first_only:
         by_word = by_word.min(axis=1, keepdims=True)
     present = by_word < len(known)
     parts = lists_of(by_word[present], present.sum(axis=1))
