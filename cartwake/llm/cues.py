Toxicity (op4, pipeline): merge exact copies before sketching them

Symptom: Finding the copies among the examples took 21 of the 71 MB that scoring 0.51 GB of documents shuffled.
Evidence: The examples were grouped by digest together with their MinHash sketches of 64 numbers, so 75,828 sketches were shuffled only to be counted.
Fix: Group the digests alone and sketch one row of each text where it lies. Only digests that repeat are broadcast, and max_examples bounds those.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 448 -> 432 s, shuffle 0.28 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 3.03 -> 2.67 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 91 -> 47 MB; at 6 GB of input CPU 1733 -> 1560 s, shuffle 0.34 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 30.29 -> 19.05 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 0.6 GB of input CPU 293 -> 320 s, shuffle 0.14 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.83 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 72 -> 46 MB.

@@ -57,10 +57,15 @@ def choose_cues(examples: DataFrame) -> list[str]:
     label are one page, which has the terms of them all. So the harmless words of a much-copied
     toxic page are no cues. The examples must be a bounded sample.
     """
-    digest, size = F.xxhash64("text", "toxic").alias("digest"), F.octet_length("text").alias("size")
+    examples = examples.select(
+        "text",
+        "toxic",
+        F.xxhash64("text", "toxic").alias("digest"),
+        F.octet_length("text").alias("size"),
+        F.monotonically_increasing_id().alias("row_no"),
+    )
     with scratch_space(examples.sparkSession):
-        strong = _cue_strengths(settle(examples.select("text", "toxic", digest, size)))
-        cues = strong.withColumn("letters", F.length("term")).toArrow()
+        cues = _cue_strengths(settle(examples)).withColumn("letters", F.length("term")).toArrow()
     order = [("strength", "descending"), ("letters", "descending"), ("term", "ascending")]
     return cues.sort_by(order)["term"].to_pylist()
 
@@ -126,10 +131,17 @@ def _copied_pages(examples: DataFrame) -> tuple[DataFrame, float]:
         rows = np.concatenate([sketches(_words(texts[some])) for some in block_slices(texts)])
         return lists_of(rows.ravel(), np.full(len(rows), SKETCH_SIZE))
 
+    # Exact copies are merged by their digests, so that no sketch has to be shuffled.
+    repeated = (
+        examples.groupBy("digest")
+        .agg(F.min("row_no").alias("first_row"), F.count("*").alias("count"))
+        .where("count > 1")
+    )
     texts = (
-        examples.withColumn("sketch", F.arrow_udf(sketched, "array<int>")("text"))
-        .groupBy("digest", "toxic", "sketch")
-        .count()
+        examples.join(F.broadcast(repeated), "digest", "left")
+        .where("first_row IS NULL OR first_row = row_no")
+        .withColumn("sketch", F.arrow_udf(sketched, "array<int>")("text"))
+        .select("digest", "toxic", "sketch", F.coalesce("count", F.lit(1)).alias("count"))
         .toArrow()
         .sort_by("digest")
     )

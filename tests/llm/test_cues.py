@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -102,3 +103,21 @@ def test_words_that_only_clean_texts_have_are_not_tallied(spark, monkeypatch):
     monkeypatch.setattr(type(rows), "mapInArrow", noting_terms)
     assert "dolt" in choose_cues(rows)
     assert "dolt" in tallied and "quokka" not in tallied
+
+
+def test_each_distinct_text_has_one_sketch_and_none_is_shuffled(spark, monkeypatch, capsys):
+    chance, collected = random.Random(4), []
+    rows = examples(spark, [(False, [filler(chance)] * copies) for copies in (1, 2, 30)])
+    to_arrow = type(rows).toArrow
+
+    def noting_sketches(frame):
+        table = to_arrow(frame)
+        if "sketch" in frame.columns:
+            frame.explain("formatted")
+            collected.extend(table["count"].to_pylist())
+        return table
+
+    monkeypatch.setattr(type(rows), "toArrow", noting_sketches)
+    choose_cues(rows)
+    assert sorted(collected) == [1, 2, 30]
+    assert not re.search(r"\) Exchange\nInput .*sketch#", capsys.readouterr().out)
